@@ -1,0 +1 @@
+"""Market-basket analysis: what sells together, in what order, and what to suggest next."""

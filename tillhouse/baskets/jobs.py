@@ -1,0 +1,64 @@
+"""Jobs that mine the baskets in a data folder's raw sale lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.baskets import associations, network, suggestions
+from tillhouse.models import basket_pairs, slow_movers
+from tillhouse.models.dimensions import product_dimension
+from tillhouse.models.readers import read_basket_items, read_clean_sales, read_sales
+from tillhouse.storage.scratch import materialize
+
+
+def product_top_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each product the ten products most often bought with it."""
+    partners = suggestions.top_partners(read_basket_items(spark, data_dir))
+    return suggestions.described_partners(partners, product_dimension(read_clean_sales(spark, data_dir)))
+
+
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend to each customer five new products, from what is bought with their past purchases."""
+    sales = materialize(read_sales(spark, data_dir, *basket_pairs.COLUMNS))
+    return suggestions.next_purchases(sales, suggestions.top_partners(materialize(basket_pairs.basket_items(sales))))
+
+
+def slow_mover_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest for each slow mover the better-selling product to bundle it with."""
+    sales = materialize(read_sales(spark, data_dir, *slow_movers.COLUMNS))
+    return suggestions.bundles(sales, materialize(slow_movers.slow_movers(sales)))
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure which categories share baskets more often than chance, by confidence and lift."""
+    return associations.category_lift(read_sales(spark, data_dir, *associations.AFFINITY_COLUMNS))
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find all sets of products, of any size, that at least 0.1% of the baskets hold."""
+    return associations.product_sets(read_basket_items(spark, data_dir))
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive from the frequent sets the rules that hold in at least a fifth of the baskets they apply to."""
+    return associations.rules(frequent_itemsets(spark, data_dir))
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders in which at least a tenth of the customers move through two or three categories."""
+    return associations.category_sequences(read_sales(spark, data_dir, *associations.SEQUENCE_COLUMNS))
+
+
+def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the heaviest product pairs without keeping a count for every pair."""
+    return associations.heavy_pairs(read_basket_items(spark, data_dir))
+
+
+def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score products by how central they are among the products bought together, to find the anchors of the range."""
+    return network.anchor_scores(read_basket_items(spark, data_dir))
+
+
+def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather products into groups tied together by strong co-purchase links, for shelving and bundles."""
+    return network.linked_groups(read_basket_items(spark, data_dir))

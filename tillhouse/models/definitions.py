@@ -58,10 +58,10 @@ class View(Model):
 
     query: Callable[[Inputs], str]
 
-    def publish(self, inputs: Inputs, run_time: datetime | None) -> DataFrame:
-        """Create or replace the view, and return its rows."""
+    def publish(self, inputs: Inputs, run_time: datetime | None) -> None:
+        """Create or replace the view."""
         query = _select(self._stamped_columns(run_time), f"({self.query(inputs)})")
-        return inputs.warehouse.publish_view(self.name, query)
+        inputs.warehouse.publish_view(self.name, query)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -15,11 +15,10 @@ from tillhouse.functions.times import as_utc
 from tillhouse.models import basket_pairs, definitions, dimensions, fact, kpis, segments, slow_movers, staging
 from tillhouse.models import transactions
 from tillhouse.models.definitions import HISTORY_END, Inputs, View, declare_source
-from tillhouse.models.readers import read_clean_sales, read_sales
+from tillhouse.models.readers import read_basket_items, read_clean_sales, read_sales
 from tillhouse.operators.cooccurrence import both_directions
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.tables import read_sale_lines, table_path
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -158,8 +157,7 @@ def basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each ordered pair of products shares a basket, and when it last did."""
-    items = materialize(basket_pairs.basket_items(read_sales(spark, data_dir, *basket_pairs.COLUMNS)))
-    return both_directions(basket_pairs.product_pairs(items), "product_a", "product_b")
+    return both_directions(basket_pairs.product_pairs(read_basket_items(spark, data_dir)), "product_a", "product_b")
 
 
 def mart_basket_recommendations(

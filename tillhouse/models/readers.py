@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.models import basket_pairs
 from tillhouse.models.fact import keyed_sales
 from tillhouse.models.staging import clean_sales, stage_sales
 from tillhouse.operators.frames import evaluate_once
 from tillhouse.sources.tables import read_sale_lines
+from tillhouse.storage.scratch import materialize
 
 
 def read_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,5 +18,10 @@ def read_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The named columns of `keyed_sales`. Only the raw columns behind them are read and cleaned, once per row."""
-    return evaluate_once(keyed_sales(read_sale_lines(spark, data_dir)).select(*dict.fromkeys(columns)))
+    """Columns of `keyed_sales`, or expressions on them. Only what they need is read, and cleaned once per row."""
+    return evaluate_once(keyed_sales(read_sale_lines(spark, data_dir)).selectExpr(*columns))
+
+
+def read_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `basket_items` of the sales, stored for jobs that pass over them several times."""
+    return materialize(basket_pairs.basket_items(read_sales(spark, data_dir, *basket_pairs.COLUMNS)))

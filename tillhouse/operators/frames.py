@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str | Column], **measures: str) -> DataFrame:
+def aggregate(rows: DataFrame, keys: Sequence[str | Column], /, **measures: str) -> DataFrame:
     """Group by `keys` and compute each measure, given as an SQL aggregate under its name."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
 
@@ -41,3 +41,14 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return numbered.where(f"{rank} <= {count}")
+
+
+def subtotals(rows: DataFrame, dimensions: Mapping[str, str], **measures: str) -> DataFrame:
+    """`aggregate` by every subset of the columns in `dimensions`, with a `level` that names the subset.
+
+    The level joins the keys of the dimensions in use with underscores, and is `total` if there is none.
+    """
+    in_use = ", ".join(f"IF(grouping({column}) = 0, '{name}', NULL)" for name, column in dimensions.items())
+    measures = {"level": f"coalesce(nullif(concat_ws('_', {in_use}), ''), 'total')", **measures}
+    cube = rows.cube(*dimensions.values()).agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
+    return cube.selectExpr("level", "* EXCEPT (level)")

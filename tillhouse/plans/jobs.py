@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.definitions import FACT_SALES, HISTORY_END, MART_SALES_KPIS, declare_source
+from tillhouse.models.definitions import DIM_PRODUCTS, HISTORY_END, MART_SALES_KPIS, declare_source
 from tillhouse.plans.build import Outcome, build, build_report
 from tillhouse.sources.loading import load_export, load_uploads
 from tillhouse.sources.tables import read_uploads, table_path
@@ -37,7 +37,7 @@ def build_warehouse_resume(
     """Rehearse a restart: stop a build before the fact, run it again, and report which tables were reused."""
     warehouse = warehouse or Warehouse.scratch(spark)
     source = declare_source(warehouse, data_dir)
-    build(source, warehouse, run_time, as_of, stop_before=FACT_SALES.name)
+    build(source, warehouse, run_time, as_of, stop_after=DIM_PRODUCTS.name)
     outcomes = build(source, warehouse, as_of=as_of)
     reused = F.col("model").isin([name for name, outcome in outcomes.items() if outcome is Outcome.REUSED])
     return build_report(warehouse).withColumn("reused", F.when(F.col("stored_as") == "table", reused))

@@ -1,0 +1 @@
+"""Data quality: what cleaning rescued or lost, what is repeated or inconsistent, and how to mend it."""

@@ -1,0 +1,74 @@
+"""Jobs that audit a data folder's raw sale lines and the warehouse built from them."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.models.definitions import FACT_SALES, HISTORY_END, declare_source
+from tillhouse.models.dimensions import store_dimension
+from tillhouse.models.readers import read_clean_sales, read_sales
+from tillhouse.plans.build import build
+from tillhouse.quality import fact_checks, raw_checks, repairs
+from tillhouse.sources.tables import read_sale_lines, read_table
+from tillhouse.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the raw table: gaps, distinct values, the heaviest value and text lengths."""
+    return raw_checks.profile(read_sale_lines(spark, data_dir))
+
+
+def number_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each amount column how many values each repair step rescued, and how many were lost."""
+    return raw_checks.repair_audit(read_table(spark, data_dir, "transactions_raw"))
+
+
+def raw_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Split the raw rows into `quarantined_sales`, whose date or numbers cannot be read, and `passed_sales`."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    raw = read_sale_lines(spark, data_dir)
+    judged = raw_checks.with_reasons(raw)
+    routed = judged.selectExpr("*", "IF(reasons = '', 'passed_sales', 'quarantined_sales') AS destination")
+    quarantined, passed = warehouse.replace_tables(
+        {"quarantined_sales": judged.columns, "passed_sales": raw.columns}, routed, "destination"
+    )
+    log.info("%d rows were quarantined and %d passed.", quarantined.count(), passed.count())
+    return quarantined
+
+
+def repeated_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store each distinct raw row once in `distinct_sales`, and report the repeated ones with their excess revenue."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    distinct = raw_checks.distinct_lines(read_table(spark, data_dir, "transactions_raw"))
+    return raw_checks.repeated_lines(warehouse.replace_table("distinct_sales", distinct))
+
+
+def warehouse_key_checks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build the dimensions and the fact, and test their stored keys for nulls, repeats and orphans."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    build(declare_source(warehouse, data_dir), warehouse, as_of=HISTORY_END, stop_after=FACT_SALES.name)
+    return fact_checks.key_checks(*map(warehouse.table, ("fact_sales", "dim_customers", "dim_products", "clean_stores")))
+
+
+def sales_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sale keys that cover different products or stores."""
+    return fact_checks.key_collisions(read_sales(spark, data_dir, *fact_checks.COLLISION_COLUMNS))
+
+
+def line_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sale lines whose total disagrees with their quantity, price and discount."""
+    return fact_checks.total_mismatches(read_sales(spark, data_dir, *fact_checks.MISMATCH_COLUMNS))
+
+
+def price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the last known price for the sale lines that lost theirs, so that they can get a product key."""
+    return repairs.backfilled_prices(read_clean_sales(spark, data_dir))
+
+
+def store_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the different spellings of each store's address, and pick a canonical store id for each group."""
+    return repairs.duplicate_stores(store_dimension(read_clean_sales(spark, data_dir)))

@@ -1,0 +1 @@
+"""Reports on the sales fact about trade, stores, products and customers."""

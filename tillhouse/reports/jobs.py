@@ -1,0 +1,96 @@
+"""Jobs that report on a data folder's raw sale lines."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.functions.times import as_utc
+from tillhouse.models.definitions import HISTORY_END
+from tillhouse.models.dimensions import store_state
+from tillhouse.models.readers import read_sales
+from tillhouse.models.slow_movers import QUARTILE_COLUMNS
+from tillhouse.reports import customers, products, stores, trade
+from tillhouse.storage.warehouse import Warehouse
+
+
+def state_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report revenue and customers by state and category, with subtotals for each and a grand total."""
+    state = f"{store_state('store_location')} AS state_code"
+    return trade.state_category_totals(read_sales(spark, data_dir, state, *trade.ROLLUP_COLUMNS))
+
+
+def weekly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track each category's weekly revenue against the week before and the same week a year earlier."""
+    return trade.weekly_trend(read_sales(spark, data_dir, *trade.TREND_COLUMNS))
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each month's revenue and transactions divide among payment methods."""
+    return trade.payment_shares(read_sales(spark, data_dir, *trade.PAYMENT_COLUMNS))
+
+
+def approx_basket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the median and upper percentiles of basket value per month."""
+    return trade.basket_value_quantiles(read_sales(spark, data_dir, *trade.BASKET_VALUE_COLUMNS))
+
+
+def store_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare and rank the stores month by month."""
+    return stores.monthly_store_kpis(read_sales(spark, data_dir, *stores.MONTHLY_COLUMNS))
+
+
+def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each store's daily revenue with trailing 7-day, 28-day and year-to-date totals."""
+    return stores.rolling_revenue(read_sales(spark, data_dir, *stores.ROLLING_COLUMNS))
+
+
+def store_slow_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each store's slow movers, and say whether they are slow across the chain too."""
+    return stores.store_slow_movers(read_sales(spark, data_dir, *stores.SLOW_MOVER_COLUMNS))
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class the range as A, B or C by cumulative share of revenue."""
+    return products.abc_classes(read_sales(spark, data_dir, *products.ABC_COLUMNS))
+
+
+def approx_slow_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag slow movers by estimated quartile cut-offs, for ranges too large to rank exactly."""
+    return products.slow_movers_by_cutoff(read_sales(spark, data_dir, *QUARTILE_COLUMNS))
+
+
+def product_price_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store each article's price periods, which link the product keys that a price change splits."""
+    periods = products.price_periods(read_sales(spark, data_dir, *products.PRICE_COLUMNS))
+    return (warehouse or Warehouse.scratch(spark)).replace_table("product_price_history", periods)
+
+
+def customer_rfm(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
+    """Score every customer from 1 to 5 on recency, frequency and spend."""
+    return customers.rfm_scores(read_sales(spark, data_dir, *customers.SPEND_COLUMNS), as_utc(as_of).date())
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow customers from the month they were first seen, and show what share buys in each later month."""
+    return customers.cohort_activity(read_sales(spark, data_dir, *customers.SPEND_COLUMNS))
+
+
+def daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the 90-day active customer count over time, with new and returning customers per day."""
+    return customers.daily_activity(read_sales(spark, data_dir, *customers.VISIT_COLUMNS))
+
+
+def customer_segment_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the history of each customer's favourite category as validity periods."""
+    sales = read_sales(spark, data_dir, *customers.CATEGORY_COLUMNS, "total_amount")
+    periods = customers.favourite_category_periods(sales)
+    return (warehouse or Warehouse.scratch(spark)).replace_table("customer_segment_history", periods)
+
+
+def approx_customer_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store a customer sketch per month and category in `customer_sketches`, and estimate all subtotals from it."""
+    sketches = customers.customer_sketches(read_sales(spark, data_dir, *customers.CATEGORY_COLUMNS))
+    stored = (warehouse or Warehouse.scratch(spark)).replace_table("customer_sketches", sketches)
+    return customers.estimated_customers(stored)

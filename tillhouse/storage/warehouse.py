@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -58,33 +59,39 @@ class Warehouse:
         versions = NumberedFolders(self.spark, self.folder(name))
         return versions.write(versions.next_number, rows, partition_by)
 
-    def register(self, name: str, folder: str, columns: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Make `name` an external table over finished Parquet files, in place of what it named before."""
+    @contextmanager
+    def swapping_in(self, name: str, folder: str, columns: StructType, partition_by: Sequence[str]) -> Iterator[str]:
+        """Create an external table under a passing name, for the block to complete, and then give it `name`."""
         table, incoming = self.qualified(name), self.qualified(f"{name}_{uuid.uuid4().hex[:8]}")
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {incoming} ({columns.toNullable().toDDL()}) USING parquet {partitioning} "
             f"LOCATION {string_literal(folder)}"
         )
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {incoming} RECOVER PARTITIONS")
+        yield incoming
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
 
+    def register(self, name: str, folder: str, columns: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Make `name` an external table over finished Parquet files, in place of what it named before."""
+        with self.swapping_in(name, folder, columns, partition_by) as incoming:
+            if partition_by:
+                self.spark.sql(f"ALTER TABLE {incoming} RECOVER PARTITIONS")
+
     def replace_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table in full, and return the stored rows."""
         self.register(name, self.write_version(name, rows, partition_by), rows.schema, partition_by)
         return self.table(name).select(*rows.columns)
 
-    def replace_tables(self, names: Sequence[str], rows: DataFrame, destination: str) -> None:
-        """Replace several tables in one pass over the rows. The column `destination` names each row's table."""
-        version = self.write_version("_and_".join(names), rows, [destination])
-        for name in names:
+    def replace_tables(self, tables: Mapping[str, Sequence[str]], rows: DataFrame, destination: str) -> list[DataFrame]:
+        """Replace several tables, each with its own columns, in one pass. `destination` names each row's table."""
+        version = self.write_version("_and_".join(tables), rows, [destination])
+        for name, columns in tables.items():
             folder = f"{version}/{destination}={name}"
             files.make_folder(self.spark, folder)
-            self.register(name, folder, rows.drop(destination).schema)
+            self.register(name, folder, rows.select(*columns).schema)
+        return [self.table(name) for name in tables]
 
-    def publish_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a catalog view, and return its rows."""
+    def publish_view(self, name: str, query: str) -> None:
+        """Create or replace a catalog view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
-        return self.table(name)
