@@ -1,0 +1 @@
+"""Keeping stored models current from a feed of new sale lines and corrections, without rebuilding them."""

@@ -1,0 +1,62 @@
+"""Back-office amendments and voids, merged into the feed's fact rows in whatever order they arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.keys import product_key
+from tillhouse.functions.numbers import repaired_number, to_money, whole_units
+from tillhouse.models.fact import FACT_COLUMNS, sales_fact
+from tillhouse.operators.frames import top_per_group
+from tillhouse.storage.batch_tables import REMOVED, KeyedTable
+from tillhouse.storage.warehouse import Warehouse
+
+_AMENDED = {
+    "quantity": whole_units("change.quantity"),
+    "unit_price": to_money(repaired_number("change.price")),
+    "total_amount": to_money(repaired_number("change.totalamount")),
+    "discount_percent": to_money(repaired_number("change.discountapplied", percent=True)),
+    "correction_id": "change.correction_id",
+    "corrected_at": "change.corrected_at",
+    REMOVED: "change.change_kind = 'void'",
+}
+
+
+class CorrectedFact:
+    """One fact row per message, as its latest correction leaves it.
+
+    Each row remembers the correction that decided it, so an older or repeated one changes nothing. A voided row
+    is hidden but kept, because a later amendment brings it back.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self._lines = KeyedTable(warehouse, name, ["message_id"])
+
+    def admit(self, messages: DataFrame) -> None:
+        """Store the fact row of each message that the table does not know yet."""
+        batch = self._lines.next_batch
+        unseen = messages.dropDuplicates(["message_id"])
+        if batch:
+            unseen = unseen.join(self._lines.lookup(messages.select("message_id"), batch), "message_id", "anti")
+        uncorrected = ["bigint(NULL) AS correction_id", "timestamp(NULL) AS corrected_at"]
+        self._lines.replace(batch, sales_fact(unseen, ["message_id"]).selectExpr("*", *uncorrected))
+
+    def correct(self, corrections: DataFrame) -> None:
+        """Apply each line's latest amendment or void, if it is later than the one that decided the line so far."""
+        batch = self._lines.next_batch
+        effective = corrections.where("change_kind IN ('amend', 'void') AND message_id IS NOT NULL")
+        latest_first = [F.desc_nulls_last("corrected_at"), F.desc("correction_id")]
+        latest = top_per_group(effective, ["message_id"], latest_first, 1, "rank")
+        changed = (
+            self._lines.lookup(effective.select("message_id"), batch)
+            .join(latest.selectExpr("message_id", "struct(*) AS change"), "message_id")
+            .where("(change.corrected_at, change.correction_id) > (corrected_at, correction_id)")
+            .withColumns({column: F.expr(value) for column, value in _AMENDED.items()})
+            .withColumn("product_sk", F.expr(product_key("product_category", "unit_price")))
+        )
+        self._lines.replace(batch, changed.drop("change"))
+
+    def read(self) -> DataFrame:
+        """The lines that are not voided, each with its message id and the id of the deciding correction."""
+        return self._lines.read().select("message_id", "correction_id", *FACT_COLUMNS)

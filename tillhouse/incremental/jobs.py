@@ -1,0 +1,103 @@
+"""Jobs that bring a stored model up to date with a data folder's feed.
+
+The first run in a `warehouse` builds the starting table from the raw history. Every run then applies the feed in
+`batches` pieces. A job can be run again at any time, also after a stop: it adds only what is new.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.incremental.basket_pairs import PairCounts
+from tillhouse.incremental.corrections import CorrectedFact
+from tillhouse.incremental.dimensions import CustomerDimension, ProductDimension, with_merge_result
+from tillhouse.incremental.feed import FeedConsumer, cut_into_batches
+from tillhouse.incremental.kpis import MonthlyKpis
+from tillhouse.models.definitions import HISTORY_END
+from tillhouse.models.dimensions import customer_dimension
+from tillhouse.models.fact import FACT_COLUMNS
+from tillhouse.models.readers import read_clean_sales
+from tillhouse.sources.tables import read_sale_lines, read_table
+from tillhouse.storage.warehouse import Warehouse
+
+BATCHES = 3
+
+# Where the feed's first quarter ends.
+FEED_END = datetime(2025, 4, 1, tzinfo=timezone.utc)
+
+
+def _feed_batches(spark: SparkSession, data_dir: str, batches: int) -> list[DataFrame]:
+    return cut_into_batches(read_table(spark, data_dir, "transactions_feed"), "received_at", batches)
+
+
+def _catch_up(consumer: FeedConsumer, data_dir: str, batches: int) -> None:
+    spark = consumer.warehouse.spark
+    consumer.start_from(read_sale_lines(spark, data_dir))
+    for messages in _feed_batches(spark, data_dir, batches):
+        consumer.consume(messages)
+
+
+def fact_sales_append(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Add each newly received sale line to `current_fact_sales` exactly once, leaving the stored rows alone."""
+    fact = FeedConsumer(warehouse or Warehouse.scratch(spark), "current_fact_sales")
+    _catch_up(fact, data_dir, batches)
+    return fact.lines.read().select("message_id", *FACT_COLUMNS)
+
+
+def dim_customers_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    batches: int = BATCHES,
+    as_of: datetime = FEED_END,
+) -> DataFrame:
+    """Merge the feed into `current_dim_customers`, judge everyone at `as_of`, and say what became of each row."""
+    dimension = CustomerDimension(warehouse or Warehouse.scratch(spark), "current_dim_customers", as_of)
+    dimension.start_from(customer_dimension(read_clean_sales(spark, data_dir), HISTORY_END))
+    for messages in _feed_batches(spark, data_dir, batches):
+        dimension.consume(messages)
+    dimension.rejudge_activity()
+    return with_merge_result(dimension.customers, ["first_seen_at", "last_seen_at", "is_active"])
+
+
+def dim_products_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Merge the feed into `current_dim_products`, keeping mean discounts exact, and say what became of each row."""
+    dimension = ProductDimension(warehouse or Warehouse.scratch(spark), "current_dim_products")
+    _catch_up(dimension, data_dir, batches)
+    products = with_merge_result(dimension.products, ["sample_raw_product_id", "avg_discount_percent"])
+    return products.drop("discount_sum", "discount_count")
+
+
+def kpis_refresh_months(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Refresh those months of `current_sales_kpis` that new or late sales fall in."""
+    mart = MonthlyKpis(warehouse or Warehouse.scratch(spark), "current_sales_kpis")
+    _catch_up(mart, data_dir, batches)
+    return mart.months.read()
+
+
+def basket_pairs_update(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Update `current_basket_pairs` with new sales, including late lines that join an old basket."""
+    counts = PairCounts(warehouse or Warehouse.scratch(spark), "current_basket_pairs")
+    _catch_up(counts, data_dir, batches)
+    return counts.mart()
+
+
+def fact_corrections_merge(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Merge amendments and voids into the feed's fact rows in `corrected_fact_sales`."""
+    fact = CorrectedFact(warehouse or Warehouse.scratch(spark), "corrected_fact_sales")
+    fact.admit(read_table(spark, data_dir, "transactions_feed"))
+    for corrections in cut_into_batches(read_table(spark, data_dir, "feed_corrections"), "correction_id", batches):
+        fact.correct(corrections)
+    return fact.read()

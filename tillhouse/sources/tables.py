@@ -39,6 +39,9 @@ SCHEMAS = {
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 BYTES_WORTH_A_TASK = 512 * 1024
 
+# A backlog is taken in micro-batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -80,7 +83,7 @@ def require_sale_line_columns(source: DataFrame) -> None:
         raise ValueError(f"The source lacks the columns {', '.join(missing)}.")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of the files that land in it, read by its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)

@@ -1,0 +1 @@
+"""Live tables, kept current by Structured Streaming as feed files and CSV uploads land."""
