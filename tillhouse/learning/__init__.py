@@ -1,0 +1 @@
+"""Models learned from the sales fact: segments, churn, tastes, demand, product vectors and unusual lines."""

@@ -1,0 +1,93 @@
+"""Jobs that learn from a data folder's raw sale lines."""
+
+from __future__ import annotations
+
+import logging
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.functions.times import as_utc
+from tillhouse.learning import churn, demand, embeddings, segments, tastes, unusual_sales
+from tillhouse.models.definitions import DIM_CUSTOMERS, HISTORY_END
+from tillhouse.models.dimensions import customer_dimension, product_dimension
+from tillhouse.models.readers import read_basket_items, read_clean_sales, read_sales
+from tillhouse.reports.customers import SPEND_COLUMNS, recency_frequency_spend
+from tillhouse.sources.tables import read_table
+from tillhouse.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+# Models that predict sales learn from those before this time, which leaves the history's last quarter to test them.
+TRAINING_END = datetime(2024, 10, 1, tzinfo=timezone.utc)
+
+
+def customer_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_time: datetime | None = None,
+    as_of: datetime = HISTORY_END,
+) -> DataFrame:
+    """Learn five clusters from recency, visits and spend, and store them as the segments of `dim_customers`."""
+    customers = recency_frequency_spend(read_sales(spark, data_dir, *SPEND_COLUMNS), as_utc(as_of).date())
+    clustered = segments.with_clusters(customers)
+    dimension = customer_dimension(read_clean_sales(spark, data_dir), as_of)
+    DIM_CUSTOMERS.store(segments.with_segments(dimension, clustered, "cluster"), warehouse, run_time)
+    return clustered
+
+
+def customer_segment_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_time: datetime | None = None,
+    as_of: datetime = HISTORY_END,
+) -> DataFrame:
+    """Learn the analysts' labels from buying habits, and store each customer's predicted one in `dim_customers`."""
+    sales = read_sales(spark, data_dir, *segments.HABIT_COLUMNS)
+    predicted = segments.predicted_segments(sales, read_table(spark, data_dir, "customer_labels"))
+    dimension = customer_dimension(read_clean_sales(spark, data_dir), as_of)
+    DIM_CUSTOMERS.store(segments.with_segments(dimension, predicted, "predicted_segment"), warehouse, run_time)
+    return predicted
+
+
+def lookalike_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each customer five others with nearly the same mix of categories."""
+    return segments.lookalikes(read_sales(spark, data_dir, *segments.PROFILE_COLUMNS))
+
+
+def customer_churn_scores(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
+    """Predict who is inactive at `as_of` from their purchases before the 90 days that decide it."""
+    return churn.churn_scores(read_sales(spark, data_dir, *churn.COLUMNS), as_of)
+
+
+def learned_recommendations(spark: SparkSession, data_dir: str, as_of: datetime = TRAINING_END) -> DataFrame:
+    """Learn tastes from the purchases before `as_of`, and recommend ten new products to each customer."""
+    return tastes.recommendations(read_sales(spark, data_dir, *tastes.COLUMNS), as_utc(as_of).date())
+
+
+def category_demand_forecast(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = TRAINING_END
+) -> DataFrame:
+    """Store each category's forecast for the four weeks from `as_of`, and log its error beside the baseline's."""
+    forecast = demand.demand_forecast(read_sales(spark, data_dir, *demand.FORECAST_COLUMNS), as_utc(as_of).date())
+    stored = (warehouse or Warehouse.scratch(spark)).replace_table("category_demand_forecast", forecast)
+    log.info("Absolute error in units: forecast %s, baseline %s.", *demand.forecast_errors(stored).first())
+    return stored
+
+
+def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit for each category how the units per sale line rise with the discount."""
+    return demand.discount_slopes(read_sales(spark, data_dir, *demand.RESPONSE_COLUMNS))
+
+
+def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a vector per product from its baskets, and name its closest substitute and complement."""
+    vectors = embeddings.product_vectors(read_basket_items(spark, data_dir))
+    return embeddings.with_related_products(vectors, product_dimension(read_clean_sales(spark, data_dir)))
+
+
+def unusual_sales_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each sale line by how unusual it is for its store and category, to find till errors and abuse."""
+    return unusual_sales.surprise_scores(read_sales(spark, data_dir, *unusual_sales.COLUMNS))
