@@ -6,8 +6,6 @@ batch or a stream, without a join to the dimensions.
 
 from __future__ import annotations
 
-from tillhouse.functions.times import utc_text
-
 
 def customer_key(customer_id: str) -> str:
     """The key of a loyalty card; null without one."""
@@ -24,7 +22,8 @@ def store_key(location: str) -> str:
     return f"md5(trim({location}))"
 
 
-def sale_key(customer_id: str, title_category: str, instant: str) -> str:
+def sale_key(customer_id: str, title_category: str, sale_date: str, sale_time: str) -> str:
     """The key of what one customer bought in one category at one time. It is never null and not unique."""
-    parts = (f"CAST({customer_id} AS STRING)", title_category, f"{utc_text(instant)} || '+00'")
-    return "md5(" + " || '|' || ".join(f"coalesce({part}, '')" for part in parts) + ")"
+    parts = (f"string({customer_id})", title_category, f"concat(string({sale_date}), ' ', {sale_time}, '+00')")
+    texts = ", ".join(f"coalesce({part}, '')" for part in parts)
+    return f"md5(concat_ws('|', {texts}))"

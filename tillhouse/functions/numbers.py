@@ -19,8 +19,8 @@ def is_number(text: str) -> str:
 
 
 def finite(number: str) -> str:
-    """The value as a double; null for NaN and the infinities."""
-    return f"nullif(nullif(nanvl(CAST({number} AS DOUBLE), NULL), double('inf')), double('-inf'))"
+    """The value as a double; null for NaN and for the infinities, which turn into NaN when multiplied by zero."""
+    return f"nanvl(double({number}) + 0D * double({number}), NULL)"
 
 
 def plain_number(text: str) -> str:
@@ -86,3 +86,8 @@ def rounded_ratio(dividend: str, divisor: str, *, places: int = 2, as_type: str
     bottom = f"nullif(CAST({divisor} AS DECIMAL(32,2)), 0)"
     spare_digit = f"0.{'0' * places}1BD"
     return f"CAST(round(({top} - {top} % ({bottom} * {spare_digit})) / {bottom}, {places}) AS {as_type})"
+
+
+def growth_percent(amount: str, earlier: str) -> str:
+    """By how many percent the amount exceeds the earlier one; null unless that is positive."""
+    return f"IF({earlier} > 0, {rounded_ratio(f'100 * ({amount} - {earlier})', earlier)}, NULL)"

@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 
 WORD_CHARACTER = r"[\p{L}\p{N}]"
+PLAIN_WORDS = r"\A[A-Za-z0-9 ]*+\z"
 NAME_SEPARATORS = r"[^a-z0-9]+"
 FALLBACK_COLUMN_NAME = "col"
 
-# How a US store location ends.
-ZIP_ENDING = r"\d{5}\z"
-STATE_ENDING = r"\s([A-Za-z]{2})\s\d{5}\z"
+# How a US store location ends. Only that many of its last characters are searched, however long it is.
+ZIP_ENDING = r"\A\d{5}"
+ZIP_LENGTH = 5
+STATE_ENDING = r"\A\s[A-Za-z]{2}\s\d{5}"
+STATE_ENDING_LENGTH = 9
 
 
 def string_literal(value: str) -> str:
@@ -21,30 +24,36 @@ def string_literal(value: str) -> str:
 def title_case(text: str) -> str:
     """The text with every run of letters and digits capitalised: `men's hi-fi` gives `Men'S Hi-Fi`.
 
-    Spark's `initcap` starts a word only after a space, so each run borrows one for the length of the call.
+    Spark's `initcap` starts a word only after a space, so in all but plain words each run borrows one for the call.
     """
     spaced = f"regexp_replace({text}, r'{WORD_CHARACTER}++', ' $0')"
-    return f"regexp_replace(initcap({spaced}), r' (?={WORD_CHARACTER})', '')"
+    capitalised = f"regexp_replace(initcap({spaced}), r' (?={WORD_CHARACTER})', '')"
+    return f"IF({text} RLIKE r'{PLAIN_WORDS}', initcap({text}), {capitalised})"
 
 
-def upper_title_case(text: str) -> str:
-    """`title_case` in upper case. The detour changes only a few non-ASCII letters, so ASCII text skips it."""
-    return f"upper(IF(octet_length({text}) = length({text}), {text}, {title_case(text)}))"
+def upper_label(text: str, title: str) -> str:
+    """`title`, the `title_case` of `text`, in upper case. ASCII text gives the same without being title-cased."""
+    return f"upper(IF(octet_length({text}) = length({text}), {text}, {title}))"
+
+
+def _has_state_ending(location: str) -> str:
+    return f"substr({location}, -{STATE_ENDING_LENGTH}) RLIKE r'{STATE_ENDING}'"
 
 
 def zip_code(location: str) -> str:
     """The five digits that end the location, or null."""
-    return f"regexp_substr({location}, r'{ZIP_ENDING}')"
+    return f"regexp_substr(substr({location}, -{ZIP_LENGTH}), r'{ZIP_ENDING}')"
 
 
 def state_code(location: str) -> str:
     """The two letters that stand alone before the ZIP code, in their own case, or null."""
-    return f"nullif(regexp_extract({location}, r'{STATE_ENDING}', 1), '')"
+    return f"IF({_has_state_ending(location)}, substr({location}, {1 - STATE_ENDING_LENGTH}, 2), NULL)"
 
 
 def street_address(location: str) -> str:
     """The location without its state ending and outer spaces, commas and full stops; null if nothing is left."""
-    return f"nullif(btrim(regexp_replace({location}, r'{STATE_ENDING}', ''), ' ,.'), '')"
+    before_ending = f"substr({location}, 1, length({location}) - {STATE_ENDING_LENGTH})"
+    return f"nullif(btrim(IF({_has_state_ending(location)}, {before_ending}, {location}), ' ,.'), '')"
 
 
 def snake_case(text: str) -> str:

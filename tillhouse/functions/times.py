@@ -5,27 +5,33 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 # Month/day/year hour:minute. Whatever follows the minutes, such as seconds, is ignored.
-TILL_TIME = r" *+(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d?+)(?!\d)"
+TILL_TIME = r" *+(\d\d?+)/(\d\d?+)/(?!0000)(\d{4}) (\d\d?+:\d\d?+)(?!\d)"
+
+SECONDS_PER_HOUR = 60 * 60
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 
 def till_timestamp(text: str) -> str:
     """The instant that a till's time text names; null for any other text and for impossible dates or times."""
     iso_text = rf"regexp_replace({text}, r'(?s)\A(?:{TILL_TIME})?.*+', '$3-$1-$2 $4:00Z')"
-    return f"try_cast({iso_text} AS TIMESTAMP_LTZ)"
-
-
-def _utc_clock(instant: str) -> str:
-    return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_seconds({instant}) * INTERVAL '1' SECOND"
+    # Other text leaves only the separators. It is kept from the cast, which pays for an exception when it fails.
+    return f"try_cast(nullif({iso_text}, '-- :00Z') AS TIMESTAMP_LTZ)"
 
 
 def utc_date(instant: str) -> str:
     """The calendar date of the instant in UTC."""
-    return f"CAST({_utc_clock(instant)} AS DATE)"
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
+
+
+def utc_hour(instant: str) -> str:
+    """The hour of the instant in UTC, from 0 to 23."""
+    return f"(pmod(unix_seconds({instant}), {SECONDS_PER_DAY}) div {SECONDS_PER_HOUR})"
 
 
-def utc_text(instant: str) -> str:
-    """The instant as `yyyy-MM-dd HH:mm:ss` in UTC."""
-    return f"CAST({_utc_clock(instant)} AS STRING)"
+def utc_clock_time(instant: str) -> str:
+    """The minute of the instant in UTC, as `HH:mm:00`."""
+    minute = f"pmod(unix_seconds({instant}), {SECONDS_PER_HOUR}) div 60"
+    return f"concat(lpad(string({utc_hour(instant)}), 2, '0'), ':', lpad(string({minute}), 2, '0'), ':00')"
 
 
 def as_utc(moment: datetime | None) -> datetime:

@@ -4,51 +4,58 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.incremental.feed import FeedConsumer, on_dates_of
-from tillhouse.models.basket_pairs import BASKET, COLUMNS, product_pairs, with_support
+from tillhouse.incremental.feed import HISTORY, IncrementalModel, on_dates_of
+from tillhouse.models import basket_pairs
+from tillhouse.models.basket_pairs import BASKET, product_pairs, with_support
 from tillhouse.operators.frames import aggregate, having_all
-from tillhouse.storage.batch_tables import AppendTable, KeyedTable
+from tillhouse.storage.batch_tables import AppendTable
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
-PAIR = ("product_a", "product_b")
 
+class PairCounts(IncrementalModel):
+    """One current row per pair `product_a < product_b`. A batch recounts only the baskets that it touches.
 
-class PairCounts(FeedConsumer):
-    """One current row per pair `product_a < product_b` in `pairs`. A batch recounts only the baskets it touches."""
+    `added_count` is the part of a pair's count that came after the history.
+    """
+
+    KEY = ("product_a", "product_b")
+    COLUMNS = basket_pairs.COLUMNS
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        super().__init__(warehouse, f"{name}_lines", COLUMNS)
-        self.pairs = KeyedTable(warehouse, name, PAIR)
+        super().__init__(warehouse, name)
         self._new_baskets = AppendTable(warehouse, f"{name}_new_baskets")
 
-    def apply(self, batch: int, lines: DataFrame) -> None:
-        """Add to each pair what it gains from the lines, and note how many baskets they open."""
-        items = materialize(self._touched_items(batch, lines))
+    def changed_rows(self, batch: int, ledger: AppendTable) -> DataFrame:
+        """The pairs that gain from the batch's lines. The number of baskets that these open is noted on the way."""
+        items = materialize(_touched_items(batch, ledger))
         baskets = aggregate(items, BASKET, counted="sum(counted)")
         self._new_baskets.append(batch, baskets.selectExpr("count_if(counted = 0) AS baskets"))
-        if batch:
-            gains = materialize(product_pairs(items, counted_lines="counted"))
-            self.pairs.replace(batch, self.pairs.merged(batch, gains, cooccurrence_count="sum", last_seen_date="max"))
-        else:
-            self.pairs.replace(batch, product_pairs(items))
+        if batch == HISTORY:
+            return product_pairs(items).selectExpr("*", "0L AS added_count")
+        gains = materialize(product_pairs(items, counted_lines="counted"))
+        return self.table.merged(
+            batch,
+            gains.selectExpr("*", "cooccurrence_count AS added_count"),
+            cooccurrence_count="sum",
+            last_seen_date="max",
+            added_count="sum",
+        )
 
     def mart(self) -> DataFrame:
-        """The product-pair mart as it is now, with each pair's `added_count` since batch 0.
+        """The product-pair mart as it is now.
 
         Every new basket changes the support of all pairs, so support is worked out on reading and not stored.
         """
-        starting = self.pairs.read(before=1).selectExpr(*PAIR, "cooccurrence_count AS starting_count")
-        pairs = self.pairs.read().join(starting, list(PAIR), "left").selectExpr(
-            "* EXCEPT (starting_count)", "cooccurrence_count - coalesce(starting_count, 0) AS added_count"
-        )
-        return with_support(pairs, self._new_baskets.read().selectExpr("sum(baskets)").scalar())
-
-    def _touched_items(self, batch: int, lines: DataFrame) -> DataFrame:
-        """The items of the lines' baskets, with all their `lines` and those `counted` in earlier batches."""
-        touched = lines.selectExpr(*COLUMNS, "false AS is_counted")
-        if batch:
-            earlier = self.lines.read(before=batch).where(on_dates_of(lines, "sale_date"))
-            in_same_baskets = earlier.join(lines.select(*BASKET).distinct(), list(BASKET), "semi")
-            touched = touched.union(in_same_baskets.selectExpr(*COLUMNS, "true"))
-        return aggregate(having_all(touched, *COLUMNS), COLUMNS, lines="count(*)", counted="count_if(is_counted)")
+        return with_support(self.table.read(), self._new_baskets.read().selectExpr("sum(baskets)").scalar())
+
+
+def _touched_items(batch: int, ledger: AppendTable) -> DataFrame:
+    """The items of the baskets that a batch touches, with all their `lines` and those `counted` before it."""
+    columns = basket_pairs.COLUMNS
+    lines = having_all(ledger.batch(batch), *columns)
+    touched = lines.selectExpr(*columns, "false AS is_counted")
+    if batch != HISTORY:
+        earlier = having_all(ledger.read(before=batch), *columns).where(on_dates_of(lines, "sale_date"))
+        touched = touched.union(earlier.join(lines, list(BASKET), "semi").selectExpr(*columns, "true"))
+    return aggregate(touched, columns, lines="count(*)", counted="count_if(is_counted)")

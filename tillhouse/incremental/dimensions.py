@@ -1,73 +1,92 @@
-"""The customer and product dimensions, merged with new sales."""
+"""The customer and product dimensions, merged with new sales. Neither needs the earlier sale lines for that."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import datetime
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from tillhouse.incremental.feed import FeedConsumer
-from tillhouse.models.dimensions import (
-    customer_spans,
-    describe_customers,
-    describe_products,
-    is_active,
-    product_tallies,
-)
-from tillhouse.models.staging import clean_sales, stage_sales
+from tillhouse.incremental.feed import HISTORY, IncrementalModel
+from tillhouse.models import dimensions
 from tillhouse.operators.frames import join_null_safe
-from tillhouse.storage.batch_tables import KeyedTable
+from tillhouse.storage.batch_tables import AppendTable
+from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.warehouse import Warehouse
 
 
-def with_merge_result(table: KeyedTable, compared: Sequence[str]) -> DataFrame:
-    """A table's current rows, each marked as inserted, updated in a `compared` column, or unchanged since batch 0."""
-    values = f"struct({', '.join(compared)})"
-    starting = table.read(before=1).selectExpr(*table.key, f"{values} AS starting")
-    return join_null_safe(table.read(), starting, table.key, "left").selectExpr(
-        "* EXCEPT (starting)",
-        f"IF(starting IS NULL, 'inserted', IF(starting <=> {values}, 'unchanged', 'updated')) AS merge_result",
-    )
+class Dimension(IncrementalModel):
+    """A model whose rows follow from their stored values and the new lines alone. `COMPARED` are those that change."""
 
+    COMPARED: ClassVar[Sequence[str]]
 
-class CustomerDimension:
+    @abstractmethod
+    def merged_with(self, batch: int, lines: DataFrame) -> DataFrame:
+        """The rows that the lines insert or update, given the table as it was before `batch`."""
+
+    def changed_rows(self, batch: int, ledger: AppendTable) -> DataFrame:
+        """The rows that the ledger's `batch` inserts or updates."""
+        return self.merged_with(batch, ledger.batch(batch))
+
+    def merge(self, lines: DataFrame) -> None:
+        """Take cleaned sales that come from no ledger, such as the history, as the next batch."""
+        batch = self.table.next_batch
+        with scratch_scope(self.warehouse.spark):
+            self.table.replace(batch, self.merged_with(batch, lines))
+
+    def with_merge_result(self) -> DataFrame:
+        """The current rows, each marked as inserted, updated or unchanged since the history was loaded."""
+        values = f"struct({', '.join(self.COMPARED)})"
+        starting = self.table.read(before=HISTORY + 1).selectExpr(*self.KEY, f"{values} AS starting")
+        return join_null_safe(self.table.read(), starting, self.KEY, "left").selectExpr(
+            "* EXCEPT (starting)",
+            f"IF(starting IS NULL, 'inserted', IF(starting <=> {values}, 'unchanged', 'updated')) AS merge_result",
+        )
+
+
+class CustomerDimension(Dimension):
     """The customer dimension, judged at `as_of`.
 
-    An activity span only ever widens, so a message that comes twice changes nothing and none needs remembering.
+    An activity span only ever widens, so a line that is merged twice changes nothing.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, as_of: datetime) -> None:
-        self.customers = KeyedTable(warehouse, name, ["customer_id"])
-        self._as_of = as_of
+    KEY = ("customer_id",)
+    COLUMNS = ("customer_id", "transaction_timestamp")
+    COMPARED = ("first_seen_at", "last_seen_at", "is_active")
 
-    def start_from(self, dimension: DataFrame) -> None:
-        """Take a built customer dimension as batch 0, unless there is a batch already."""
-        self.customers.replace(0, dimension)
+    def __init__(self, warehouse: Warehouse, name: str, as_of: datetime) -> None:
+        super().__init__(warehouse, name)
+        self.judge_at(as_of)
 
-    def consume(self, messages: DataFrame) -> None:
-        """Insert the new customers of some feed rows, and widen the spans of the known ones."""
-        batch = self.customers.next_batch
-        spans = customer_spans(clean_sales(stage_sales(messages)))
-        widened = self.customers.merged(batch, spans, first_seen_at="min", last_seen_at="max")
-        self.customers.replace(batch, describe_customers(widened, self._as_of))
+    def judge_at(self, as_of: datetime) -> None:
+        """Judge activity at this time from now on. The next batch does so for all customers, not only its own."""
+        self._as_of = as_of
+        self._judging_batch = self.table.next_batch
 
-    def rejudge_activity(self) -> None:
-        """Update the customers whose activity flag has changed only because time has passed."""
-        outdated = self.customers.read().where(f"is_active <> ({is_active('last_seen_at', self._as_of)})")
-        self.customers.replace(self.customers.next_batch, describe_customers(outdated, self._as_of))
+    def merged_with(self, batch: int, lines: DataFrame) -> DataFrame:
+        """The lines' customers, and after `judge_at` also those whose activity flag no longer holds."""
+        spans = dimensions.customer_spans(lines)
+        if batch != HISTORY:
+            if batch == self._judging_batch:
+                is_outdated = f"is_active <> ({dimensions.is_active('last_seen_at', self._as_of)})"
+                spans = spans.union(self.table.read(batch).where(is_outdated).select(*spans.columns))
+            spans = self.table.merged(batch, materialize(spans), first_seen_at="min", last_seen_at="max")
+        return dimensions.describe_customers(spans, self._as_of)
 
 
-class ProductDimension(FeedConsumer):
+class ProductDimension(Dimension):
     """The product dimension. Each row keeps the sum and count of its discounts, so its mean is rounded only once."""
 
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        super().__init__(warehouse, f"{name}_lines", ["product_id", "product_category", "unit_price", "discount_percent"])
-        self.products = KeyedTable(warehouse, name, ["product_category", "unit_price"])
+    KEY = ("product_category", "unit_price")
+    COLUMNS = (*KEY, "product_id", "discount_percent")
+    COMPARED = ("sample_raw_product_id", "avg_discount_percent")
+    TALLIES = ("discount_sum", "discount_count")
 
-    def apply(self, batch: int, lines: DataFrame) -> None:
-        """Add the lines to the tallies of their products."""
-        tallies = self.products.merged(
-            batch, product_tallies(lines), sample_raw_product_id="min", discount_sum="sum", discount_count="sum"
+    def merged_with(self, batch: int, lines: DataFrame) -> DataFrame:
+        """The lines' products, with the lines added to their tallies."""
+        tallies = self.table.merged(
+            batch, dimensions.product_tallies(lines), sample_raw_product_id="min", **dict.fromkeys(self.TALLIES, "sum")
         )
-        self.products.replace(batch, describe_products(tallies, "discount_sum", "discount_count"))
+        return dimensions.describe_products(tallies, *self.TALLIES)

@@ -1,87 +1,90 @@
-"""Taking in the feed, each message exactly once.
+"""Taking in the feed in batches, each message exactly once.
 
-Messages are delivered again, arrive in any order and may be months late, so no watermark could bound a state
-store without losing some. The record of what was seen is therefore a table, of which each batch reads only the
-days that it touches.
+New sale lines are first added to a `Ledger`, and each model then works through the ledger's batches at its own
+pace. Every step writes one numbered batch, whole or not at all. So no line is lost or counted twice, however the
+feed is cut, repeated or interrupted.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_date
-from tillhouse.models.fact import FACT_COLUMNS, keyed_sales
-from tillhouse.storage.batch_tables import AppendTable
+from tillhouse.models.fact import keyed_sales
+from tillhouse.storage.batch_tables import AppendTable, KeyedTable
 from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.warehouse import Warehouse
 
-MESSAGE_COLUMNS = ("message_id", "received_at", "received_date")
+# Batch 0 of every table stands for the loaded history. The feed's batches follow it.
+HISTORY = 0
 
 
-def cut_into_batches(rows: DataFrame, column: str, batches: int) -> list[DataFrame]:
-    """The rows in consecutive ranges of a column without nulls, of about equal size."""
+def cut_into_batches(rows: DataFrame, position: str, batches: int) -> list[DataFrame]:
+    """The rows in consecutive ranges of `position`, an integer expression without nulls, of about equal size."""
     fractions = [n / batches for n in range(1, batches)]
-    cuts = fractions and rows.agg(F.percentile_approx(column, fractions)).first()[0]
+    cuts = fractions and rows.agg(F.percentile_approx(F.expr(position), fractions)).first()[0]
     if not cuts:
         return [rows]
-    reached = [F.lit(False), *(F.col(column) <= cut for cut in sorted(cuts)), F.lit(True)]
-    return [rows.where(through_this & ~through_last) for through_last, through_this in pairwise(reached)]
+    reached = ["false", *(f"{position} <= {cut}" for cut in cuts), "true"]
+    return [rows.where(f"{this} AND NOT ({previous})") for previous, this in pairwise(reached)]
 
 
-def on_dates_of(rows: DataFrame, column: str) -> Column:
+def on_dates_of(rows: DataFrame, column: str) -> str:
     """A filter that Parquet can push down, for the dates in a column of the rows. The calendar bounds their number."""
     dates, has_undated = rows.selectExpr(f"collect_set(string({column}))", f"bool_or({column} IS NULL)").first()
     listed = ", ".join(f"DATE '{date}'" for date in dates) or "NULL"
-    return F.expr(f"{column} IN ({listed})" + (f" OR {column} IS NULL" if has_undated else ""))
+    return f"{column} IN ({listed})" + (f" OR {column} IS NULL" if has_undated else "")
 
 
-class FeedConsumer:
-    """Appends each new message's fact row to the table `lines`. Subclasses keep further tables current in `apply`.
+class Ledger(AppendTable):
+    """Sale lines in the order they were taken in: the given columns of `keyed_sales`, after each line's message."""
 
-    A batch is stored in `lines` first and applied from there. After a stop, the last batch is applied again before
-    the next is taken, and tables that already hold it skip it. So no line is lost or counted twice, however the
-    feed is cut, repeated or interrupted.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, columns: Sequence[str] = FACT_COLUMNS) -> None:
-        self.warehouse = warehouse
-        self.lines = AppendTable(warehouse, name)
+    def __init__(self, warehouse: Warehouse, name: str, columns: Sequence[str]) -> None:
+        super().__init__(warehouse, name)
         self._columns = columns
-        self._applied_batch = -1
-
-    def apply(self, batch: int, lines: DataFrame) -> None:
-        """Bring the further tables from the state before `batch` to the state after it."""
 
     def start_from(self, raw: DataFrame) -> None:
-        """Take raw sale lines, which have no message id, as batch 0, unless there is a batch already."""
-        if not self.lines.batches:
-            no_message = ["bigint(NULL) AS message_id", "timestamp(NULL) AS received_at", "date(NULL) AS received_date"]
-            self._store(raw.selectExpr("*", *no_message))
-        self._apply_last_batch()
-
-    def consume(self, messages: DataFrame) -> None:
-        """Take the feed rows whose message has not been seen as the next batch."""
-        self._apply_last_batch()
+        """Store raw sale lines, which have no message, as the history, unless there is a batch already."""
+        if not self.batches:
+            self._add(HISTORY, raw.selectExpr("*", "bigint(NULL) AS message_id", "date(NULL) AS received_date"))
+
+    def admit(self, messages: DataFrame) -> None:
+        """Store the feed rows whose message has not been seen as the next batch."""
         messages = messages.selectExpr("*", f"{utc_date('received_at')} AS received_date")
         unseen = messages.dropDuplicates(["message_id"])
-        if self.lines.batches:
-            # A message that is delivered again keeps the time of its first receipt.
-            seen = self.lines.read().where(on_dates_of(messages, "received_date"))
+        if self.next_batch > HISTORY + 1:
+            # A message that is delivered again keeps the time of its first receipt, so only those days are searched.
+            seen = self.read().where(on_dates_of(messages, "received_date"))
             unseen = unseen.join(seen, "message_id", "anti")
-        self._store(unseen)
-        self._apply_last_batch()
+        self._add(max(self.next_batch, HISTORY + 1), unseen)
+
+    def _add(self, batch: int, messages: DataFrame) -> None:
+        receipt = ["message_id", "received_date"]
+        self.append(batch, keyed_sales(messages, receipt).select(*receipt, *self._columns))
+
+
+class IncrementalModel(ABC):
+    """A model stored by `KEY` in `table`, which follows a ledger that has at least its `COLUMNS`."""
+
+    KEY: ClassVar[Sequence[str]]
+    COLUMNS: ClassVar[Sequence[str]]
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self.warehouse = warehouse
+        self.table = KeyedTable(warehouse, name, self.KEY)
 
-    def _store(self, messages: DataFrame) -> None:
-        lines = keyed_sales(messages, MESSAGE_COLUMNS).select(*MESSAGE_COLUMNS, *self._columns)
-        self.lines.append(self.lines.next_batch, lines)
+    @abstractmethod
+    def changed_rows(self, batch: int, ledger: AppendTable) -> DataFrame:
+        """The new rows of every key that the ledger's `batch` touches, given all batches before it."""
 
-    def _apply_last_batch(self) -> None:
-        batch = self.lines.next_batch - 1
-        if batch > self._applied_batch:
+    def catch_up(self, ledger: AppendTable) -> None:
+        """Apply, in order, the ledger's batches that the table does not hold yet."""
+        for batch in range(self.table.next_batch, ledger.next_batch):
             with scratch_scope(self.warehouse.spark):
-                self.apply(batch, self.lines.batch(batch))
-            self._applied_batch = batch
+                self.table.replace(batch, self.changed_rows(batch, ledger))

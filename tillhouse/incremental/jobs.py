@@ -1,51 +1,60 @@
-"""Jobs that bring a stored model up to date with a data folder's feed.
+"""Jobs that bring stored models up to date with a data folder's feed.
 
-The first run in a `warehouse` builds the starting table from the raw history. Every run then applies the feed in
+The first run in a `warehouse` builds the starting tables from the raw history. Every run then applies the feed in
 `batches` pieces. A job can be run again at any time, also after a stop: it adds only what is new.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental.basket_pairs import PairCounts
 from tillhouse.incremental.corrections import CorrectedFact
-from tillhouse.incremental.dimensions import CustomerDimension, ProductDimension, with_merge_result
-from tillhouse.incremental.feed import FeedConsumer, cut_into_batches
+from tillhouse.incremental.dimensions import CustomerDimension, ProductDimension
+from tillhouse.incremental.feed import IncrementalModel, Ledger, cut_into_batches
 from tillhouse.incremental.kpis import MonthlyKpis
-from tillhouse.models.definitions import HISTORY_END
-from tillhouse.models.dimensions import customer_dimension
+from tillhouse.models import definitions
 from tillhouse.models.fact import FACT_COLUMNS
 from tillhouse.models.readers import read_clean_sales
+from tillhouse.models.staging import clean_sales, stage_sales
+from tillhouse.session import side_by_side
 from tillhouse.sources.tables import read_sale_lines, read_table
 from tillhouse.storage.warehouse import Warehouse
 
 BATCHES = 3
 
-# Where the feed's first quarter ends.
+# Where the feed's first quarter ends. Updated customers are judged as of this time unless told another.
 FEED_END = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
 
 def _feed_batches(spark: SparkSession, data_dir: str, batches: int) -> list[DataFrame]:
-    return cut_into_batches(read_table(spark, data_dir, "transactions_feed"), "received_at", batches)
+    return cut_into_batches(read_table(spark, data_dir, "transactions_feed"), "unix_micros(received_at)", batches)
 
 
-def _catch_up(consumer: FeedConsumer, data_dir: str, batches: int) -> None:
-    spark = consumer.warehouse.spark
-    consumer.start_from(read_sale_lines(spark, data_dir))
+def _follow_feed(model: IncrementalModel, data_dir: str, batches: int) -> None:
+    """Update one model through a ledger of its own, which holds the history unless the model already has it."""
+    spark = model.warehouse.spark
+    ledger = Ledger(model.warehouse, f"{model.table.name}_lines", model.COLUMNS)
+    if not model.table.next_batch:
+        ledger.start_from(read_sale_lines(spark, data_dir))
+        model.catch_up(ledger)
     for messages in _feed_batches(spark, data_dir, batches):
-        consumer.consume(messages)
+        ledger.admit(messages)
+        model.catch_up(ledger)
 
 
 def fact_sales_append(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Add each newly received sale line to `current_fact_sales` exactly once, leaving the stored rows alone."""
-    fact = FeedConsumer(warehouse or Warehouse.scratch(spark), "current_fact_sales")
-    _catch_up(fact, data_dir, batches)
-    return fact.lines.read().select("message_id", *FACT_COLUMNS)
+    fact = Ledger(warehouse or Warehouse.scratch(spark), "current_fact_sales", FACT_COLUMNS)
+    fact.start_from(read_sale_lines(spark, data_dir))
+    for messages in _feed_batches(spark, data_dir, batches):
+        fact.admit(messages)
+    return fact.read().select("message_id", *FACT_COLUMNS)
 
 
 def dim_customers_upsert(
@@ -56,40 +65,73 @@ def dim_customers_upsert(
     as_of: datetime = FEED_END,
 ) -> DataFrame:
     """Merge the feed into `current_dim_customers`, judge everyone at `as_of`, and say what became of each row."""
-    dimension = CustomerDimension(warehouse or Warehouse.scratch(spark), "current_dim_customers", as_of)
-    dimension.start_from(customer_dimension(read_clean_sales(spark, data_dir), HISTORY_END))
+    warehouse, name = warehouse or Warehouse.scratch(spark), "current_dim_customers"
+    customers = CustomerDimension(warehouse, name, definitions.HISTORY_END)
+    if not customers.table.next_batch:
+        customers.merge(read_clean_sales(spark, data_dir))
+    customers.judge_at(as_of)
     for messages in _feed_batches(spark, data_dir, batches):
-        dimension.consume(messages)
-    dimension.rejudge_activity()
-    return with_merge_result(dimension.customers, ["first_seen_at", "last_seen_at", "is_active"])
+        customers.merge(clean_sales(stage_sales(messages)))
+    return customers.with_merge_result()
 
 
 def dim_products_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Merge the feed into `current_dim_products`, keeping mean discounts exact, and say what became of each row."""
-    dimension = ProductDimension(warehouse or Warehouse.scratch(spark), "current_dim_products")
-    _catch_up(dimension, data_dir, batches)
-    products = with_merge_result(dimension.products, ["sample_raw_product_id", "avg_discount_percent"])
-    return products.drop("discount_sum", "discount_count")
+    products = ProductDimension(warehouse or Warehouse.scratch(spark), "current_dim_products")
+    if not products.table.next_batch:
+        products.merge(read_clean_sales(spark, data_dir))
+    _follow_feed(products, data_dir, batches)
+    return products.with_merge_result().drop(*products.TALLIES)
 
 
 def kpis_refresh_months(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Refresh those months of `current_sales_kpis` that new or late sales fall in."""
-    mart = MonthlyKpis(warehouse or Warehouse.scratch(spark), "current_sales_kpis")
-    _catch_up(mart, data_dir, batches)
-    return mart.months.read()
+    months = MonthlyKpis(warehouse or Warehouse.scratch(spark), "current_sales_kpis")
+    _follow_feed(months, data_dir, batches)
+    return months.table.read()
 
 
 def basket_pairs_update(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Update `current_basket_pairs` with new sales, including late lines that join an old basket."""
-    counts = PairCounts(warehouse or Warehouse.scratch(spark), "current_basket_pairs")
-    _catch_up(counts, data_dir, batches)
-    return counts.mart()
+    pairs = PairCounts(warehouse or Warehouse.scratch(spark), "current_basket_pairs")
+    _follow_feed(pairs, data_dir, batches)
+    return pairs.mart()
+
+
+def update_warehouse(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = FEED_END
+) -> DataFrame:
+    """Run the nightly update: add the new lines to one fact, bring both dimensions and two marts up to it, and report.
+
+    The tables are named `nightly_<model>`. Each line is cleaned and stored once, whereas the jobs for a single model
+    each keep the columns they need. The report gives each model's rows and control total, as that of a build does.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    fact = Ledger(warehouse, "nightly_fact_sales", [*FACT_COLUMNS, "customer_id", "product_id"])
+    fact.start_from(read_sale_lines(spark, data_dir))
+    fact.admit(read_table(spark, data_dir, "transactions_feed"))
+
+    models = {
+        definitions.DIM_CUSTOMERS: CustomerDimension(warehouse, "nightly_dim_customers", as_of),
+        definitions.DIM_PRODUCTS: ProductDimension(warehouse, "nightly_dim_products"),
+        definitions.MART_SALES_KPIS: MonthlyKpis(warehouse, "nightly_mart_sales_kpis"),
+    }
+    pairs = PairCounts(warehouse, "nightly_basket_pairs")
+    for update in side_by_side(spark, lambda model: model.catch_up(fact), [*models.values(), pairs]):
+        update.result()
+
+    summaries = [
+        definitions.FACT_SALES.summary(fact.read()),
+        *(definition.summary(model.table.read()) for definition, model in models.items()),
+        definitions.MART_BASKET_RECOMMENDATIONS.summary(pairs.mart()),
+    ]
+    return reduce(DataFrame.union, summaries).drop("stored_as")
 
 
 def fact_corrections_merge(

@@ -1,52 +1,53 @@
-"""Daily and monthly KPIs, corrected by new and late sales."""
+"""The KPI mart, corrected by new and late sales."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from tillhouse.incremental.feed import FeedConsumer, on_dates_of
+from tillhouse.incremental.feed import HISTORY, IncrementalModel, on_dates_of
 from tillhouse.models import kpis
 from tillhouse.operators.frames import aggregate, join_null_safe
-from tillhouse.storage.batch_tables import KeyedTable
+from tillhouse.storage.batch_tables import AppendTable
 from tillhouse.storage.warehouse import Warehouse
 
-DAILY_TOTALS = ("total_transactions", "total_revenue", "total_discount_percent", "total_quantity")
 
+class MonthlyKpis(IncrementalModel):
+    """The KPI mart, in which a month is replaced only when a new line falls in it. `refreshed` marks such months.
 
-class DailyKpis(FeedConsumer):
-    """One current row per sale date and category in `days`, with an exact count of transactions."""
+    What each batch adds to each day and category is kept in `<name>_daily_gains`. A month is summed from those few
+    rows, and not from its sales again.
+    """
 
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        super().__init__(warehouse, f"{name}_lines", kpis.COLUMNS)
-        self.days = KeyedTable(warehouse, name, kpis.DAY_AND_CATEGORY)
-
-    def apply(self, batch: int, lines: DataFrame) -> None:
-        """Add the lines to the totals of their days."""
-        gains, touched = kpis.daily_categories(lines), None
-        if batch:
-            touched = on_dates_of(lines, "sale_date")
-            gains = gains.unionByName(self._counted_before(batch, lines, touched), allowMissingColumns=True)
-        self.days.replace(batch, self.days.merged(batch, gains, touched, **dict.fromkeys(DAILY_TOTALS, "sum")))
-
-    def _counted_before(self, batch: int, lines: DataFrame, touched: Column) -> DataFrame:
-        """Per day and category, minus the number of the lines' transactions that earlier batches began."""
-        transaction = ["sales_sk", "product_category"]
-        earlier = kpis.by_product_category(self.lines.read(before=batch).where(touched))
-        continued = join_null_safe(earlier, kpis.by_product_category(lines), transaction, "semi")
-        return aggregate(continued, kpis.DAY_AND_CATEGORY, total_transactions="-count(DISTINCT sales_sk)")
-
-
-class MonthlyKpis(DailyKpis):
-    """The KPI mart in `months`. A month's rows are replaced, from its daily totals, only when a line falls in it."""
+    KEY = kpis.MONTH
+    COLUMNS = kpis.COLUMNS
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        super().__init__(warehouse, f"{name}_days")
-        self.months = KeyedTable(warehouse, name, kpis.MONTH)
-
-    def apply(self, batch: int, lines: DataFrame) -> None:
-        """Update the lines' days, then their months. `refreshed` marks the months replaced since batch 0."""
-        super().apply(batch, lines)
-        month = "trunc(sale_date, 'month') AS month"
-        days = self.days.read(before=batch + 1).selectExpr("*", month)
-        touched_days = join_null_safe(days, lines.selectExpr(month).distinct(), ["month"], "semi")
-        self.months.replace(batch, kpis.monthly_kpis(touched_days).selectExpr("*", f"{batch} > 0 AS refreshed"))
+        super().__init__(warehouse, name)
+        self._gains = AppendTable(warehouse, f"{name}_daily_gains")
+
+    def changed_rows(self, batch: int, ledger: AppendTable) -> DataFrame:
+        """The rows of the months that the batch's lines fall in."""
+        days = self._gains.append(batch, _daily_gains(batch, ledger))
+        if batch != HISTORY:
+            days = join_null_safe(self._gains.read(before=batch + 1), days, self.KEY, "semi")
+        return kpis.monthly_kpis(days).selectExpr("*", f"{batch != HISTORY} AS refreshed")
+
+
+def _daily_gains(batch: int, ledger: AppendTable) -> DataFrame:
+    """The batch's `daily_categories`, and rows that take back the transactions which earlier batches began."""
+    lines = ledger.batch(batch)
+    gains = kpis.daily_categories(lines).drop("sale_week", "avg_unit_price")
+    if batch == HISTORY:
+        return gains
+    earlier = ledger.read(before=batch).where(on_dates_of(lines, "sale_date"))
+    continued = join_null_safe(
+        kpis.by_product_category(earlier), kpis.by_product_category(lines), ["sales_sk", "product_category"], "semi"
+    )
+    counted_twice = aggregate(
+        continued,
+        kpis.DAY_AND_CATEGORY,
+        sale_year="year(sale_date)",
+        sale_month="month(sale_date)",
+        total_transactions="-count(DISTINCT sales_sk)",
+    )
+    return gains.unionByName(counted_twice, allowMissingColumns=True)

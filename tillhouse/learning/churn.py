@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import as_utc, timestamp_literal
@@ -28,24 +28,26 @@ FEATURES = {
 }
 
 
+def _log_odds(training: DataFrame) -> Column:
+    """The log-odds of churning by a logistic regression, as plain arithmetic on the logarithms of `FEATURES`."""
+    if training.isEmpty():
+        return F.lit(0.0)
+    terms = [F.log1p(name) for name in FEATURES]
+    examples = training.select(array_to_vector(F.array(*terms)).alias("features"), F.expr("double(churned) AS label"))
+    model = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4).fit(examples)
+    return sum((term * float(weight) for term, weight in zip(terms, model.coefficients)), F.lit(model.intercept))
+
+
 def churn_scores(fact: DataFrame, as_of: datetime) -> DataFrame:
-    """Each customer seen by the cut-off, 90 days before `as_of`: whether they stayed away since, and how likely that was.
+    """Each customer seen by the cut-off, 90 days before `as_of`: whether they stayed away since, and how likely it was.
 
-    The probability comes from a logistic regression on visits up to the cut-off, fitted without the held-out
-    customers.
+    The probability is learned from visits up to the cut-off, without the held-out customers.
     """
     cutoff = as_utc(as_of) - ACTIVITY_SPAN
-    age = f"IF(transaction_timestamp <= {timestamp_literal(cutoff)}, datediff(DATE '{cutoff.date()}', sale_date), NULL)"
+    is_known = f"transaction_timestamp <= {timestamp_literal(cutoff)}"
+    age = f"IF({is_known}, datediff(DATE '{cutoff.date()}', sale_date), NULL)"
     visits = having_all(fact, *COLUMNS).selectExpr("customer_sk", f"{age} AS age").distinct()
     customers = aggregate(visits, ["customer_sk"], held_out=IS_HELD_OUT, churned="every(age IS NOT NULL)", **FEATURES)
-    examples = materialize(customers.where("visits > 0")).select(
-        "customer_sk", "held_out", "churned", array_to_vector(F.array(*map(F.log1p, FEATURES))).alias("features")
-    )
-
-    training = examples.where("NOT held_out").selectExpr("features", "double(churned) AS label")
-    if training.isEmpty():
-        scored = examples.withColumn("churn_probability", F.lit(0.5))
-    else:
-        model = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4).fit(training)
-        scored = model.transform(examples).withColumn("churn_probability", vector_to_array("probability")[1])
-    return scored.select("customer_sk", "held_out", "churned", "churn_probability")
+    customers = materialize(customers.where("visits > 0"))
+    probability = 1 / (1 + F.exp(-_log_odds(customers.where("NOT held_out"))))
+    return customers.select("customer_sk", "held_out", "churned", probability.alias("churn_probability"))

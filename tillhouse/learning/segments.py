@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import customer_key
+from tillhouse.functions.times import utc_hour
 from tillhouse.learning.holdout import IS_HELD_OUT
 from tillhouse.operators.frames import aggregate, having_all, top_per_group
 from tillhouse.operators.neighbours import nearest_neighbours
@@ -54,8 +55,8 @@ def _habits(sales: DataFrame) -> DataFrame:
     Words are hashed into `HABIT_SLOTS` and repeated by the logarithm of their count, which bounds every bag and
     keeps one heavy buyer from defining a segment.
     """
-    words = """array(hash('category', product_category), hash('discounted', discount_percent > 0),
-                     hash('hours', pmod(unix_seconds(transaction_timestamp), 86400) div 10800))"""
+    words = f"""array(hash('category', product_category), hash('discounted', discount_percent > 0),
+                      hash('hours', {utc_hour("transaction_timestamp")} div 3))"""
     customer = ["customer_sk", "customer_id"]
     used = having_all(sales, "customer_sk").selectExpr(*customer, f"explode({words}) AS word")
     counts = aggregate(used, [*customer, F.expr(f"pmod(word, {HABIT_SLOTS}) AS slot")], uses="count(*)")
@@ -71,7 +72,7 @@ def predicted_segments(sales: DataFrame, labels: DataFrame) -> DataFrame:
         _habits(sales).join(latest_labels(labels), "customer_sk", "left").selectExpr("*", f"{IS_HELD_OUT} AS held_out")
     )
     shown = ["customer_sk", "customer_id", "given_segment", "held_out"]
-    training = customers.where("given_segment IS NOT NULL AND NOT held_out").selectExpr("habits", "given_segment AS taught")
+    training = customers.where("given_segment IS NOT NULL AND NOT held_out")
     if training.isEmpty():
         return customers.selectExpr(*shown, "string(NULL) AS predicted_segment")
     steps = [
@@ -79,16 +80,19 @@ def predicted_segments(sales: DataFrame, labels: DataFrame) -> DataFrame:
         HashingTF(inputCol="habits", outputCol="features", numFeatures=HABIT_SLOTS),
         NaiveBayes(smoothing=0.01),
     ]
-    model = Pipeline(stages=steps).fit(training)
+    model = Pipeline(stages=steps).fit(training.selectExpr("habits", "given_segment AS taught"))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_segment", labels=model.stages[0].labels)
     return naming.transform(model.transform(customers)).select(*shown, "predicted_segment")
 
 
 def with_segments(dimension: DataFrame, assigned: DataFrame, segment: str) -> DataFrame:
-    """The customer dimension with the column `segment` of `assigned` in place of the placeholder, where there is one."""
+    """The customer dimension, with the column `segment` of `assigned` in place of those customers' placeholder."""
     segments = assigned.selectExpr("customer_sk", f"string({segment}) AS assigned_segment")
-    filled = F.coalesce("assigned_segment", "customer_segment")
-    return dimension.join(segments, "customer_sk", "left").withColumn("customer_segment", filled).select(*dimension.columns)
+    return (
+        dimension.join(segments, "customer_sk", "left")
+        .withColumn("customer_segment", F.coalesce("assigned_segment", "customer_segment"))
+        .select(*dimension.columns)
+    )
 
 
 def lookalikes(fact: DataFrame) -> DataFrame:

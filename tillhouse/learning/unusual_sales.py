@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.times import utc_hour
 from tillhouse.operators.frames import aggregate, join_null_safe
 from tillhouse.storage.scratch import materialize
 
@@ -28,15 +29,16 @@ def _magnitude(value: str) -> str:
 
 
 _EXPECTED_TOTAL = "(quantity * double(unit_price) * (1 - double(coalesce(discount_percent, 0)) / 100))"
-_PERCENT_OFF = f"bigint(least(greatest(100 * (total_amount - {_EXPECTED_TOTAL}) / (abs({_EXPECTED_TOTAL}) + 5), -1e6), 1e6))"
+# Five units of money are added below the line, so that rounding a small total does not count as being off.
+_PERCENT_OFF = f"rint(100 * (total_amount - {_EXPECTED_TOTAL}) / (abs({_EXPECTED_TOTAL}) + 5))"
 
 # Each trait sorts a line into one of at most some hundred bins.
 TRAITS = {
     "quantity": _magnitude("quantity"),
     "price": _magnitude("unit_price"),
-    "discount": "int(least(greatest(ceil(discount_percent / 10), -1), 11))",
+    "discount": "int(width_bucket(discount_percent, 0, 100, 20))",
     "total": _magnitude(_PERCENT_OFF),
-    "hour": "int(pmod(unix_seconds(transaction_timestamp), 86400) div 7200)",
+    "hour": f"int({utc_hour('transaction_timestamp')} div 2)",
 }
 
 

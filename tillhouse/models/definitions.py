@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -38,24 +39,37 @@ class Inputs:
         return self.warehouse.table("fact_sales")
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class Model:
     """A named result. `stamps` are its audit columns, and `control_total` is an aggregate that vouches for it."""
 
+    STORED_AS: ClassVar[str]
+
     name: str
     depends_on: Sequence[str] = ()
     stamps: Sequence[str] = ()
     control_total: str
 
+    def summary(self, rows: DataFrame) -> DataFrame:
+        """One row about the model's rows: how it is stored, their number and their control total."""
+        return rows.selectExpr(
+            f"'{self.name}' AS model",
+            f"'{self.STORED_AS}' AS stored_as",
+            "count(*) AS row_count",
+            f"CAST(coalesce({self.control_total}, 0) AS DECIMAL(38,2)) AS control_total",
+        )
+
     def _stamped_columns(self, run_time: datetime | None) -> list[str]:
         moment = timestamp_literal(run_time)
         return ["*", *(f"{moment} AS {stamp}" for stamp in self.stamps)]
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class View(Model):
     """A model that is computed whenever it is read."""
 
+    STORED_AS = "view"
+
     query: Callable[[Inputs], str]
 
     def publish(self, inputs: Inputs, run_time: datetime | None) -> None:
@@ -64,10 +78,12 @@ class View(Model):
         inputs.warehouse.publish_view(self.name, query)
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class Table(Model):
     """A model that is stored, and replaced in full by every build."""
 
+    STORED_AS = "table"
+
     rows: Callable[[Inputs], DataFrame]
     partition_by: Sequence[str] = ()
 

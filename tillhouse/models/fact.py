@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import customer_key, product_key, sale_key, store_key
-from tillhouse.functions.text import upper_title_case
+from tillhouse.functions.text import upper_label
 from tillhouse.models.staging import clean_sales, stage_sales
 from tillhouse.operators.frames import aggregate, having_all
 from tillhouse.storage.scratch import materialize
@@ -27,18 +27,16 @@ NATURAL_KEYS = ("customer_id", "product_id", "store_location")
 
 def keyed_sales(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Raw sale lines staged, cleaned and keyed, without a shuffle: `carry`, `FACT_COLUMNS` and `NATURAL_KEYS`."""
-    upper_labels = [
-        f"{upper_title_case('payment_method')} AS upper_payment",
-        f"{upper_title_case('product_category')} AS upper_category",
-    ]
-    return clean_sales(stage_sales(raw, carry), [*carry, *upper_labels]).selectExpr(
+    raw_labels = ["payment_method AS raw_method", "product_category AS raw_category"]
+    clean = clean_sales(stage_sales(raw, carry), [*carry, *raw_labels])
+    return clean.selectExpr("*", f"{upper_label('raw_category', 'product_category')} AS upper_category").selectExpr(
         *carry,
-        f"{sale_key('customer_id', 'product_category', 'transaction_timestamp')} AS sales_sk",
+        f"{sale_key('customer_id', 'product_category', 'sale_date', 'sale_time')} AS sales_sk",
         f"{customer_key('customer_id')} AS customer_sk",
         f"{product_key('upper_category', 'unit_price')} AS product_sk",
         f"{store_key('store_location')} AS store_sk",
         *_COPIED_COLUMNS,
-        "upper_payment AS payment_method",
+        f"{upper_label('raw_method', 'payment_method')} AS payment_method",
         "upper_category AS product_category",
         "transaction_timestamp",
         *NATURAL_KEYS,

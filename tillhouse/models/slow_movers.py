@@ -11,7 +11,8 @@ from tillhouse.operators.frames import aggregate
 from tillhouse.operators.ranking import with_tiles
 
 QUARTILE_COLUMNS = ("product_sk", "quantity", "total_amount")
-COLUMNS = (*QUARTILE_COLUMNS, "product_category", "unit_price", "discount_percent", "customer_sk", "sale_date")
+FLAG_COLUMNS = (*QUARTILE_COLUMNS, "sale_date")
+COLUMNS = (*FLAG_COLUMNS, "product_category", "unit_price", "discount_percent", "customer_sk")
 
 SALES_TOTALS = {"total_quantity_sold": "sum(quantity)", "total_revenue": "sum(total_amount)"}
 IS_SLOW = "greatest(quantity_quartile, revenue_quartile) = 1"
@@ -28,6 +29,15 @@ def product_quartiles(fact: DataFrame) -> DataFrame:
     return with_quartiles(aggregate(fact, ["product_sk"], **SALES_TOTALS))
 
 
+def _flagged(products: DataFrame) -> DataFrame:
+    return with_quartiles(products).selectExpr(*products.columns, f"{IS_SLOW} AS is_slow_mover")
+
+
+def slow_mover_flags(fact: DataFrame) -> DataFrame:
+    """The part of `slow_movers` that says which products are slow and when each was last sold."""
+    return _flagged(aggregate(fact, ["product_sk"], **SALES_TOTALS, last_sold_date="max(sale_date)"))
+
+
 def slow_movers(fact: DataFrame) -> DataFrame:
     """The slow-mover mart: every product's sales figures, and whether it is slow.
 
@@ -48,4 +58,4 @@ def slow_movers(fact: DataFrame) -> DataFrame:
         **SALES_TOTALS,
         last_sold_date="max(sale_date)",
     )
-    return with_quartiles(products).selectExpr(*products.columns, f"{IS_SLOW} AS is_slow_mover")
+    return _flagged(products)

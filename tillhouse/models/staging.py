@@ -9,7 +9,7 @@ from pyspark.sql.types import FractionalType, NumericType, StructType
 
 from tillhouse.functions.numbers import finite, plain_number, repaired_number, to_money, whole_units
 from tillhouse.functions.text import title_case
-from tillhouse.functions.times import till_timestamp, utc_date, utc_text
+from tillhouse.functions.times import till_timestamp, utc_clock_time, utc_date
 
 CLEAN_COLUMNS = (
     "customer_id",
@@ -17,7 +17,7 @@ CLEAN_COLUMNS = (
     "quantity",
     f"{till_timestamp('transaction_timestamp')} AS parsed_ts",
     f"{utc_date('parsed_ts')} AS sale_date",
-    f"substr({utc_text('parsed_ts')}, 12) AS sale_time",
+    f"{utc_clock_time('parsed_ts')} AS sale_time",
     "year(sale_date) AS sale_year",
     "month(sale_date) AS sale_month",
     "weekofyear(sale_date) AS sale_week",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import aggregate
@@ -9,25 +11,26 @@ from tillhouse.operators.frames import aggregate
 STRETCH_SECONDS = 28 * 24 * 60 * 60
 
 
-def carry_forward(series: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def carry_forward(series: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
     """Each `key` and `time` with `last_value`, the latest non-null `value` up to then, and its `last_time`.
 
     `series` has one row per key and timestamp. A key's history is sorted in stretches of four weeks, each opened
     by the last value before it, so a busy key is shared among tasks however far back its value lies.
     """
     points = series.selectExpr(
-        key,
+        *key,
         f"floor(unix_seconds({time}) / {STRETCH_SECONDS}) AS stretch",
         time,
         f"IF({value} IS NULL, NULL, struct({time} AS last_time, {value} AS last_value)) AS known",
     )
-    earlier_stretches = f"PARTITION BY {key} ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    openers = aggregate(points, [key, "stretch"], closing="max(known)").selectExpr(
-        key, "stretch", f"NULL AS {time}", f"max(closing) OVER ({earlier_stretches}) AS known"
+    of_key = f"PARTITION BY {', '.join(key)}"
+    earlier_stretches = f"{of_key} ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    openers = aggregate(points, [*key, "stretch"], closing="max(known)").selectExpr(
+        *key, "stretch", f"NULL AS {time}", f"max(closing) OVER ({earlier_stretches}) AS known"
     )
-    so_far = f"PARTITION BY {key}, stretch ORDER BY {time} NULLS FIRST ROWS UNBOUNDED PRECEDING"
-    carried = points.union(openers).selectExpr(key, time, f"last(known, true) OVER ({so_far}) AS latest")
-    return carried.where(f"{time} IS NOT NULL").select(key, time, "latest.*")
+    so_far = f"{of_key}, stretch ORDER BY {time} NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    carried = points.union(openers).selectExpr(*key, time, f"last(known, true) OVER ({so_far}) AS latest")
+    return carried.where(f"{time} IS NOT NULL").select(*key, time, "latest.*")
 
 
 def validity_periods(snapshots: DataFrame, key: str, date: str, value: str) -> DataFrame:

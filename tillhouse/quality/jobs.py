@@ -10,7 +10,7 @@ from tillhouse.models.definitions import FACT_SALES, HISTORY_END, declare_source
 from tillhouse.models.dimensions import store_dimension
 from tillhouse.models.readers import read_clean_sales, read_sales
 from tillhouse.plans.build import build
-from tillhouse.quality import fact_checks, raw_checks, repairs
+from tillhouse.quality import fact_checks, raw_checks, repairs, till_checks
 from tillhouse.sources.tables import read_sale_lines, read_table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -51,7 +51,8 @@ def warehouse_key_checks(spark: SparkSession, data_dir: str, warehouse: Warehous
     """Build the dimensions and the fact, and test their stored keys for nulls, repeats and orphans."""
     warehouse = warehouse or Warehouse.scratch(spark)
     build(declare_source(warehouse, data_dir), warehouse, as_of=HISTORY_END, stop_after=FACT_SALES.name)
-    return fact_checks.key_checks(*map(warehouse.table, ("fact_sales", "dim_customers", "dim_products", "clean_stores")))
+    models = ("fact_sales", "dim_customers", "dim_products", "clean_stores")
+    return fact_checks.key_checks(*map(warehouse.table, models))
 
 
 def sales_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,16 @@ def line_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_checks.total_mismatches(read_sales(spark, data_dir, *fact_checks.MISMATCH_COLUMNS))
 
 
+def return_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each return to the purchase it undoes, to find refunds without one or above the price paid."""
+    return till_checks.traced_returns(read_clean_sales(spark, data_dir))
+
+
+def store_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of days on which a regularly trading store has no sales, to chase lost till files."""
+    return till_checks.trading_gaps(read_sales(spark, data_dir, *till_checks.GAP_COLUMNS))
+
+
 def price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the last known price for the sale lines that lost theirs, so that they can get a product key."""
     return repairs.backfilled_prices(read_clean_sales(spark, data_dir))

@@ -22,7 +22,7 @@ def backfilled_prices(clean: DataFrame) -> DataFrame:
     prices = aggregate(having_all(lines, *moment), moment, price="min(unit_price)")
     return (
         lines.where("unit_price IS NULL")
-        .join(carry_forward(prices, *moment, "price"), moment, "left")
+        .join(carry_forward(prices, ["product_id"], "transaction_timestamp", "price"), moment, "left")
         .selectExpr("customer_id", *moment, "last_value AS filled_price", "last_time AS price_seen_at")
     )
 

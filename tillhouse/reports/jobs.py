@@ -11,7 +11,7 @@ from tillhouse.models.definitions import HISTORY_END
 from tillhouse.models.dimensions import store_state
 from tillhouse.models.readers import read_sales
 from tillhouse.models.slow_movers import QUARTILE_COLUMNS
-from tillhouse.reports import customers, products, stores, trade
+from tillhouse.reports import customers, growth, products, stores, trade
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -36,6 +36,16 @@ def approx_basket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return trade.basket_value_quantiles(read_sales(spark, data_dir, *trade.BASKET_VALUE_COLUMNS))
 
 
+def like_for_like_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each month's growth on the year before in the stores that traded in both, apart from openings."""
+    return growth.same_store_growth(read_sales(spark, data_dir, *growth.SAME_STORE_COLUMNS))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each category's yearly change in revenue into volume, price, new articles and dropped articles."""
+    return growth.revenue_effects(read_sales(spark, data_dir, *growth.BRIDGE_COLUMNS))
+
+
 def store_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare and rank the stores month by month."""
     return stores.monthly_store_kpis(read_sales(spark, data_dir, *stores.MONTHLY_COLUMNS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import MONEY_SUM, rounded_ratio
+from tillhouse.functions.numbers import MONEY_SUM, growth_percent, rounded_ratio
 from tillhouse.models import basket_pairs
 from tillhouse.models.kpis import MONTH
 from tillhouse.operators.frames import aggregate, having_all, subtotals
@@ -47,7 +47,6 @@ def weekly_trend(fact: DataFrame) -> DataFrame:
         ["product_category", F.expr("trunc(sale_date, 'week') AS week_start")],
         revenue="sum(total_amount)",
     )
-    growth = rounded_ratio("100 * (revenue - previous_year_revenue)", "previous_year_revenue")
     return weeks.selectExpr(
         "product_category",
         "week_start",
@@ -56,7 +55,7 @@ def weekly_trend(fact: DataFrame) -> DataFrame:
         "revenue",
         f"{revenue_before(7)} AS previous_week_revenue",
         f"{revenue_before(364)} AS previous_year_revenue",
-    ).selectExpr("*", f"IF(previous_year_revenue > 0, {growth}, NULL) AS growth_percent")
+    ).selectExpr("*", f"{growth_percent('revenue', 'previous_year_revenue')} AS growth_percent")
 
 
 def payment_shares(fact: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ SCHEMAS = {
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 BYTES_WORTH_A_TASK = 512 * 1024
 
-# A backlog is taken in micro-batches of this many files, so that a stop loses little work.
-FILES_PER_BATCH = 1000
+# A backlog is taken in micro-batches of this size. That bounds the work a stop loses, and the rows of any one key.
+MICRO_BATCH_BYTES = 4 * 1024**3
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -83,11 +83,16 @@ def require_sale_line_columns(source: DataFrame) -> None:
         raise ValueError(f"The source lacks the columns {', '.join(missing)}.")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that land in it, read by its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     path = table_path(data_dir, name)
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
     # A file stream wants a folder or a pattern, so a table of one file is given as a pattern with one match.
     return reader.parquet(path if files.is_folder(spark, path) else table_path(data_dir, f"{{{name}}}"))
+
+
+def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of new sale lines as a stream."""
+    return stream_table(spark, data_dir, "transactions_feed")

@@ -1,12 +1,13 @@
 """Uploaded CSV exports: a table with `file_id`, `file_name` and each file's whole `content`.
 
 Every upload has a header of its own and may be broken in its own way. Checking and parsing are expressions on
-the row that holds it, so they need no shuffle and a broken file cannot stop the others.
+the row that holds it, so a broken file cannot stop the others, and uploads of ordinary size need no shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_text
 from tillhouse.functions.numbers import plain_number, whole_number
@@ -15,6 +16,10 @@ from tillhouse.operators.frames import aggregate, evaluate_once
 from tillhouse.sources.column_types import inferred_type
 from tillhouse.sources.tables import SALE_LINE_COLUMNS, SALE_LINE_TYPES
 
+# If an upload is larger than this, records are dealt out in slices before they are parsed, so that it shares the work.
+LARGE_UPLOAD_BYTES = 4 * 1024 * 1024
+RECORDS_PER_SLICE = 1024
+
 _REQUIRED_NAMES = f"array({', '.join(map(string_literal, SALE_LINE_COLUMNS))})"
 
 _STATUS = f"""
@@ -46,13 +51,16 @@ def _checked(uploads: DataFrame, *columns: str) -> DataFrame:
 
 def _accepted_records(uploads: DataFrame, layout: str) -> DataFrame:
     """The `fields` of each record after the header of each accepted upload, with `layout` computed per upload."""
-    return (
+    records = (
         _checked(uploads, "file_id", f"{layout} AS layout", "text")
         .where("status = 'ok'")
         .selectExpr("file_id", "layout", f"posexplode({csv_text.records('text')}) AS (record_no, record)")
         .where("record_no > 0")
-        .selectExpr("file_id", "layout", f"{csv_text.fields('record')} AS fields")
     )
+    largest = uploads.selectExpr("coalesce(max(octet_length(content)), 0)").first()[0]
+    if largest > LARGE_UPLOAD_BYTES:
+        records = records.repartition("file_id", F.expr(f"record_no div {RECORDS_PER_SLICE}"))
+    return records.selectExpr("file_id", "layout", f"{csv_text.fields('record')} AS fields")
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:

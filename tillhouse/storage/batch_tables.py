@@ -1,15 +1,14 @@
-"""Tables that change by numbered batches.
+"""Plain Parquet tables that change by numbered batches, for clusters without a table format that can merge.
 
-A batch is one new Parquet folder, added to the catalog as a partition once it is complete. Its cost follows the
-size of the batch, not of the table, and writing a batch number a second time does nothing.
+A batch is one new folder, added to the catalog as a partition once it is complete. Writing it costs what the batch
+holds, not what the table holds, and writing a batch number a second time does nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.functions.text import string_literal
 from tillhouse.operators.frames import aggregate, join_null_safe
@@ -29,6 +28,7 @@ class AppendTable:
         self._warehouse = warehouse
         self._folders = NumberedFolders(warehouse.spark, warehouse.folder(name))
         if self.batches:
+            # The folders are the record. A stop may have kept the last one from the catalog, or lost the catalog.
             self._register(warehouse.spark.read.parquet(self._folders.finished[self.batches[0]]))
 
     @property
@@ -44,21 +44,25 @@ class AppendTable:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows as `batch`, unless it is already stored, and return that batch as stored."""
         is_new_table = not self.batches
-        self._folders.write(batch, rows)
+        folder = self._folders.write(batch, rows)
         if is_new_table:
             self._register(rows)
         else:
             self._add_partitions(self.qualified_name, [batch])
-        return self.batch(batch)
+        return self._warehouse.spark.read.schema(rows.schema).parquet(folder)
 
     def batch(self, number: int) -> DataFrame:
         """The rows of one batch."""
-        return self._warehouse.table(self.name).where(f"_batch = {number}").drop("_batch")
+        return self._rows(f"_batch = {number}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches so far, or of those before the given one."""
-        end = self.next_batch if before is None else before
-        return self._warehouse.table(self.name).where(f"_batch < {end}").drop("_batch")
+        return self._rows(f"_batch < {self.next_batch if before is None else before}")
+
+    def _rows(self, condition: str) -> DataFrame:
+        if not self.batches:
+            raise LookupError(f"{self.name} holds no batch yet.")
+        return self._warehouse.spark.sql(f"SELECT * EXCEPT (_batch) FROM {self.qualified_name} WHERE {condition}")
 
     def _register(self, rows: DataFrame) -> None:
         columns = rows.selectExpr("*", "0L AS _batch").schema
@@ -66,15 +70,16 @@ class AppendTable:
             self._add_partitions(incoming, self.batches)
 
     def _add_partitions(self, table: str, batches: Iterable[int]) -> None:
-        partitions = (f"PARTITION (_batch = {n}) LOCATION {string_literal(self._folders.finished[n])}" for n in batches)
-        self._warehouse.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        folders = self._folders.finished
+        partitions = " ".join(f"PARTITION (_batch = {n}) LOCATION {string_literal(folders[n])}" for n in batches)
+        self._warehouse.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
 
 
 class KeyedTable:
     """A table whose rows are inserted, updated and removed by key, where null is a key value like any other.
 
     A batch stores only the rows of the keys it touches, in `<name>_changes`. They take the place of all earlier
-    rows with those keys. Now and then the whole table is written to `<name>_snapshots`, sorted by key, so that a
+    rows with those keys. Batch 0, and now and then the whole table, is written to `<name>_snapshots`, so that a
     read never has many changes to apply. The catalog view `name` always shows the current rows.
     """
 
@@ -87,12 +92,13 @@ class KeyedTable:
         self._batches_per_snapshot = batches_per_snapshot
         self._snapshots = AppendTable(warehouse, f"{name}_snapshots")
         self._changes = AppendTable(warehouse, f"{name}_changes")
+        self._published_query: str | None = None
         if self._snapshots.batches:
             self._publish()
 
     @property
     def next_batch(self) -> int:
-        """The number after the last stored batch. Batches are numbered from 0, without gaps."""
+        """The number after the last stored batch. The first batch must be 0."""
         return max(self._snapshots.next_batch, self._changes.next_batch)
 
     def replace(self, batch: int, rows: DataFrame) -> DataFrame:
@@ -104,28 +110,26 @@ class KeyedTable:
             rows = rows.selectExpr("*", f"false AS {REMOVED}")
         stored = (self._changes if batch else self._snapshots).append(batch, rows)
         if batch - self._snapshots.batches[-1] >= self._batches_per_snapshot:
-            whole = self._warehouse.spark.sql(self._query(batch + 1))
-            self._snapshots.append(batch, whole.orderBy(*self.key))
+            whole = self._warehouse.spark.sql(self._latest_versions(batch + 1))
+            self._snapshots.append(batch, whole.hint("rebalance"))
         self._publish()
         return stored
 
-    def merged(self, batch: int, partials: DataFrame, among: Column | None = None, **combine: str) -> DataFrame:
+    def merged(self, batch: int, partials: DataFrame, **combine: str) -> DataFrame:
         """One row per key of `partials`, each measure combined with the stored one by the aggregate named for it."""
         rows = partials.select(*self.key, *combine)
         types = dict(rows.dtypes)
         if batch:
-            rows = rows.union(self.lookup(partials.select(*self.key), batch, among).select(*rows.columns))
-        return aggregate(rows, self.key, **{name: f"CAST({how}({name}) AS {types[name]})" for name, how in combine.items()})
+            rows = rows.union(self.lookup(partials.select(*self.key), batch).select(*rows.columns))
+        measures = {name: f"CAST({how}({name}) AS {types[name]})" for name, how in combine.items()}
+        return aggregate(rows, self.key, **measures)
 
-    def lookup(self, keys: DataFrame, before: int, among: Column | None = None) -> DataFrame:
+    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows as they were before a batch, `REMOVED` ones too, that match `keys` in all of its columns.
 
-        Those must be key columns. The table is filtered before it is shuffled. `among` is a condition on the key
-        that all matches meet, which lets the scan skip files.
+        Those must be key columns. While they are few enough for Spark to broadcast, the table is not shuffled.
         """
         versions = self._warehouse.spark.sql(" UNION ALL ".join(self._stored_parts(before)))
-        if among is not None:
-            versions = versions.where(among)
         matches = join_null_safe(versions, keys, keys.columns, "semi")
         return matches.selectExpr("*", f"{self._age()} AS _age").where("_age = 1").drop("_age", "_batch")
 
@@ -133,17 +137,21 @@ class KeyedTable:
         """The current rows, or the rows as they were before the given batch."""
         return self._warehouse.spark.sql(self._visible(self.next_batch if before is None else before))
 
-    def _stored_parts(self, before: int) -> list[str]:
-        """Queries for the last snapshot before a batch and, if there are any, for the changes in between."""
-        taken = max(batch for batch in self._snapshots.batches if batch < before)
+    def _stored_parts(self, before: int | None) -> list[str]:
+        """Queries for the last snapshot before a batch and for any changes since. `None` includes future changes."""
+        end = self.next_batch if before is None else before
+        taken = max((batch for batch in self._snapshots.batches if batch < end), default=None)
+        if taken is None:
+            raise LookupError(f"{self.name} holds no batch yet.")
+        later = f"_batch > {taken}" + ("" if before is None else f" AND _batch < {before}")
         snapshot = f"(SELECT * FROM {self._snapshots.qualified_name} WHERE _batch = {taken})"
-        changes = f"(SELECT * FROM {self._changes.qualified_name} WHERE _batch > {taken} AND _batch < {before})"
-        return [snapshot, changes] if taken + 1 < before else [snapshot]
+        changes = f"(SELECT * FROM {self._changes.qualified_name} WHERE {later})"
+        return [snapshot, changes] if taken + 1 < end else [snapshot]
 
     def _age(self) -> str:
         return f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _batch DESC)"
 
-    def _query(self, before: int) -> str:
+    def _latest_versions(self, before: int | None) -> str:
         snapshot, *changes = self._stored_parts(before)
         if not changes:
             return f"SELECT * EXCEPT (_batch) FROM {snapshot}"
@@ -153,8 +161,11 @@ class KeyedTable:
                    SELECT * EXCEPT (_batch, _age) FROM (SELECT *, {self._age()} AS _age FROM {changes[0]})
                    WHERE _age = 1"""
 
-    def _visible(self, before: int) -> str:
-        return f"SELECT * EXCEPT ({REMOVED}) FROM ({self._query(before)}) WHERE NOT {REMOVED}"
+    def _visible(self, before: int | None) -> str:
+        return f"SELECT * EXCEPT ({REMOVED}) FROM ({self._latest_versions(before)}) WHERE NOT {REMOVED}"
 
     def _publish(self) -> None:
-        self._warehouse.publish_view(self.name, self._visible(self.next_batch))
+        query = self._visible(before=None)
+        if query != self._published_query:
+            self._warehouse.publish_view(self.name, query)
+            self._published_query = query

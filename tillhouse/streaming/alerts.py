@@ -4,30 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.incremental.feed import FeedConsumer
 from tillhouse.operators.frames import having_all
-from tillhouse.storage.batch_tables import AppendTable
-from tillhouse.storage.warehouse import Warehouse
 
+COLUMNS = ("message_id", "product_sk", "sale_date", "quantity")
 
-class SlowMoverAlerts(FeedConsumer):
-    """Appends to `alerts` each line whose product the stored slow-mover mart flags, or does not know."""
 
-    def __init__(self, warehouse: Warehouse, name: str, slow_mover_mart: DataFrame) -> None:
-        super().__init__(warehouse, f"{name}_lines", ["product_sk", "sale_date", "quantity"])
-        self.alerts = AppendTable(warehouse, name)
-        self._products = slow_mover_mart.select("product_sk", "is_slow_mover", "last_sold_date")
+def sale_alerts(lines: DataFrame, slow_mover_mart: DataFrame) -> DataFrame:
+    """The lines whose product the stored slow-mover mart flags, or does not know.
 
-    def apply(self, batch: int, lines: DataFrame) -> None:
-        """Raise the alerts for the lines."""
-        matched = having_all(lines, "product_sk").join(self._products, "product_sk", "left")
-        alerts = matched.where("is_slow_mover IS NOT FALSE").selectExpr(
-            "message_id",
-            "IF(is_slow_mover, 'slow_mover', 'new_product') AS alert",
-            "product_sk",
-            "sale_date",
-            "quantity",
-            "last_sold_date",
-            "datediff(sale_date, last_sold_date) AS days_since_last_sale",
-        )
-        self.alerts.append(batch, alerts)
+    Call this per micro-batch. There Spark can split the lines of a best seller among tasks, which it cannot do in a
+    join inside a stateful stream.
+    """
+    products = slow_mover_mart.select("product_sk", "is_slow_mover", "last_sold_date")
+    matched = having_all(lines, "product_sk").join(products, "product_sk", "left")
+    return matched.where("is_slow_mover IS NOT FALSE").selectExpr(
+        "message_id",
+        "IF(is_slow_mover, 'slow_mover', 'new_product') AS alert",
+        "product_sk",
+        "sale_date",
+        "quantity",
+        "last_sold_date",
+        "datediff(sale_date, last_sold_date) AS days_since_last_sale",
+    )

@@ -2,57 +2,58 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import utc_date
-from tillhouse.incremental.feed import FeedConsumer, on_dates_of
-from tillhouse.operators.frames import aggregate
-from tillhouse.storage.batch_tables import AppendTable, KeyedTable
+from tillhouse.models.fact import keyed_sales
+from tillhouse.operators.frames import aggregate, evaluate_once
+from tillhouse.storage.batch_tables import AppendTable
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.deliveries import MESSAGE_COLUMNS, once_each
 
-ALLOWED_DELAY_SECONDS = 24 * 60 * 60
+ALLOWED_DELAY = timedelta(hours=24)
 WINDOW_LENGTH = "60 minutes"
 WINDOW_STEP = "15 minutes"
+WINDOW_KEY = ("store_sk", "window_start")
 
-_DELAY = "(unix_micros(received_at) - unix_micros(transaction_timestamp)) * 0.000001BD"
+_DELAY_SECONDS = "(unix_micros(received_at) - unix_micros(transaction_timestamp)) * 0.000001BD"
 _STATUS = f"""CASE WHEN transaction_timestamp IS NULL THEN 'undated'
-                   WHEN {_DELAY} < 0 THEN 'early'
-                   WHEN {_DELAY} > {ALLOWED_DELAY_SECONDS} THEN 'late'
+                   WHEN {_DELAY_SECONDS} < 0 THEN 'early'
+                   WHEN {_DELAY_SECONDS} > {ALLOWED_DELAY.total_seconds()} THEN 'late'
                    ELSE 'on_time' END"""
 
 
-class ArrivalRouter(FeedConsumer):
+class ArrivalRouter:
     """Appends each line to `on_time`, or to `diverted` if it is late, dated after its receipt or undated."""
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        super().__init__(warehouse, f"{name}_lines")
         self.on_time = AppendTable(warehouse, f"{name}_on_time")
         self.diverted = AppendTable(warehouse, f"{name}_diverted")
 
-    def apply(self, batch: int, lines: DataFrame) -> None:
+    def take(self, batch: int, lines: DataFrame) -> None:
         """Route the lines, each with its `status` and `delay_seconds`."""
-        judged = lines.selectExpr("*", f"{_STATUS} AS status", f"bigint(floor({_DELAY})) AS delay_seconds")
+        judged = lines.selectExpr("*", f"{_STATUS} AS status", f"bigint(floor({_DELAY_SECONDS})) AS delay_seconds")
         self.on_time.append(batch, judged.where("status = 'on_time'"))
         self.diverted.append(batch, judged.where("status <> 'on_time'"))
 
 
-class StoreWindows(FeedConsumer):
-    """Each store's lines and takings in sliding `windows`, from the lines that arrive on time."""
-
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        super().__init__(warehouse, f"{name}_lines", ["store_sk", "transaction_timestamp", "total_amount"])
-        self.windows = KeyedTable(warehouse, name, ["window_date", "store_sk", "window_start", "window_end"])
-
-    def apply(self, batch: int, lines: DataFrame) -> None:
-        """Add the lines to the windows that they lie in."""
-        gains = aggregate(
-            lines.where(f"store_sk IS NOT NULL AND {_STATUS} = 'on_time'"),
-            ["store_sk", F.window("transaction_timestamp", WINDOW_LENGTH, WINDOW_STEP)],
-            line_count="count(*)",
-            revenue="sum(total_amount)",
-        ).selectExpr(
-            "*", "window.start AS window_start", "window.end AS window_end", f"{utc_date('window.start')} AS window_date"
-        )
-        touched = on_dates_of(gains, "window_date") if batch else None
-        self.windows.replace(batch, self.windows.merged(batch, gains, touched, line_count="sum", revenue="sum"))
+def store_windows(feed: DataFrame, horizon: timedelta | None = None) -> DataFrame:
+    """A running aggregate of each store's lines and takings in sliding windows, from the lines that are on time.
+
+    Such a line is never dated after its receipt, so a wrong till clock cannot push the watermark ahead.
+    """
+    lines = keyed_sales(feed, MESSAGE_COLUMNS)
+    lines = evaluate_once(lines.select(*MESSAGE_COLUMNS, "store_sk", "transaction_timestamp", "total_amount"))
+    on_time = lines.where(f"store_sk IS NOT NULL AND {_STATUS} = 'on_time'")
+    sale_horizon = None if horizon is None else horizon + ALLOWED_DELAY
+    windows = aggregate(
+        once_each(on_time, ["message_id"], sale_horizon, clock="transaction_timestamp"),
+        ["store_sk", F.window("transaction_timestamp", WINDOW_LENGTH, WINDOW_STEP)],
+        line_count="count(*)",
+        revenue="sum(total_amount)",
+    )
+    return windows.selectExpr(
+        "store_sk", "window.start AS window_start", "window.end AS window_end", "line_count", "revenue"
+    )

@@ -1,0 +1,33 @@
+"""Counting each message once, although the feed may deliver it again.
+
+By default a stream remembers every message, so its result is exact however late anything arrives, and its state
+grows with the feed. A `horizon` bounds the state instead. It is a promise that no message, or copy of one, reaches
+the stream later than that after newer ones did. Spark drops a row that breaks the promise.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from tillhouse.models.fact import keyed_sales
+from tillhouse.operators.frames import evaluate_once
+
+MESSAGE_COLUMNS = ("message_id", "received_at")
+
+
+def once_each(
+    stream: DataFrame, key: Sequence[str], horizon: timedelta | None, clock: str = "received_at"
+) -> DataFrame:
+    """The first row of each key. With a `horizon`, a key is forgotten when `clock` has moved on by that much."""
+    if horizon is None:
+        return stream.dropDuplicates(list(key))
+    return stream.withWatermark(clock, f"{horizon.total_seconds()} seconds").dropDuplicatesWithinWatermark(list(key))
+
+
+def new_lines(feed: DataFrame, columns: Sequence[str], horizon: timedelta | None = None) -> DataFrame:
+    """One row per message, with `columns` chosen from `MESSAGE_COLUMNS` and those of `keyed_sales`."""
+    lines = keyed_sales(once_each(feed, ["message_id"], horizon), MESSAGE_COLUMNS)
+    return evaluate_once(lines.select(*columns))

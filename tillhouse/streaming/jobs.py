@@ -1,108 +1,174 @@
 """Jobs that read a data folder's feed or uploads as a stream, and return the live table once it has caught up.
 
-Run again on the same `warehouse`, a job reads only the files that have landed since. To keep a stream running,
-start it with `follow_feed` or `start_stream` and an interval.
+Run again on the same `warehouse`, a job reads only the files that have landed since. With `every`, such as
+`"1 minute"`, it keeps running instead. A `horizon` bounds its state, as `tillhouse.streaming.deliveries` explains;
+give it from a stream's first run on, or never.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental.basket_pairs import PairCounts
-from tillhouse.incremental.feed import FeedConsumer
-from tillhouse.incremental.kpis import DailyKpis
 from tillhouse.models import slow_movers
+from tillhouse.models.fact import FACT_COLUMNS
+from tillhouse.models.kpis import DAY_AND_CATEGORY
 from tillhouse.models.readers import read_sales
-from tillhouse.sources.tables import stream_table
-from tillhouse.storage.batch_tables import AppendTable
+from tillhouse.sources.tables import stream_feed, stream_table
+from tillhouse.storage.batch_tables import AppendTable, KeyedTable
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.alerts import SlowMoverAlerts
-from tillhouse.streaming.arrivals import ArrivalRouter, StoreWindows
-from tillhouse.streaming.profiles import CustomerProfiles
-from tillhouse.streaming.running import follow_feed, start_stream
-from tillhouse.streaming.sessions import ShoppingSessions
-from tillhouse.streaming.uploads import LOAD_LOG_SCHEMA, UploadLoader
-
-
-def _catch_up(consumer: FeedConsumer, data_dir: str) -> None:
-    spark = consumer.warehouse.spark
-    feed = stream_table(spark, data_dir, "transactions_feed")
-    follow_feed(feed, consumer).awaitTermination()
-    if not consumer.lines.batches:
-        consumer.consume(spark.createDataFrame([], feed.schema))
-
-
-def stream_fact_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+from tillhouse.streaming import alerts, arrivals, profiles, sessions
+from tillhouse.streaming.daily_kpis import daily_totals
+from tillhouse.streaming.deliveries import MESSAGE_COLUMNS, new_lines
+from tillhouse.streaming.running import start_appending, start_updating
+from tillhouse.streaming.uploads import UploadLoader
+
+
+def stream_fact_sales(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    every: str | None = None,
+    horizon: timedelta | None = None,
+) -> DataFrame:
     """Clean and key sale lines as they arrive, and append each to `live_fact_sales` exactly once."""
-    fact = FeedConsumer(warehouse or Warehouse.scratch(spark), "live_fact_sales")
-    _catch_up(fact, data_dir)
-    return fact.lines.read().drop("received_date")
+    warehouse, name = warehouse or Warehouse.scratch(spark), "live_fact_sales"
+    lines = new_lines(stream_feed(spark, data_dir), [*MESSAGE_COLUMNS, *FACT_COLUMNS], horizon)
+    start_appending(lines, warehouse, name, every).awaitTermination()
+    spark.catalog.refreshTable(warehouse.qualified(name))
+    return warehouse.table(name)
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Load each CSV upload into `uploaded_sales` as it arrives, and give the load log."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    loader = UploadLoader(warehouse, "uploaded_sales")
-    uploads = stream_table(spark, data_dir, "csv_files")
-    start_stream(uploads, loader.load, warehouse, loader.sale_lines.name).awaitTermination()
-    if not loader.load_log.batches:
-        return spark.createDataFrame([], LOAD_LOG_SCHEMA)
+    warehouse, name = warehouse or Warehouse.scratch(spark), "uploaded_sales"
+    loader = UploadLoader(warehouse, name)
+    # A micro-batch may be one file of many uploads, and parsing them costs far more than dealing them out.
+    uploads = stream_table(spark, data_dir, "csv_files").repartition(spark.sparkContext.defaultParallelism, "file_id")
+    start_updating(uploads, loader.take, warehouse, name, every).awaitTermination()
     return loader.load_log.read()
 
 
-def stream_daily_kpis(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_daily_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    every: str | None = None,
+    horizon: timedelta | None = None,
+) -> DataFrame:
     """Keep transactions, revenue and units per sale date and category in `live_daily_kpis`, late lines included."""
-    kpis = DailyKpis(warehouse or Warehouse.scratch(spark), "live_daily_kpis")
-    _catch_up(kpis, data_dir)
-    return kpis.days.read()
-
-
-def stream_store_windows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    warehouse = warehouse or Warehouse.scratch(spark)
+    days = KeyedTable(warehouse, "live_daily_kpis", DAY_AND_CATEGORY)
+    totals = daily_totals(stream_feed(spark, data_dir), horizon)
+    start_updating(totals, days.replace, warehouse, days.name, every).awaitTermination()
+    return days.read()
+
+
+def stream_store_windows(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    every: str | None = None,
+    horizon: timedelta | None = None,
+) -> DataFrame:
     """Keep each store's takings over an hour, every quarter of an hour, in `live_store_windows`."""
-    takings = StoreWindows(warehouse or Warehouse.scratch(spark), "live_store_windows")
-    _catch_up(takings, data_dir)
-    return takings.windows.read().drop("window_date")
-
-
-def stream_late_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    warehouse = warehouse or Warehouse.scratch(spark)
+    windows = KeyedTable(warehouse, "live_store_windows", arrivals.WINDOW_KEY)
+    takings = arrivals.store_windows(stream_feed(spark, data_dir), horizon)
+    start_updating(takings, windows.replace, warehouse, windows.name, every).awaitTermination()
+    return windows.read()
+
+
+def stream_late_sales(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    every: str | None = None,
+    horizon: timedelta | None = None,
+) -> DataFrame:
     """Divert the lines that arrive over a day late, carry a future time or have no readable time, and list them."""
-    router = ArrivalRouter(warehouse or Warehouse.scratch(spark), "live_arrivals")
-    _catch_up(router, data_dir)
+    warehouse, name = warehouse or Warehouse.scratch(spark), "live_arrivals"
+    router = arrivals.ArrivalRouter(warehouse, name)
+    lines = new_lines(stream_feed(spark, data_dir), [*MESSAGE_COLUMNS, *FACT_COLUMNS], horizon)
+    start_updating(lines, router.take, warehouse, name, every).awaitTermination()
     return router.diverted.read().select(
         "message_id", "status", "received_at", "transaction_timestamp", "delay_seconds", "store_sk", "total_amount"
     )
 
 
-def stream_customer_profiles(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_customer_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    every: str | None = None,
+    horizon: timedelta | None = None,
+) -> DataFrame:
     """Keep each customer's activity span, spend and favourite category in `live_customer_profiles`."""
-    customers = CustomerProfiles(warehouse or Warehouse.scratch(spark), "live_customer_profiles")
-    _catch_up(customers, data_dir)
+    warehouse, name = warehouse or Warehouse.scratch(spark), "live_customer_profiles"
+    customers = profiles.CustomerProfiles(warehouse, name)
+    totals = profiles.category_totals(new_lines(stream_feed(spark, data_dir), profiles.COLUMNS, horizon))
+    start_updating(totals, customers.take, warehouse, name, every).awaitTermination()
     return customers.profiles.read()
 
 
-def stream_shopping_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_shopping_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    every: str | None = None,
+    horizon: timedelta | None = None,
+) -> DataFrame:
     """Gather each customer's lines into trips without a pause of over 30 minutes, in `live_shopping_sessions`."""
-    trips = ShoppingSessions(warehouse or Warehouse.scratch(spark), "live_shopping_sessions")
-    _catch_up(trips, data_dir)
+    warehouse, name = warehouse or Warehouse.scratch(spark), "live_shopping_sessions"
+    trips = sessions.ShoppingSessions(warehouse, name)
+    lines = new_lines(stream_feed(spark, data_dir), sessions.COLUMNS, horizon)
+    start_updating(lines, trips.take, warehouse, name, every).awaitTermination()
     return trips.sessions.read()
 
 
-def stream_basket_pairs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_basket_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    every: str | None = None,
+    horizon: timedelta | None = None,
+) -> DataFrame:
     """Keep the counts of products bought together in `live_basket_pairs`, however far apart a basket arrives."""
-    counts = PairCounts(warehouse or Warehouse.scratch(spark), "live_basket_pairs")
-    _catch_up(counts, data_dir)
-    return counts.pairs.read()
+    warehouse, name = warehouse or Warehouse.scratch(spark), "live_basket_pairs"
+    ledger, pairs = AppendTable(warehouse, f"{name}_lines"), PairCounts(warehouse, name)
+
+    def take(batch: int, lines: DataFrame) -> None:
+        ledger.append(batch, lines)
+        pairs.catch_up(ledger)
 
+    lines = new_lines(stream_feed(spark, data_dir), PairCounts.COLUMNS, horizon)
+    start_updating(lines, take, warehouse, name, every).awaitTermination()
+    return pairs.table.read().drop("added_count")
 
-def stream_slow_mover_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+
+def stream_slow_mover_sales(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    every: str | None = None,
+    horizon: timedelta | None = None,
+) -> DataFrame:
     """Append to `live_sale_alerts` each line that sells a slow mover or a product that the history lacks.
 
     The slow-mover mart is stored on the first run, so a resumed stream judges by the same one.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    mart = AppendTable(warehouse, "live_sale_alerts_products")
+    warehouse, name = warehouse or Warehouse.scratch(spark), "live_sale_alerts"
+    raised, mart = AppendTable(warehouse, name), AppendTable(warehouse, f"{name}_products")
     if not mart.batches:
-        mart.append(0, slow_movers.slow_movers(read_sales(spark, data_dir, *slow_movers.COLUMNS)))
-    watch = SlowMoverAlerts(warehouse, "live_sale_alerts", mart.read())
-    _catch_up(watch, data_dir)
-    return watch.alerts.read()
+        mart.append(0, slow_movers.slow_mover_flags(read_sales(spark, data_dir, *slow_movers.FLAG_COLUMNS)))
+
+    def take(batch: int, lines: DataFrame) -> None:
+        raised.append(batch, alerts.sale_alerts(lines, mart.read()))
+
+    lines = new_lines(stream_feed(spark, data_dir), alerts.COLUMNS, horizon)
+    start_updating(lines, take, warehouse, name, every).awaitTermination()
+    return raised.read()

@@ -5,39 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import MONEY_SUM
-from tillhouse.incremental.feed import FeedConsumer
 from tillhouse.models.segments import favourite
 from tillhouse.operators.frames import aggregate, having_all
 from tillhouse.storage.batch_tables import KeyedTable
 from tillhouse.storage.warehouse import Warehouse
 
+CUSTOMER_AND_CATEGORY = ("customer_sk", "product_category")
+COLUMNS = (*CUSTOMER_AND_CATEGORY, "transaction_timestamp", "total_amount")
 
-class CustomerProfiles(FeedConsumer):
+
+def category_totals(lines: DataFrame) -> DataFrame:
+    """A running aggregate per customer and category. It is summed in every task first, which tames a house card."""
+    return aggregate(
+        having_all(lines, "customer_sk"),
+        CUSTOMER_AND_CATEGORY,
+        first_at="min(transaction_timestamp)",
+        last_at="max(transaction_timestamp)",
+        lines="count(*)",
+        spend="sum(total_amount)",
+    )
+
+
+class CustomerProfiles:
     """One current row per customer in `profiles`: activity span, lines, spend and favourite category.
 
     A return can dethrone a favourite, so the totals of all of a customer's categories are kept beside it.
     """
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        key = ["customer_sk", "product_category"]
-        super().__init__(warehouse, f"{name}_lines", [*key, "transaction_timestamp", "total_amount"])
         self.profiles = KeyedTable(warehouse, name, ["customer_sk"])
-        self._categories = KeyedTable(warehouse, f"{name}_categories", key)
-
-    def apply(self, batch: int, lines: DataFrame) -> None:
-        """Add the lines to their customers' category totals, and renew those customers' profiles."""
-        gains = aggregate(
-            having_all(lines, "customer_sk"),
-            self._categories.key,
-            first_at="min(transaction_timestamp)",
-            last_at="max(transaction_timestamp)",
-            lines="count(*)",
-            spend="sum(total_amount)",
-        )
-        totals = self._categories.merged(batch, gains, first_at="min", last_at="max", lines="sum", spend="sum")
-        self._categories.replace(batch, totals)
+        self._categories = KeyedTable(warehouse, f"{name}_categories", CUSTOMER_AND_CATEGORY)
+
+    def take(self, batch: int, totals: DataFrame) -> None:
+        """Store the `category_totals` that have changed, and renew the profiles of their customers."""
+        changed = self._categories.replace(batch, totals)
         profiles = aggregate(
-            self._categories.lookup(lines.select("customer_sk").distinct(), before=batch + 1),
+            self._categories.lookup(changed.select("customer_sk"), before=batch + 1),
             ["customer_sk"],
             first_seen_at="min(first_at)",
             last_seen_at="max(last_at)",

@@ -1,36 +1,79 @@
-"""Starting the streams."""
+"""Starting streams that survive a stop. Each keeps its checkpoint in the warehouse, beside the tables it feeds.
+
+With `every`, such as `"1 minute"`, a stream runs until it is stopped. Otherwise it ends when it has taken all that
+was there at its start. Either way it begins where the stream of the same name last stopped.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.incremental.feed import FeedConsumer
+from tillhouse.session import default_settings, is_local
+from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.warehouse import Warehouse
 
+_STREAMING = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 
-def start_stream(
-    stream: DataFrame, take: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, every: str | None = None
-) -> StreamingQuery:
-    """Pass each micro-batch and its number to `take`, from where the stream of this name last stopped.
+# On a cluster, state lives on the executors' disks and not on their heaps, and a batch uploads only what it changed.
+CLUSTER_SETTINGS = {
+    f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-    With `every`, such as `"1 minute"`, the stream runs until it is stopped. Otherwise it ends when it has taken
-    all that was there at its start. Its checkpoint lies in the warehouse, beside the tables that it feeds.
-    """
+# On one machine, Hadoop starts shell processes for every checkpoint file, so it gets fewer files and fewer calls.
+LOCAL_SETTINGS = {
+    f"{_STREAMING}.checkpointFileManagerClass": f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager",
+    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
+
+
+def _state_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """A stream keeps the settings that it starts with, so the session need not keep them."""
+    return default_settings(spark, LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS)
+
+
+def _writer(stream: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.queryName(f"{warehouse.schema}_{name}")
         .option("checkpointLocation", f"{warehouse.folder('_streams')}/{name}")
         .trigger(**trigger)
-        .foreachBatch(take)
-        .start()
     )
 
 
-def follow_feed(feed: DataFrame, consumer: FeedConsumer, every: str | None = None) -> StreamingQuery:
-    """Start a stream that hands the feed's messages to a consumer."""
-    return start_stream(
-        feed, lambda messages, _: consumer.consume(messages), consumer.warehouse, consumer.lines.name, every
-    )
+def start_appending(stream: DataFrame, warehouse: Warehouse, name: str, every: str | None = None) -> StreamingQuery:
+    """Append the stream to the table `name`. Spark's file sink shows each micro-batch exactly once."""
+    with _state_settings(stream.sparkSession):
+        writer = _writer(stream, warehouse, name, every)
+        return writer.toTable(warehouse.qualified(name), format="parquet", path=warehouse.folder(name))
+
+
+def start_updating(
+    stream: DataFrame,
+    take: Callable[[int, DataFrame], object],
+    warehouse: Warehouse,
+    name: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Pass the number and the new or changed rows of each micro-batch to `take`.
+
+    After a stop, Spark may offer the last batch again under the same number, so `take` must be safe to repeat.
+    """
+
+    def run_batch(rows: DataFrame, batch: int) -> None:
+        # Counting commits the batch's state, also when `take` finds that its tables hold the batch already.
+        rows.persist().count()
+        try:
+            with scratch_scope(warehouse.spark):
+                take(batch, rows)
+        finally:
+            rows.unpersist()
+
+    with _state_settings(stream.sparkSession):
+        return _writer(stream, warehouse, name, every).outputMode("update").foreachBatch(run_batch).start()

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import MONEY_SUM
-from tillhouse.incremental.feed import FeedConsumer
+from tillhouse.functions.times import SECONDS_PER_HOUR
 from tillhouse.operators.frames import aggregate, having_all
 from tillhouse.storage.batch_tables import REMOVED, KeyedTable
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
+COLUMNS = ("customer_sk", "transaction_timestamp", "product_sk", "total_amount")
+
 LONGEST_PAUSE_SECONDS = 30 * 60
 
 SESSION_KEY = ("customer_sk", "session_start")
@@ -53,18 +55,18 @@ def _summaries(contents: DataFrame) -> DataFrame:
     )
 
 
-class ShoppingSessions(FeedConsumer):
+class ShoppingSessions:
     """One current row per session in `sessions`. A late line may extend a session or join two into one.
 
     Each session's products are kept as rows of their own, so distinct counts stay exact when sessions merge.
+    Spark's session windows would hold them in one row, and show a session only once no late line can reach it.
     """
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        super().__init__(warehouse, f"{name}_lines", ["customer_sk", "transaction_timestamp", "product_sk", "total_amount"])
         self.sessions = KeyedTable(warehouse, name, SESSION_KEY)
         self._contents = KeyedTable(warehouse, f"{name}_contents", SESSION_KEY)
 
-    def apply(self, batch: int, lines: DataFrame) -> None:
+    def take(self, batch: int, lines: DataFrame) -> None:
         """Replace the sessions near the lines by what they and the lines merge into."""
         pieces = having_all(lines, "customer_sk", "transaction_timestamp").selectExpr(
             "customer_sk",
@@ -86,14 +88,14 @@ class ShoppingSessions(FeedConsumer):
         """The keys of the stored sessions that, with a pause on either side, reach into an hour with a new piece."""
 
         def hour(instant: str, shift: int = 0) -> str:
-            return f"floor((unix_seconds({instant}) + {shift}) / 3600)"
+            return f"floor((unix_seconds({instant}) + {shift}) / {SECONDS_PER_HOUR})"
 
         hours = pieces.selectExpr("customer_sk", f"{hour('session_start')} AS hour").distinct()
-        reach = f"sequence({hour('session_start', -LONGEST_PAUSE_SECONDS)}, {hour('session_end', LONGEST_PAUSE_SECONDS)})"
+        first, last = hour("session_start", -LONGEST_PAUSE_SECONDS), hour("session_end", LONGEST_PAUSE_SECONDS)
         return (
             self.sessions.lookup(pieces.select("customer_sk").distinct(), batch)
             .where(f"NOT {REMOVED}")
-            .selectExpr(*SESSION_KEY, f"explode({reach}) AS hour")
+            .selectExpr(*SESSION_KEY, f"explode(sequence({first}, {last})) AS hour")
             .join(hours, ["customer_sk", "hour"], "semi")
             .select(*SESSION_KEY)
             .distinct()

@@ -10,8 +10,6 @@ from tillhouse.sources.uploads import check_uploads, rejected_uploads, upload_sa
 from tillhouse.storage.batch_tables import AppendTable
 from tillhouse.storage.warehouse import Warehouse
 
-LOAD_LOG_SCHEMA = "file_id BIGINT, file_name STRING, status STRING, rows_loaded BIGINT, loaded_revenue DECIMAL(28,2)"
-
 
 class UploadLoader:
     """Appends accepted records to `sale_lines`, rejected files to `rejected`, and a row per upload to `load_log`.
@@ -24,7 +22,7 @@ class UploadLoader:
         self.rejected = AppendTable(warehouse, f"{name}_rejected")
         self.load_log = AppendTable(warehouse, f"{name}_load_log")
 
-    def load(self, uploads: DataFrame, batch: int) -> None:
+    def take(self, batch: int, uploads: DataFrame) -> None:
         """Load one micro-batch. The log is written last, from what the other two tables really hold."""
         rejected = self.rejected.append(batch, rejected_uploads(check_uploads(uploads)))
         stored = self.sale_lines.append(batch, upload_sale_lines(uploads))
