@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -152,6 +153,10 @@ def awkward_tables(source: Path, target: Path) -> str:
     rows["transactions_feed"] = list({row["message_id"]: row for row in rows["transactions_feed"]}.values())
     for name in ("transactions_raw", "transactions_feed"):
         rows[name] = _awkward_lines(rows[name], rng)
+    # Two pairs of articles that always sell together and share one of them.
+    for day, prices in product(range(1, 5), [("71", "72"), ("72", "73")]):
+        visit = {"customerid": int(prices[0]), "transactiondate": f"5/{day}/2024 9:00"}
+        rows["transactions_raw"] += [line(price=price, **visit) for price in prices]
     rows["csv_files"] = _awkward_uploads(rows["csv_files"])
     rows["feed_corrections"] = _awkward_corrections(rows["feed_corrections"], rows["transactions_feed"], rng)
     rows["transactions_export"] += [{}, {"quantity": -(2**31), "price": -INFINITY, "totalamount": NAN}]

@@ -125,7 +125,8 @@ def test_products_that_later_share_baskets_have_closer_vectors(sales):
     later = materialize(basket_items(sales.where(f"sale_date >= DATE '{TRAINING_END}'")))
     vectors = {key: np.array(vector) for key, vector in embeddings.product_vectors(earlier).collect()}
     pairs = product_pairs(later).where("cooccurrence_count > 2").collect()
-    first, second = np.array([(vectors[a], vectors[b]) for a, b, *_ in pairs if {a, b} <= vectors.keys()]).swapaxes(0, 1)
+    known = [(vectors[a], vectors[b]) for a, b, *_ in pairs if {a, b} <= vectors.keys()]
+    first, second = np.array(known).swapaxes(0, 1)
     together = (first * second).sum(axis=1)
     by_chance = (first * np.random.default_rng(1).permutation(second)).sum(axis=1)
     np.testing.assert_allclose(np.linalg.norm(first, axis=1), 1, rtol=1e-5)

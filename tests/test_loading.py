@@ -69,6 +69,17 @@ def test_a_bad_export_leaves_the_table_alone(spark, tmp_path, warehouse, name, c
     assert warehouse.table("transactions_raw").count() == 2
 
 
+def test_the_files_of_a_folder_must_share_their_header(spark, tmp_path, warehouse):
+    folder = tmp_path / "sales.csv"
+    folder.mkdir()
+    csv_file(folder, "a,,b\n1,2,3", "monday.csv")
+    csv_file(folder, "a,,b\n4,5,6", "tuesday.csv")
+    assert load_export(spark, str(folder), warehouse.schema).row_count == 2
+    csv_file(folder, "b,,a\n9,8,7", "wednesday.csv")
+    with pytest.raises(ValueError, match="another header"):
+        load_export(spark, str(folder), warehouse.schema)
+
+
 def test_a_missing_export_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_export(spark, str(tmp_path / "nothing.csv"))
@@ -109,7 +120,8 @@ def test_random_uploads_are_read_as_by_a_strict_csv_reader(spark):
     table = upload_table(spark, [f"{','.join(names)}\n{body}" for body in bodies])
     assert set(statuses.values()) == {"ok", "long_record", "bad_quoting"}
     assert dict(uploads.check_uploads(table).select("file_id", "status").collect()) == statuses
-    assert sorted(uploads.upload_sale_lines(table).select("file_id", *names[:7]).fillna("").collect()) == sorted(records)
+    texts = uploads.upload_sale_lines(table).select("file_id", *names[:7]).fillna("")
+    assert sorted(texts.collect()) == sorted(records)
 
 
 def test_one_huge_upload_is_shared_among_tasks(spark, many_partitions):

@@ -69,7 +69,8 @@ def test_two_lines_of_one_product_are_not_a_multi_item_transaction(sales):
 
 def test_a_wallet_of_zero_has_no_shares_and_the_mean_segment_is_regular(sales):
     mart = segments.customer_segments(sales(line(), line(productcategory="books", totalamount="-2.50")))
-    assert values(mart, "segment_label", "avg_share_of_wallet", "category_tier") == [("TOYS", None, " Regular Category")]
+    assert values(mart, "segment_label", "avg_share_of_wallet") == [("TOYS", None)]
+    assert values(mart, "category_tier") == [(" Regular Category",)]
 
 
 def test_copies_count_the_lines_with_exactly_the_same_location(spark):

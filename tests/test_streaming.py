@@ -54,7 +54,8 @@ def test_a_late_line_joins_two_sessions(spark, tmp_path, warehouse):
         return trips.orderBy("session_start").select("line_count", "product_count").collect()
 
     times = {1: "9:00", 2: "10:00", 3: "10:31"}
-    assert sessions_after(*(message(n, transactiondate=f"1/5/2025 {time}") for n, time in times.items())) == [(1, 1)] * 3
+    far_apart = [message(n, transactiondate=f"1/5/2025 {time}") for n, time in times.items()]
+    assert sessions_after(*far_apart) == [(1, 1)] * 3
     assert sessions_after(message(4, transactiondate="1/5/2025 9:30", price="9")) == [(3, 2), (1, 1)]
 
 

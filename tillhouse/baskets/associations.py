@@ -61,7 +61,7 @@ def product_sets(items: DataFrame, share: Fraction = ITEMSET_SHARE) -> DataFrame
 
 
 def rules(sets: DataFrame, confidence: Fraction = RULE_CONFIDENCE) -> DataFrame:
-    """The rules "baskets with these products also hold that one" that reach `confidence`, from `product_sets`."""
+    """The rules "baskets with these products also hold that one" with `confidence`, from stored `product_sets`."""
     return (
         sets.where("item_count > 1")
         .selectExpr("basket_count", "itemset", "explode(split(itemset, ',')) AS consequent")
@@ -81,10 +81,10 @@ def rules(sets: DataFrame, confidence: Fraction = RULE_CONFIDENCE) -> DataFrame:
 
 def category_sequences(fact: DataFrame, share: Fraction = SEQUENCE_SHARE) -> DataFrame:
     """The orders of two or three categories that at least `share` of the customers follow over their visits."""
-    histories = aggregate(
-        having_all(fact, *SEQUENCE_COLUMNS), ["customer_sk", "product_category"], days="collect_set(unix_date(sale_date))"
+    purchases = having_all(fact, *SEQUENCE_COLUMNS).selectExpr(
+        "customer_sk AS owner", "product_category AS item", "unix_date(sale_date) AS day"
     )
-    histories = materialize(histories.toDF("owner", "item", "days"))
+    histories = materialize(aggregate(purchases, ["owner", "item"], days="collect_set(day)"))
     customers = histories.select("owner").distinct().count()
     sequences = frequent_sequences(histories, _min_count(customers, share))
     return sequences.toDF("first_category", "second_category", "third_category", "customer_count")

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.baskets import associations, network, suggestions
 from tillhouse.models import basket_pairs, slow_movers
-from tillhouse.models.dimensions import product_dimension
-from tillhouse.models.readers import read_basket_items, read_clean_sales, read_sales
+from tillhouse.models.readers import read_basket_items, read_products, read_sales
 from tillhouse.storage.scratch import materialize
 
 
 def product_top_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product the ten products most often bought with it."""
     partners = suggestions.top_partners(read_basket_items(spark, data_dir))
-    return suggestions.described_partners(partners, product_dimension(read_clean_sales(spark, data_dir)))
+    return suggestions.described_partners(partners, read_products(spark, data_dir))
 
 
 def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive from the frequent sets the rules that hold in at least a fifth of the baskets they apply to."""
-    return associations.rules(frequent_itemsets(spark, data_dir))
+    return associations.rules(materialize(frequent_itemsets(spark, data_dir)))
 
 
 def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

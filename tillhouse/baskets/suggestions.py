@@ -44,8 +44,9 @@ def next_purchases(purchases: DataFrame, partners: DataFrame) -> DataFrame:
         partners, ["product_sk"], offers=f"array_append(collect_list((partner_sk, cooccurrence_count)), {own_offer})"
     )
     owned = having_all(purchases, "customer_sk", "product_sk").select("customer_sk", "product_sk").distinct()
+    offered = owned.join(materialize(offers), "product_sk")
     candidates = aggregate(
-        owned.join(materialize(offers), "product_sk").selectExpr("customer_sk", "inline(offers) AS (product_sk, count)"),
+        offered.selectExpr("customer_sk", "inline(offers) AS (product_sk, count)"),
         ["customer_sk", "product_sk"],
         score="sum(count)",
         source_products="count(*)",

@@ -57,5 +57,6 @@ def _touched_items(batch: int, ledger: AppendTable) -> DataFrame:
     touched = lines.selectExpr(*columns, "false AS is_counted")
     if batch != HISTORY:
         earlier = having_all(ledger.read(before=batch), *columns).where(on_dates_of(lines, "sale_date"))
-        touched = touched.union(earlier.join(lines, list(BASKET), "semi").selectExpr(*columns, "true"))
+        in_same_baskets = earlier.join(lines.select(*BASKET).distinct(), list(BASKET), "semi")
+        touched = touched.union(in_same_baskets.selectExpr(*columns, "true AS is_counted"))
     return aggregate(touched, columns, lines="count(*)", counted="count_if(is_counted)")

@@ -38,7 +38,7 @@ class CorrectedFact:
         batch = self._lines.next_batch
         unseen = messages.dropDuplicates(["message_id"])
         if batch:
-            unseen = unseen.join(self._lines.lookup(messages.select("message_id"), batch), "message_id", "anti")
+            unseen = unseen.join(self._lines.lookup(unseen.select("message_id"), batch), "message_id", "anti")
         uncorrected = ["bigint(NULL) AS correction_id", "timestamp(NULL) AS corrected_at"]
         self._lines.replace(batch, sales_fact(unseen, ["message_id"]).selectExpr("*", *uncorrected))
 
@@ -49,7 +49,7 @@ class CorrectedFact:
         latest_first = [F.desc_nulls_last("corrected_at"), F.desc("correction_id")]
         latest = top_per_group(effective, ["message_id"], latest_first, 1, "rank")
         changed = (
-            self._lines.lookup(effective.select("message_id"), batch)
+            self._lines.lookup(effective.select("message_id").distinct(), batch)
             .join(latest.selectExpr("message_id", "struct(*) AS change"), "message_id")
             .where("(change.corrected_at, change.correction_id) > (corrected_at, correction_id)")
             .withColumns({column: F.expr(value) for column, value in _AMENDED.items()})

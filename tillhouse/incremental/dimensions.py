@@ -31,7 +31,7 @@ class Dimension(IncrementalModel):
         return self.merged_with(batch, ledger.batch(batch))
 
     def merge(self, lines: DataFrame) -> None:
-        """Take cleaned sales that come from no ledger, such as the history, as the next batch."""
+        """Take sale lines that come from no ledger, such as the history, as the next batch."""
         batch = self.table.next_batch
         with scratch_scope(self.warehouse.spark):
             self.table.replace(batch, self.merged_with(batch, lines))
@@ -79,8 +79,8 @@ class CustomerDimension(Dimension):
 class ProductDimension(Dimension):
     """The product dimension. Each row keeps the sum and count of its discounts, so its mean is rounded only once."""
 
-    KEY = ("product_category", "unit_price")
-    COLUMNS = (*KEY, "product_id", "discount_percent")
+    KEY = dimensions.PRODUCT
+    COLUMNS = dimensions.PRODUCT_COLUMNS
     COMPARED = ("sample_raw_product_id", "avg_discount_percent")
     TALLIES = ("discount_sum", "discount_count")
 

@@ -17,9 +17,8 @@ from tillhouse.incremental.dimensions import CustomerDimension, ProductDimension
 from tillhouse.incremental.feed import IncrementalModel, Ledger, cut_into_batches
 from tillhouse.incremental.kpis import MonthlyKpis
 from tillhouse.models import definitions
-from tillhouse.models.fact import FACT_COLUMNS
-from tillhouse.models.readers import read_clean_sales
-from tillhouse.models.staging import clean_sales, stage_sales
+from tillhouse.models.fact import FACT_COLUMNS, keyed_sales
+from tillhouse.models.readers import read_sales
 from tillhouse.session import side_by_side
 from tillhouse.sources.tables import read_sale_lines, read_table
 from tillhouse.storage.warehouse import Warehouse
@@ -68,10 +67,10 @@ def dim_customers_upsert(
     warehouse, name = warehouse or Warehouse.scratch(spark), "current_dim_customers"
     customers = CustomerDimension(warehouse, name, definitions.HISTORY_END)
     if not customers.table.next_batch:
-        customers.merge(read_clean_sales(spark, data_dir))
+        customers.merge(read_sales(spark, data_dir, *customers.COLUMNS))
     customers.judge_at(as_of)
     for messages in _feed_batches(spark, data_dir, batches):
-        customers.merge(clean_sales(stage_sales(messages)))
+        customers.merge(keyed_sales(messages))
     return customers.with_merge_result()
 
 
@@ -81,7 +80,7 @@ def dim_products_upsert(
     """Merge the feed into `current_dim_products`, keeping mean discounts exact, and say what became of each row."""
     products = ProductDimension(warehouse or Warehouse.scratch(spark), "current_dim_products")
     if not products.table.next_batch:
-        products.merge(read_clean_sales(spark, data_dir))
+        products.merge(read_sales(spark, data_dir, *products.COLUMNS))
     _follow_feed(products, data_dir, batches)
     return products.with_merge_result().drop(*products.TALLIES)
 

@@ -39,10 +39,9 @@ def _daily_gains(batch: int, ledger: AppendTable) -> DataFrame:
     gains = kpis.daily_categories(lines).drop("sale_week", "avg_unit_price")
     if batch == HISTORY:
         return gains
-    earlier = ledger.read(before=batch).where(on_dates_of(lines, "sale_date"))
-    continued = join_null_safe(
-        kpis.by_product_category(earlier), kpis.by_product_category(lines), ["sales_sk", "product_category"], "semi"
-    )
+    earlier = kpis.by_product_category(ledger.read(before=batch).where(on_dates_of(lines, "sale_date")))
+    transactions = kpis.by_product_category(lines).select("sales_sk", "product_category").distinct()
+    continued = join_null_safe(earlier, transactions, transactions.columns, "semi")
     counted_twice = aggregate(
         continued,
         kpis.DAY_AND_CATEGORY,

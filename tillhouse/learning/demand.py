@@ -63,12 +63,12 @@ def demand_forecast(fact: DataFrame, start: date) -> DataFrame:
         )
     )
     past = minutes.where("day < 0")
-    most = PLAUSIBLE_MULTIPLE * (past.selectExpr("percentile(abs(units), 0.99)").first()[0] or 1)
+    most = PLAUSIBLE_MULTIPLE * (past.selectExpr("percentile_approx(abs(units), 0.99)").first()[0] or 1)
     past = past.selectExpr("product_category", "day", f"least(greatest(units, -{most}D), {most}D) AS units")
 
     weekdays = ", ".join(f"sum(IF({_STRETCHES['year']} AND pmod(day, 7) = {n}, abs(units), 0))" for n in range(7))
-    skew = "try_divide(sum(pow(units, 3)), 6 * sum(pow(units, 2)))"
-    chain = aggregate(past, [], weekdays=f"array({weekdays})", skew=f"greatest({skew}, 0)", **_UNITS_IN_STRETCHES).first()
+    skew = "greatest(try_divide(sum(pow(units, 3)), 6 * sum(pow(units, 2))), 0)"
+    chain = aggregate(past, [], weekdays=f"array({weekdays})", skew=skew, **_UNITS_IN_STRETCHES).first()
     smoothed = [(units or 0) + SEASON_EVIDENCE_UNITS for units in chain.weekdays]
     pattern = ", ".join(f"{7 * units / sum(smoothed)}D" for units in smoothed)
 

@@ -31,9 +31,13 @@ def product_vectors(items: DataFrame) -> DataFrame:
     if products.isEmpty():
         return products.selectExpr("product_sk", "CAST(array() AS ARRAY<FLOAT>) AS embedding")
 
+    matrix_rows = products.selectExpr("product_sk AS item_a", "int(number) AS user", "total")
+    matrix_columns = products.selectExpr(
+        "product_sk AS item_b", "int(number) AS item", "total / reached_overall AS share"
+    )
     associations = (
-        pairs.join(products.selectExpr("product_sk AS item_a", "int(number) AS user", "total"), "item_a")
-        .join(products.selectExpr("product_sk AS item_b", "int(number) AS item", "total / reached_overall AS share"), "item_b")
+        pairs.join(matrix_rows, "item_a")
+        .join(matrix_columns, "item_b")
         .selectExpr("user", "item", "float(sqrt(weight) * ln(weight / (total * share))) AS rating")
         .where("rating > 0")
     )

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.times import as_utc
 from tillhouse.learning import churn, demand, embeddings, segments, tastes, unusual_sales
 from tillhouse.models.definitions import DIM_CUSTOMERS, HISTORY_END
-from tillhouse.models.dimensions import customer_dimension, product_dimension
-from tillhouse.models.readers import read_basket_items, read_clean_sales, read_sales
+from tillhouse.models.dimensions import customer_dimension
+from tillhouse.models.readers import read_basket_items, read_clean_sales, read_products, read_sales
 from tillhouse.reports.customers import SPEND_COLUMNS, recency_frequency_spend
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.warehouse import Warehouse
@@ -85,7 +85,7 @@ def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector per product from its baskets, and name its closest substitute and complement."""
     vectors = embeddings.product_vectors(read_basket_items(spark, data_dir))
-    return embeddings.with_related_products(vectors, product_dimension(read_clean_sales(spark, data_dir)))
+    return embeddings.with_related_products(vectors, read_products(spark, data_dir))
 
 
 def unusual_sales_scores(spark: SparkSession, data_dir: str) -> DataFrame:

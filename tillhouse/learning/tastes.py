@@ -23,6 +23,7 @@ RECOMMENDATIONS = 10
 IMAGINED_VISITS = 5
 POPULARITY_HALF_LIFE_DAYS = 90
 
+# The number of each popularity list, and how many of its places are spelt out in one array.
 _CATEGORY_LIST = "xxhash64(product_category)"
 _CHAIN_LIST = "0L"
 _PAGE_SIZE = 1024
@@ -37,6 +38,7 @@ def _popularity_lists(owned: DataFrame) -> DataFrame:
     listed = products.selectExpr("product_sk", "popularity", f"explode(array(list, {_CHAIN_LIST})) AS list")
     order = [F.desc("popularity"), F.asc("product_sk")]
     ranked = running_totals(listed, order, {"place": "1", "reached": "popularity"}, ["list"])
+    # Of a product's two rows, the one in the chain's longer list has the smaller share and the later place.
     return ranked.selectExpr("list", "place", "product_sk", "popularity / reached_overall AS share").selectExpr(
         "*",
         "min(share) OVER (PARTITION BY product_sk) AS chain_share",
@@ -60,11 +62,9 @@ def _places_to_try(owned: DataFrame, visits: DataFrame) -> DataFrame:
 
 def recommendations(fact: DataFrame, cutoff: date) -> DataFrame:
     """The best products that each customer had not bought before `cutoff`, learned from the sales before it."""
-    training = materialize(
-        having_all(fact, *COLUMNS)
-        .where(f"sale_date < DATE '{cutoff}'")
-        .selectExpr("customer_sk", "product_sk", f"{_CATEGORY_LIST} AS list", f"datediff(DATE '{cutoff}', sale_date) AS age")
-    )
+    known = having_all(fact, *COLUMNS).where(f"sale_date < DATE '{cutoff}'")
+    age = f"datediff(DATE '{cutoff}', sale_date) AS age"
+    training = materialize(known.selectExpr("customer_sk", "product_sk", f"{_CATEGORY_LIST} AS list", age))
     owned = materialize(aggregate(training, ["customer_sk", "product_sk", "list"], age="min(age)"))
     lists = materialize(_popularity_lists(owned))
     candidates = (
@@ -72,10 +72,14 @@ def recommendations(fact: DataFrame, cutoff: date) -> DataFrame:
         .join(lists, ["list", "place"])
         .selectExpr("customer_sk", "chain_place", f"visits * share + {IMAGINED_VISITS} * chain_share AS score")
     )
+    # A product travels as its place in the chain's list, which is much shorter than its key.
     products = lists.where(f"list = {_CHAIN_LIST}").select("product_sk", "chain_place")
     ruled_out = owned.join(products, "product_sk").selectExpr("customer_sk", "chain_place", "NULL AS score")
     scored = aggregate(
-        candidates.union(ruled_out), ["customer_sk", "chain_place"], score="max(score)", is_new="every(score IS NOT NULL)"
+        candidates.union(ruled_out),
+        ["customer_sk", "chain_place"],
+        score="max(score)",
+        is_new="every(score IS NOT NULL)",
     )
     order = [F.desc("score"), F.asc("chain_place")]
     best = top_per_group(scored.where("is_new"), ["customer_sk"], order, RECOMMENDATIONS, "recommendation_rank")

@@ -43,7 +43,7 @@ TRAITS = {
 
 
 def _surprises(lines: DataFrame) -> DataFrame:
-    """Per store and category, a map from trait and bin to the bits of surprise at finding a line there."""
+    """Per store and category, a map for each trait from bin to the bits of surprise at finding a line there."""
     cell = ["trait", "bin"]
     binned = lines.selectExpr(*PEERS, "posexplode(bins) AS (trait, bin)").where("bin IS NOT NULL")
     counts = materialize(aggregate(binned, [*PEERS, *cell], lines="count(*)"))
@@ -61,7 +61,11 @@ def _surprises(lines: DataFrame) -> DataFrame:
         # A line is judged by the other lines only, so that it cannot vouch for itself.
         blended = f"(lines - 1 + {BORROWED_LINES} * probability) / (all_lines - 1 + {BORROWED_LINES})"
         wider = histogram.selectExpr(*peers, *cell, f"{blended} AS probability")
-    return aggregate(wider, PEERS, surprises="map_from_entries(collect_list((1000 * trait + bin, -log2(probability))))")
+    bits_by_bin = {
+        f"{trait}_surprises": f"map_from_entries(collect_list(IF(trait = {n}, (bin, -log2(probability)), NULL)))"
+        for n, trait in enumerate(TRAITS)
+    }
+    return aggregate(wider, PEERS, **bits_by_bin)
 
 
 def surprise_scores(fact: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def surprise_scores(fact: DataFrame) -> DataFrame:
     """
     lines = materialize(fact.selectExpr(*COLUMNS, f"array({', '.join(TRAITS.values())}) AS bins"))
     judged = join_null_safe(lines, materialize(_surprises(lines)), PEERS, "left").selectExpr(
-        *COLUMNS, *(f"surprises[1000 * {n} + bins[{n}]] AS {trait}_bits" for n, trait in enumerate(TRAITS))
+        *COLUMNS, *(f"{trait}_surprises[bins[{n}]] AS {trait}_bits" for n, trait in enumerate(TRAITS))
     )
     bits = [f"{trait}_bits" for trait in TRAITS]
     reasons = " ".join(f"WHEN {trait}_bits THEN '{trait}'" for trait in TRAITS)

@@ -46,8 +46,11 @@ def product_pairs(items: DataFrame, counted_lines: str | None = None) -> DataFra
 
 def with_support(pairs: DataFrame, total_baskets: Column) -> DataFrame:
     """`product_pairs` in both directions, with their count as a percentage of all baskets. It may exceed 100."""
+    counted = ["product_a", "product_b", "cooccurrence_count"]
     supported = pairs.withColumn("_baskets", total_baskets).selectExpr(
-        *pairs.columns[:3], f"{rounded_ratio('100 * cooccurrence_count', '_baskets')} AS support", *pairs.columns[3:]
+        *counted,
+        f"{rounded_ratio('100BD * cooccurrence_count', '_baskets')} AS support",
+        *(column for column in pairs.columns if column not in counted),
     )
     return both_directions(supported, "product_a", "product_b")
 

@@ -141,7 +141,7 @@ DIM_CUSTOMERS = Table(
 DIM_PRODUCTS = Table(
     name="dim_products",
     depends_on=["clean_sales"],
-    rows=lambda inputs: dimensions.product_dimension(inputs.clean()),
+    rows=lambda inputs: dimensions.product_dimension(fact.sale_columns(inputs.raw(), dimensions.PRODUCT_COLUMNS)),
     stamps=["_created_at"],
     control_total="sum(unit_price)",
 )

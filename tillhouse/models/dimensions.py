@@ -16,6 +16,9 @@ from tillhouse.operators.frames import aggregate, having_all
 ACTIVITY_SPAN = timedelta(days=90)
 UNASSIGNED_SEGMENT = "TBD"
 
+PRODUCT = ("product_category", "unit_price")
+PRODUCT_COLUMNS = (*PRODUCT, "product_id", "discount_percent")
+
 PARSED_STORE_COLUMNS = (
     f"{store_key('store_location')} AS store_id",
     "store_location AS raw_store_location",
@@ -85,16 +88,15 @@ def customer_dimension(clean: DataFrame, as_of: datetime) -> DataFrame:
     return describe_customers(customer_spans(clean), as_of)
 
 
-def product_tallies(clean: DataFrame) -> DataFrame:
+def product_tallies(sales: DataFrame) -> DataFrame:
     """Per product, the least article number and the sum and count of its discounts, which merge exactly."""
-    tallies = aggregate(
-        clean,
-        [F.expr("upper(product_category) AS product_category"), "unit_price"],
+    return aggregate(
+        having_all(sales, *PRODUCT),
+        PRODUCT,
         sample_raw_product_id="min(product_id)",
         discount_sum="sum(discount_percent)",
         discount_count="count(discount_percent)",
     )
-    return having_all(tallies, "product_category", "unit_price")
 
 
 def describe_products(tallies: DataFrame, *keep: str) -> DataFrame:
@@ -109,6 +111,6 @@ def describe_products(tallies: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def product_dimension(clean: DataFrame) -> DataFrame:
-    """One row per product, which is a category at a price, with its mean discount."""
-    return describe_products(product_tallies(clean))
+def product_dimension(sales: DataFrame) -> DataFrame:
+    """One row per product of `keyed_sales`, which is an upper-case category at a price, with its mean discount."""
+    return describe_products(product_tallies(sales))

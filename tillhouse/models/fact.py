@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import customer_key, product_key, sale_key, store_key
 from tillhouse.functions.text import upper_label
 from tillhouse.models.staging import clean_sales, stage_sales
-from tillhouse.operators.frames import aggregate, having_all
+from tillhouse.operators.frames import aggregate, evaluate_once, having_all
 from tillhouse.storage.scratch import materialize
 
 _COPIED_COLUMNS = (
@@ -43,6 +43,11 @@ def keyed_sales(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def sale_columns(raw: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Columns of `keyed_sales`, or expressions on them, cleaned once per row however they are filtered later."""
+    return evaluate_once(keyed_sales(raw, carry).selectExpr(*columns))
+
+
 def sales_fact(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The fact rows of raw sale lines, after the columns in `carry`."""
     return keyed_sales(raw, carry).select(*carry, *FACT_COLUMNS)

@@ -12,10 +12,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import as_utc
-from tillhouse.models import basket_pairs, definitions, dimensions, fact, kpis, segments, slow_movers, staging
-from tillhouse.models import transactions
+from tillhouse.models import (
+    basket_pairs,
+    definitions,
+    dimensions,
+    fact,
+    kpis,
+    segments,
+    slow_movers,
+    staging,
+    transactions,
+)
 from tillhouse.models.definitions import HISTORY_END, Inputs, View, declare_source
-from tillhouse.models.readers import read_basket_items, read_clean_sales, read_sales
+from tillhouse.models.readers import read_basket_items, read_clean_sales, read_products, read_sales
 from tillhouse.operators.cooccurrence import both_directions
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.tables import read_sale_lines, table_path
@@ -81,8 +90,7 @@ def dim_products(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace the product dimension: one row per category and price, with its mean discount."""
-    products = dimensions.product_dimension(read_clean_sales(spark, data_dir))
-    return definitions.DIM_PRODUCTS.store(products, warehouse, run_time)
+    return definitions.DIM_PRODUCTS.store(read_products(spark, data_dir), warehouse, run_time)
 
 
 def fact_sales(

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import MONEY_SUM, rounded_ratio
 from tillhouse.operators.frames import aggregate
 
-COLUMNS = ("sales_sk", "sale_date", "product_category", "unit_price", "total_amount", "discount_percent", "quantity")
+SUMMED_COLUMNS = ("total_amount", "discount_percent", "quantity")
+COLUMNS = ("sales_sk", "sale_date", "product_category", "unit_price", *SUMMED_COLUMNS)
 DAY_AND_CATEGORY = ("sale_date", "product_category")
 MONTH = ("sale_year", "sale_month")
+MONTH_OF_DATE = ("year(sale_date) AS sale_year", "month(sale_date) AS sale_month")
 
 # A line without a price has no product, and so is reported under the null category.
 PRODUCT_CATEGORY = "IF(unit_price IS NULL, NULL, product_category)"
@@ -44,14 +46,13 @@ def daily_categories(fact: DataFrame) -> DataFrame:
         total_quantity="sum(quantity)",
         avg_unit_price="double(sum(unit_price)) / nullif(count(unit_price), 0)",
     )
-    date_parts = ["year(sale_date) AS sale_year", "month(sale_date) AS sale_month", "weekofyear(sale_date) AS sale_week"]
-    return days.selectExpr("sale_date", *date_parts, *days.columns[1:])
+    return days.selectExpr("sale_date", *MONTH_OF_DATE, "weekofyear(sale_date) AS sale_week", "* EXCEPT (sale_date)")
 
 
 def _monthly_categories(days: DataFrame, money_type: str) -> DataFrame:
     return aggregate(
         days,
-        [F.expr("year(sale_date) AS sale_year"), F.expr("month(sale_date) AS sale_month"), "product_category"],
+        [*map(F.expr, MONTH_OF_DATE), "product_category"],
         days="bit_or(shiftleft(1L, day(sale_date)))",
         transactions="sum(total_transactions)",
         category_revenue=f"CAST(sum(total_revenue) AS {money_type})",
@@ -118,5 +119,5 @@ def sales_kpis(fact: DataFrame) -> DataFrame:
 def sales_kpis_with_copies(fact: DataFrame) -> DataFrame:
     """The KPI mart as if every fact row were there `copies` times. Sums grow; distinct counts do not."""
     copies = F.col("copies").cast("decimal(19,0)")
-    weighted = fact.withColumns({name: F.col(name) * copies for name in ("total_amount", "discount_percent", "quantity")})
+    weighted = fact.withColumns({name: F.col(name) * copies for name in SUMMED_COLUMNS})
     return monthly_kpis(daily_categories(weighted), money_type="DECIMAL(38,2)")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models import basket_pairs
-from tillhouse.models.fact import keyed_sales
+from tillhouse.models import basket_pairs, dimensions
+from tillhouse.models.fact import sale_columns
 from tillhouse.models.staging import clean_sales, stage_sales
-from tillhouse.operators.frames import evaluate_once
 from tillhouse.sources.tables import read_sale_lines
 from tillhouse.storage.scratch import materialize
 
@@ -18,8 +17,13 @@ def read_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Columns of `keyed_sales`, or expressions on them. Only what they need is read, and cleaned once per row."""
-    return evaluate_once(keyed_sales(read_sale_lines(spark, data_dir)).selectExpr(*columns))
+    """The given `sale_columns`. Only the raw columns that they need are read."""
+    return sale_columns(read_sale_lines(spark, data_dir), columns)
+
+
+def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension of the sales."""
+    return dimensions.product_dimension(read_sales(spark, data_dir, *dimensions.PRODUCT_COLUMNS))
 
 
 def read_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,15 @@ def _block_search(count: int) -> Callable[[pa.Table], pa.Table]:
         block = block.sort_by("id")
         vectors = block["vector"].combine_chunks()
         entries = vectors.flatten()
-        coordinates, columns = np.unique(entries.field("coordinate").to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(block), len(coordinates)))
-        matrix[vectors.value_parent_indices().to_numpy(), columns] = entries.field("value").to_numpy()
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        rows, values = vectors.value_parent_indices().to_numpy(), entries.field("value").to_numpy().astype(float)
+        values /= np.sqrt(np.bincount(rows, values**2))[rows]
+
+        # Only coordinates that two vectors share add to a cosine, so one very long vector does not widen the matrix.
+        _, columns, uses = np.unique(entries.field("coordinate").to_numpy(), return_inverse=True, return_counts=True)
+        is_shared = uses[columns] > 1
+        shared, columns = np.unique(columns[is_shared], return_inverse=True)
+        matrix = np.zeros((len(block), len(shared)))
+        matrix[rows[is_shared], columns] = values[is_shared]
 
         cosines = np.clip(matrix @ matrix.T, -1, 1)
         np.fill_diagonal(cosines, -np.inf)

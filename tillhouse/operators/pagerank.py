@@ -71,7 +71,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     """
     edges = materialize(edges.toDF("a", "b", "weight"))
     degrees = aggregate(both_directions(edges, "a", "b"), ["a"], degree="count(*)", total_weight="sum(weight)")
-    nodes = materialize(degrees.selectExpr("monotonically_increasing_id() AS id", "a AS node", "degree", "total_weight"))
+    nodes = materialize(degrees.withColumnRenamed("a", "node").withColumn("id", F.monotonically_increasing_id()))
     if nodes.isEmpty():
         return nodes.selectExpr("node", "degree", "total_weight", "0D AS score")
 

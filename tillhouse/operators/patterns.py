@@ -8,47 +8,62 @@ MLlib instead gather all baskets that hold a popular item in the memory of one t
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import aggregate
 from tillhouse.storage.scratch import materialize
 
 
 def _frequent_items(rows: DataFrame, min_count: int) -> DataFrame:
-    """Each `item` with at least `min_count` rows, with that `count` and a numeric `code`."""
+    """Each `item` with at least `min_count` rows, with that `count` and a `code` that is lower for commoner items."""
     counted = aggregate(rows, ["item"], count="count(*)").where(f"count >= {min_count}")
-    return materialize(counted.selectExpr("*", "monotonically_increasing_id() AS code"))
+    return materialize(counted.orderBy(F.desc("count")).selectExpr("*", "monotonically_increasing_id() AS code"))
+
+
+def _grown(occurrences: DataFrame) -> DataFrame:
+    """Each set with each of its `options` added. Only the commoner options remain, so every set arises once."""
+    return (
+        occurrences.selectExpr("*", "posexplode(options) AS (place, code)")
+        .where("place > 0")
+        .selectExpr("array_append(codes, code) AS codes", "slice(options, 1, place) AS options", "baskets")
+    )
+
+
+def _frequent_options(occurrences: DataFrame, min_count: int) -> DataFrame:
+    """Each set that stays frequent with one more item, with the `code` and `count` of all such `additions`."""
+    options = occurrences.selectExpr("codes", "baskets", "explode(options) AS code")
+    counted = aggregate(options, ["codes", "code"], count="sum(baskets)").where(f"count >= {min_count}")
+    return aggregate(counted, ["codes"], additions="collect_list(struct(code, count))")
 
 
 def frequent_sets(items: DataFrame, min_count: int) -> DataFrame:
     """Every set of items, of any size, in at least `min_count` baskets: its sorted `members` and their `count`.
 
-    `items` has one row per basket and `item`; its other columns identify the basket. Pass stored rows. Sets grow
-    by one item per pass, and only frequent ones grow further.
+    `items` has one row per basket and `item`; its other columns identify the basket. Pass stored rows.
+
+    Sets grow by one item per pass. An occurrence is a frequent set's `codes`, the `options` for growing it that a
+    basket holds, and the number of such `baskets`. Options that fail once are dropped, and equal occurrences merge,
+    so even baskets that hold every best seller stay cheap.
     """
     basket = [column for column in items.columns if column != "item"]
     singles = _frequent_items(items, min_count)
-    baskets = aggregate(items.join(singles, "item"), basket, codes="sort_array(collect_list(code))")
-    baskets = materialize(baskets.where("size(codes) > 1").select("codes"))
-
-    levels = [singles.selectExpr("code AS set_id", "array(item) AS members", "count")]
-    occurrences = baskets.selectExpr("codes", "posexplode(codes) AS (place, set_id)")
-    while not levels[-1].isEmpty():
-        grown = occurrences.selectExpr(
-            "codes", "set_id AS parent_id", "posexplode(slice(codes, 1, place)) AS (place, code)"
-        )
-        level = (
-            aggregate(grown, ["parent_id", "code"], count="count(*)")
-            .where(f"count >= {min_count}")
-            .join(levels[-1].selectExpr("set_id AS parent_id", "members"), "parent_id")
-            .join(singles.select("code", "item"), "code")
-            .selectExpr("parent_id", "code", "sort_array(array_append(members, item)) AS members", "count")
+    baskets = aggregate(items.join(singles, "item"), basket, options="sort_array(collect_list(code))")
+    baskets = materialize(baskets.where("size(options) > 1").select("options"))
+
+    found = singles.selectExpr("array(code) AS codes", "count")
+    occurrences = _grown(baskets.selectExpr("CAST(array() AS ARRAY<BIGINT>) AS codes", "options", "1L AS baskets"))
+    while not occurrences.isEmpty():
+        growing = materialize(_frequent_options(occurrences, min_count))
+        larger = growing.selectExpr("codes", "inline(additions)").selectExpr("array_append(codes, code)", "count")
+        found = found.union(larger)
+        narrowed = occurrences.join(growing, "codes").selectExpr(
+            "codes", "sort_array(array_intersect(options, additions.code)) AS options", "baskets"
         )
-        levels.append(materialize(level.selectExpr("*", "monotonically_increasing_id() AS set_id")))
-        occurrences = grown.join(levels[-1], ["parent_id", "code"]).select("codes", "place", "set_id")
-    return reduce(DataFrame.union, (level.select("members", "count") for level in levels))
+        occurrences = materialize(aggregate(_grown(narrowed), ["codes", "options"], baskets="sum(baskets)"))
+
+    members = found.selectExpr("*", "explode(codes) AS code").join(singles.select("code", "item"), "code")
+    return aggregate(members, ["codes", "count"], members="sort_array(collect_list(item))").select("members", "count")
 
 
 def frequent_sequences(histories: DataFrame, min_count: int) -> DataFrame:

@@ -59,7 +59,9 @@ def profile(table: DataFrame) -> DataFrame:
         # Adding zero turns -0.0 into 0.0.
         return f"string(`{name}` + 0)" if kind in ("float", "double") else f"string(`{name}`)"
 
-    cells = table.selectExpr(f"posexplode(array({', '.join(as_text(*column) for column in table.dtypes)})) AS (n, value)")
+    texts = ", ".join(as_text(name, kind) for name, kind in table.dtypes)
+    cells = table.selectExpr(f"posexplode(array({texts})) AS (n, value)")
+    # These give every column its row even if the table is empty.
     no_cells = table.sparkSession.range(len(table.columns)).selectExpr("int(id) AS n", "NULL AS value", "0L AS uses")
     columns = aggregate(
         aggregate(cells, ["n", "value"], uses="count(*)").union(no_cells),

@@ -9,9 +9,16 @@ uses (model, key_column, key, is_orphan) AS (
     UNION ALL SELECT 'fact_sales', 'product_sk', product_sk,
                      NOT EXISTS (FROM products p WHERE p.product_sk = fact.product_sk) FROM fact
     UNION ALL SELECT 'fact_sales', 'store_sk', store_sk, NOT EXISTS (FROM stores WHERE store_id = store_sk) FROM fact
+), checks (model, key_column, is_reference) AS (
+    VALUES ('dim_customers', 'customer_sk', false), ('dim_products', 'product_sk', false),
+           ('clean_stores', 'store_id', false), ('fact_sales', 'sales_sk', false),
+           ('fact_sales', 'customer_sk', true), ('fact_sales', 'product_sk', true), ('fact_sales', 'store_sk', true)
 )
-SELECT model, key_column, count(*) AS row_count, count(*) - count(key) AS null_rows,
+SELECT model, key_column, count(key_rows) AS row_count, count(key_rows) - count(key) AS null_rows,
        count(DISTINCT key) AS distinct_keys, count(DISTINCT key) FILTER (key_rows > 1) AS repeated_keys,
-       max(key_rows) AS max_rows_per_key, sum(is_orphan::INT * (key IS NOT NULL)::INT)::BIGINT AS orphan_rows
-FROM (SELECT *, count(key) OVER (PARTITION BY model, key_column, key) AS key_rows FROM uses)
-GROUP BY ALL
+       coalesce(max(key_rows), 0) AS max_rows_per_key,
+       if(is_reference, count(key) FILTER (is_orphan), NULL) AS orphan_rows
+FROM checks
+LEFT JOIN (SELECT *, count(key) OVER (PARTITION BY model, key_column, key) AS key_rows FROM uses)
+    USING (model, key_column)
+GROUP BY model, key_column, is_reference

@@ -28,7 +28,7 @@ def traced_returns(clean: DataFrame) -> DataFrame:
     lines = materialize(clean.select(*RETURN_COLUMNS))
     returns = lines.where("quantity < 0")
     history = aggregate(
-        having_all(lines, *moment).join(returns, list(PURCHASE), "semi"),
+        having_all(lines, *moment).join(returns.select(*PURCHASE).distinct(), list(PURCHASE), "semi"),
         moment,
         purchase="max(IF(quantity > 0, struct(unit_price), NULL))",
     )

@@ -47,13 +47,15 @@ def rfm_scores(fact: DataFrame, as_of: date) -> DataFrame:
 
 def cohort_activity(fact: DataFrame) -> DataFrame:
     """For the customers first seen in each month, how many bought in each later month, and for how much."""
-    months = aggregate(having_all(fact, *VISIT_COLUMNS), ["customer_sk", F.expr(MONTH_START)], spend="sum(total_amount)")
+    visits = having_all(fact, *VISIT_COLUMNS)
+    months = aggregate(visits, ["customer_sk", F.expr(MONTH_START)], spend="sum(total_amount)")
     cohorts = aggregate(
         months.selectExpr("*", "min(month_start) OVER (PARTITION BY customer_sk) AS cohort_month"),
         ["cohort_month", "month_start"],
         active_customers="count(*)",
         revenue=f"CAST(sum(spend) AS {MONEY_SUM})",
     )
+    # All of a cohort buys in its first month, so no later month can be larger.
     return cohorts.selectExpr("*", "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size").selectExpr(
         "cohort_month",
         "12 * (year(month_start) - year(cohort_month)) + month(month_start) - month(cohort_month) AS months_since",

@@ -11,7 +11,8 @@ WITH months AS (
     QUALIFY row_number() OVER (PARTITION BY customer_sk, snapshot
                                ORDER BY sum(spend) DESC NULLS FIRST, product_category) = 1
 )
-SELECT customer_sk, snapshot AS valid_from, lead(snapshot) OVER (PARTITION BY customer_sk ORDER BY snapshot) AS valid_to,
+SELECT customer_sk, snapshot AS valid_from,
+       lead(snapshot) OVER (PARTITION BY customer_sk ORDER BY snapshot) AS valid_to,
        top_category, valid_to IS NULL AS is_current
 FROM (FROM snapshots
       QUALIFY top_category IS DISTINCT FROM lag(top_category) OVER (PARTITION BY customer_sk ORDER BY snapshot))

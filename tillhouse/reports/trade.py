@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_SUM, growth_percent, rounded_ratio
 from tillhouse.models import basket_pairs
-from tillhouse.models.kpis import MONTH
+from tillhouse.models.kpis import MONTH, MONTH_OF_DATE
 from tillhouse.operators.frames import aggregate, having_all, subtotals
 from tillhouse.operators.quantiles import estimated_quantiles
 from tillhouse.storage.scratch import materialize
@@ -74,6 +74,6 @@ def payment_shares(fact: DataFrame) -> DataFrame:
 def basket_value_quantiles(fact: DataFrame) -> DataFrame:
     """Per month, the number of baskets with a value and estimates of their median, 90th and 99th percentile."""
     baskets = aggregate(having_all(fact, *BASKET_VALUE_COLUMNS), basket_pairs.BASKET, value="sum(total_amount)")
-    values = materialize(baskets.selectExpr("year(sale_date) AS sale_year", "month(sale_date) AS sale_month", "value"))
+    values = materialize(baskets.selectExpr(*MONTH_OF_DATE, "value"))
     months = estimated_quantiles(values, "value", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, MONTH)
     return months.withColumnRenamed("value_count", "basket_count")

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a flagship store or best seller even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cleaning is heavy for its bytes, so even a small part of a file is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

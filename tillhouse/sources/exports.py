@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import without_null_marks
 from tillhouse.functions.text import snake_case_name
@@ -34,25 +35,35 @@ def read_parquet_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _require_header(records: DataFrame, header: Row) -> None:
+    """Fail unless every file has the header. Spark matches columns by position, and would mix them up in silence."""
+    as_in_header = F.array(*records.columns[: len(header)]) == F.array(*map(F.lit, header))
+    by_file = records.groupBy(F.input_file_name()).agg(F.bool_or(as_in_header).alias("has_header"))
+    if stray := by_file.where("NOT has_header").first():
+        raise ValueError(f"{stray[0]} has another header than the files beside it.")
+
+
 def read_csv_export(spark: SparkSession, path: str, *, quoted_line_breaks: bool = True) -> DataFrame:
     """Every column under its normalised header name, with null marks as null and a type inferred from all rows.
 
     Spark can split a large file among tasks only if `quoted_line_breaks` is off.
     """
     options = {"multiLine": quoted_line_breaks, "escape": '"'}
-    header = spark.read.options(**options).csv(path).first()
+    header = spark.read.csv(path, **options).first()
     if header is None:
         raise ValueError(f"{path} has no header.")
-    names = normalized_names(name or "" for name in header)
+    columns = [f"`{name}`" for name in normalized_names(name or "" for name in header)]
 
     # Spark drops surplus fields in silence, so a spare column is there to catch them.
-    schema = ", ".join(f"`{name}` STRING" for name in [*names, "_surplus"])
-    texts = spark.read.options(**options).csv(path, schema=schema, header=True)
-    texts = texts.selectExpr(*(f"{without_null_marks(f'`{name}`')} AS `{name}`" for name in names), "_surplus")
-    long_records, *types = texts.selectExpr("count(_surplus)", *(inferred_type(f"`{name}`") for name in names)).first()
+    schema = ", ".join(f"{column} STRING" for column in [*columns, "_surplus"])
+    if files.is_folder(spark, path):
+        _require_header(spark.read.csv(path, schema, **options), header)
+    texts = spark.read.csv(path, schema, header=True, **options)
+    texts = texts.selectExpr(*(f"{without_null_marks(column)} AS {column}" for column in columns), "_surplus")
+    long_records, *types = texts.selectExpr("count(_surplus)", *map(inferred_type, columns)).first()
     if long_records:
         raise ValueError(f"{long_records} records of {path} have more fields than the header.")
-    return texts.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in zip(names, types)))
+    return texts.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in zip(columns, types)))
 
 
 def read_export(spark: SparkSession, path: str, *, quoted_line_breaks: bool = True) -> DataFrame:

@@ -1,5 +1,7 @@
 WITH records AS (
-    SELECT file_id, map_from_entries(list((column_name, value))) AS field FROM $upload_values GROUP BY file_id, record_no
+    SELECT file_id, map_from_entries(list((column_name, value))) AS field
+    FROM $upload_values
+    GROUP BY file_id, record_no
 )
 SELECT file_id,
        try_cast(regexp_extract(field['customerid'], '^ *([-+]?\d+) *\z', 1) AS BIGINT) AS customerid,

@@ -17,6 +17,7 @@ WITH texts AS (
 SELECT file_id, well_quoted, record_no,
        row_number() OVER (PARTITION BY file_id, record_no ORDER BY place)::INT AS column_no,
        if(prefix(field, '"'), replace(field[2:-2], '""', '"'), field) AS text,
-       if(record_no = 1, coalesce(nullif(array_to_string(regexp_extract_all(lower(text), '[a-z0-9]+'), '_'), ''), 'col'),
+       if(record_no = 1,
+          coalesce(nullif(array_to_string(regexp_extract_all(lower(text), '[a-z0-9]+'), '_'), ''), 'col'),
           NULL) AS column_name
 FROM numbered

@@ -37,7 +37,7 @@ SCHEMAS = {
 
 # Spark cuts files into splits of at least 4 MB, while cleaning this much Parquet is already worth a task.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-BYTES_WORTH_A_TASK = 512 * 1024
+BYTES_WORTH_A_TASK = 256 * 1024
 
 # A backlog is taken in micro-batches of this size. That bounds the work a stop loses, and the rows of any one key.
 MICRO_BATCH_BYTES = 4 * 1024**3

@@ -58,13 +58,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, now, and return them without their lineage.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, now, and return them without their lineage, in `spark` or else in their own session.
 
     They are written as Parquet, so later steps read only the columns they need, and Spark knows the true size
     when it decides whether a join may broadcast them.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

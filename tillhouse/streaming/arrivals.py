@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.fact import keyed_sales
-from tillhouse.operators.frames import aggregate, evaluate_once
+from tillhouse.models.fact import sale_columns
+from tillhouse.operators.frames import aggregate
 from tillhouse.storage.batch_tables import AppendTable
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.deliveries import MESSAGE_COLUMNS, once_each
@@ -44,8 +44,7 @@ def store_windows(feed: DataFrame, horizon: timedelta | None = None) -> DataFram
 
     Such a line is never dated after its receipt, so a wrong till clock cannot push the watermark ahead.
     """
-    lines = keyed_sales(feed, MESSAGE_COLUMNS)
-    lines = evaluate_once(lines.select(*MESSAGE_COLUMNS, "store_sk", "transaction_timestamp", "total_amount"))
+    lines = sale_columns(feed, [*MESSAGE_COLUMNS, "store_sk", "transaction_timestamp", "total_amount"], MESSAGE_COLUMNS)
     on_time = lines.where(f"store_sk IS NOT NULL AND {_STATUS} = 'on_time'")
     sale_horizon = None if horizon is None else horizon + ALLOWED_DELAY
     windows = aggregate(

@@ -7,12 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tillhouse.models.fact import keyed_sales
-from tillhouse.models.kpis import DAY_AND_CATEGORY, by_product_category
+from tillhouse.models.kpis import DAY_AND_CATEGORY, SUMMED_COLUMNS, by_product_category
 from tillhouse.operators.frames import aggregate
 from tillhouse.streaming.deliveries import MESSAGE_COLUMNS, new_lines, once_each
 
-_MEASURES = ("unit_price", "total_amount", "discount_percent", "quantity")
-
 
 def daily_totals(feed: DataFrame, horizon: timedelta | None = None) -> DataFrame:
     """A running aggregate of transactions, revenue, discount and units. A line counts on its sale date, however late.
@@ -20,7 +18,7 @@ def daily_totals(feed: DataFrame, horizon: timedelta | None = None) -> DataFrame
     A stream cannot count distinct values. So the amounts come from the first delivery of each message, and the
     transactions from the first line of each transaction.
     """
-    amounts = by_product_category(new_lines(feed, [*DAY_AND_CATEGORY, *_MEASURES], horizon))
+    amounts = by_product_category(new_lines(feed, [*DAY_AND_CATEGORY, "unit_price", *SUMMED_COLUMNS], horizon))
     lines = by_product_category(keyed_sales(feed, MESSAGE_COLUMNS))
     transactions = once_each(lines, ["sales_sk", "product_category"], horizon).select(*DAY_AND_CATEGORY, "sales_sk")
     return aggregate(

@@ -12,8 +12,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tillhouse.models.fact import keyed_sales
-from tillhouse.operators.frames import evaluate_once
+from tillhouse.models.fact import sale_columns
 
 MESSAGE_COLUMNS = ("message_id", "received_at")
 
@@ -29,5 +28,4 @@ def once_each(
 
 def new_lines(feed: DataFrame, columns: Sequence[str], horizon: timedelta | None = None) -> DataFrame:
     """One row per message, with `columns` chosen from `MESSAGE_COLUMNS` and those of `keyed_sales`."""
-    lines = keyed_sales(once_each(feed, ["message_id"], horizon), MESSAGE_COLUMNS)
-    return evaluate_once(lines.select(*columns))
+    return sale_columns(once_each(feed, ["message_id"], horizon), columns, MESSAGE_COLUMNS)

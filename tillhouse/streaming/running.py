@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.session import default_settings, is_local
-from tillhouse.storage.scratch import scratch_scope
+from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.warehouse import Warehouse
 
 _STREAMING = "spark.sql.streaming"
@@ -67,13 +67,10 @@ def start_updating(
     """
 
     def run_batch(rows: DataFrame, batch: int) -> None:
-        # Counting commits the batch's state, also when `take` finds that its tables hold the batch already.
-        rows.persist().count()
-        try:
-            with scratch_scope(warehouse.spark):
-                take(batch, rows)
-        finally:
-            rows.unpersist()
+        # Storing the rows commits the batch's state, also when `take` finds that its tables hold the batch already.
+        # They are read back in the warehouse's session, because a stream's own has adaptive execution turned off.
+        with scratch_scope(warehouse.spark):
+            take(batch, materialize(rows, warehouse.spark))
 
     with _state_settings(stream.sparkSession):
         return _writer(stream, warehouse, name, every).outputMode("update").foreachBatch(run_batch).start()
