@@ -2,9 +2,10 @@
 
 import pytest
 
+from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import CSV_HEADER, land, line
 from tillhouse.cli import main
-from tillhouse.job_index import all_jobs
+from tillhouse.job_index import all_jobs, checking_sql
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -30,6 +31,14 @@ def test_a_job_gets_its_options_and_writes_its_result(spark, tmp_path, warehouse
     assert warehouse.table("dim_customers").count() == 1
 
 
+def test_jobs_give_the_same_rows_on_prepared_sales(spark, awkward_dir, tmp_path):
+    main(["prepare", awkward_dir, str(tmp_path)])
+    for name in ("mart_sales_kpis", "state_category_rollup", "kpi_category_ranks"):
+        assert_same_rows(all_jobs()[name](spark, str(tmp_path)), run_sql(checking_sql()[name], awkward_dir))
+    with pytest.raises(FileExistsError):
+        main(["prepare", awkward_dir, awkward_dir])
+
+
 def test_an_option_that_the_job_lacks_is_refused(tmp_path):
     with pytest.raises(SystemExit):
         main(["run", "payment_mix", str(tmp_path), "--batches", "2"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.models.basket_pairs import BASKET, product_pairs
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import pair_weights
-from tillhouse.operators.frames import aggregate
+from tillhouse.operators.frames import aggregate, with_group_totals
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.storage.scratch import materialize
 
@@ -41,7 +41,7 @@ def linked_groups(items: DataFrame) -> DataFrame:
     ends = links.selectExpr("explode(array(item_a, item_b)) AS product_sk")
     members = materialize(connected_components(links).toDF("product_sk", "component"))
     return (
-        members.join(aggregate(members, ["component"], group_id="min(product_sk)", group_size="count(*)"), "component")
+        with_group_totals(members, ["component"], group_id="min(product_sk)", group_size="count(*)")
         .join(aggregate(ends, ["product_sk"], link_count="count(*)"), "product_sk")
         .drop("component")
     )

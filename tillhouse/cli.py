@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from tillhouse.job_index import AREAS, all_jobs, jobs_of
+from tillhouse.models.readers import prepare_sales
 from tillhouse.plans.build import build, build_report
 from tillhouse.session import create_session
 from tillhouse.sources.loading import RAW_SCHEMA, RAW_TABLE, load_export
@@ -72,8 +73,13 @@ def _build(arguments: argparse.Namespace) -> None:
     source = arguments.source
     if arguments.file:
         source = load_export(spark, arguments.file, warehouse.schema, location=warehouse.location).table
-    build(source, warehouse, arguments.run_time, arguments.as_of)
-    _deliver(build_report(warehouse))
+    build(source, warehouse, arguments.run_time, arguments.as_of, stop_after=arguments.stop_after)
+    if not arguments.stop_after:
+        _deliver(build_report(warehouse))
+
+
+def _prepare(arguments: argparse.Namespace) -> None:
+    prepare_sales(create_session(), arguments.data_dir, arguments.prepared_dir)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
@@ -111,9 +117,15 @@ def _parser() -> argparse.ArgumentParser:
     origin = building.add_mutually_exclusive_group()
     origin.add_argument("--source", default=f"{RAW_SCHEMA}.{RAW_TABLE}", help="raw table (default: %(default)s)")
     origin.add_argument("--file", help="export to load first, and then build from")
+    building.add_argument("--stop-after", metavar="MODEL", help="leave the models that come after this one for later")
     _add_target(building, WAREHOUSE_SCHEMA)
     _add_options(building, ["run_time", "as_of"])
 
+    preparing = commands.add_parser("prepare", help="clean a data folder's sales once, for many jobs to run on")
+    preparing.set_defaults(command=_prepare)
+    preparing.add_argument("data_dir", help="folder with transactions_raw.parquet")
+    preparing.add_argument("prepared_dir", help="new folder, which jobs on cleaned sales then take as their data")
+
     running = commands.add_parser("run", help="run one job on a data folder")
     running.set_defaults(command=_run_job)
     jobs = running.add_subparsers(dest="job", metavar="JOB", required=True)

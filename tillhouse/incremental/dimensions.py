@@ -53,7 +53,7 @@ class CustomerDimension(Dimension):
     """
 
     KEY = ("customer_id",)
-    COLUMNS = ("customer_id", "transaction_timestamp")
+    COLUMNS = dimensions.CUSTOMER_COLUMNS
     COMPARED = ("first_seen_at", "last_seen_at", "is_active")
 
     def __init__(self, warehouse: Warehouse, name: str, as_of: datetime) -> None:

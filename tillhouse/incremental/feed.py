@@ -66,7 +66,9 @@ class Ledger(AppendTable):
 
     def _add(self, batch: int, messages: DataFrame) -> None:
         receipt = ["message_id", "received_date"]
-        self.append(batch, keyed_sales(messages, receipt).select(*receipt, *self._columns))
+        lines = keyed_sales(messages, receipt).select(*receipt, *self._columns)
+        # Every file has some undated and misdated lines. Only sorting lets a search for a few days skip the rest of it.
+        self.append(batch, lines.sortWithinPartitions("sale_date") if "sale_date" in self._columns else lines)
 
 
 class IncrementalModel(ABC):

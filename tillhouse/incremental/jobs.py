@@ -1,7 +1,8 @@
 """Jobs that bring stored models up to date with a data folder's feed.
 
 The first run in a `warehouse` builds the starting tables from the raw history. Every run then applies the feed in
-`batches` pieces. A job can be run again at any time, also after a stop: it adds only what is new.
+`batches` pieces. A job can be run again at any time, also after a stop: it adds only what is new. So a later
+run may be given the whole feed again, or more cheaply a data folder with just the files that have landed since.
 """
 
 from __future__ import annotations

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.times import as_utc
 from tillhouse.learning import churn, demand, embeddings, segments, tastes, unusual_sales
 from tillhouse.models.definitions import DIM_CUSTOMERS, HISTORY_END
-from tillhouse.models.dimensions import customer_dimension
-from tillhouse.models.readers import read_basket_items, read_clean_sales, read_products, read_sales
+from tillhouse.models.readers import read_basket_items, read_customers, read_products, read_sales
 from tillhouse.reports.customers import SPEND_COLUMNS, recency_frequency_spend
 from tillhouse.sources.tables import read_table
 from tillhouse.storage.warehouse import Warehouse
@@ -32,7 +31,7 @@ def customer_clusters(
     """Learn five clusters from recency, visits and spend, and store them as the segments of `dim_customers`."""
     customers = recency_frequency_spend(read_sales(spark, data_dir, *SPEND_COLUMNS), as_utc(as_of).date())
     clustered = segments.with_clusters(customers)
-    dimension = customer_dimension(read_clean_sales(spark, data_dir), as_of)
+    dimension = read_customers(spark, data_dir, as_of)
     DIM_CUSTOMERS.store(segments.with_segments(dimension, clustered, "cluster"), warehouse, run_time)
     return clustered
 
@@ -47,7 +46,7 @@ def customer_segment_scoring(
     """Learn the analysts' labels from buying habits, and store each customer's predicted one in `dim_customers`."""
     sales = read_sales(spark, data_dir, *segments.HABIT_COLUMNS)
     predicted = segments.predicted_segments(sales, read_table(spark, data_dir, "customer_labels"))
-    dimension = customer_dimension(read_clean_sales(spark, data_dir), as_of)
+    dimension = read_customers(spark, data_dir, as_of)
     DIM_CUSTOMERS.store(segments.with_segments(dimension, predicted, "predicted_segment"), warehouse, run_time)
     return predicted
 

@@ -16,6 +16,8 @@ from tillhouse.operators.frames import aggregate, having_all
 ACTIVITY_SPAN = timedelta(days=90)
 UNASSIGNED_SEGMENT = "TBD"
 
+STORE_COLUMNS = ("store_location", "sale_date")
+CUSTOMER_COLUMNS = ("customer_id", "transaction_timestamp")
 PRODUCT = ("product_category", "unit_price")
 PRODUCT_COLUMNS = (*PRODUCT, "product_id", "discount_percent")
 

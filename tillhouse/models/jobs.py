@@ -24,7 +24,7 @@ from tillhouse.models import (
     transactions,
 )
 from tillhouse.models.definitions import HISTORY_END, Inputs, View, declare_source
-from tillhouse.models.readers import read_basket_items, read_clean_sales, read_products, read_sales
+from tillhouse.models.readers import read_basket_items, read_customers, read_products, read_sales, read_stores
 from tillhouse.operators.cooccurrence import both_directions
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.tables import read_sale_lines, table_path
@@ -71,7 +71,7 @@ def clean_stores(
 def dim_stores(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the store dimension: one row per store, with its address and trading span."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.replace_table("dim_stores", dimensions.store_dimension(read_clean_sales(spark, data_dir)))
+    return warehouse.replace_table("dim_stores", read_stores(spark, data_dir))
 
 
 def dim_customers(
@@ -82,8 +82,7 @@ def dim_customers(
     as_of: datetime = HISTORY_END,
 ) -> DataFrame:
     """Replace the customer dimension: first and last purchase, and activity in the 90 days before `as_of`."""
-    customers = dimensions.customer_dimension(read_clean_sales(spark, data_dir), as_of)
-    return definitions.DIM_CUSTOMERS.store(customers, warehouse, run_time)
+    return definitions.DIM_CUSTOMERS.store(read_customers(spark, data_dir, as_of), warehouse, run_time)
 
 
 def dim_products(
@@ -124,7 +123,7 @@ def kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_category_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all categories by revenue within each month, keeping ties."""
-    return kpis.category_ranks(kpis.daily_categories(fact.sales_fact(read_sale_lines(spark, data_dir))))
+    return kpis.category_ranks(read_sales(spark, data_dir, *kpis.RANK_COLUMNS))
 
 
 def kpi_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:

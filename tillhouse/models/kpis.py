@@ -13,6 +13,7 @@ COLUMNS = ("sales_sk", "sale_date", "product_category", "unit_price", *SUMMED_CO
 DAY_AND_CATEGORY = ("sale_date", "product_category")
 MONTH = ("sale_year", "sale_month")
 MONTH_OF_DATE = ("year(sale_date) AS sale_year", "month(sale_date) AS sale_month")
+RANK_COLUMNS = (*MONTH, "product_category", "unit_price", "total_amount")
 
 # A line without a price has no product, and so is reported under the null category.
 PRODUCT_CATEGORY = "IF(unit_price IS NULL, NULL, product_category)"
@@ -79,11 +80,10 @@ def monthly_totals(days: DataFrame) -> DataFrame:
     return months.selectExpr(*_month_figures(MONEY_SUM))
 
 
-def category_ranks(days: DataFrame) -> DataFrame:
+def category_ranks(fact: DataFrame) -> DataFrame:
     """Every category's revenue and rank in each month. Ties share a rank, and unknown revenue ranks first."""
-    return _monthly_categories(days, MONEY_SUM).selectExpr(
-        *MONTH, "product_category", "category_revenue", f"{_CATEGORY_RANK} AS category_rank"
-    )
+    revenues = aggregate(by_product_category(fact), [*MONTH, "product_category"], category_revenue="sum(total_amount)")
+    return revenues.selectExpr("*", f"{_CATEGORY_RANK} AS category_rank")
 
 
 def top_categories(ranks: DataFrame) -> DataFrame:

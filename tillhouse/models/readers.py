@@ -1,23 +1,38 @@
-"""Cleaned sales and fact rows straight from a data folder, for jobs that run without a stored warehouse."""
+"""Cleaned and keyed sales straight from a data folder, for jobs that run without a stored warehouse.
+
+Cleaning is most of such a job's work. To run many jobs on the same sales, clean them once with `prepare_sales` and
+give the jobs the prepared folder instead.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import basket_pairs, dimensions
-from tillhouse.models.fact import sale_columns
-from tillhouse.models.staging import clean_sales, stage_sales
-from tillhouse.sources.tables import read_sale_lines
+from tillhouse.models.fact import keyed_sales, sale_columns
+from tillhouse.models.kpis import MONTH
+from tillhouse.sources.tables import read_sale_lines, table_path
+from tillhouse.storage import files
 from tillhouse.storage.scratch import materialize
 
+PREPARED_TABLE = "keyed_sales"
 
-def read_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged and cleaned sale lines."""
-    return clean_sales(stage_sales(read_sale_lines(spark, data_dir)))
+
+def prepare_sales(spark: SparkSession, data_dir: str, prepared_dir: str) -> None:
+    """Write a data folder's `keyed_sales` to a new folder. Beside the raw lines, they could go stale unnoticed."""
+    if files.names_in(spark, prepared_dir):
+        raise FileExistsError(f"{prepared_dir} is not empty.")
+    sales = keyed_sales(read_sale_lines(spark, data_dir)).hint("rebalance", *MONTH)
+    sales.write.partitionBy(*MONTH).parquet(table_path(prepared_dir, PREPARED_TABLE))
 
 
 def read_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The given `sale_columns`. Only the raw columns that they need are read."""
+    """The given `sale_columns` of a data folder or a prepared one. Only what they need is read."""
+    prepared = table_path(data_dir, PREPARED_TABLE)
+    if files.exists(spark, f"{prepared}/_SUCCESS"):
+        return spark.read.parquet(prepared).selectExpr(*columns)
     return sale_columns(read_sale_lines(spark, data_dir), columns)
 
 
@@ -26,6 +41,16 @@ def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.product_dimension(read_sales(spark, data_dir, *dimensions.PRODUCT_COLUMNS))
 
 
+def read_customers(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    """The customer dimension of the sales, judged at `as_of`."""
+    return dimensions.customer_dimension(read_sales(spark, data_dir, *dimensions.CUSTOMER_COLUMNS), as_of)
+
+
+def read_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store dimension of the sales."""
+    return dimensions.store_dimension(read_sales(spark, data_dir, *dimensions.STORE_COLUMNS))
+
+
 def read_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `basket_items` of the sales, stored for jobs that pass over them several times."""
     return materialize(basket_pairs.basket_items(read_sales(spark, data_dir, *basket_pairs.COLUMNS)))

@@ -23,7 +23,7 @@ MULTI_ITEM_QUERY = f"""
                AS pct_multi_item_txns
     FROM ({PRODUCT_COUNTS_QUERY})
     GROUP BY ALL
-    ORDER BY total_txns DESC
+    ORDER BY total_txns DESC, customer_sk
 """
 
 

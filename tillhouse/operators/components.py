@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cooccurrence import both_directions
-from tillhouse.operators.frames import aggregate
+from tillhouse.operators.frames import aggregate, with_group_totals
 from tillhouse.storage.scratch import materialize
 
 
@@ -18,8 +18,8 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     def by_priority(node: str) -> str:
         return f"struct(xxhash64({seed}, {node}) AS priority, {node} AS node)"
 
-    one_link_away = aggregate(links, ["b"], best=f"min(least({by_priority('a')}, {by_priority('b')}))")
-    return aggregate(links.join(one_link_away, "b"), ["a"], leader="min(best).node").toDF("node", "leader")
+    one_link_away = with_group_totals(links, ["b"], best=f"min(least({by_priority('a')}, {by_priority('b')}))")
+    return aggregate(one_link_away, ["a"], leader="min(best).node").toDF("node", "leader")
 
 
 def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:

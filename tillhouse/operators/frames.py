@@ -7,12 +7,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.storage.scratch import materialize
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str | Column], /, **measures: str) -> DataFrame:
     """Group by `keys` and compute each measure, given as an SQL aggregate under its name."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """Stored rows with the `aggregate` of their group beside them, for groups too large for a window function.
+
+    The totals are stored too. Only then can Spark broadcast them by their size, or else split a huge group.
+    """
+    return join_null_safe(rows, materialize(aggregate(rows, keys, **measures)), keys)
+
+
 def having_all(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in each of `columns`. Unlike `dropna`, this filter reaches a Parquet scan."""
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))

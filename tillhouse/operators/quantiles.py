@@ -6,8 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.frames import aggregate, join_null_safe
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.frames import aggregate, with_group_totals
 
 RANK_ERROR = 0.001
 
@@ -22,11 +21,9 @@ def estimated_quantiles(
     """
     fractions = ", ".join(f"{fraction}D" for fraction in quantiles.values())
     summary = f"percentile_approx(double({value}), array({fractions}), {round(1 / RANK_ERROR)})"
-    estimates = aggregate(rows, group, estimates=summary)
     if group:
-        # Once stored, the estimates have a known size, and the rows need not be shuffled into their few groups.
-        rows = join_null_safe(rows, materialize(estimates), group)
+        rows = with_group_totals(rows, group, estimates=summary)
     else:
-        rows = rows.withColumn("estimates", estimates.scalar())
+        rows = rows.withColumn("estimates", rows.selectExpr(summary).scalar())
     nearest = {name: f"min_by({value}, abs(double({value}) - estimates[{n}]))" for n, name in enumerate(quantiles)}
     return aggregate(rows, group, value_count=f"count({value})", **nearest)

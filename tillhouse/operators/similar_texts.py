@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.frames import aggregate
+from tillhouse.operators.frames import aggregate, with_group_totals
 from tillhouse.storage.scratch import materialize
 
 CROWD_SIZE = 64
@@ -34,7 +34,7 @@ def _filed_pieces(texts: DataFrame, max_edits: int) -> DataFrame:
         .selectExpr("id", "block", "length", "cut", "start", "width", _signature("start"))
     )
     rarest = aggregate(
-        pieces.join(aggregate(pieces, ["signature"], uses="count(*)"), "signature"),
+        with_group_totals(pieces, ["signature"], uses="count(*)"),
         ["id", "block", "length", "cut"],
         pieces=f"slice(sort_array(collect_list(struct(uses, start, width, signature))), 1, {needed})",
     )
@@ -82,7 +82,7 @@ def _crowd_links(texts: DataFrame, filed: DataFrame, probes: DataFrame, max_edit
     """The pairs of different crowds that hold two close texts. The crowds under a busy piece are dealt to lanes."""
     members = filed.join(texts, "id").selectExpr("signature", "crowd AS other_crowd", "text AS other_text")
     crowds = members.select("signature", "other_crowd").distinct()
-    lanes = aggregate(crowds, ["signature"], lanes=f"ceil(count(*) / {lane_size})")
+    lanes = materialize(aggregate(crowds, ["signature"], lanes=f"ceil(count(*) / {lane_size})"))
     crowds = crowds.join(lanes, "signature").selectExpr(
         "signature", "other_crowd", "pmod(xxhash64(other_crowd), lanes) AS lane"
     )

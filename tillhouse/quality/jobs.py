@@ -7,8 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.definitions import FACT_SALES, HISTORY_END, declare_source
-from tillhouse.models.dimensions import store_dimension
-from tillhouse.models.readers import read_clean_sales, read_sales
+from tillhouse.models.readers import read_sales, read_stores
 from tillhouse.plans.build import build
 from tillhouse.quality import fact_checks, raw_checks, repairs, till_checks
 from tillhouse.sources.tables import read_sale_lines, read_table
@@ -67,7 +66,7 @@ def line_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each return to the purchase it undoes, to find refunds without one or above the price paid."""
-    return till_checks.traced_returns(read_clean_sales(spark, data_dir))
+    return till_checks.traced_returns(read_sales(spark, data_dir, *till_checks.RETURN_COLUMNS))
 
 
 def store_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +76,9 @@ def store_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the last known price for the sale lines that lost theirs, so that they can get a product key."""
-    return repairs.backfilled_prices(read_clean_sales(spark, data_dir))
+    return repairs.backfilled_prices(read_sales(spark, data_dir, *repairs.PRICE_COLUMNS))
 
 
 def store_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the different spellings of each store's address, and pick a canonical store id for each group."""
-    return repairs.duplicate_stores(store_dimension(read_clean_sales(spark, data_dir)))
+    return repairs.duplicate_stores(read_stores(spark, data_dir))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.frames import aggregate, having_all
+from tillhouse.operators.frames import aggregate, having_all, with_group_totals
 from tillhouse.operators.similar_texts import similar_text_groups
 from tillhouse.operators.timelines import carry_forward
 from tillhouse.storage.scratch import materialize
 
+PRICE_COLUMNS = ("customer_id", "product_id", "transaction_timestamp", "unit_price")
+
 MAX_SPELLING_EDITS = 4
 
 
@@ -18,7 +20,7 @@ def backfilled_prices(clean: DataFrame) -> DataFrame:
     Where the article had several prices at that time, the lowest is proposed.
     """
     moment = ["product_id", "transaction_timestamp"]
-    lines = materialize(clean.select("customer_id", *moment, "unit_price"))
+    lines = materialize(clean.select(*PRICE_COLUMNS))
     prices = aggregate(having_all(lines, *moment), moment, price="min(unit_price)")
     return (
         lines.where("unit_price IS NULL")
@@ -48,11 +50,10 @@ def duplicate_stores(stores: DataFrame) -> DataFrame:
             "store_id", "sale_rows", "coalesce(string(group), store_id) AS group"
         )
     )
-    summaries = aggregate(
+    return with_group_totals(
         members,
         ["group"],
         canonical_store_id="min(struct(-sale_rows, store_id)).store_id",
         group_size="count(*)",
         group_sale_rows="sum(sale_rows)",
-    )
-    return members.drop("sale_rows").join(summaries, "group").drop("group")
+    ).drop("group", "sale_rows")

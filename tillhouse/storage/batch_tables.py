@@ -110,8 +110,7 @@ class KeyedTable:
             rows = rows.selectExpr("*", f"false AS {REMOVED}")
         stored = (self._changes if batch else self._snapshots).append(batch, rows)
         if batch - self._snapshots.batches[-1] >= self._batches_per_snapshot:
-            whole = self._warehouse.spark.sql(self._latest_versions(batch + 1))
-            self._snapshots.append(batch, whole.hint("rebalance"))
+            self._snapshots.append(batch, self._warehouse.spark.sql(self._latest_versions(batch + 1)))
         self._publish()
         return stored
 

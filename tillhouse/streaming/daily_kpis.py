@@ -16,7 +16,8 @@ def daily_totals(feed: DataFrame, horizon: timedelta | None = None) -> DataFrame
     """A running aggregate of transactions, revenue, discount and units. A line counts on its sale date, however late.
 
     A stream cannot count distinct values. So the amounts come from the first delivery of each message, and the
-    transactions from the first line of each transaction.
+    transactions from the first line of each transaction. With a `horizon`, a transaction whose lines are received
+    further apart than that may count again.
     """
     amounts = by_product_category(new_lines(feed, [*DAY_AND_CATEGORY, "unit_price", *SUMMED_COLUMNS], horizon))
     lines = by_product_category(keyed_sales(feed, MESSAGE_COLUMNS))
