@@ -1,5 +1,8 @@
 """Every job whose result SQL can state gives the same rows as its DuckDB query."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
@@ -7,6 +10,8 @@ from tillhouse.job_index import all_jobs, checking_sql
 
 JOBS = all_jobs()
 SQL = checking_sql()
+JOB_LIST = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", JOB_LIST, re.MULTILINE))
 
 
 @pytest.mark.parametrize("name", SQL)
@@ -19,6 +24,7 @@ def test_on_awkward_tables(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
+    assert ", ".join(result.columns) == DOCUMENTED_COLUMNS[name]
     if name in SQL:
         assert_same_rows(result, run_sql(SQL[name], empty_dir))
     else:

@@ -1,6 +1,7 @@
 """The distributed operators against brute force, on random input that is spread over several partitions."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, product
 
@@ -87,6 +88,13 @@ def test_pair_weights_do_not_depend_on_the_tiling(spark, rng, many_partitions, c
     assert sorted(pairs.collect()) == sorted((*pair, weight) for pair, weight in gained.items() if weight)
 
 
+def test_one_wide_basket_is_paired_by_several_tasks(spark, capsys):
+    pairs = pair_weights(spark.range(1200).selectExpr("1 AS basket", "id AS item"), ["basket"], "item")
+    pairs.explain()
+    assert re.search(r"high#\d+L?, 3\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert pairs.groupBy("weight").count().collect() == [(1, 1200 * 1199 // 2)]
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_links(spark, rng):
     links = [(n, n + 1) for n in range(400)] + [(1000, 1000 + n) for n in range(1, 200)]
     links += [(rng.randint(2000, 2300), rng.randint(2000, 2300)) for _ in range(150)] + [(5000, 5000), (1, 0)]

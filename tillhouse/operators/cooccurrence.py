@@ -10,12 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import aggregate
 from tillhouse.storage.scratch import materialize
 
 CHUNK_SIZE = 512
+PAIRS_WORTH_A_TASK = 100_000
+
+
+def _measure(items: DataFrame, basket: Sequence[str], chunk_size: int) -> tuple[DataFrame, int]:
+    """The stored number of `chunks` of each basket that needs several, and the number of tasks for all pairs."""
+    totals = Observation()
+    widths = aggregate(items, basket, width="count(*)", chunks=f"ceil(count(*) / {chunk_size})")
+    widths = widths.observe(totals, F.expr("coalesce(sum(pow(width, 2) / 2), 0) AS pairs"))
+    wide_baskets = materialize(widths.where("chunks > 1").drop("width"))
+    most_tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return wide_baskets, min(most_tasks, int(totals.get["pairs"]) // PAIRS_WORTH_A_TASK + 1)
 
 
 def _tiles(items: DataFrame, basket: Sequence[str], chunk_size: int) -> DataFrame:
@@ -23,7 +35,7 @@ def _tiles(items: DataFrame, basket: Sequence[str], chunk_size: int) -> DataFram
 
     A tile on the diagonal pairs a chunk with itself, and has no `rights`.
     """
-    wide_baskets = materialize(aggregate(items, basket, chunks=f"ceil(count(*) / {chunk_size})").where("chunks > 1"))
+    wide_baskets, tasks = _measure(items, basket, chunk_size)
     placed = (
         items.join(wide_baskets, list(basket), "left")
         .fillna({"chunks": 1})
@@ -36,9 +48,9 @@ def _tiles(items: DataFrame, basket: Sequence[str], chunk_size: int) -> DataFram
         .selectExpr("*", "least(own_chunk, other_chunk) AS low", "greatest(own_chunk, other_chunk) AS high")
     )
     tile = [*basket, "low", "high"]
-    # Without this, Spark could keep the partitioning of the join, and with it all tiles of a basket in one task.
+    # Tiles are small but much work. Left to itself, Spark would judge them by their bytes and put many in one task.
     return aggregate(
-        placed.repartition(*tile),
+        placed.repartition(tasks, *tile),
         tile,
         lefts="collect_list(IF(own_chunk = low, entry, NULL))",
         rights="collect_list(IF(own_chunk > low, entry, NULL))",

@@ -61,39 +61,61 @@ def _probes(texts: DataFrame, filed: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _within(max_edits: int) -> str:
-    return f"levenshtein(text, other_text, {max_edits}) >= 0"
+def _spelling(text: str) -> str:
+    """The text with a mask of `letters`, in which each character that it uses sets one bit."""
+    letters = f"aggregate(split({text}, ''), 0L, (mask, letter) -> mask | shiftleft(1L, pmod(hash(letter), 64)))"
+    return f"struct({text} AS text, {letters} AS letters)"
+
+
+def _close(one: str, other: str, max_edits: int) -> str:
+    """Whether two spellings are within `max_edits`. A letter that only one has costs an edit, and is quick to see."""
+    return f"""(bit_count({one}.letters & ~{other}.letters) <= {max_edits}
+                AND bit_count({other}.letters & ~{one}.letters) <= {max_edits}
+                AND levenshtein({one}.text, {other}.text, {max_edits}) >= 0)"""
 
 
 def _with_crowds_merged(texts: DataFrame, filed: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
-    """The texts with a `crowd`, shared by those that are close to one sample text of a much-used piece.
+    """Each text's `spelling` with a `crowd`, shared by those that are close to one sample text of a much-used piece.
 
     Thousands of misspellings of one text are all close to each other. Linking them to a few samples joins them at
     linear cost, and texts of one crowd need no further comparison.
     """
-    samples = aggregate(filed, ["signature"], uses="count(*)", other_id="min(id)").where(f"uses > {crowd_size}")
-    samples = samples.join(texts.selectExpr("id AS other_id", "text AS other_text"), "other_id")
-    close = filed.select("signature", "id").join(samples, "signature").join(texts, "id").where(_within(max_edits))
-    crowds = connected_components(close.select("id", "other_id")).toDF("id", "crowd")
-    return texts.join(crowds, "id", "left").selectExpr("id", "text", "coalesce(crowd, id) AS crowd")
+    samples = aggregate(filed, ["signature"], uses="count(*)", sample_id="min(id)").where(f"uses > {crowd_size}")
+    samples = samples.join(texts.selectExpr("id AS sample_id", "spelling AS sample"), "sample_id")
+    compared = filed.select("signature", "id").join(samples, "signature").join(texts, "id")
+    links = compared.where(_close("spelling", "sample", max_edits)).select("id", "sample_id")
+    crowds = connected_components(links).toDF("id", "crowd")
+    return texts.join(crowds, "id", "left").selectExpr("id", "spelling", "coalesce(crowd, id) AS crowd")
+
 
+def _leads(probing: DataFrame, crowds: DataFrame, max_edits: int, lane_size: int) -> DataFrame:
+    """Each probing text with the other crowds under its signature. Those under a busy one are dealt to lanes.
 
-def _crowd_links(texts: DataFrame, filed: DataFrame, probes: DataFrame, max_edits: int, lane_size: int) -> DataFrame:
-    """The pairs of different crowds that hold two close texts. The crowds under a busy piece are dealt to lanes."""
-    members = filed.join(texts, "id").selectExpr("signature", "crowd AS other_crowd", "text AS other_text")
-    crowds = members.select("signature", "other_crowd").distinct()
+    Most crowds have just one text there. It is compared at once, so that false leads are never shuffled.
+    """
     lanes = materialize(aggregate(crowds, ["signature"], lanes=f"ceil(count(*) / {lane_size})"))
-    crowds = crowds.join(lanes, "signature").selectExpr(
-        "signature", "other_crowd", "pmod(xxhash64(other_crowd), lanes) AS lane"
+    dealt = crowds.join(lanes, "signature").selectExpr(*crowds.columns, "pmod(xxhash64(other_crowd), lanes) AS lane")
+    return (
+        probing.join(lanes, "signature")
+        .selectExpr("signature", "crowd", "spelling", "explode(sequence(0L, lanes - 1)) AS lane")
+        .join(dealt, ["signature", "lane"])
+        .where(f"crowd <> other_crowd AND (sole IS NULL OR {_close('spelling', 'sole', max_edits)})")
     )
+
+
+def _crowd_links(texts: DataFrame, filed: DataFrame, probes: DataFrame, max_edits: int, share: int) -> DataFrame:
+    """The pairs of different crowds that hold two close texts. A join key holds about `share` crowds or texts."""
+    filing = ["signature", "other_crowd"]
+    members = filed.join(texts, "id").selectExpr("signature", "crowd AS other_crowd", "spelling AS other")
+    crowds = materialize(
+        aggregate(members, filing, sole="IF(count(*) = 1, first(other), NULL)", parts=f"ceil(count(*) / {share})")
+    )
+    dealt = members.join(crowds, filing).selectExpr(*members.columns, "pmod(xxhash64(other.text), parts) AS part")
     return (
-        probes.join(lanes, "signature")
-        .join(texts, "id")
-        .selectExpr("signature", "crowd", "text", "explode(sequence(0L, lanes - 1)) AS lane")
-        .join(crowds, ["signature", "lane"])
-        .where("crowd <> other_crowd")
-        .join(members, ["signature", "other_crowd"])
-        .where(_within(max_edits))
+        _leads(probes.join(texts, "id"), crowds, max_edits, share)
+        .selectExpr(*filing, "crowd", "spelling", "explode(sequence(0L, parts - 1)) AS part")
+        .join(dealt, [*filing, "part"])
+        .where(_close("spelling", "other", max_edits))
         .select("crowd", "other_crowd")
         .distinct()
     )
@@ -105,12 +127,15 @@ def similar_text_groups(texts: DataFrame, max_edits: int, crowd_size: int = CROW
     Two texts of one block are linked if at most `max_edits` insertions, deletions or substitutions lie between
     them. A group is all texts connected by chains of links. `crowd_size` affects only the speed.
     """
-    texts = materialize(texts.select("block", "text").distinct().selectExpr("monotonically_increasing_id() AS id", "*"))
+    distinct = texts.select("block", "text").distinct()
+    texts = materialize(
+        distinct.selectExpr("*", "monotonically_increasing_id() AS id", f"{_spelling('text')} AS spelling")
+    )
     filed = materialize(_filed_pieces(texts, max_edits))
     crowded = materialize(_with_crowds_merged(texts, filed, max_edits, crowd_size))
-    links = _crowd_links(crowded, filed, _probes(texts, filed, max_edits), max_edits, crowd_size)
+    links = _crowd_links(crowded, filed, _probes(texts, filed, max_edits), max_edits, share=4 * crowd_size)
     return (
-        texts.join(crowded.drop("text"), "id")
+        texts.join(crowded.drop("spelling"), "id")
         .join(connected_components(links).toDF("crowd", "component"), "crowd", "left")
         .selectExpr("block", "text", "coalesce(component, crowd) AS group")
     )
