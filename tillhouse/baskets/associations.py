@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.models.basket_pairs import BASKET, basket_count, product_pairs
 from tillhouse.operators.cooccurrence import both_directions, pair_weights
-from tillhouse.operators.frames import aggregate, having_all
+from tillhouse.operators.frames import aggregate, having_all, with_group_totals
 from tillhouse.operators.patterns import frequent_sequences, frequent_sets
 from tillhouse.storage.scratch import materialize
 
@@ -96,10 +96,9 @@ def heavy_pairs(items: DataFrame, share: Fraction = HEAVY_PAIR_SHARE) -> DataFra
     Basket sizes alone give the total and each product's part in it, without forming any pair. At most 2 / share
     products have enough for a heavy pair, however large the range is. Only their pairs are counted, exactly.
     """
-    baskets = aggregate(items, BASKET, basket_lines="sum(lines)", most_lines="max(lines)")
     products = materialize(
         aggregate(
-            items.join(baskets, list(BASKET)),
+            with_group_totals(items, BASKET, basket_lines="sum(lines)", most_lines="max(lines)"),
             ["product_sk"],
             with_all="sum(lines * (basket_lines - lines))",
             with_any_one="sum(lines * least(basket_lines - lines, most_lines))",

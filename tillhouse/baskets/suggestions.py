@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import MONEY_SUM
 from tillhouse.models.basket_pairs import BASKET, basket_items, product_pairs
 from tillhouse.operators.cooccurrence import both_directions
-from tillhouse.operators.frames import aggregate, having_all, top_per_group
+from tillhouse.operators.frames import aggregate, having_all, having_keys, top_per_group
 from tillhouse.storage.scratch import materialize
 
 PARTNERS_PER_PRODUCT = 10
@@ -69,11 +69,12 @@ def bundles(fact: DataFrame, slow_mover_mart: DataFrame) -> DataFrame:
     faster = products.where("NOT is_slow_mover").selectExpr(
         "product_sk AS partner_sk", "total_revenue AS partner_revenue", "unit_price AS partner_price"
     )
-    # Slow movers are in few baskets, and no other basket can matter.
-    slow_baskets = fact.join(slow, "product_sk", "semi").select(*BASKET).distinct()
-    relevant = materialize(basket_items(fact.join(slow_baskets, list(BASKET), "semi")))
+    # Only baskets with a slow mover matter. Passing the other products off as counted skips the pairs among them.
+    items = having_keys(basket_items(fact), fact.join(slow, "product_sk", "semi").select(*BASKET))
+    flagged = items.join(products.select("product_sk", "is_slow_mover"), "product_sk")
+    pairs = product_pairs(materialize(flagged), counted_lines="IF(is_slow_mover, 0, lines)")
     candidates = (
-        both_directions(product_pairs(relevant), "product_a", "product_b")
+        both_directions(pairs, "product_a", "product_b")
         .selectExpr("product_a AS product_sk", "product_b AS partner_sk", "cooccurrence_count")
         .join(slow, "product_sk", "semi")
         .join(faster, "partner_sk")

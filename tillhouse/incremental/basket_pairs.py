@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.incremental.feed import HISTORY, IncrementalModel, on_dates_of
 from tillhouse.models import basket_pairs
 from tillhouse.models.basket_pairs import BASKET, product_pairs, with_support
-from tillhouse.operators.frames import aggregate, having_all
+from tillhouse.operators.frames import aggregate, having_all, having_keys
 from tillhouse.storage.batch_tables import AppendTable
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
@@ -57,6 +57,6 @@ def _touched_items(batch: int, ledger: AppendTable) -> DataFrame:
     touched = lines.selectExpr(*columns, "false AS is_counted")
     if batch != HISTORY:
         earlier = having_all(ledger.read(before=batch), *columns).where(on_dates_of(lines, "sale_date"))
-        in_same_baskets = earlier.join(lines.select(*BASKET).distinct(), list(BASKET), "semi")
+        in_same_baskets = having_keys(earlier, lines.select(*BASKET))
         touched = touched.union(in_same_baskets.selectExpr(*columns, "true AS is_counted"))
     return aggregate(touched, columns, lines="count(*)", counted="count_if(is_counted)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.incremental.feed import HISTORY, IncrementalModel, on_dates_of
 from tillhouse.models import kpis
-from tillhouse.operators.frames import aggregate, join_null_safe
+from tillhouse.operators.frames import aggregate, having_keys, join_null_safe
 from tillhouse.storage.batch_tables import AppendTable
 from tillhouse.storage.warehouse import Warehouse
 
@@ -40,8 +40,7 @@ def _daily_gains(batch: int, ledger: AppendTable) -> DataFrame:
     if batch == HISTORY:
         return gains
     earlier = kpis.by_product_category(ledger.read(before=batch).where(on_dates_of(lines, "sale_date")))
-    transactions = kpis.by_product_category(lines).select("sales_sk", "product_category").distinct()
-    continued = join_null_safe(earlier, transactions, transactions.columns, "semi")
+    continued = having_keys(earlier, kpis.by_product_category(lines).select("sales_sk", "product_category"))
     counted_twice = aggregate(
         continued,
         kpis.DAY_AND_CATEGORY,

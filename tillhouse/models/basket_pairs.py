@@ -35,8 +35,8 @@ def basket_count(items: DataFrame) -> int:
 def product_pairs(items: DataFrame, counted_lines: str | None = None) -> DataFrame:
     """Each pair `product_a < product_b` of stored `basket_items`, with how often and when last it was bought.
 
-    Every line of one product counts with every line of the other. If the column `counted_lines` says how many of
-    an item's lines were counted before, the result holds only what the other lines add.
+    Every line of one product counts with every line of the other. If `counted_lines` says how many of an
+    item's lines were counted before, the result holds only what the other lines add.
     """
     pairs = pair_weights(
         items, BASKET, "product_sk", weight="lines", counted_weight=counted_lines, last_seen_date="max(sale_date)"

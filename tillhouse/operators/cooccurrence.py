@@ -20,30 +20,39 @@ CHUNK_SIZE = 512
 PAIRS_WORTH_A_TASK = 100_000
 
 
-def _measure(items: DataFrame, basket: Sequence[str], chunk_size: int) -> tuple[DataFrame, int]:
-    """The stored number of `chunks` of each basket that needs several, and the number of tasks for all pairs."""
+def _measure(entries: DataFrame, basket: Sequence[str], chunk_size: int) -> tuple[DataFrame, int]:
+    """The stored `new_chunks` and `old_chunks` of each basket too wide for one, and the tasks that all pairs need."""
     totals = Observation()
-    widths = aggregate(items, basket, width="count(*)", chunks=f"ceil(count(*) / {chunk_size})")
-    widths = widths.observe(totals, F.expr("coalesce(sum(pow(width, 2) / 2), 0) AS pairs"))
-    wide_baskets = materialize(widths.where("chunks > 1").drop("width"))
-    most_tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wide_baskets = materialize(
+        aggregate(entries, basket, width="count(*)", new="count_if(is_new)")
+        .observe(totals, F.expr("coalesce(sum(double(new) * width), 0) AS pairs"))
+        .where(f"width > {chunk_size}")
+        .selectExpr(
+            *basket, f"ceil(new / {chunk_size}) AS new_chunks", f"ceil((width - new) / {chunk_size}) AS old_chunks"
+        )
+    )
+    most_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return wide_baskets, min(most_tasks, int(totals.get["pairs"]) // PAIRS_WORTH_A_TASK + 1)
 
 
-def _tiles(items: DataFrame, basket: Sequence[str], chunk_size: int) -> DataFrame:
+def _tiles(entries: DataFrame, basket: Sequence[str], chunk_size: int) -> DataFrame:
     """One row per tile, with the `entry` values of its two chunks in `lefts` and `rights`.
 
-    A tile on the diagonal pairs a chunk with itself, and has no `rights`.
+    A tile on the diagonal pairs a chunk with itself, and has no `rights`. In a wide basket, the entries that are not
+    `is_new` get chunks of their own, and two such chunks form no tile.
     """
-    wide_baskets, tasks = _measure(items, basket, chunk_size)
+    wide_baskets, tasks = _measure(entries, basket, chunk_size)
+    lot = "xxhash64(entry.item)"
+    own_chunk = f"IF(is_new OR old_chunks = 0, pmod({lot}, new_chunks), new_chunks + pmod({lot}, old_chunks))"
     placed = (
-        items.join(wide_baskets, list(basket), "left")
-        .fillna({"chunks": 1})
+        entries.join(wide_baskets, list(basket), "left")
+        .fillna({"new_chunks": 1, "old_chunks": 0})
+        .where("new_chunks > 0")
         .selectExpr(
             *basket,
             "entry",
-            "pmod(xxhash64(entry.item), chunks) AS own_chunk",
-            "explode(sequence(0L, chunks - 1)) AS other_chunk",
+            f"{own_chunk} AS own_chunk",
+            "explode(sequence(0L, new_chunks + IF(is_new, old_chunks, 0) - 1)) AS other_chunk",
         )
         .selectExpr("*", "least(own_chunk, other_chunk) AS low", "greatest(own_chunk, other_chunk) AS high")
     )
@@ -78,8 +87,9 @@ def pair_weights(
     if counted_weight:
         entry += f", CAST({counted_weight} AS BIGINT) AS counted"
         product += " - a.counted * b.counted"
+    entries = items.selectExpr(*basket, f"struct({entry}) AS entry", f"{weight} > {counted_weight or 0} AS is_new")
     products = (
-        _tiles(items.selectExpr(*basket, f"struct({entry}) AS entry"), basket, chunk_size)
+        _tiles(entries, basket, chunk_size)
         .selectExpr("*", "posexplode(lefts) AS (place, a)")
         .selectExpr(*basket, "a", "explode(IF(low = high, slice(lefts, 1, place), rights)) AS b")
         .selectExpr(

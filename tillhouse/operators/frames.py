@@ -28,6 +28,14 @@ def having_all(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of `keys` in all of its columns, for rows among which one key may be very common.
+
+    The distinct keys are stored. Only then can Spark broadcast them by their size, or else split that key's rows.
+    """
+    return join_null_safe(rows, materialize(keys.distinct()), keys.columns, "semi")
+
+
 def evaluate_once(rows: DataFrame) -> DataFrame:
     """The same rows, behind a step that filters on their columns cannot be pushed through.
 

@@ -27,17 +27,18 @@ def traced_returns(clean: DataFrame) -> DataFrame:
     moment = [*PURCHASE, "transaction_timestamp"]
     lines = materialize(clean.select(*RETURN_COLUMNS))
     returns = lines.where("quantity < 0")
-    history = aggregate(
-        having_all(lines, *moment).join(returns.select(*PURCHASE).distinct(), list(PURCHASE), "semi"),
-        moment,
-        purchase="max(IF(quantity > 0, struct(unit_price), NULL))",
+    moments = aggregate(
+        having_all(lines, *moment), moment, bought="any(quantity > 0)", price="max(IF(quantity > 0, unit_price, NULL))"
+    )
+    history = moments.join(returns.select(*PURCHASE).distinct(), list(PURCHASE), "semi").selectExpr(
+        *moment, "IF(bought, struct(price), NULL) AS purchase"
     )
     untraceable = " OR ".join(f"{column} IS NULL" for column in moment)
     latest = carry_forward(history, PURCHASE, "transaction_timestamp", "purchase")
     return returns.join(latest, moment, "left").selectExpr(
         *RETURN_COLUMNS,
         "last_time AS bought_at",
-        "last_value.unit_price AS price_paid",
+        "last_value.price AS price_paid",
         f"""CASE WHEN {untraceable} THEN 'untraceable'
                  WHEN bought_at IS NULL THEN 'never_bought'
                  WHEN unit_price > price_paid THEN 'above_price_paid'

@@ -104,7 +104,7 @@ class KeyedTable:
     def replace(self, batch: int, rows: DataFrame) -> DataFrame:
         """Put the rows in place of those with their keys, unless `batch` is already stored, and return its rows.
 
-        Rows that are true in an optional column `REMOVED` are hidden from readers, which removes their keys.
+        Rows that are true in an optional column `REMOVED` are hidden. A key that has no others is thereby removed.
         """
         if REMOVED not in rows.columns:
             rows = rows.selectExpr("*", f"false AS {REMOVED}")

@@ -64,7 +64,7 @@ class ShoppingSessions:
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.sessions = KeyedTable(warehouse, name, SESSION_KEY)
-        self._contents = KeyedTable(warehouse, f"{name}_contents", SESSION_KEY)
+        self._contents = KeyedTable(warehouse, f"{name}_contents", [*SESSION_KEY, "product_sk"])
 
     def take(self, batch: int, lines: DataFrame) -> None:
         """Replace the sessions near the lines by what they and the lines merge into."""
@@ -76,12 +76,15 @@ class ShoppingSessions:
             "1L AS lines",
             "total_amount AS spend",
         )
-        reopened = pieces.select(*SESSION_KEY).limit(0)
         if batch:
-            reopened = materialize(self._sessions_near(pieces, batch))
-            pieces = pieces.union(self._contents.lookup(reopened, batch).where(f"NOT {REMOVED}").drop(REMOVED))
+            nearby = self._contents.lookup(materialize(self._sessions_near(pieces, batch)), batch)
+            reopened = materialize(nearby.where(f"NOT {REMOVED}").drop(REMOVED))
+            pieces = pieces.unionByName(reopened)
+        else:
+            reopened = pieces.where("false")
         merged = merge_sessions(pieces).selectExpr("*", f"false AS {REMOVED}")
-        changes = merged.unionByName(reopened.selectExpr("*", f"true AS {REMOVED}"), allowMissingColumns=True)
+        replaced = reopened.selectExpr(*self._contents.key, f"true AS {REMOVED}")
+        changes = merged.unionByName(replaced, allowMissingColumns=True)
         self.sessions.replace(batch, _summaries(self._contents.replace(batch, changes)))
 
     def _sessions_near(self, pieces: DataFrame, batch: int) -> DataFrame:
