@@ -43,6 +43,7 @@ ODD_VALUES = {
     "transactiondate": [
         None, "", "2/30/2024 10:00", "1/1/2024 24:00", "2024-01-05 10:00", " 1/2/2000 0:0", "12/30/2024 23:59:59",
         "10/3/2024 0:00", "10/03/2024 00:01", "2/29/2024 9:05 am", "12/31/2023 23:50", "1/1/2024 0:20",
+        "10/10/1582 7:07", "12/30/9999 23:59",
     ],
     "paymentmethod": [None, "", " ", "gift-CARD", "store's voucher", "CASH "],
     "storelocation": [

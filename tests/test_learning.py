@@ -133,6 +133,15 @@ def test_products_that_later_share_baskets_have_closer_vectors(sales):
     assert (together[:, None] > by_chance).mean() >= 0.65
 
 
+def test_substitutes_share_the_category_and_complements_do_not(spark):
+    rows = [("a", "TEA", 1, [1, 0]), ("b", "TEA", 2, [0, 1]), ("c", "TEA", 3, [-1, 1]), ("d", "CAKE", 1, [9, 1])]
+    products = frame(spark, rows, "product_sk STRING, product_category STRING, unit_price INT, embedding ARRAY<FLOAT>")
+    related = embeddings.with_related_products(products.select("product_sk", "embedding"), products)
+    assert sorted(related.select("product_sk", "substitute_sk", "complement_sk").collect()) == [
+        ("a", "b", "d"), ("b", "c", "d"), ("c", "b", "d"), ("d", None, "a"),
+    ]
+
+
 def test_planted_errors_score_highest_for_the_right_reason(spark):
     usual = [line(quantity=float(n % 3 + 1), totalamount=str(2.5 * (n % 3 + 1))) for n in range(300)]
     # Each of these lines has one made-up till error.
@@ -176,6 +185,6 @@ def test_later_sales_change_no_recommendation_and_no_forecast(sales):
 
 @pytest.mark.parametrize("name", [name for name in jobs_of("learning") if name not in SQL])
 def test_awkward_tables_give_finite_results(spark, awkward_dir, name):
-    result = jobs_of("learning")[name](spark, awkward_dir).toPandas()
+    result = jobs_of("learning")[name](spark, awkward_dir).toArrow().to_pandas()
     assert len(result)
     assert np.isfinite(result.filter(regex="score|probability|forecast|similarity|cluster").to_numpy(float)).all()

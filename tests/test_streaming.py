@@ -1,5 +1,6 @@
 """Live tables do not depend on the order of arrival, and a stop neither loses nor doubles a row."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -48,6 +49,13 @@ def test_copies_are_recognised_after_a_restart_with_cluster_state(spark, awkward
     assert list(Path(urlparse(warehouse.location).path).rglob("*.changelog"))
 
 
+def test_a_file_that_lands_with_an_old_date_is_read(spark, tmp_path, warehouse):
+    jobs.stream_fact_sales(spark, land(tmp_path, "transactions_feed", [message(1)]), warehouse)
+    data_dir = land(tmp_path, "transactions_feed", [message(2)])
+    os.utime(tmp_path / "transactions_feed.parquet" / "part-1.parquet", (1, 1))
+    assert jobs.stream_fact_sales(spark, data_dir, warehouse).count() == 2
+
+
 def test_a_late_line_joins_two_sessions(spark, tmp_path, warehouse):
     def sessions_after(*messages):
         trips = jobs.stream_shopping_sessions(spark, land(tmp_path, "transactions_feed", messages), warehouse)

@@ -20,7 +20,6 @@ from tillhouse.storage.scratch import materialize
 
 DIMENSIONS = 16
 PASSES = 6
-NEIGHBOURS = 20
 
 
 def product_vectors(items: DataFrame) -> DataFrame:
@@ -55,20 +54,14 @@ def product_vectors(items: DataFrame) -> DataFrame:
 def with_related_products(vectors: DataFrame, products: DataFrame) -> DataFrame:
     """`product_vectors` described by the product dimension, each with a substitute and a complement.
 
-    These are the closest of its `NEIGHBOURS` nearest products in its own category and in any other; null if none.
+    These are the closest product found in its own category and the closest in any other; null if there is none.
     """
     described = materialize(products.select("product_sk", "product_category", "unit_price").join(vectors, "product_sk"))
     sparse = "transform(embedding, (x, n) -> (n AS coordinate, x AS value)) AS vector"
-    categories = described.select("product_sk", "product_category")
-    nearby = (
-        nearest_neighbours(described.selectExpr("product_sk AS id", sparse), NEIGHBOURS)
-        .join(categories.toDF("id", "own_category"), "id")
-        .join(categories.toDF("neighbour", "category"), "neighbour")
-    )
     related = aggregate(
-        nearby,
+        nearest_neighbours(described.selectExpr("product_sk AS id", sparse, "product_category"), 1, "product_category"),
         [F.expr("id AS product_sk")],
-        substitute_sk="min_by(neighbour, rank) FILTER (WHERE category = own_category)",
-        complement_sk="min_by(neighbour, rank) FILTER (WHERE category <> own_category)",
+        substitute_sk="max(neighbour) FILTER (WHERE same_kind)",
+        complement_sk="max(neighbour) FILTER (WHERE NOT same_kind)",
     )
     return described.join(related, "product_sk", "left")

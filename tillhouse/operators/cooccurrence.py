@@ -25,14 +25,15 @@ def _measure(entries: DataFrame, basket: Sequence[str], chunk_size: int) -> tupl
     totals = Observation()
     wide_baskets = materialize(
         aggregate(entries, basket, width="count(*)", new="count_if(is_new)")
-        .observe(totals, F.expr("coalesce(sum(double(new) * width), 0) AS pairs"))
+        .observe(totals, F.expr("coalesce(sum((new + 1D) * width), 0) AS pairs"))
         .where(f"width > {chunk_size}")
         .selectExpr(
             *basket, f"ceil(new / {chunk_size}) AS new_chunks", f"ceil((width - new) / {chunk_size}) AS old_chunks"
         )
     )
     most_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return wide_baskets, min(most_tasks, int(totals.get["pairs"]) // PAIRS_WORTH_A_TASK + 1)
+    # After a single partition, Spark would leave out the following shuffles and run the caller's steps in it too.
+    return wide_baskets, max(2, min(most_tasks, int(totals.get["pairs"]) // PAIRS_WORTH_A_TASK))
 
 
 def _tiles(entries: DataFrame, basket: Sequence[str], chunk_size: int) -> DataFrame:

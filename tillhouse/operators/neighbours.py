@@ -26,52 +26,71 @@ LEADING_COORDINATES = 8
 def _block_search(count: int) -> Callable[[pa.Table], pa.Table]:
     """The search within one block. As a closure it travels by value, so executors need not have this package."""
 
-    def search(block: pa.Table) -> pa.Table:
-        block = block.sort_by("id")
-        vectors = block["vector"].combine_chunks()
+    def cosines_of(vectors: pa.ListArray) -> np.ndarray:
         entries = vectors.flatten()
         rows, values = vectors.value_parent_indices().to_numpy(), entries.field("value").to_numpy().astype(float)
         values /= np.sqrt(np.bincount(rows, values**2))[rows]
-
         # Only coordinates that two vectors share add to a cosine, so one very long vector does not widen the matrix.
         _, columns, uses = np.unique(entries.field("coordinate").to_numpy(), return_inverse=True, return_counts=True)
         is_shared = uses[columns] > 1
         shared, columns = np.unique(columns[is_shared], return_inverse=True)
-        matrix = np.zeros((len(block), len(shared)))
+        matrix = np.zeros((len(vectors), len(shared)))
         matrix[rows[is_shared], columns] = values[is_shared]
+        return np.clip(matrix @ matrix.T, -1, 1)
 
-        cosines = np.clip(matrix @ matrix.T, -1, 1)
-        np.fill_diagonal(cosines, -np.inf)
-        kept = min(count, len(block) - 1)
-        nearest = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
-        own = np.arange(len(block)).repeat(kept)
+    def best_in_each_row(cosines: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        best = np.zeros_like(allowed)
+        if allowed.any():
+            kept = min(count, len(cosines) - 1)
+            places = np.argpartition(np.where(allowed, -cosines, np.inf), kept, axis=1)[:, :kept]
+            np.put_along_axis(best, places, True, axis=1)
+        return best & allowed
+
+    def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        cosines, kinds = cosines_of(block["vector"].combine_chunks()), block["kind"].to_numpy()
+        same_kind, is_other = kinds[:, None] == kinds, ~np.eye(len(block), dtype=bool)
+        own, near = np.nonzero(best_in_each_row(cosines, same_kind & is_other) | best_in_each_row(cosines, ~same_kind))
         return pa.table(
-            {"id": block["id"].take(own), "neighbour": block["id"].take(nearest), "similarity": cosines[own, nearest]}
+            {
+                "id": block["id"].take(own),
+                "neighbour": block["id"].take(near),
+                "same_kind": same_kind[own, near],
+                "similarity": cosines[own, near],
+            }
         )
 
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, sorts: int = SORTS, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For each `id`, `count` others as `neighbour`, with their exact cosine `similarity` and `rank` from 1.
-
-    `vectors` has a unique `id` and a non-zero sparse `vector`: an array of integer `coordinate` and `value`.
-    More `sorts` or a larger `block_size` find more of the truly nearest.
-    """
-    if block_size <= count:
-        raise ValueError(f"Blocks of {block_size} are too small to give {count} neighbours.")
+def _blocks(vectors: DataFrame, sorts: int, block_size: int) -> DataFrame:
+    """Every vector once for each `sort`, with the `block` that it falls in there."""
     random_weight = "pow(4, pmod(xxhash64(sort, entry.coordinate), 1000) / 1000)"
     largest_first = f"sort_array(transform(vector, entry -> struct(-entry.value * {random_weight}, entry.coordinate)))"
-    coded = vectors.selectExpr("id", "vector", f"explode(sequence(1, {sorts})) AS sort").selectExpr(
+    coded = vectors.selectExpr("*", f"explode(sequence(1, {sorts})) AS sort").selectExpr(
         "*", f"slice({largest_first}.coordinate, 1, {LEADING_COORDINATES}) AS code", "xxhash64(sort, id) AS lot"
     )
     placed = running_totals(coded, [F.asc("code"), F.asc("lot"), F.asc("id")], {"place": "1"}, ["sort"])
     # The rest after the last full block joins it, so that no block is too small.
     last_block = f"greatest(place_overall div {block_size} - 1, 0)"
-    blocks = placed.selectExpr("id", "vector", "sort", f"least((place - 1) div {block_size}, {last_block}) AS block")
+    return placed.selectExpr(*vectors.columns, "sort", f"least((place - 1) div {block_size}, {last_block}) AS block")
+
+
+def nearest_neighbours(
+    vectors: DataFrame, count: int, kind: str = "NULL", sorts: int = SORTS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """For each `id`, `count` others as `neighbour`, with their exact cosine `similarity` and `rank` from 1.
+
+    `vectors` has a unique `id` and a non-zero sparse `vector`: an array of integer `coordinate` and `value`. If the
+    column `kind` divides them, each gets `count` neighbours of the `same_kind` and `count` of other kinds.
+    More `sorts` or a larger `block_size` find more of the truly nearest.
+    """
+    if block_size <= count:
+        raise ValueError(f"Blocks of {block_size} are too small to give {count} neighbours.")
+    blocks = _blocks(vectors.selectExpr("id", "vector", f"xxhash64({kind}) AS kind"), sorts, block_size)
     id_type = vectors.schema["id"].dataType.simpleString()
     found = blocks.groupBy("sort", "block").applyInArrow(
-        _block_search(count), f"id {id_type}, neighbour {id_type}, similarity DOUBLE"
+        _block_search(count), f"id {id_type}, neighbour {id_type}, same_kind BOOLEAN, similarity DOUBLE"
     )
-    distinct = aggregate(found.repartition("id"), ["id", "neighbour"], similarity="max(similarity)")
-    return top_per_group(distinct, ["id"], [F.desc("similarity"), F.asc("neighbour")], count, "rank")
+    distinct = aggregate(found.repartition("id"), ["id", "same_kind", "neighbour"], similarity="max(similarity)")
+    return top_per_group(distinct, ["id", "same_kind"], [F.desc("similarity"), F.asc("neighbour")], count, "rank")

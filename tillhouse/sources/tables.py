@@ -89,7 +89,8 @@ def require_sale_line_columns(source: DataFrame) -> None:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that land in it, read by its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    # By default Spark passes over a new file that is dated a week before the newest, as a restored one may be.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=MICRO_BATCH_BYTES, maxFileAge="36500d")
     path = table_path(data_dir, name)
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
