@@ -40,13 +40,6 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_offsets(ordered)[:-1]]
 
 
-def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the maximal runs that half-open spans cover, in order."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    return np.concatenate((starts[:1], starts[gaps + 1])), np.concatenate((ends[gaps], ends[-1:]))
-
-
 def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
     """For each run of `width` values below 2**32, the position of its least one, the leftmost if there is a tie."""
     least = values.astype(np.uint64) << np.uint64(32) | np.arange(len(values), dtype=np.uint64)

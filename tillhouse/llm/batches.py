@@ -37,7 +37,8 @@ def _sliced(batch: pa.RecordBatch, allowed_cuts: np.ndarray) -> Iterator[pa.Reco
         yield batch.slice(start, end - start)
 
 
-def _slices_of_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in slices of about `SLICE_SIZE`, none of them empty."""
     for batch in batches:
         yield from _sliced(batch, np.arange(len(batch) + 1))
 
@@ -60,21 +61,22 @@ def map_slices(
 ) -> DataFrame:
     """The rows that `kernel` yields, as columns in the order of `schema`, for each slice of `rows`.
 
-    With `together`, rows are shuffled and sorted by that column, which has no nulls, and a slice holds only whole
-    groups. Unlike `applyInArrow`, one call serves many small groups. The caller bounds the size of a group.
+    With `together`, rows are shuffled by that column of hashes, consecutive values to consecutive tasks, and a slice
+    holds only whole groups. Unlike `applyInArrow`, one call serves many small groups. The caller bounds their size.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices_of_groups(batches, together) if together else _slices_of_rows(batches):
+        for part in _slices_of_groups(batches, together) if together else slices(batches):
             for columns in kernel(part):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
         pa.default_memory_pool().release_unused()
 
     run.__name__ = kernel.__name__
     if together:
-        rows = rows.repartition(together).sortWithinPartitions(together)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionById(tasks, F.pmod(together, F.lit(tasks)).cast("int")).sortWithinPartitions(together)
     return rows.mapInArrow(run, schema)
 
 

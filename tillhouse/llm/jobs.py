@@ -12,13 +12,27 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm import bpe, line_dedup, mixing, warc
+from tillhouse.llm import (
+    bpe,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    mixing,
+    quality,
+    substring_dedup,
+    text_signals,
+    toxicity,
+    warc,
+)
 from tillhouse.operators.frames import join_null_safe
 from tillhouse.sources.tables import table_path
 from tillhouse.storage.scratch import materialize, scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+# A document is toxic from this probability on.
+TOXIC_FROM = 0.5
+
 # Pages carry no time of capture. A fixed one makes reruns write the same archives.
 CAPTURED_AT = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -47,6 +61,35 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.Chain:
+    """A chain fitted on the folder's labels: first `spam`, the documents of no quality, and then `toxic`."""
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "1 - quality AS spam", "toxic")
+    return toxicity.train(_texts(spark, data_dir), labels, ["spam", "toxic"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's probabilities of being spam and of being toxic, and whether it counts as toxic."""
+    return toxicity.score(_texts(spark, data_dir), toxicity_chain(spark, data_dir)).selectExpr(
+        "doc_id", f"toxic_probability >= {TOXIC_FROM} AS toxic", "toxic_probability", "spam_probability"
+    )
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeated strings of 200 bytes, and give what every document lost and the digest of what is left."""
+    return substring_dedup.remove_repeats(_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        "CAST(coalesce(octet_length(text), 0) AS BIGINT) AS n_bytes",
+        "n_bytes - length(kept_bytes) AS n_removed",
+        "CAST(size(removed_spans) AS BIGINT) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's class of near duplicates, and the number of documents at least 0.8 like it."""
+    return jaccard_join.similarity_classes(_texts(spark, data_dir))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the blocks of lines that it shares with an earlier document."""
     return line_dedup.delete_shared_blocks(_texts(spark, data_dir))
@@ -70,6 +113,18 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the weighted votes of the prose rules. Very short or repetitive ones fail outright."""
+    measured = materialize(text_signals.measure(_texts(spark, data_dir)).drop("text"))
+    return quality.judge(measured, quality.fit_label_model(measured)).selectExpr(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        "n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed",
+        "kept AND NOT base_failed AS kept",
+        "quality",
+        "objections",
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the pages to deduplicated web archives in a new folder, read them back and resolve the revisits."""
     folder = folder or f"{scratch_folder(spark)}/archives"
@@ -82,3 +137,12 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
         "record_type",
     )
     return warc.resolve_revisits(materialize(headers), carry=["payload_bytes"])
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict those of all of them."""
+    held_out = "crc32(CAST(doc_id AS STRING)) % 4 <=> 2"
+    model = language_id.train(read_corpus_table(spark, data_dir).where(f"NOT ({held_out})"))
+    return language_id.identify(_texts(spark, data_dir), model).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "lang_pred", "score", "to_json(languages) AS languages"
+    )
