@@ -58,15 +58,17 @@ def fit(inputs: Inputs, labels: np.ndarray, feature_count: int) -> LinearModel:
     Features can only raise the probability. So no amount of harmless text hides a marker, and the model stays sparse.
     """
     rows, positives = len(labels), labels.sum()
-    is_positive = np.repeat(labels, np.diff(inputs.offsets))
-    in_all, in_positives = (np.bincount(x, minlength=feature_count) for x in (inputs.features, inputs.features[is_positive]))
+    if not positives:
+        return LinearModel(np.zeros(feature_count, np.float32), np.zeros(inputs.numbers.shape[1]), -np.inf)
+    in_all = np.bincount(inputs.features, minlength=feature_count)
+    in_positives = np.bincount(inputs.take(labels).features, minlength=feature_count)
     lift = in_positives / (positives + 1) / ((in_all - in_positives + 1) / (rows - positives + 1))
     usable = (lift >= MIN_LIFT) & (in_positives > 1)
     entries = np.flatnonzero(usable[inputs.features])
     owners = np.searchsorted(inputs.offsets, entries, "right") - 1
     columns, size = (np.cumsum(usable) - 1)[inputs.features[entries]], usable.sum()
 
-    centre = inputs.numbers.sum(axis=0) / max(rows, 1)
+    centre = inputs.numbers.mean(axis=0)
     dense = np.column_stack((inputs.numbers - centre, np.ones(rows)))
     # A bound on the curvature along each weight gives each its own safe step.
     mass = np.bincount(owners, minlength=rows) + np.abs(dense).sum(axis=1)
