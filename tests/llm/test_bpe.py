@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.made_up import documents, keeps_clashing_columns, odd_rows, prose, with_clashing_columns
 from tillhouse.llm import bpe, jobs
+from tillhouse.llm.arrays import flat_bytes
 
 TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "  ", "\n", " ", "　", " "]
 TRICKY += ["́", "Σ", "İ", "é", "à", "\x1c", "\x85", " ", "</w>", "the", "aaa", "12", "!?", "🙂"]
@@ -40,10 +41,15 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(both, texts):
 def test_fragments_end_where_no_token_could_reach_across(both):
     codec, library = both
     word = prose(1, 200).replace(" ", "")
-    fragments = codec.fragments(word)
-    cuts = {len("".join(fragments[: count + 1])) for count in range(len(fragments))}
-    assert "".join(fragments) == word and len(fragments) > 10
-    assert cuts <= {end for _, end in library.encode(word).offsets}
+    cuts = codec.fragment_offsets(*flat_bytes(pa.array([word])))[1:]
+    assert len(cuts) > 10 and set(cuts) <= {end for _, end in library.encode(word).offsets}
+
+
+def test_characters_of_all_scripts_are_treated_as_by_the_library(both):
+    codec, library = both
+    texts = [f"A{chr(point)}b {chr(point)}1" for point in (*range(0x3100), *range(0xA000, 0xAC00), *range(0x10000, 0x12000))]
+    expected_ids = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected_ids
 
 
 def test_a_long_word_without_any_cut_is_merged_whole(both):

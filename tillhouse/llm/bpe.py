@@ -2,10 +2,9 @@
 
 A merge can only join two bytes that stand side by side in some token of the vocabulary. Between any other two bytes
 there is a token boundary whatever surrounds them. Texts are cut at these boundaries, each fragment is merged on its
-own, and the ids are concatenated. Fragments are short and repeat, so most are merged only once by each worker.
+own, and the ids are concatenated. Fragments are short, so those of many texts are all merged in a few vector steps.
 
-The tokenizers library supplies only the normaliser and pre-tokeniser that the file declares, because their results
-depend on its Unicode tables. Nothing is shuffled, and the one broadcast is as large as the vocabulary.
+Nothing is shuffled, and all that the tasks are sent is the vocabulary.
 """
 
 from __future__ import annotations
@@ -13,176 +12,164 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from array import array
-from dataclasses import dataclass, field
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import binaries, flat_bytes, flat_lists, lists_of, offsets_of
+from tillhouse.llm.arrays import flat_bytes, flat_lists, lists_of, offsets_of, ranges
 from tillhouse.llm.batches import Columns, annotate
-from tillhouse.llm.words import is_space
+from tillhouse.llm.pretokenizer import BYTE_OF_LETTER, Pretokenizer
 
-# A worker remembers at most this many encoded words, and as many fragments, none of them longer than this.
-REMEMBERED = 1 << 18
-LONGEST_REMEMBERED = 64
+# A vector step makes one merge in each fragment. Longer fragments than this use a heap, to stay at n log n.
+LONGEST_VECTOR_FRAGMENT = 128
 
-# The last byte but one of each white-space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(others)}
+_MERGED_AWAY = -1
 
 
 def _require_supported(spec: dict) -> None:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
-    if model["type"] != "BPE" or last_step.get("type") != "ByteLevel":
-        raise ValueError("Only byte-level BPE tokenizers are supported.")
-    options = ("dropout", "continuing_subword_prefix", "ignore_merges", "add_prefix_space")
-    token_options = ("normalized", "single_word", "lstrip", "rstrip")
-    used = [name for name in options if model.get(name) or last_step.get(name)]
-    used += [name for name in token_options if any(token[name] for token in spec["added_tokens"])]
-    if any(re.search(r"\s", token["content"]) for token in spec["added_tokens"]):
-        used.append("added tokens with white space")
-    if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
-        used.append(spec["decoder"]["type"])
+    model, added = spec["model"], spec["added_tokens"]
+    used = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
+    used += [name for name in ("normalized", "single_word", "lstrip", "rstrip") if any(token[name] for token in added)]
+    used += [f"the token {token['content']!r}" for token in added if re.search(r"\s", token["content"])]
+    used += [part["type"] for part in (model, spec["decoder"]) if part and part["type"] not in ("BPE", "ByteLevel")]
     if used:
         raise ValueError(f"The tokenizer uses what is not supported: {', '.join(used)}.")
 
 
-def _remember(memory: dict[str, bytes], text: str, ids: bytes) -> bytes:
-    if len(text) <= LONGEST_REMEMBERED:
-        if len(memory) >= REMEMBERED:
-            memory.clear()
-        memory[text] = ids
-    return ids
-
-
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cuts before each run of white space, which no normaliser or pre-tokeniser reaches across."""
-    space = is_space(data)
-    runs = np.flatnonzero(space[2:] & ~space[1:-1]) + 2
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[runs[~np.isin(data[runs - 2], _WIDE_SPACE_BYTES)]] = True
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
-
-
-@dataclass(frozen=True)
 class Codec:
-    """The tables of one tokenizer. Pieces of text are spelled in its alphabet, one character for each byte."""
-
-    front_end: Tokenizer
-    special_ids: dict[str, int]
-    special_pattern: re.Pattern
-    byte_ids: dict[str, int]
-    word_end: str
-    merges: dict[tuple[int, int], tuple[int, int]]
-    joinable: frozenset[str]
-    spellings: pa.Array
-    separator: bytes
-    known_words: dict[str, bytes] = field(default_factory=dict)
-    known_fragments: dict[str, bytes] = field(default_factory=dict)
+    """A byte-level BPE tokenizer, given in the JSON format of the tokenizers library."""
+
+    def __init__(self, spec: dict):
+        _require_supported(spec)
+        self._pretokenizer = Pretokenizer(spec)
+        self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        longest_first = "|".join(map(re.escape, sorted(self._special_ids, key=len, reverse=True)))
+        self._special_pattern = re.compile(f"({longest_first or '(?!)'})")
+
+        ids, word_end = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
+        letters = sorted(BYTE_OF_LETTER, key=BYTE_OF_LETTER.get)
+        self._byte_ids = np.array([ids[letter] for letter in letters])
+        self._last_byte_ids = np.array([ids[letter + word_end] for letter in letters])
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
+        self._pairs_by_rank = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64)
+        self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int64)
+
+        content = {token: bytes(map(BYTE_OF_LETTER.get, token)) for token in ids}
+        self._joinable = np.zeros((256, 256), bool)
+        for pair in {pair for data in content.values() for pair in pairwise(data.removesuffix(word_end.encode()))}:
+            self._joinable[pair] = True
+
+        spelled = {number: content[token] if spec["decoder"] else token.encode() for token, number in ids.items()}
+        spelled |= {number: token.encode() for token, number in self._special_ids.items()}
+        self._spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.binary())
+        self._separator = b"" if spec["decoder"] else b" "
 
     @classmethod
     def from_file(cls, path: str | Path) -> Codec:
-        """Load a byte-level BPE tokenizer from a local file in the JSON format of the tokenizers library."""
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        _require_supported(spec)
-        model = spec["model"]
-        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
-        bare = {token: token.removesuffix(word_end) for token in ids}
-
-        alphabet = _byte_alphabet()
-        spelled = {n: bytes(map(alphabet.get, token)) if spec["decoder"] else token.encode() for token, n in ids.items()}
-        spelled |= {n: token.encode() for token, n in special.items()}
-        without_tokens = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
-        return cls(
-            front_end=Tokenizer.from_str(json.dumps(without_tokens)),
-            special_ids=special,
-            special_pattern=re.compile(f"({longest_first or '(?!)'})"),
-            byte_ids={token: ids[token] for token, letters in bare.items() if len(letters) == 1},
-            word_end=word_end,
-            merges={(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
-            joinable=frozenset(a + b for letters in bare.values() for a, b in pairwise(letters)),
-            spellings=pa.array([spelled.get(n, b"") for n in range(max(spelled) + 1)], pa.binary()),
-            separator=b"" if spec["decoder"] else b" ",
-        )
-
-    def fragments(self, piece: str) -> list[str]:
-        """The piece, cut between all neighbouring bytes that no token holds together."""
-        cuts = [place for place in range(1, len(piece)) if piece[place - 1 : place + 1] not in self.joinable]
-        return [piece[start:end] for start, end in pairwise([0, *cuts, len(piece)])]
-
-    def _merged(self, ids: list[int]) -> list[int]:
-        """Apply merges by rank, leftmost first, on a linked list; n log n even for a fragment without any cut."""
-        tokens: list[int | None] = [*ids, None]
+        """Load the tokenizer from a local file."""
+        return cls(json.loads(Path(path).read_text(encoding="utf-8")))
+
+    def fragment_offsets(self, data: np.ndarray, piece_offsets: np.ndarray) -> np.ndarray:
+        """The offsets of the pieces, and a cut between all neighbouring bytes that no token holds together."""
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._joinable[data[:-1], data[1:]]
+        is_cut[piece_offsets] = True
+        return np.flatnonzero(is_cut)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each pair of ids; one beyond the last if there is none."""
+        ranks = self._pairs_by_rank.get_indexer(left << 32 | right)
+        return np.where(ranks < 0, len(self._merged_ids), ranks)
+
+    def _merge_short(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Merge these fragments of `ids` in place. In each step, each makes its best merge, the leftmost of equals."""
+        no_merge, places = len(self._merged_ids), ranges(starts, lengths)
+        ranks = self._ranks(ids[places], ids.take(places + 1, mode="clip"))
+        while len(lengths):
+            offsets = offsets_of(lengths)
+            ranks[offsets[1:] - 1] = no_merge
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), offsets[:-1])
+            merging = best >> 32 < no_merge
+            left = best[merging] & 0xFFFFFFFF
+            merged = self._merged_ids[ranks[left]]
+            ranks[left - 1] = self._ranks(ids[places[left - 1]], merged)
+            ranks[left] = self._ranks(merged, ids[places.take(left + 2, mode="clip")])
+            ids[places[left]], ids[places[left + 1]] = merged, _MERGED_AWAY
+            goes_on = np.repeat(merging, lengths)
+            goes_on[left + 1] = False
+            places, ranks, lengths = places[goes_on], ranks[goes_on], lengths[merging] - 1
+
+    def _merge_long(self, ids: np.ndarray) -> None:
+        """Merge one fragment in place, on a linked list."""
+        tokens = [*ids.tolist(), _MERGED_AWAY]
         following, preceding = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens)))
-        queue = [(merge, place) for place, pair in enumerate(pairwise(ids)) if (merge := self.merges.get(pair))]
-        heapq.heapify(queue)
+        queue: list[tuple[int, int, int]] = []
+
+        def pair_at(place: int) -> int:
+            return tokens[place] << 32 | tokens[following[place]]
+
+        def offer(place: int) -> None:
+            if place >= 0 and (pair := pair_at(place)) in self._pairs_by_rank:
+                heapq.heappush(queue, (self._pairs_by_rank.get_loc(pair), place, pair))
+
+        for place in range(len(ids)):
+            offer(place)
         while queue:
-            merge, left = heapq.heappop(queue)
-            right = following[left]
-            if self.merges.get((tokens[left], tokens[right])) != merge:
-                continue
-            tokens[left], tokens[right] = merge[1], None
-            following[left] = following[right]
-            preceding[following[right]] = left
-            for place in (preceding[left], left):
-                if place >= 0 and (merge := self.merges.get((tokens[place], tokens[following[place]]))):
-                    heapq.heappush(queue, (merge, place))
-        return [token for token in tokens if token is not None]
-
-    def _encode_fragment(self, fragment: str, ending: str) -> bytes:
-        name = f"{fragment} {ending}"
-        if name in self.known_fragments:
-            return self.known_fragments[name]
-        ids = [self.byte_ids[symbol] for symbol in (*fragment[:-1], fragment[-1] + ending)]
-        return _remember(self.known_fragments, name, array("i", self._merged(ids)).tobytes())
-
-    def _encode_word(self, word: str) -> bytes:
-        normalizer, encoded = self.front_end.normalizer, []
-        for part in self.special_pattern.split(word):
-            if part in self.special_ids:
-                encoded.append(array("i", [self.special_ids[part]]).tobytes())
-                continue
-            normal = normalizer.normalize_str(part) if normalizer else part
-            for piece, _ in self.front_end.pre_tokenizer.pre_tokenize_str(normal):
-                *inner, last = self.fragments(piece)
-                encoded += [self._encode_fragment(fragment, "") for fragment in inner]
-                encoded.append(self._encode_fragment(last, self.word_end))
-        return _remember(self.known_words, word, b"".join(encoded))
+            rank, left, pair = heapq.heappop(queue)
+            if pair_at(left) == pair:
+                right = following[left]
+                tokens[left], tokens[right] = int(self._merged_ids[rank]), _MERGED_AWAY
+                following[left], preceding[following[right]] = following[right], left
+                offer(preceding[left])
+                offer(left)
+        ids[:] = tokens[:-1]
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(pieces)
+        ids = self._byte_ids[data]
+        ids[offsets[1:] - 1] = self._last_byte_ids[data[offsets[1:] - 1]]
+        fragments = self.fragment_offsets(data, offsets)
+        starts, lengths = fragments[:-1], np.diff(fragments)
+        is_short = lengths <= LONGEST_VECTOR_FRAGMENT
+        self._merge_short(ids, starts[is_short], lengths[is_short])
+        for start, length in zip(starts[~is_short], lengths[~is_short]):
+            self._merge_long(ids[start : start + length])
+        remains = ids != _MERGED_AWAY
+        return lists_of(ids[remains].astype(np.int32), offsets_of(remains)[offsets])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
-        data, text_offsets = flat_bytes(texts)
-        word_offsets = _word_offsets(data, text_offsets)
-        words = binaries(data, word_offsets).dictionary_encode()
-        known = self.known_words.get
-        packed = [known(word) or self._encode_word(word) for word in words.dictionary.view(pa.string()).to_numpy(False)]
-        ids, byte_offsets = flat_bytes(pa.array(packed, pa.binary()))
-        in_order, id_offsets = flat_lists(lists_of(ids.view(np.int32), byte_offsets // 4).take(words.indices))
-        return lists_of(in_order, id_offsets[np.searchsorted(word_offsets, text_offsets)])
+        runs, pieces_so_far, text_offsets = [pa.array([], pa.string())], 0, [0]
+        special_places, special_ids = [], []
+        for text in texts.fill_null("").to_numpy(False):
+            for part in self._special_pattern.split(text):
+                if part in self._special_ids:
+                    special_places.append(pieces_so_far)
+                    special_ids.append(self._special_ids[part])
+                    continue
+                for run in self._pretokenizer.pieces(part):
+                    runs.append(run)
+                    pieces_so_far += len(run)
+            text_offsets.append(pieces_so_far + len(special_ids))
+
+        pieces = pa.concat_arrays(runs).dictionary_encode()
+        specials = lists_of(np.array(special_ids, np.int32), np.arange(len(special_ids) + 1))
+        encoded = pa.concat_arrays([self._encode_pieces(pieces.dictionary), specials])
+        sequence = np.insert(pieces.indices.to_numpy(), special_places, range(len(pieces.dictionary), len(encoded)))
+        ids, offsets = flat_lists(encoded.take(sequence))
+        return lists_of(ids, offsets[text_offsets])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of token ids."""
         ids, offsets = flat_lists(id_lists)
         ids = ids.fill_null(-1).to_numpy()
-        known = (ids >= 0) & (ids < len(self.spellings))
-        joined = pc.binary_join(lists_of(self.spellings.take(ids[known]), offsets_of(known)[offsets]), self.separator)
+        known = (ids >= 0) & (ids < len(self._spellings))
+        joined = pc.binary_join(lists_of(self._spellings.take(ids[known]), offsets_of(known)[offsets]), self._separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
@@ -191,10 +178,9 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
 
     The string of a special token in a text becomes that token. Rows are encoded one by one, repeated ones alike.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(vars(codec))
 
     def encode_texts(texts: pa.Array) -> Columns:
-        return [Codec(**tables.value).encode(texts)]
+        return [codec.encode(texts)]
 
     return annotate(docs, ["text"], encode_texts, "token_ids ARRAY<INT>")
 
@@ -205,21 +191,18 @@ def decode(rows: DataFrame, codec: Codec) -> DataFrame:
     Null and unknown ids are passed over, and bytes that are not UTF-8 become U+FFFD. A tokenizer that declares no
     decoder gives its tokens as the vocabulary spells them, with spaces in between.
     """
-    tables = rows.sparkSession.sparkContext.broadcast(vars(codec))
 
     def decode_ids(id_lists: pa.Array) -> Columns:
-        return [Codec(**tables.value).decode(id_lists)]
+        return [codec.decode(id_lists)]
 
     return annotate(rows, ["token_ids"], decode_ids, "decoded STRING")
 
 
 def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
     """The rows of `decode(encode(docs))`, made by one Python worker for each task instead of two."""
-    tables = docs.sparkSession.sparkContext.broadcast(vars(codec))
 
     def encode_and_decode(texts: pa.Array) -> Columns:
-        shared = Codec(**tables.value)
-        id_lists = shared.encode(texts)
-        return [id_lists, shared.decode(id_lists)]
+        id_lists = codec.encode(texts)
+        return [id_lists, codec.decode(id_lists)]
 
     return annotate(docs, ["text"], encode_and_decode, "token_ids ARRAY<INT>, decoded STRING")
