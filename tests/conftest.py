@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.ui.explainMode": "simple",
+            "spark.sql.maxMetadataStringLength": "400",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -80,3 +83,24 @@ def many_partitions(settings):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """A function that gives the final physical plans of all queries that have run since it was last called."""
+    store, last_seen = spark._jsparkSession.sharedState().statusStore(), -1
+
+    def plans_since_last_call():
+        nonlocal last_seen
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first, plans, before = store.executionsList().reverseIterator(), [], last_seen
+        while newest_first.hasNext() and (query := newest_first.next()).executionId() > before:
+            last_seen = max(last_seen, query.executionId())
+            if before < 0:
+                break
+            plans.append(query.physicalPlanDescription().split("== Initial Plan ==")[0])
+        return plans
+
+    spark.range(1).collect()
+    plans_since_last_call()
+    return plans_since_last_call

@@ -10,13 +10,16 @@ from tillhouse.storage.numbered_folders import NumberedFolders
 
 @contextmanager
 def stopping_before(table: str, batch: int) -> Iterator[None]:
-    """Expect the block to get as far as writing that batch of that table, and stop it there."""
+    """Expect the block to write the files of that batch of that table, and stop it before they count."""
     write = NumberedFolders.write
 
-    def write_or_stop(folders, number, *arguments):
-        if number == batch and folders.root.endswith(f"/{table}"):
+    def write_or_stop(folders, number, fill):
+        def fill_and_stop(folder):
+            fill(folder)
             raise RuntimeError("stopped by the test")
-        return write(folders, number, *arguments)
+
+        is_due = number == batch and folders.root.endswith(f"/{table}.files")
+        return write(folders, number, fill_and_stop if is_due else fill)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(NumberedFolders, "write", write_or_stop)

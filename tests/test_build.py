@@ -1,13 +1,20 @@
 """Building the warehouse: audit columns, failures and restarts."""
 
+import shutil
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import frame, land, line, utc
+from tests.stops import stopping_before
 from tillhouse.job_index import checking_sql
-from tillhouse.models import fact
+from tillhouse.models import jobs
 from tillhouse.models.definitions import MODELS, declare_source
 from tillhouse.plans.build import BuildError, Outcome, build, build_report
+from tillhouse.plans.diff import compare_rows, compare_warehouses
+from tillhouse.plans.jobs import build_warehouse
+from tillhouse.plans.stored import rebuild_mart
+from tillhouse.quality.jobs import warehouse_key_checks
 from tillhouse.storage import files
 from tillhouse.storage.warehouse import Warehouse
 
@@ -24,10 +31,13 @@ def having(outcomes, outcome):
 
 
 def test_a_failed_build_is_finished_by_a_run_that_has_only_its_folder(spark, warehouse, data_dir, monkeypatch):
-    whole_fact = fact.sales_fact
+    def show_all_but_the_fact(target, name, *arguments, show=Warehouse.show):
+        if name == "fact_sales":
+            raise OSError("disk full")
+        show(target, name, *arguments)
+
     with monkeypatch.context() as patch, pytest.raises(BuildError) as failure:
-        breaking = "IF(unit_price = 9, raise_error('disk full'), true)"
-        patch.setattr(fact, "sales_fact", lambda raw: whole_fact(raw).where(breaking))
+        patch.setattr(Warehouse, "show", show_all_but_the_fact)
         build(declare_source(warehouse, data_dir), warehouse, MONDAY)
     assert having(failure.value.outcomes, Outcome.FAILED) == {"fact_sales"}
     assert having(failure.value.outcomes, Outcome.SKIPPED) == {m.name for m in MODELS if m.name.startswith("mart")}
@@ -58,3 +68,70 @@ def test_a_source_without_a_column_fails_before_anything_is_written(spark, wareh
     with pytest.raises(ValueError, match="price"):
         build("unpriced", warehouse)
     assert files.names_in(spark, warehouse.location) == []
+
+
+def test_a_build_and_its_report_scan_the_raw_table_once(spark, warehouse, data_dir, executed_plans):
+    spark.range(5).write.saveAsTable(warehouse.qualified("dim_customers"))
+    assert_same_rows(build_warehouse(spark, data_dir, warehouse), run_sql(checking_sql()["build_warehouse"], data_dir))
+    scans = [row for plan in executed_plans() for row in plan.splitlines() if "FileScan" in row]
+    assert sum("source_sale_lines" in scan for scan in scans) == 1
+
+
+def test_the_key_checks_read_what_is_stored_and_leave_no_build_open(spark, warehouse, data_dir):
+    with stopping_before("keyed_sales", batch=0):
+        warehouse_key_checks(spark, data_dir, warehouse)
+    assert warehouse_key_checks(spark, data_dir, warehouse).where("orphan_rows > 0").isEmpty()
+    planted = warehouse.table("fact_sales").fillna({"customer_sk": "nobody"})
+    warehouse.replace_table("fact_sales", planted)
+    orphans = warehouse_key_checks(spark, data_dir, warehouse).where("orphan_rows > 0")
+    assert orphans.select("key_column", "orphan_rows").collect() == [("customer_sk", 1)]
+    build(declare_source(warehouse, data_dir), warehouse, MONDAY, stop_after="fact_sales")
+    assert set(warehouse.table("fact_sales").toArrow()["_fact_created_at"].to_pylist()) == {MONDAY}
+
+
+def test_a_curated_dimension_is_used_and_left_alone(spark, warehouse, data_dir):
+    curated = frame(spark, [("gold", 42)], "customer_sk STRING, customer_id BIGINT")
+    curated.write.saveAsTable(warehouse.qualified("dim_customers"))
+    keys = [row.customer_sk for row in jobs.fact_sales_store_grain(spark, data_dir, warehouse).collect()]
+    assert sorted(keys, key=str) == [None, None, "gold", "gold"]
+    assert_same_rows(warehouse.table("dim_customers"), curated)
+
+
+def test_marts_are_rebuilt_from_the_stored_models_alone(spark, warehouse, data_dir):
+    jobs.fact_sales(spark, data_dir, warehouse)
+    with pytest.raises(LookupError, match="dim_products"):
+        rebuild_mart(warehouse, "mart_slow_skus")
+    assert not files.exists(spark, warehouse.folder("mart_slow_skus"))
+
+    products = jobs.dim_products(spark, data_dir, warehouse)
+    warehouse.replace_table("dim_products", products.where("unit_price < 9"))
+    shutil.rmtree(f"{data_dir}/transactions_raw.parquet")
+    slow = jobs.mart_slow_skus(spark, data_dir, warehouse, TUESDAY)
+    assert sorted(slow.select("total_quantity_sold", "unit_price").collect()) == [(1, None), (2, 2.5)]
+    assert set(warehouse.table("mart_slow_skus").toArrow()["_mart_created_at"].to_pylist()) == {TUESDAY}
+    rates = jobs.mart_multi_item_txns(spark, data_dir, warehouse)
+    assert_same_rows(spark.newSession().table(warehouse.qualified("mart_multi_item_txns")), rates)
+
+
+def test_rows_are_compared_by_key_or_copy_for_copy(spark):
+    schema = "id INT, b STRING, a STRING"
+    old = frame(spark, [(None, "x", None), (1, "x", "y"), (2, "x", "y")], schema)
+    new = frame(spark, [(None, "x", None), (1, None, "z"), (3, "x", "y")], schema)
+    assert sorted(compare_rows(old, new, ["id"]).collect()) == [
+        ("added", None, None, (3, "x", "y"), 1),
+        ("changed", "a,b", (1, "x", "y"), (1, None, "z"), 1),
+        ("removed", None, (2, "x", "y"), None, 1),
+        ("same", None, None, None, 1),
+    ]
+    copies = compare_rows(frame(spark, [(None, None, None)] * 3, schema), frame(spark, [(None, None, None)], schema))
+    assert sorted(copies.select("outcome", "row_count").collect()) == [("removed", 2), ("same", 1)]
+
+
+def test_two_warehouses_are_compared_without_their_audit_columns(spark, warehouse, data_dir, tmp_path):
+    newer, findings = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    build_warehouse(spark, data_dir, warehouse, MONDAY)
+    build_warehouse(spark, land(tmp_path, "transactions_raw", [line(transactiondate="1/1/2023 9:00")]), newer, TUESDAY)
+    counts = compare_warehouses(warehouse, newer, findings).where("outcome <> 'same' AND model NOT LIKE 'mart%'")
+    assert sorted(counts.collect()) == [("dim_customers", "changed", "first_seen_at", 1), ("fact_sales", "added", None, 1)]
+    (change,) = findings.table("dim_customers_diff").where("outcome = 'changed'").collect()
+    assert change.old.customer_id == 42 and change.new.first_seen_at < change.old.first_seen_at

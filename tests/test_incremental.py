@@ -1,24 +1,30 @@
 """An updated model equals the rebuilt one, however the feed is cut, repeated or interrupted."""
 
+import re
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import frame, land, line, message, read, shuffled_parts
+from tests.made_up import frame, land, line, message, read, shuffled_parts, utc
 from tests.stops import stopping_before
 from tillhouse.incremental import jobs
 from tillhouse.incremental.feed import cut_into_batches
 from tillhouse.job_index import checking_sql
+from tillhouse.models import definitions
+from tillhouse.plans.jobs import build_warehouse
+from tillhouse.plans.stored import FOLLOWING_MODELS, rebuild_mart, stored_model
+from tillhouse.storage.warehouse import Warehouse
 
 SQL = checking_sql()
 
 # Each job with the table that it writes last in a batch.
 LAST_TABLES = {
-    "fact_sales_append": "current_fact_sales",
-    "dim_customers_upsert": "current_dim_customers_changes",
-    "dim_products_upsert": "current_dim_products_changes",
-    "kpis_refresh_months": "current_sales_kpis_changes",
-    "basket_pairs_update": "current_basket_pairs_changes",
-    "fact_corrections_merge": "corrected_fact_sales_changes",
+    "fact_sales_append": "fact_sales_journal",
+    "dim_customers_upsert": "dim_customers_state_changes",
+    "dim_products_upsert": "dim_products_state_changes",
+    "kpis_refresh_months": "mart_sales_kpis_state_changes",
+    "basket_pairs_update": "mart_basket_recommendations_state_changes",
+    "fact_corrections_merge": "corrected_fact_sales_journal",
 }
 
 
@@ -29,7 +35,7 @@ def test_a_job_that_stopped_midway_is_run_again_after_older_rows_landed(spark, a
     parts = {table: shuffled_parts(read(awkward_dir, table), 2) for table in ("transactions_feed", "feed_corrections")}
     for table, (first, _) in parts.items():
         land(tmp_path, table, first)
-    with stopping_before(LAST_TABLES[name], batch=2):
+    with stopping_before(LAST_TABLES[name], batch=1):
         job(spark, data_dir, warehouse, batches=2)
     for table, (_, second) in parts.items():
         land(tmp_path, table, second)
@@ -43,14 +49,67 @@ def test_only_touched_months_are_written_and_a_former_top_category_goes(spark, t
     months = jobs.kpis_refresh_months(spark, data_dir, warehouse, batches=1)
     shown = months.select("sale_month", "total_transactions", "top_category", "top_category_revenue", "refreshed")
     assert sorted(shown.collect()) == [(11, 1, "TOYS", 2.5, False), (12, 2, "TOYS", 5, True)]
-    assert [row.sale_month for row in warehouse.table("current_sales_kpis_changes").collect()] == [12]
+    assert {row.sale_month for row in warehouse.table("mart_sales_kpis_state_changes").collect()} == {12}
+
+
+def test_the_built_models_show_the_update_under_their_own_names(spark, tmp_path, warehouse):
+    history, fed = [line(), line(price="3")], [message(1, price="4"), message(2, customerid=43), message(3, price="5")]
+    land(tmp_path, "transactions_raw", history)
+    data_dir = land(tmp_path, "transactions_feed", fed[:2])
+    build_warehouse(spark, data_dir, warehouse, run_time=utc("2025-01-01"))
+    models = [definitions.FACT_SALES, *(kind.MODEL for kind in FOLLOWING_MODELS)]
+    built_columns = [warehouse.table(model.name).dtypes for model in models]
+
+    with stopping_before("mart_sales_kpis_state_changes", batch=1):
+        jobs.update_warehouse(spark, data_dir, warehouse)
+    rebuild_mart(warehouse, "mart_basket_recommendations")
+    jobs.update_warehouse(spark, land(tmp_path, "transactions_feed", fed), warehouse, run_time=utc("2030-01-01"))
+
+    together = land(tmp_path / "together", "transactions_raw", history + fed)
+    without_catalog = Warehouse(spark, f"{warehouse.schema}_again", warehouse.location)
+    for model, columns in zip(models, built_columns):
+        for rows in (warehouse.table(model.name), stored_model(without_catalog, model.name)):
+            expected = run_sql(SQL[model.name], together)
+            assert rows.dtypes == columns
+            assert_same_rows(rows.select(*expected.column_names), expected)
+        assert max(rows.toArrow()[model.stamps[-1]].to_pylist()) == utc("2030-01-01")
+    assert_same_rows(warehouse.table("mart_multi_item_txns"), run_sql(SQL["mart_multi_item_txns"], together))
+
+    build_warehouse(spark, data_dir, warehouse)
+    assert warehouse.table("fact_sales").count() == len(history)
+    assert jobs.fact_sales_append(spark, data_dir, warehouse, batches=1).count() == len(history + fed)
+
+
+def test_voids_remove_customers_months_and_last_dates_and_an_amendment_brings_a_line_back(spark, tmp_path, warehouse):
+    def correction(number, message_id, kind, **values):
+        return {"correction_id": number, "message_id": message_id, "change_kind": kind, **values}
+
+    in_january = {"transactiondate": "1/5/2025 9:00"}
+    land(tmp_path, "transactions_raw", [line(), line(price="3")])
+    fed = [message(1, **in_january), message(2, price="3", **in_january), message(4, price="6", productid=1)]
+    land(tmp_path, "transactions_feed", [*fed, message(3, customerid=43, price="8", transactiondate="2/1/2025 9:00")])
+    data_dir = land(tmp_path, "feed_corrections", [correction(n, n, "void") for n in (2, 3, 4)])
+    with stopping_before("mart_basket_recommendations_state_changes", batch=2):
+        jobs.marts_apply_corrections(spark, data_dir, warehouse, batches=1)
+    land(tmp_path, "feed_corrections", [correction(1, 3, "amend", price="8"), correction(5, 4, "amend", price="3")])
+    result = jobs.marts_apply_corrections(spark, data_dir, warehouse, batches=1)
+    assert_same_rows(result, run_sql(SQL["marts_apply_corrections"], data_dir))
+    pairs = warehouse.table("mart_basket_recommendations").selectExpr("cooccurrence_count", "string(last_seen_date)")
+    assert pairs.collect() == [(2, "2023-12-26")] * 2
+    assert [warehouse.table(name).count() for name in ("fact_sales", "dim_customers", "dim_products")] == [4, 1, 2]
 
 
-def test_a_second_nightly_update_changes_nothing(spark, tmp_path, warehouse):
+def test_a_batch_reads_only_its_part_of_the_feed_and_its_months_of_the_history(spark, tmp_path, executed_plans):
     land(tmp_path, "transactions_raw", [line(), line(price="3")])
-    data_dir = land(tmp_path, "transactions_feed", [message(1, price="4"), message(2, customerid=43)])
-    jobs.update_warehouse(spark, data_dir, warehouse)
-    assert_same_rows(jobs.update_warehouse(spark, data_dir, warehouse), run_sql(SQL["update_warehouse"], data_dir))
+    data_dir = land(tmp_path, "transactions_feed", [message(n, f"2025-01-0{n}", price=str(n)) for n in (4, 5)])
+    jobs.basket_pairs_update(spark, data_dir, batches=2)
+    scans = [row for plan in executed_plans() for row in plan.splitlines() if "FileScan" in row]
+    of_feed = [scan for scan in scans if "transactions_feed" in scan and "price" in scan]
+    assert len(of_feed) == 2 and all(re.search(r"(LessThanOrEqual|GreaterThan)\(received_at", scan) for scan in of_feed)
+    of_history = [scan for scan in scans if "fact_sales_history" in scan]
+    # Only the first count of the baskets reads all months.
+    assert len(of_history) > 1 and sum("PartitionFilters: []" in scan for scan in of_history) == 1
+    assert not any("_snapshot_" in scan for scan in scans)
 
 
 def test_batches_hold_every_row_once_even_if_most_positions_are_equal(spark):

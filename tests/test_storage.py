@@ -7,8 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.made_up import frame
-from tillhouse.session import default_settings
-from tillhouse.storage import scratch
+from tillhouse.storage import batch_tables, files, scratch
 from tillhouse.storage.batch_tables import REMOVED, AppendTable, KeyedTable
 from tillhouse.storage.warehouse import Warehouse
 
@@ -34,6 +33,51 @@ def test_a_reader_of_the_old_version_outlives_a_replacement(spark, warehouse):
     assert (ids(old), ids(warehouse.table("numbers"))) == ([0, 1], [5, 6])
 
 
+@pytest.mark.parametrize("kind", ["TABLE {} USING parquet", "VIEW {}"])
+def test_a_table_or_view_of_another_program_is_replaced_with_all_new_rows(spark, warehouse, kind):
+    spark.sql(f"CREATE {kind.format(warehouse.qualified('numbers'))} AS SELECT 9L AS id")
+    warehouse.replace_table("numbers", spark.range(3))
+    assert ids(warehouse.table("numbers")) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_table_that_keeps_its_columns_is_never_absent(spark, warehouse, executed_plans, partition_by):
+    warehouse.replace_table("numbers", spark.range(2).selectExpr("id % 3 AS part", "id"), partition_by)
+    executed_plans()
+    warehouse.replace_table("numbers", spark.range(5, 8).selectExpr("id % 3 AS part", "id"), partition_by)
+    assert not any("DropTable" in plan for plan in executed_plans())
+    assert ids(spark.newSession().table(warehouse.qualified("numbers"))) == [5, 6, 7]
+
+
+def test_opening_a_table_costs_no_call_for_each_batch(spark, warehouse, executed_plans, monkeypatch):
+    table, located = AppendTable(warehouse, "numbers"), []
+    for batch in range(6):
+        table.append(batch, spark.range(10 * batch, 10 * batch + 5), span_of="id")
+    executed_plans()
+    monkeypatch.setattr(files, "locate", lambda *arguments, locate=files.locate: located.append(1) or locate(*arguments))
+    reopened = AppendTable(warehouse, "numbers")
+    assert reopened.batches_spanning([7, 24, 50]) == [2, 5]
+    assert len(located) == 1 and not any("DropTable" in plan for plan in executed_plans())
+
+
+def test_added_rows_combine_and_no_join_shuffles_the_snapshot(spark, warehouse, many_partitions, executed_plans):
+    combine = {"total": "sum", "most": "max"}
+    table = KeyedTable(warehouse, "tallies", ["id"], combine)
+    table.add(0, spark.range(100).selectExpr("id", "1L AS total", "5 AS most"))
+    executed_plans()
+    table.add(1, spark.range(98, 102).selectExpr("id", "2L AS total", "3 AS most"))
+    assert not any("FileScan" in plan for plan in executed_plans())
+    table.replace(2, spark.range(99, 100).selectExpr("id", "7L AS total", "0 AS most"))
+
+    reopened = KeyedTable(Warehouse(spark, f"{warehouse.schema}_again", warehouse.location), "tallies", ["id"], combine)
+    expected = [(97, 1, 5), (98, 3, 5), (99, 7, 0), (100, 2, 3), (101, 2, 3)]
+    for rows in (reopened.lookup(spark.range(97, 200), before=3), reopened.read().where("id > 96")):
+        executed_plans()
+        assert sorted(rows.collect()) == expected
+        scans = [row for row in executed_plans()[0].splitlines() if "FileScan" in row and "tallies_snapshot" in row]
+        assert scans and all("Bucketed: true" in scan for scan in scans)
+
+
 def test_batches_count_once_and_are_found_again_without_the_catalog(spark, warehouse):
     table = AppendTable(warehouse, "numbers")
     with pytest.raises(LookupError):
@@ -50,9 +94,10 @@ def test_batches_count_once_and_are_found_again_without_the_catalog(spark, wareh
     assert ids(elsewhere.table("numbers")) == [0, 1, 2, 3]
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, warehouse):
+def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MIN_CHANGE_BYTES", 3 * batch_tables.BATCH_OPENING_BYTES)
     rng = random.Random(3)
-    table = KeyedTable(warehouse, "values_by_id", ["id"], batches_per_snapshot=3)
+    table = KeyedTable(warehouse, "values_by_id", ["id"])
     states = [{}]
     for batch in range(8):
         changes = [(key, batch, rng.random() < 0.3) for key in rng.sample([None, *range(8)], 4)]
@@ -79,11 +124,3 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(spark)
-
-
-def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
-    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    before = spark.conf.get(chosen)
-    with default_settings(spark, {chosen: "77", unset: "77"}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == (before, "77")
-    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == (before, None)

@@ -1,30 +1,27 @@
 """Live tables do not depend on the order of arrival, and a stop neither loses nor doubles a row."""
 
 import os
-from datetime import timedelta
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import land, message, read, shuffled_parts
 from tests.stops import stopping_before
+from tillhouse.incremental.feed import Ledger
 from tillhouse.job_index import checking_sql
-from tillhouse.sources.tables import stream_feed
 from tillhouse.streaming import jobs, running
-from tillhouse.streaming.deliveries import new_lines
 
 SQL = checking_sql()
 
 # Each job with the table that it writes last in a micro-batch.
 LAST_TABLES = {
+    "stream_fact_sales": "live_fact_sales",
     "stream_csv_ingest": "uploaded_sales_load_log",
-    "stream_daily_kpis": "live_daily_kpis_changes",
+    "stream_daily_kpis": "live_daily_kpis_tallies_changes",
     "stream_store_windows": "live_store_windows_changes",
     "stream_late_sales": "live_arrivals_diverted",
-    "stream_customer_profiles": "live_customer_profiles_changes",
-    "stream_shopping_sessions": "live_shopping_sessions_changes",
+    "stream_customer_profiles": "live_customer_profiles_categories_changes",
+    "stream_shopping_sessions": "live_shopping_sessions_spans_changes",
     "stream_basket_pairs": "live_basket_pairs_changes",
     "stream_slow_mover_sales": "live_sale_alerts",
 }
@@ -41,14 +38,6 @@ def test_shuffled_arrivals_with_a_stop_inside_a_batch(spark, awkward_dir, tmp_pa
     assert_same_rows(job(spark, land(tmp_path, source, third), warehouse), run_sql(SQL[name], awkward_dir))
 
 
-def test_copies_are_recognised_after_a_restart_with_cluster_state(spark, awkward_dir, tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr(running, "is_local", lambda _: False)
-    for part in shuffled_parts(read(awkward_dir, "transactions_feed"), 2):
-        fact = jobs.stream_fact_sales(spark, land(tmp_path, "transactions_feed", part), warehouse)
-    assert_same_rows(fact, run_sql(SQL["stream_fact_sales"], awkward_dir))
-    assert list(Path(urlparse(warehouse.location).path).rglob("*.changelog"))
-
-
 def test_a_file_that_lands_with_an_old_date_is_read(spark, tmp_path, warehouse):
     jobs.stream_fact_sales(spark, land(tmp_path, "transactions_feed", [message(1)]), warehouse)
     data_dir = land(tmp_path, "transactions_feed", [message(2)])
@@ -67,25 +56,33 @@ def test_a_late_line_joins_two_sessions(spark, tmp_path, warehouse):
     assert sessions_after(message(4, transactiondate="1/5/2025 9:30", price="9")) == [(3, 2), (1, 1)]
 
 
-@pytest.mark.parametrize("name", ["stream_daily_kpis", "stream_store_windows"])
-def test_a_horizon_that_the_feed_keeps_changes_no_result(spark, awkward_dir, tmp_path, warehouse, name):
-    in_order = read(awkward_dir, "transactions_feed").sort_by("received_at")
-    middle = len(in_order) // 2
-    for part in (in_order[: middle + 3], in_order[middle:]):
-        data_dir = land(tmp_path, "transactions_feed", part)
-        result = getattr(jobs, name)(spark, data_dir, warehouse, horizon=timedelta(days=120))
-    assert_same_rows(result, run_sql(SQL[name], awkward_dir))
+def test_a_session_that_never_pauses_is_not_written_again(spark, tmp_path, warehouse):
+    busy = [message(n, transactiondate=f"1/5/2025 {9 + n // 3}:{n % 3 * 20}", price=str(n)) for n in range(30)]
+    jobs.stream_shopping_sessions(spark, land(tmp_path, "transactions_feed", busy), warehouse)
+    more = [message(30, transactiondate="1/5/2025 8:40", price="1"), message(31, transactiondate="1/5/2025 19:00")]
+    trips = jobs.stream_shopping_sessions(spark, land(tmp_path, "transactions_feed", more), warehouse)
+    assert trips.select("line_count", "product_count").collect() == [(32, 31)]
+    assert warehouse.table("live_shopping_sessions_contents_changes").count() == 1
 
 
-def test_a_running_stream_forgets_messages_beyond_its_horizon(spark, tmp_path, warehouse):
-    data_dir = land(tmp_path, "transactions_feed", [message(n, "2025-01-01") for n in range(20)])
-    lines = new_lines(stream_feed(spark, data_dir), ["message_id"], horizon=timedelta(days=1))
-    query = running.start_appending(lines, warehouse, "lines", every="1 second")
+def test_a_running_stream_takes_month_late_messages_once_and_keeps_no_state(spark, tmp_path, warehouse):
+    data_dir = land(tmp_path, "transactions_feed", [message(1, "2025-01-01"), message(2, "2025-03-01")])
+    query = running.follow_feed(data_dir, Ledger(warehouse, "lines", []), every="1 second")
     try:
         query.processAllAvailable()
-        land(tmp_path, "transactions_feed", [message(19, "2025-01-01"), message(20, "2025-02-01")])
+        land(tmp_path, "transactions_feed", [message(1, "2025-01-01"), message(3, "2025-01-01")])
         query.processAllAvailable()
-        assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+        assert query.lastProgress.stateOperators == []
     finally:
         query.stop()
-    assert warehouse.table("lines").count() == 21
+    assert sorted(row.message_id for row in warehouse.table("lines").collect()) == [1, 2, 3]
+
+
+def test_lines_on_time_and_rejected_uploads_have_tables_of_their_own(spark, awkward_dir, warehouse):
+    diverted = jobs.stream_late_sales(spark, awkward_dir, warehouse).select("message_id")
+    routed = diverted.union(warehouse.table("live_arrivals_on_time").select("message_id"))
+    assert_same_rows(routed, run_sql("SELECT DISTINCT message_id FROM transactions_feed", awkward_dir))
+    jobs.stream_csv_ingest(spark, awkward_dir, warehouse)
+    rejected = f"""SELECT file_id, file_name, status, content
+                   FROM ({SQL["ingest_file_check"]}) JOIN csv_files USING (file_id, file_name) WHERE status <> 'ok'"""
+    assert_same_rows(warehouse.table("uploaded_sales_rejected").drop("_batch"), run_sql(rejected, awkward_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 # Month/day/year hour:minute. Whatever follows the minutes, such as seconds, is ignored.
 TILL_TIME = r" *+(\d\d?+)/(\d\d?+)/(?!0000)(\d{4}) (\d\d?+:\d\d?+)(?!\d)"
@@ -10,6 +10,10 @@ TILL_TIME = r" *+(\d\d?+)/(\d\d?+)/(?!0000)(\d{4}) (\d\d?+:\d\d?+)(?!\d)"
 SECONDS_PER_HOUR = 60 * 60
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
+EPOCH = date(1970, 1, 1)
+# Spark pushes filters down in the old hybrid calendar, so a constant before this day may skip rows that match it.
+FIRST_GREGORIAN_DAY = date(1582, 10, 15)
+
 
 def till_timestamp(text: str) -> str:
     """The instant that a till's time text names; null for any other text and for impossible dates or times."""

@@ -1,62 +1,97 @@
-"""Counts of products bought together, kept current while the lines of a basket arrive apart."""
+"""Counts of products bought together, kept current while the lines of a basket arrive apart or are corrected."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tillhouse.incremental.feed import HISTORY, IncrementalModel, on_dates_of
-from tillhouse.models import basket_pairs
-from tillhouse.models.basket_pairs import BASKET, product_pairs, with_support
+from tillhouse.incremental.following import FollowingModel
+from tillhouse.incremental.journal import FactJournal
+from tillhouse.models import definitions
+from tillhouse.models.basket_pairs import BASKET, COLUMNS, product_pairs, support
+from tillhouse.operators.cooccurrence import mirrored
 from tillhouse.operators.frames import aggregate, having_all, having_keys
-from tillhouse.storage.batch_tables import AppendTable
+from tillhouse.storage.batch_tables import REMOVED, AppendTable
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.warehouse import Warehouse
 
+PAIR = ("product_a", "product_b")
+PAIR_COMBINE = {"cooccurrence_count": "sum", "last_seen_date": "max"}
+
+
+def touched_items(changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The items of the baskets that signed lines touch, stored: their `lines` now, and those `counted` before."""
+    lines = having_all(changes, *COLUMNS)
+    in_same_baskets = having_keys(having_all(earlier, *COLUMNS), lines.select(*BASKET))
+    both = lines.selectExpr(*COLUMNS, "sign", "0 AS had").union(in_same_baskets.select(*COLUMNS, "sign", "sign"))
+    return materialize(aggregate(both, COLUMNS, lines="sum(sign)", counted="sum(had)"))
+
+
+def _last_seen(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """When each of some stored pairs last shared a basket. Only the baskets of its rarer product are tried."""
+    products = pairs.selectExpr("explode(array(product_a, product_b)) AS product_sk")
+    sold = having_keys(having_all(lines, *COLUMNS), products)
+    items = materialize(aggregate(sold, COLUMNS, lines="sum(sign)").where("lines > 0").drop("lines"))
+    reach = materialize(aggregate(items, ["product_sk"], baskets="count(*)"))
+    probes = (
+        pairs.join(reach.toDF("product_a", "with_a"), "product_a")
+        .join(reach.toDF("product_b", "with_b"), "product_b")
+        .selectExpr(*PAIR, "IF(with_a <= with_b, product_a, product_b) AS product_sk")
+    )
+    tried = probes.join(items, "product_sk").selectExpr(
+        *PAIR, *BASKET, "IF(product_sk = product_a, product_b, product_a) AS product_sk"
+    )
+    return aggregate(tried.join(items, list(COLUMNS), "semi"), PAIR, found_date="max(sale_date)")
 
-class PairCounts(IncrementalModel):
-    """One current row per pair `product_a < product_b`. A batch recounts only the baskets that it touches.
 
-    `added_count` is the part of a pair's count that came after the history.
+class PairMart(FollowingModel):
+    """The product-pair mart. A batch recounts only the baskets that it touches.
+
+    The state has a row for each pair `product_a < product_b`, with the `added_count` since the mart was built. Every
+    new basket changes the support of all pairs, so the view works it out from the stored number of baskets.
     """
 
-    KEY = ("product_a", "product_b")
-    COLUMNS = basket_pairs.COLUMNS
-
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        super().__init__(warehouse, name)
-        self._new_baskets = AppendTable(warehouse, f"{name}_new_baskets")
-
-    def changed_rows(self, batch: int, ledger: AppendTable) -> DataFrame:
-        """The pairs that gain from the batch's lines. The number of baskets that these open is noted on the way."""
-        items = materialize(_touched_items(batch, ledger))
-        baskets = aggregate(items, BASKET, counted="sum(counted)")
-        self._new_baskets.append(batch, baskets.selectExpr("count_if(counted = 0) AS baskets"))
-        if batch == HISTORY:
-            return product_pairs(items).selectExpr("*", "0L AS added_count")
-        gains = materialize(product_pairs(items, counted_lines="counted"))
-        return self.table.merged(
-            batch,
-            gains.selectExpr("*", "cooccurrence_count AS added_count"),
-            cooccurrence_count="sum",
-            last_seen_date="max",
-            added_count="sum",
-        )
+    MODEL = definitions.MART_BASKET_RECOMMENDATIONS
+    KEY = PAIR
+    COMBINE = PAIR_COMBINE | {"added_count": "sum"}
 
-    def mart(self) -> DataFrame:
-        """The product-pair mart as it is now.
+    def __init__(self, journal: FactJournal) -> None:
+        super().__init__(journal)
+        self._baskets = AppendTable(self.updates, f"{self.MODEL.name}_baskets")
 
-        Every new basket changes the support of all pairs, so support is worked out on reading and not stored.
-        """
-        return with_support(self.table.read(), self._new_baskets.read().selectExpr("sum(baskets)").scalar())
+    def starting_rows(self) -> DataFrame:
+        """One direction of the built pairs. The baskets behind them are counted in the stored fact, this one time."""
+        lines = having_all(self.journal.changes_before(self.start), *COLUMNS)
+        baskets = aggregate(lines, BASKET, lines="sum(sign)")
+        self._baskets.append(self.start, baskets.selectExpr("count_if(lines > 0) AS baskets"))
+        return self.built.where("product_a < product_b").selectExpr("* EXCEPT (support)", "0L AS added_count")
 
+    def apply(self, batch: int) -> None:
+        """Add what the pairs of the touched baskets gain or lose, and note how many baskets open or empty."""
+        items = touched_items(*self.journal.with_same_days(batch))
+        baskets = aggregate(items, BASKET, lines="sum(lines)", counted="sum(counted)")
+        self._baskets.append(batch + 1, baskets.selectExpr("count_if(lines > 0) - count_if(counted > 0) AS baskets"))
+        gains = product_pairs(items, "counted", shrunk_on="max(sale_date) FILTER (WHERE product < 0)")
+        gains = gains.selectExpr("*", "cooccurrence_count AS added_count")
+        if items.where("lines < counted").isEmpty():
+            self.state.add(batch + 1, self.stamped(gains))
+        else:
+            self.state.replace(batch + 1, self.stamped(self._after_losses(batch, materialize(gains))))
+
+    def _after_losses(self, batch: int, gains: DataFrame) -> DataFrame:
+        """The touched pairs in full. One that shrank on its last date may have left it, so that is searched anew."""
+        stored = self.state.lookup(gains.select(*PAIR), before=batch + 1)
+        totals = {name: f"{how}({name})" for name, how in self.COMBINE.items()}
+        is_unsure = "max(shrunk_on) >= max(last_seen_date) AND sum(cooccurrence_count) > 0"
+        pairs = materialize(aggregate(gains.unionByName(stored, allowMissingColumns=True), PAIR, **totals, unsure=is_unsure))
+        found = _last_seen(pairs.where("unsure"), self.journal.changes_before(batch + 1))
+        return pairs.join(found, list(PAIR), "left").selectExpr(
+            "* EXCEPT (last_seen_date)",
+            "coalesce(found_date, last_seen_date) AS last_seen_date",
+            f"cooccurrence_count = 0 AS {REMOVED}",
+        )
 
-def _touched_items(batch: int, ledger: AppendTable) -> DataFrame:
-    """The items of the baskets that a batch touches, with all their `lines` and those `counted` before it."""
-    columns = basket_pairs.COLUMNS
-    lines = having_all(ledger.batch(batch), *columns)
-    touched = lines.selectExpr(*columns, "false AS is_counted")
-    if batch != HISTORY:
-        earlier = having_all(ledger.read(before=batch), *columns).where(on_dates_of(lines, "sale_date"))
-        in_same_baskets = having_keys(earlier, lines.select(*BASKET))
-        touched = touched.union(in_same_baskets.selectExpr(*columns, "true AS is_counted"))
-    return aggregate(touched, columns, lines="count(*)", counted="count_if(is_counted)")
+    def columns(self) -> Sequence[str]:
+        """The mart's columns, for both directions of each pair."""
+        (baskets,) = self._baskets.read(before=self.state.next_batch).selectExpr("sum(baskets)").first()
+        return [mirrored(*PAIR), "cooccurrence_count", f"{support(f'{baskets}L')} AS support", "last_seen_date"]

@@ -1,4 +1,4 @@
-"""The customer and product dimensions, merged with new sales. Neither needs the earlier sale lines for that."""
+"""The customer and product dimensions, merged with new and corrected sales. Neither reads the history again."""
 
 from __future__ import annotations
 
@@ -9,84 +9,106 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from tillhouse.incremental.feed import HISTORY, IncrementalModel
-from tillhouse.models import dimensions
-from tillhouse.operators.frames import join_null_safe
-from tillhouse.storage.batch_tables import AppendTable
-from tillhouse.storage.scratch import materialize, scratch_scope
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.functions.keys import customer_key, product_key
+from tillhouse.functions.times import as_utc
+from tillhouse.incremental.following import FollowingModel
+from tillhouse.models import definitions, dimensions
+from tillhouse.operators.frames import aggregate, having_all, having_keys, join_null_safe
+from tillhouse.storage import files
+from tillhouse.storage.batch_tables import REMOVED
+from tillhouse.storage.scratch import materialize
 
 
-class Dimension(IncrementalModel):
-    """A model whose rows follow from their stored values and the new lines alone. `COMPARED` are those that change."""
+class Dimension(FollowingModel):
+    """A model whose rows are tallies of their sale lines. `COMPARED` are the columns that new lines can change.
+
+    Keys and labels of the built rows are kept, also if they were curated by hand.
+    """
 
     COMPARED: ClassVar[Sequence[str]]
 
     @abstractmethod
-    def merged_with(self, batch: int, lines: DataFrame) -> DataFrame:
-        """The rows that the lines insert or update, given the table as it was before `batch`."""
-
-    def changed_rows(self, batch: int, ledger: AppendTable) -> DataFrame:
-        """The rows that the ledger's `batch` inserts or updates."""
-        return self.merged_with(batch, ledger.batch(batch))
-
-    def merge(self, lines: DataFrame) -> None:
-        """Take sale lines that come from no ledger, such as the history, as the next batch."""
-        batch = self.table.next_batch
-        with scratch_scope(self.warehouse.spark):
-            self.table.replace(batch, self.merged_with(batch, lines))
+    def tallies(self, lines: DataFrame) -> DataFrame:
+        """What the lines add to the state, one row for each key."""
+
+    def apply(self, batch: int) -> None:
+        """Add the batch's tallies. A least or greatest value cannot be taken back, so corrected keys are recounted."""
+        changes = self.journal.changes(batch)
+        if changes.where("sign < 0").isEmpty():
+            self.state.add(batch + 1, self.stamped(self.tallies(changes)))
+            return
+        keys = materialize(self.tallies(changes).select(*self.KEY))
+        built = self.state.lookup(keys, before=self.start + 1).drop(*self.MODEL.stamps)
+        parts = built.unionByName(self.tallies(having_keys(self.journal.standing(before=batch + 1), keys)))
+        recounted = aggregate(
+            parts.selectExpr("*", "true AS occurs").unionByName(keys, allowMissingColumns=True),
+            self.KEY,
+            **{name: f"{how}({name})" for name, how in self.COMBINE.items()},
+            **{REMOVED: "count(occurs) = 0"},
+        )
+        self.state.replace(batch + 1, self.stamped(recounted))
 
     def with_merge_result(self) -> DataFrame:
-        """The current rows, each marked as inserted, updated or unchanged since the history was loaded."""
+        """The current rows, each marked as inserted, updated or unchanged since the dimension was built."""
         values = f"struct({', '.join(self.COMPARED)})"
-        starting = self.table.read(before=HISTORY + 1).selectExpr(*self.KEY, f"{values} AS starting")
-        return join_null_safe(self.table.read(), starting, self.KEY, "left").selectExpr(
+        starting = self.built.selectExpr(*self.KEY, f"{values} AS starting")
+        return join_null_safe(self.rows(), starting, self.KEY, "left").selectExpr(
             "* EXCEPT (starting)",
             f"IF(starting IS NULL, 'inserted', IF(starting <=> {values}, 'unchanged', 'updated')) AS merge_result",
         )
 
 
 class CustomerDimension(Dimension):
-    """The customer dimension, judged at `as_of`.
-
-    An activity span only ever widens, so a line that is merged twice changes nothing.
-    """
+    """The customer dimension. Activity is judged on reading, so a new as-of time rewrites no row."""
 
+    MODEL = definitions.DIM_CUSTOMERS
     KEY = ("customer_id",)
-    COLUMNS = dimensions.CUSTOMER_COLUMNS
+    COMBINE = {"first_seen_at": "min", "last_seen_at": "max", "customer_sk": "max", "customer_segment": "max"}
     COMPARED = ("first_seen_at", "last_seen_at", "is_active")
 
-    def __init__(self, warehouse: Warehouse, name: str, as_of: datetime) -> None:
-        super().__init__(warehouse, name)
-        self.judge_at(as_of)
-
     def judge_at(self, as_of: datetime) -> None:
-        """Judge activity at this time from now on. The next batch does so for all customers, not only its own."""
-        self._as_of = as_of
-        self._judging_batch = self.table.next_batch
-
-    def merged_with(self, batch: int, lines: DataFrame) -> DataFrame:
-        """The lines' customers, and after `judge_at` also those whose activity flag no longer holds."""
-        spans = dimensions.customer_spans(lines)
-        if batch != HISTORY:
-            if batch == self._judging_batch:
-                is_outdated = f"is_active <> ({dimensions.is_active('last_seen_at', self._as_of)})"
-                spans = spans.union(self.table.read(batch).where(is_outdated).select(*spans.columns))
-            spans = self.table.merged(batch, materialize(spans), first_seen_at="min", last_seen_at="max")
-        return dimensions.describe_customers(spans, self._as_of)
+        """Judge everyone's activity at this time, from the next `catch_up` on."""
+        files.add_record(self.updates.spark, self.updates.location, {"as_of": as_utc(as_of).isoformat()})
+
+    def starting_rows(self) -> DataFrame:
+        """The built spans."""
+        return self.stamped(self.built).select(*self.KEY, *self.COMBINE, *self.MODEL.stamps)
+
+    def tallies(self, lines: DataFrame) -> DataFrame:
+        """When the lines' customers were first and last seen in them."""
+        unnamed = ("string(NULL) AS customer_sk", "string(NULL) AS customer_segment")
+        return dimensions.customer_spans(lines).selectExpr("*", *unnamed)
+
+    def columns(self) -> Sequence[str]:
+        """The dimension's columns, with activity as of the last `judge_at`."""
+        judged = files.last_record(self.updates.spark, self.updates.location)
+        as_of = datetime.fromisoformat(judged["as_of"]) if judged else self.journal.run_time
+        return [
+            f"coalesce(customer_sk, {customer_key('customer_id')}) AS customer_sk",
+            *("customer_id", "first_seen_at", "last_seen_at"),
+            f"coalesce(customer_segment, '{dimensions.UNASSIGNED_SEGMENT}') AS customer_segment",
+            f"{dimensions.is_active('last_seen_at', as_of)} AS is_active",
+        ]
 
 
 class ProductDimension(Dimension):
-    """The product dimension. Each row keeps the sum and count of its discounts, so its mean is rounded only once."""
+    """The product dimension. The state keeps the sum and count of the discounts, so their mean is rounded only once."""
 
+    MODEL = definitions.DIM_PRODUCTS
     KEY = dimensions.PRODUCT
-    COLUMNS = dimensions.PRODUCT_COLUMNS
+    COMBINE = {"sample_raw_product_id": "min", "discount_sum": "sum", "discount_count": "sum", "product_sk": "max"}
     COMPARED = ("sample_raw_product_id", "avg_discount_percent")
-    TALLIES = ("discount_sum", "discount_count")
 
-    def merged_with(self, batch: int, lines: DataFrame) -> DataFrame:
-        """The lines' products, with the lines added to their tallies."""
-        tallies = self.table.merged(
-            batch, dimensions.product_tallies(lines), sample_raw_product_id="min", **dict.fromkeys(self.TALLIES, "sum")
-        )
-        return dimensions.describe_products(tallies, *self.TALLIES)
+    def starting_rows(self) -> DataFrame:
+        """The built products, with the discounts of the built fact."""
+        discounts = aggregate(having_all(self.journal.history(), *self.KEY), self.KEY, **dimensions.DISCOUNT_TALLIES)
+        products = self.stamped(self.built).join(discounts, list(self.KEY), "left")
+        return products.select(*self.KEY, *self.COMBINE, *self.MODEL.stamps)
+
+    def tallies(self, lines: DataFrame) -> DataFrame:
+        """The lines' least article number and discounts, by product."""
+        return dimensions.product_tallies(lines).selectExpr("*", "string(NULL) AS product_sk")
+
+    def columns(self) -> Sequence[str]:
+        """The dimension's columns."""
+        return [f"coalesce(product_sk, {product_key(*self.KEY)}) AS product_sk", *dimensions.PRODUCT_ATTRIBUTES]

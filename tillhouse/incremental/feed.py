@@ -1,92 +1,98 @@
 """Taking in the feed in batches, each message exactly once.
 
-New sale lines are first added to a `Ledger`, and each model then works through the ledger's batches at its own
-pace. Every step writes one numbered batch, whole or not at all. So no line is lost or counted twice, however the
-feed is cut, repeated or interrupted.
+New sale lines are first added to a `Ledger`, and each table then works through the ledger's batches. Every step
+writes one numbered batch, whole or not at all. So no line is lost or counted twice, however late it comes, and
+however the feed is cut, repeated or interrupted.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 from itertools import pairwise
-from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from tillhouse.functions.times import utc_date
+from tillhouse.functions.times import EPOCH, FIRST_GREGORIAN_DAY, SECONDS_PER_HOUR
 from tillhouse.models.fact import keyed_sales
-from tillhouse.storage.batch_tables import AppendTable, KeyedTable
-from tillhouse.storage.scratch import scratch_scope
+from tillhouse.storage.batch_tables import AppendTable
 from tillhouse.storage.warehouse import Warehouse
 
-# Batch 0 of every table stands for the loaded history. The feed's batches follow it.
-HISTORY = 0
+MESSAGE_COLUMNS = ("message_id", "received_at")
 
+_HOUR_OF_RECEIPT = f"floor(unix_seconds(received_at) / {SECONDS_PER_HOUR})"
 
-def cut_into_batches(rows: DataFrame, position: str, batches: int) -> list[DataFrame]:
-    """The rows in consecutive ranges of `position`, an integer expression without nulls, of about equal size."""
-    fractions = [n / batches for n in range(1, batches)]
-    cuts = fractions and rows.agg(F.percentile_approx(F.expr(position), fractions)).first()[0]
+
+def cut_into_batches(rows: DataFrame, column: str, batches: int) -> list[DataFrame]:
+    """The rows in consecutive ranges, of about equal size, of an integer or timestamp column without nulls.
+
+    The column is compared with constants, so each batch reads only its own part of a Parquet table.
+    """
+    is_time = isinstance(rows.schema[column].dataType, TimestampType)
+    as_number, from_number = ("unix_micros", "timestamp_micros") if is_time else ("bigint", "bigint")
+    fractions = ", ".join(f"{n / batches}D" for n in range(1, batches))
+    cuts = fractions and rows.selectExpr(f"percentile_approx({as_number}({column}), array({fractions}))").first()[0]
     if not cuts:
         return [rows]
-    reached = ["false", *(f"{position} <= {cut}" for cut in cuts), "true"]
+    reached = ["false", *(f"{column} <= {from_number}({cut})" for cut in cuts), "true"]
     return [rows.where(f"{this} AND NOT ({previous})") for previous, this in pairwise(reached)]
 
 
-def on_dates_of(rows: DataFrame, column: str) -> str:
-    """A filter that Parquet can push down, for the dates in a column of the rows. The calendar bounds their number."""
-    dates, has_undated = rows.selectExpr(f"collect_set(string({column}))", f"bool_or({column} IS NULL)").first()
-    listed = ", ".join(f"DATE '{date}'" for date in dates) or "NULL"
-    return f"{column} IN ({listed})" + (f" OR {column} IS NULL" if has_undated else "")
+def sale_days(rows: DataFrame) -> list[date | None]:
+    """The distinct sale dates of the rows. The calendar bounds their number."""
+    days, has_undated = rows.selectExpr("collect_set(unix_date(sale_date))", "bool_or(sale_date IS NULL)").first()
+    return [EPOCH + timedelta(day) for day in sorted(days)] + ([None] if has_undated else [])
+
+
+def is_among(column: str, values: Iterable[object]) -> Column:
+    """A filter that Parquet and the catalog can push down: the column has one of the values, which may be `None`."""
+    values = set(values)
+    return F.col(column).isin(sorted(values - {None})) | (F.isnull(column) & F.lit(None in values))
+
+
+def on_days(days: Sequence[date | None]) -> Column:
+    """A filter that keeps the lines of some `sale_days`, and few others."""
+    ancient = {day for day in days if day and day < FIRST_GREGORIAN_DAY}
+    is_ancient = F.col("sale_date") <= FIRST_GREGORIAN_DAY
+    return is_among("sale_date", set(days) - ancient) | (is_ancient & F.lit(bool(ancient)))
 
 
 class Ledger(AppendTable):
-    """Sale lines in the order they were taken in: the given columns of `keyed_sales`, after each line's message."""
+    """Sale lines in the order they were taken in: `MESSAGE_COLUMNS`, then `columns`, given as SQL on `keyed_sales`."""
 
     def __init__(self, warehouse: Warehouse, name: str, columns: Sequence[str]) -> None:
         super().__init__(warehouse, name)
-        self._columns = columns
-
-    def start_from(self, raw: DataFrame) -> None:
-        """Store raw sale lines, which have no message, as the history, unless there is a batch already."""
-        if not self.batches:
-            self._add(HISTORY, raw.selectExpr("*", "bigint(NULL) AS message_id", "date(NULL) AS received_date"))
+        self._columns = [column for column in columns if column not in MESSAGE_COLUMNS]
 
-    def admit(self, messages: DataFrame) -> None:
-        """Store the feed rows whose message has not been seen as the next batch."""
-        messages = messages.selectExpr("*", f"{utc_date('received_at')} AS received_date")
+    def admit(self, messages: DataFrame, batch: int | None = None) -> DataFrame:
+        """Store the feed rows whose message has not been seen as `batch`, by default the next, and return its lines."""
         unseen = messages.dropDuplicates(["message_id"])
-        if self.next_batch > HISTORY + 1:
-            # A message that is delivered again keeps the time of its first receipt, so only those days are searched.
-            seen = self.read().where(on_dates_of(messages, "received_date"))
+        if (seen := self.received_with(messages)) is not None:
             unseen = unseen.join(seen, "message_id", "anti")
-        self._add(max(self.next_batch, HISTORY + 1), unseen)
-
-    def _add(self, batch: int, messages: DataFrame) -> None:
-        receipt = ["message_id", "received_date"]
-        lines = keyed_sales(messages, receipt).select(*receipt, *self._columns)
+        lines = keyed_sales(unseen, MESSAGE_COLUMNS).selectExpr(*MESSAGE_COLUMNS, *self._columns)
         # Every file has some undated and misdated lines. Only sorting lets a search for a few days skip the rest of it.
-        self.append(batch, lines.sortWithinPartitions("sale_date") if "sale_date" in self._columns else lines)
-
-
-class IncrementalModel(ABC):
-    """A model stored by `KEY` in `table`, which follows a ledger that has at least its `COLUMNS`."""
-
-    KEY: ClassVar[Sequence[str]]
-    COLUMNS: ClassVar[Sequence[str]]
-
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self.warehouse = warehouse
-        self.table = KeyedTable(warehouse, name, self.KEY)
-
-    @abstractmethod
-    def changed_rows(self, batch: int, ledger: AppendTable) -> DataFrame:
-        """The new rows of every key that the ledger's `batch` touches, given all batches before it."""
-
-    def catch_up(self, ledger: AppendTable) -> None:
-        """Apply, in order, the ledger's batches that the table does not hold yet."""
-        for batch in range(self.table.next_batch, ledger.next_batch):
-            with scratch_scope(self.warehouse.spark):
-                self.table.replace(batch, self.changed_rows(batch, ledger))
+        in_order = lines.sortWithinPartitions("sale_date") if "sale_date" in self._columns else lines
+        return self.append(self.next_batch if batch is None else batch, in_order, span_of=_HOUR_OF_RECEIPT)
+
+    def received_with(self, messages: DataFrame) -> DataFrame | None:
+        """The stored lines that the messages could repeat, if any. A copy keeps the time of its first receipt."""
+        hours = messages.selectExpr(f"collect_set({_HOUR_OF_RECEIPT})").first()[0] if self.batches else []
+        if not (batches := self.batches_spanning(hours)):
+            return None
+        start, end = (f"timestamp_seconds({hour * SECONDS_PER_HOUR})" for hour in (min(hours), max(hours) + 1))
+        return self.batch(*batches).where(f"received_at >= {start} AND received_at < {end}")
+
+    def changes(self, batch: int) -> DataFrame:
+        """The lines of a batch, each with a `sign`: 1 if it adds the line, and -1 if it takes it back."""
+        return self.batch(batch).selectExpr("*", "1 AS sign")
+
+    def changes_before(self, batch: int, days: Sequence[date | None]) -> DataFrame:
+        """All `changes` before a batch whose sale date is among some `sale_days`."""
+        return self.read(before=batch).where(on_days(days)).selectExpr("*", "1 AS sign")
+
+    def with_same_days(self, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The `changes` of a batch, and the earlier ones on its sale dates."""
+        changes = self.changes(batch)
+        return changes, self.changes_before(batch, sale_days(changes))

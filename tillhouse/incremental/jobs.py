@@ -1,27 +1,31 @@
-"""Jobs that bring stored models up to date with a data folder's feed.
+"""Jobs that bring a warehouse's stored models up to date with a data folder's feed.
 
-The first run in a `warehouse` builds the starting tables from the raw history. Every run then applies the feed in
-`batches` pieces. A job can be run again at any time, also after a stop: it adds only what is new. So a later
-run may be given the whole feed again, or more cheaply a data folder with just the files that have landed since.
+Models that the `warehouse` lacks are first built from the raw history. The feed then goes into `fact_sales` in
+`batches` pieces, and the job's models follow it, under their own names. Changed rows are stamped with `run_time`.
+The jobs can be run in any order and again at any time, also after a stop: they add only what is new. So a later run
+may be given the whole feed again, or more cheaply a data folder with just the files that have landed since.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental.basket_pairs import PairCounts
-from tillhouse.incremental.corrections import CorrectedFact
+from tillhouse.incremental.basket_pairs import PairMart
 from tillhouse.incremental.dimensions import CustomerDimension, ProductDimension
-from tillhouse.incremental.feed import IncrementalModel, Ledger, cut_into_batches
+from tillhouse.incremental.feed import cut_into_batches
+from tillhouse.incremental.following import FollowingModel
+from tillhouse.incremental.journal import FactJournal, Journal
 from tillhouse.incremental.kpis import MonthlyKpis
-from tillhouse.models import definitions
-from tillhouse.models.fact import FACT_COLUMNS, keyed_sales
-from tillhouse.models.readers import read_sales
+from tillhouse.models.definitions import DIM_PRODUCTS, FACT_SALES, MART_MULTI_ITEM_TXNS, MARTS
+from tillhouse.models.fact import FACT_COLUMNS
+from tillhouse.plans.build import report_on
+from tillhouse.plans.stored import FOLLOWING_MODELS, build_absent, rebuild_mart
 from tillhouse.session import side_by_side
-from tillhouse.sources.tables import read_sale_lines, read_table
+from tillhouse.sources.tables import read_table
 from tillhouse.storage.warehouse import Warehouse
 
 BATCHES = 3
@@ -30,31 +34,47 @@ BATCHES = 3
 FEED_END = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
 
-def _feed_batches(spark: SparkSession, data_dir: str, batches: int) -> list[DataFrame]:
-    return cut_into_batches(read_table(spark, data_dir, "transactions_feed"), "unix_micros(received_at)", batches)
+def _catch_up(spark: SparkSession, models: Sequence[FollowingModel]) -> None:
+    for update in side_by_side(spark, lambda model: model.catch_up(), models):
+        update.result()
+
 
+def _follow_feed(
+    warehouse: Warehouse,
+    data_dir: str,
+    kinds: Sequence[type[FollowingModel]],
+    batches: int,
+    run_time: datetime | None,
+    as_of: datetime = FEED_END,
+) -> tuple[FactJournal, list[FollowingModel]]:
+    spark = warehouse.spark
+    build_absent(warehouse, data_dir, [FACT_SALES, *(kind.MODEL for kind in kinds)], run_time)
+    journal = FactJournal(warehouse, run_time)
+    models = [kind(journal) for kind in kinds]
+    for model in models:
+        if isinstance(model, CustomerDimension):
+            model.judge_at(as_of)
+    for messages in cut_into_batches(read_table(spark, data_dir, "transactions_feed"), "received_at", batches):
+        journal.admit(messages)
+        _catch_up(spark, models)
+    return journal, models
 
-def _follow_feed(model: IncrementalModel, data_dir: str, batches: int) -> None:
-    """Update one model through a ledger of its own, which holds the history unless the model already has it."""
-    spark = model.warehouse.spark
-    ledger = Ledger(model.warehouse, f"{model.table.name}_lines", model.COLUMNS)
-    if not model.table.next_batch:
-        ledger.start_from(read_sale_lines(spark, data_dir))
-        model.catch_up(ledger)
-    for messages in _feed_batches(spark, data_dir, batches):
-        ledger.admit(messages)
-        model.catch_up(ledger)
+
+def _corrections(spark: SparkSession, data_dir: str, batches: int) -> list[DataFrame]:
+    return cut_into_batches(read_table(spark, data_dir, "feed_corrections"), "correction_id", batches)
 
 
 def fact_sales_append(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    batches: int = BATCHES,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """Add each newly received sale line to `current_fact_sales` exactly once, leaving the stored rows alone."""
-    fact = Ledger(warehouse or Warehouse.scratch(spark), "current_fact_sales", FACT_COLUMNS)
-    fact.start_from(read_sale_lines(spark, data_dir))
-    for messages in _feed_batches(spark, data_dir, batches):
-        fact.admit(messages)
-    return fact.read().select("message_id", *FACT_COLUMNS)
+    """Add each newly received sale line to `fact_sales` exactly once, leaving the stored rows alone."""
+    journal, _ = _follow_feed(warehouse or Warehouse.scratch(spark), data_dir, [], batches, run_time)
+    lines = journal.history().unionByName(journal.standing(), allowMissingColumns=True)
+    return lines.select("message_id", *FACT_COLUMNS)
 
 
 def dim_customers_upsert(
@@ -62,84 +82,104 @@ def dim_customers_upsert(
     data_dir: str,
     warehouse: Warehouse | None = None,
     batches: int = BATCHES,
+    run_time: datetime | None = None,
     as_of: datetime = FEED_END,
 ) -> DataFrame:
-    """Merge the feed into `current_dim_customers`, judge everyone at `as_of`, and say what became of each row."""
-    warehouse, name = warehouse or Warehouse.scratch(spark), "current_dim_customers"
-    customers = CustomerDimension(warehouse, name, definitions.HISTORY_END)
-    if not customers.table.next_batch:
-        customers.merge(read_sales(spark, data_dir, *customers.COLUMNS))
-    customers.judge_at(as_of)
-    for messages in _feed_batches(spark, data_dir, batches):
-        customers.merge(keyed_sales(messages))
+    """Merge the feed into `dim_customers`, judge everyone at `as_of`, and say what became of each row."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _, (customers,) = _follow_feed(warehouse, data_dir, [CustomerDimension], batches, run_time, as_of)
     return customers.with_merge_result()
 
 
 def dim_products_upsert(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    batches: int = BATCHES,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """Merge the feed into `current_dim_products`, keeping mean discounts exact, and say what became of each row."""
-    products = ProductDimension(warehouse or Warehouse.scratch(spark), "current_dim_products")
-    if not products.table.next_batch:
-        products.merge(read_sales(spark, data_dir, *products.COLUMNS))
-    _follow_feed(products, data_dir, batches)
-    return products.with_merge_result().drop(*products.TALLIES)
+    """Merge the feed into `dim_products`, keeping mean discounts exact, and say what became of each row."""
+    _, (products,) = _follow_feed(warehouse or Warehouse.scratch(spark), data_dir, [ProductDimension], batches, run_time)
+    return products.with_merge_result()
 
 
 def kpis_refresh_months(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    batches: int = BATCHES,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """Refresh those months of `current_sales_kpis` that new or late sales fall in."""
-    months = MonthlyKpis(warehouse or Warehouse.scratch(spark), "current_sales_kpis")
-    _follow_feed(months, data_dir, batches)
-    return months.table.read()
+    """Refresh those months of `mart_sales_kpis` that new or late sales fall in."""
+    _, (months,) = _follow_feed(warehouse or Warehouse.scratch(spark), data_dir, [MonthlyKpis], batches, run_time)
+    return months.rows("refreshed")
 
 
 def basket_pairs_update(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    batches: int = BATCHES,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """Update `current_basket_pairs` with new sales, including late lines that join an old basket."""
-    pairs = PairCounts(warehouse or Warehouse.scratch(spark), "current_basket_pairs")
-    _follow_feed(pairs, data_dir, batches)
-    return pairs.mart()
+    """Update `mart_basket_recommendations` with new sales, including late lines that join an old basket."""
+    _, (pairs,) = _follow_feed(warehouse or Warehouse.scratch(spark), data_dir, [PairMart], batches, run_time)
+    return pairs.rows("added_count")
 
 
 def update_warehouse(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = FEED_END
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    run_time: datetime | None = None,
+    as_of: datetime = FEED_END,
 ) -> DataFrame:
-    """Run the nightly update: add the new lines to one fact, bring both dimensions and two marts up to it, and report.
-
-    The tables are named `nightly_<model>`. Each line is cleaned and stored once, whereas the jobs for a single model
-    each keep the columns they need. The report gives each model's rows and control total, as that of a build does.
-    """
+    """Run the nightly update: add the new lines to the fact, bring both dimensions and two marts up to it, and report."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    fact = Ledger(warehouse, "nightly_fact_sales", [*FACT_COLUMNS, "customer_id", "product_id"])
-    fact.start_from(read_sale_lines(spark, data_dir))
-    fact.admit(read_table(spark, data_dir, "transactions_feed"))
-
-    models = {
-        definitions.DIM_CUSTOMERS: CustomerDimension(warehouse, "nightly_dim_customers", as_of),
-        definitions.DIM_PRODUCTS: ProductDimension(warehouse, "nightly_dim_products"),
-        definitions.MART_SALES_KPIS: MonthlyKpis(warehouse, "nightly_mart_sales_kpis"),
-    }
-    pairs = PairCounts(warehouse, "nightly_basket_pairs")
-    for update in side_by_side(spark, lambda model: model.catch_up(fact), [*models.values(), pairs]):
-        update.result()
-
-    summaries = [
-        definitions.FACT_SALES.summary(fact.read()),
-        *(definition.summary(model.table.read()) for definition, model in models.items()),
-        definitions.MART_BASKET_RECOMMENDATIONS.summary(pairs.mart()),
-    ]
-    return reduce(DataFrame.union, summaries).drop("stored_as")
+    _follow_feed(warehouse, data_dir, FOLLOWING_MODELS, 1, run_time, as_of)
+    return report_on(warehouse, [FACT_SALES, *(kind.MODEL for kind in FOLLOWING_MODELS)]).drop("stored_as")
 
 
 def fact_corrections_merge(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Merge amendments and voids into the feed's fact rows in `corrected_fact_sales`."""
-    fact = CorrectedFact(warehouse or Warehouse.scratch(spark), "corrected_fact_sales")
-    fact.admit(read_table(spark, data_dir, "transactions_feed"))
-    for corrections in cut_into_batches(read_table(spark, data_dir, "feed_corrections"), "correction_id", batches):
-        fact.correct(corrections)
-    return fact.read()
+    """Merge amendments and voids into the feed's fact rows in `corrected_fact_sales`, which needs no history."""
+    journal = Journal(warehouse or Warehouse.scratch(spark), "corrected_fact_sales")
+    journal.admit(read_table(spark, data_dir, "transactions_feed"))
+    for corrections in _corrections(spark, data_dir, batches):
+        journal.correct(corrections)
+    return journal.standing().select("message_id", "correction_id", *FACT_COLUMNS)
+
+
+def marts_apply_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    batches: int = BATCHES,
+    run_time: datetime | None = None,
+    as_of: datetime = FEED_END,
+) -> DataFrame:
+    """Carry amendments and voids through to the fact, both dimensions and two marts, and give those four stacked."""
+    journal, models = _follow_feed(warehouse or Warehouse.scratch(spark), data_dir, FOLLOWING_MODELS, 1, run_time, as_of)
+    for corrections in _corrections(spark, data_dir, batches):
+        journal.correct(corrections)
+        _catch_up(spark, models)
+    named = (model.rows().selectExpr(f"'{model.MODEL.name}' AS model", "*") for model in models)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
+def marts_from_stored_models(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    batches: int = BATCHES,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Add the feed to the fact, rebuild each stored mart from the stored models alone, and report on all five marts."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    build_absent(warehouse, data_dir, [DIM_PRODUCTS, FACT_SALES, MART_MULTI_ITEM_TXNS], run_time)
+    _follow_feed(warehouse, data_dir, [], batches, run_time)
+    for mart in MARTS:
+        if mart is not MART_MULTI_ITEM_TXNS:
+            rebuild_mart(warehouse, mart.name, run_time)
+    return report_on(warehouse, MARTS)

@@ -1,51 +1,83 @@
-"""The KPI mart, corrected by new and late sales."""
+"""The KPI mart, corrected by new, late and amended sales."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tillhouse.incremental.feed import HISTORY, IncrementalModel, on_dates_of
-from tillhouse.models import kpis
+from tillhouse.incremental.following import FollowingModel
+from tillhouse.incremental.journal import FactJournal
+from tillhouse.models import definitions, kpis
 from tillhouse.operators.frames import aggregate, having_keys, join_null_safe
-from tillhouse.storage.batch_tables import AppendTable
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.batch_tables import REMOVED, KeyedTable
+from tillhouse.storage.scratch import materialize
+
+_SUMS = {"total_revenue": "total_amount", "total_discount_percent": "discount_percent", "total_quantity": "quantity"}
+# A sum of no values is null, so the values are counted too. Counts can be taken back.
+_TALLIES = {
+    "lines": "sum(gain)",
+    **{name: f"sum(CASE gain WHEN 1 THEN {column} WHEN -1 THEN -{column} END)" for name, column in _SUMS.items()},
+    **{f"{name}_values": f"sum(nvl2({column}, gain, 0))" for name, column in _SUMS.items()},
+}
+DAILY_COMBINE = dict.fromkeys(["total_transactions", *_TALLIES], "sum")
 
+# The days and categories that have lines, with their totals, from the sums of all their `daily_gains`.
+DAILY_FIGURES_QUERY = f"""
+    SELECT sale_date, product_category, total_transactions,
+           {", ".join(f"IF({name}_values > 0, {name}, NULL) AS {name}" for name in _SUMS)}
+    FROM {{tallies}}
+    WHERE lines > 0
+"""
 
-class MonthlyKpis(IncrementalModel):
-    """The KPI mart, in which a month is replaced only when a new line falls in it. `refreshed` marks such months.
 
-    What each batch adds to each day and category is kept in `<name>_daily_gains`. A month is summed from those few
-    rows, and not from its sales again.
+def daily_gains(changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """What signed lines add to each day and category, given the `earlier` ones of their days; see `DAILY_COMBINE`.
+
+    A transaction is gained with its first line and lost with its last, so only the touched ones are looked at.
     """
+    transaction = ["sales_sk", *kpis.DAY_AND_CATEGORY]
+    lines = kpis.by_product_category(changes).selectExpr(
+        *transaction, "total_amount", "discount_percent", "bigint(quantity) AS quantity", "sign AS gain", "0 AS had"
+    )
+    if earlier is not None:
+        touched = having_keys(kpis.by_product_category(earlier), lines.select("sales_sk", "product_category"))
+        lines = lines.unionByName(touched.selectExpr(*transaction, "0 AS gain", "sign AS had"), allowMissingColumns=True)
+    begun_or_ended = "bigint(sum(had + gain) > 0) - bigint(sum(had) > 0)"
+    transactions = aggregate(lines, transaction, total_transactions=begun_or_ended, **_TALLIES)
+    types = dict(transactions.dtypes)
+    return aggregate(transactions, kpis.DAY_AND_CATEGORY, **{x: f"CAST(sum({x}) AS {types[x]})" for x in DAILY_COMBINE})
 
+
+class MonthlyKpis(FollowingModel):
+    """The KPI mart, in which a month is replaced only when a changed line falls in it. `refreshed` marks such months.
+
+    The tallies of each day and category are kept beside it. A month is summed from those few rows, not from its sales.
+    """
+
+    MODEL = definitions.MART_SALES_KPIS
     KEY = kpis.MONTH
-    COLUMNS = kpis.COLUMNS
-
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        super().__init__(warehouse, name)
-        self._gains = AppendTable(warehouse, f"{name}_daily_gains")
-
-    def changed_rows(self, batch: int, ledger: AppendTable) -> DataFrame:
-        """The rows of the months that the batch's lines fall in."""
-        days = self._gains.append(batch, _daily_gains(batch, ledger))
-        if batch != HISTORY:
-            days = join_null_safe(self._gains.read(before=batch + 1), days, self.KEY, "semi")
-        return kpis.monthly_kpis(days).selectExpr("*", f"{batch != HISTORY} AS refreshed")
-
-
-def _daily_gains(batch: int, ledger: AppendTable) -> DataFrame:
-    """The batch's `daily_categories`, and rows that take back the transactions which earlier batches began."""
-    lines = ledger.batch(batch)
-    gains = kpis.daily_categories(lines).drop("sale_week", "avg_unit_price")
-    if batch == HISTORY:
-        return gains
-    earlier = kpis.by_product_category(ledger.read(before=batch).where(on_dates_of(lines, "sale_date")))
-    continued = having_keys(earlier, kpis.by_product_category(lines).select("sales_sk", "product_category"))
-    counted_twice = aggregate(
-        continued,
-        kpis.DAY_AND_CATEGORY,
-        sale_year="year(sale_date)",
-        sale_month="month(sale_date)",
-        total_transactions="-count(DISTINCT sales_sk)",
-    )
-    return gains.unionByName(counted_twice, allowMissingColumns=True)
+
+    def __init__(self, journal: FactJournal) -> None:
+        super().__init__(journal)
+        self._days = KeyedTable(self.updates, f"{self.MODEL.name}_days", kpis.DAY_AND_CATEGORY, DAILY_COMBINE)
+
+    def starting_rows(self) -> DataFrame:
+        """The built months. The days behind them are tallied from the stored fact, this one time."""
+        self._days.add(self.start, daily_gains(self.journal.changes_before(self.start)))
+        return self.built.selectExpr("*", "false AS refreshed")
+
+    def apply(self, batch: int) -> None:
+        """Replace the months that the batch's lines fall in. One that has no line left goes."""
+        gains = materialize(daily_gains(*self.journal.with_same_days(batch)))
+        self._days.add(batch + 1, gains)
+        touched = gains.selectExpr(*kpis.MONTH_OF_DATE).distinct()
+        days = gains.sparkSession.sql(DAILY_FIGURES_QUERY, tallies=self._days.read(before=batch + 2))
+        months = kpis.monthly_kpis(join_null_safe(days.selectExpr("*", *kpis.MONTH_OF_DATE), touched, self.KEY, "semi"))
+        refreshed = self.stamped(months).selectExpr("*", "true AS refreshed", f"false AS {REMOVED}")
+        cleared = touched.selectExpr("*", f"true AS {REMOVED}")
+        self.state.replace(batch + 1, refreshed.unionByName(cleared, allowMissingColumns=True))
+
+    def columns(self) -> Sequence[str]:
+        """The mart's columns."""
+        return self.built.drop(*self.MODEL.stamps).columns

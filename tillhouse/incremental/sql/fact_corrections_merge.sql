@@ -1,15 +1,3 @@
-WITH decisions AS (
-    SELECT DISTINCT ON (message_id) *
-    FROM feed_corrections
-    WHERE change_kind IN ('amend', 'void')
-    ORDER BY message_id, corrected_at DESC NULLS LAST, correction_id DESC
-), transactions_feed AS (
-    FROM main.transactions_feed ANTI JOIN decisions USING (message_id)
-    UNION ALL
-    SELECT sent.* REPLACE (decisions.quantity AS quantity, decisions.price AS price,
-                           decisions.discountapplied AS discountapplied, decisions.totalamount AS totalamount)
-    FROM main.transactions_feed sent JOIN decisions USING (message_id)
-    WHERE change_kind = 'amend'
-)
+WITH transactions_feed AS $corrected_feed
 SELECT message_id, correction_id, fact.* EXCLUDE (message_id, received_at)
-FROM $feed_fact fact LEFT JOIN decisions USING (message_id)
+FROM $feed_fact fact LEFT JOIN $deciding_corrections USING (message_id)

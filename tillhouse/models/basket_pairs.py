@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import rounded_ratio
 from tillhouse.operators.cooccurrence import both_directions, pair_weights
@@ -32,30 +32,27 @@ def basket_count(items: DataFrame) -> int:
     return items.select(*BASKET).distinct().count()
 
 
-def product_pairs(items: DataFrame, counted_lines: str | None = None) -> DataFrame:
+def product_pairs(items: DataFrame, counted_lines: str | None = None, **measures: str) -> DataFrame:
     """Each pair `product_a < product_b` of stored `basket_items`, with how often and when last it was bought.
 
-    Every line of one product counts with every line of the other. If `counted_lines` says how many of an
-    item's lines were counted before, the result holds only what the other lines add.
+    Every line of one product counts with every line of the other. If `counted_lines` says how many of an item's lines
+    were counted before, the result holds only the change, and the last date on which the pair gained.
     """
-    pairs = pair_weights(
-        items, BASKET, "product_sk", weight="lines", counted_weight=counted_lines, last_seen_date="max(sale_date)"
-    )
-    return pairs.toDF("product_a", "product_b", "cooccurrence_count", "last_seen_date")
+    measures = {"last_seen_date": "max(sale_date) FILTER (WHERE product > 0)", **measures}
+    pairs = pair_weights(items, BASKET, "product_sk", weight="lines", counted_weight=counted_lines, **measures)
+    return pairs.toDF("product_a", "product_b", "cooccurrence_count", *measures)
 
 
-def with_support(pairs: DataFrame, total_baskets: Column) -> DataFrame:
-    """`product_pairs` in both directions, with their count as a percentage of all baskets. It may exceed 100."""
-    counted = ["product_a", "product_b", "cooccurrence_count"]
-    supported = pairs.withColumn("_baskets", total_baskets).selectExpr(
-        *counted,
-        f"{rounded_ratio('100BD * cooccurrence_count', '_baskets')} AS support",
-        *(column for column in pairs.columns if column not in counted),
-    )
-    return both_directions(supported, "product_a", "product_b")
+def support(total_baskets: str) -> str:
+    """A pair's count as a percentage of all baskets. It may exceed 100."""
+    return rounded_ratio("100BD * cooccurrence_count", total_baskets)
 
 
 def basket_recommendations(fact: DataFrame) -> DataFrame:
     """The product-pair mart: every ordered pair of products that share a basket, with its count and support."""
     items = materialize(basket_items(fact))
-    return with_support(product_pairs(items), basket_stats(items).select("total_baskets").scalar())
+    pairs = product_pairs(items).withColumn("baskets", basket_stats(items).select("total_baskets").scalar())
+    supported = pairs.selectExpr(
+        "product_a", "product_b", "cooccurrence_count", f"{support('baskets')} AS support", "last_seen_date"
+    )
+    return both_directions(supported, "product_a", "product_b")

@@ -20,10 +20,10 @@ HISTORY_END = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a model is built from: the raw table named `source`, and the warehouse with the models before it."""
+    """What models are built from: a warehouse, and the raw table named `source` unless they need only stored ones."""
 
     warehouse: Warehouse
-    source: str
+    source: str | None = None
     as_of: datetime = HISTORY_END
 
     def raw(self) -> DataFrame:
@@ -34,10 +34,6 @@ class Inputs:
         """The rows of the view `clean_sales`."""
         return staging.clean_sales(staging.stage_sales(self.raw()))
 
-    def fact(self) -> DataFrame:
-        """The stored sales fact."""
-        return self.warehouse.table("fact_sales")
-
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class Model:
@@ -59,9 +55,10 @@ class Model:
             f"CAST(coalesce({self.control_total}, 0) AS DECIMAL(38,2)) AS control_total",
         )
 
-    def _stamped_columns(self, run_time: datetime | None) -> list[str]:
+    def stamped(self, run_time: datetime | None) -> list[str]:
+        """The audit columns, as SQL that sets them to the run time."""
         moment = timestamp_literal(run_time)
-        return ["*", *(f"{moment} AS {stamp}" for stamp in self.stamps)]
+        return [f"{moment} AS {stamp}" for stamp in self.stamps]
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -74,28 +71,36 @@ class View(Model):
 
     def publish(self, inputs: Inputs, run_time: datetime | None) -> None:
         """Create or replace the view."""
-        query = _select(self._stamped_columns(run_time), f"({self.query(inputs)})")
+        query = _select(["*", *self.stamped(run_time)], f"({self.query(inputs)})")
         inputs.warehouse.publish_view(self.name, query)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class Table(Model):
-    """A model that is stored, and replaced in full by every build."""
+    """A model that is stored, and replaced in full by every build.
+
+    Its `rows` follow from keyed sale lines and an as-of time. `key`, if it has one, tells them apart.
+    """
 
     STORED_AS = "table"
 
-    rows: Callable[[Inputs], DataFrame]
+    rows: Callable[[DataFrame, datetime], DataFrame]
+    key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     def prepare(self, rows: DataFrame, run_time: datetime | None) -> DataFrame:
-        """The rows as they are written: stamped, and gathered into files of a good size for each partition."""
-        stamped = rows.selectExpr(*self._stamped_columns(run_time))
-        return stamped.hint("rebalance", *self.partition_by) if self.partition_by else stamped
+        """The rows as they are written: stamped, and gathered into sorted files of a good size for each partition."""
+        stamped = rows.selectExpr("*", *self.stamped(run_time))
+        if not self.partition_by:
+            return stamped
+        return stamped.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
 
-    def store(self, rows: DataFrame, warehouse: Warehouse | None, run_time: datetime | None) -> DataFrame:
+    def store(self, rows: DataFrame, warehouse: Warehouse | None, run_time: datetime | None, **notes: int) -> DataFrame:
         """Replace the table with the rows, and return them as stored, without the audit columns."""
         warehouse = warehouse or Warehouse.scratch(rows.sparkSession)
-        return warehouse.replace_table(self.name, self.prepare(rows, run_time), self.partition_by).drop(*self.stamps)
+        stored = warehouse.replace_table(self.name, self.prepare(rows, run_time), self.partition_by, **notes)
+        return stored.drop(*self.stamps)
 
 
 def declare_source(warehouse: Warehouse, data_dir: str) -> str:
@@ -134,14 +139,16 @@ CLEAN_STORES = View(
 DIM_CUSTOMERS = Table(
     name="dim_customers",
     depends_on=["clean_sales"],
-    rows=lambda inputs: dimensions.customer_dimension(inputs.clean(), inputs.as_of),
+    rows=dimensions.customer_dimension,
+    key=["customer_id"],
     stamps=["ingested_at", "record_created_at"],
     control_total="count_if(is_active)",
 )
 DIM_PRODUCTS = Table(
     name="dim_products",
     depends_on=["clean_sales"],
-    rows=lambda inputs: dimensions.product_dimension(fact.sale_columns(inputs.raw(), dimensions.PRODUCT_COLUMNS)),
+    rows=lambda sales, _: dimensions.product_dimension(sales),
+    key=["product_sk"],
     stamps=["_created_at"],
     control_total="sum(unit_price)",
 )
@@ -149,36 +156,41 @@ DIM_PRODUCTS = Table(
 FACT_SALES = Table(
     name="fact_sales",
     depends_on=["clean_sales", "clean_stores", "dim_customers", "dim_products"],
-    rows=lambda inputs: fact.sales_fact(inputs.raw()),
+    rows=lambda sales, _: sales.select(*fact.FACT_COLUMNS),
     partition_by=["sale_year", "sale_month"],
+    sort_by=["sale_date"],
     stamps=["_fact_ingested_at", "_fact_created_at"],
     control_total="sum(total_amount)",
 )
 MART_SALES_KPIS = Table(
     name="mart_sales_kpis",
     depends_on=["fact_sales"],
-    rows=lambda inputs: kpis.sales_kpis(inputs.fact()),
+    rows=lambda sales, _: kpis.sales_kpis(sales),
+    key=[*kpis.MONTH, "top_category"],
     stamps=["_mart_created_at"],
     control_total="sum(total_revenue)",
 )
 MART_SLOW_SKUS = Table(
     name="mart_slow_skus",
     depends_on=["fact_sales"],
-    rows=lambda inputs: slow_movers.slow_movers(inputs.fact()),
+    rows=lambda sales, _: slow_movers.slow_movers(sales),
+    key=["product_sk"],
     stamps=["_mart_created_at"],
     control_total="sum(total_revenue) FILTER (WHERE is_slow_mover)",
 )
 MART_BASKET_RECOMMENDATIONS = Table(
     name="mart_basket_recommendations",
     depends_on=["fact_sales"],
-    rows=lambda inputs: basket_pairs.basket_recommendations(inputs.fact()),
+    rows=lambda sales, _: basket_pairs.basket_recommendations(sales),
+    key=["product_a", "product_b"],
     stamps=["_generated_at"],
     control_total="sum(cooccurrence_count)",
 )
 MART_CUSTOMER_SEGMENTS = Table(
     name="mart_customer_segments",
     depends_on=["fact_sales"],
-    rows=lambda inputs: segments.customer_segments(inputs.fact()),
+    rows=lambda sales, _: segments.customer_segments(sales),
+    key=["segment_label"],
     stamps=["_created_at"],
     control_total="sum(total_revenue)",
 )
@@ -189,12 +201,14 @@ MART_MULTI_ITEM_TXNS = View(
     control_total="sum(multi_item_txns)",
 )
 
+MARTS = (MART_SALES_KPIS, MART_SLOW_SKUS, MART_BASKET_RECOMMENDATIONS, MART_CUSTOMER_SEGMENTS, MART_MULTI_ITEM_TXNS)
+
 # Each layer depends only on the layers before it.
 LAYERS: Sequence[Sequence[View | Table]] = (
     (STG_SALES,),
     (CLEAN_SALES,),
     (CLEAN_STORES, DIM_CUSTOMERS, DIM_PRODUCTS),
     (FACT_SALES,),
-    (MART_SALES_KPIS, MART_SLOW_SKUS, MART_BASKET_RECOMMENDATIONS, MART_CUSTOMER_SEGMENTS, MART_MULTI_ITEM_TXNS),
+    MARTS,
 )
 MODELS = tuple(model for layer in LAYERS for model in layer)

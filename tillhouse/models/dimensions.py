@@ -21,6 +21,13 @@ CUSTOMER_COLUMNS = ("customer_id", "transaction_timestamp")
 PRODUCT = ("product_category", "unit_price")
 PRODUCT_COLUMNS = (*PRODUCT, "product_id", "discount_percent")
 
+DISCOUNT_TALLIES = {"discount_sum": "sum(discount_percent)", "discount_count": "count(discount_percent)"}
+PRODUCT_ATTRIBUTES = (
+    "sample_raw_product_id",
+    *PRODUCT,
+    f"{rounded_ratio('discount_sum', 'discount_count', as_type=MONEY)} AS avg_discount_percent",
+)
+
 PARSED_STORE_COLUMNS = (
     f"{store_key('store_location')} AS store_id",
     "store_location AS raw_store_location",
@@ -73,9 +80,9 @@ def is_active(last_seen_at: str, as_of: datetime) -> str:
     return f"({last_seen_at} > {timestamp_literal(as_utc(as_of) - ACTIVITY_SPAN)}) IS TRUE"
 
 
-def describe_customers(spans: DataFrame, as_of: datetime) -> DataFrame:
-    """Dimension rows for `customer_spans`."""
-    return spans.selectExpr(
+def customer_dimension(clean: DataFrame, as_of: datetime) -> DataFrame:
+    """One row per customer, with their key, activity span and whether they are active at `as_of`."""
+    return customer_spans(clean).selectExpr(
         f"{customer_key('customer_id')} AS customer_sk",
         "customer_id",
         "first_seen_at",
@@ -85,34 +92,11 @@ def describe_customers(spans: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def customer_dimension(clean: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per customer, with their key, activity span and whether they are active at `as_of`."""
-    return describe_customers(customer_spans(clean), as_of)
-
-
 def product_tallies(sales: DataFrame) -> DataFrame:
     """Per product, the least article number and the sum and count of its discounts, which merge exactly."""
-    return aggregate(
-        having_all(sales, *PRODUCT),
-        PRODUCT,
-        sample_raw_product_id="min(product_id)",
-        discount_sum="sum(discount_percent)",
-        discount_count="count(discount_percent)",
-    )
-
-
-def describe_products(tallies: DataFrame, *keep: str) -> DataFrame:
-    """Dimension rows for `product_tallies`, followed by the columns in `keep`."""
-    return tallies.selectExpr(
-        f"{product_key('product_category', 'unit_price')} AS product_sk",
-        "sample_raw_product_id",
-        "product_category",
-        "unit_price",
-        f"{rounded_ratio('discount_sum', 'discount_count', as_type=MONEY)} AS avg_discount_percent",
-        *keep,
-    )
+    return aggregate(having_all(sales, *PRODUCT), PRODUCT, sample_raw_product_id="min(product_id)", **DISCOUNT_TALLIES)
 
 
 def product_dimension(sales: DataFrame) -> DataFrame:
     """One row per product of `keyed_sales`, which is an upper-case category at a price, with its mean discount."""
-    return describe_products(product_tallies(sales))
+    return product_tallies(sales).selectExpr(f"{product_key(*PRODUCT)} AS product_sk", *PRODUCT_ATTRIBUTES)

@@ -53,31 +53,41 @@ def sales_fact(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return keyed_sales(raw, carry).select(*carry, *FACT_COLUMNS)
 
 
-def sales_fact_by_lookup(raw: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """The fact with its keys looked up in given dimensions; null where a dimension has no such row.
+def location_digest(location: str) -> str:
+    """What stands in for a location in joins and shuffles. The text itself may have thousands of characters."""
+    return f"unhex(sha2({location}, 256)) AS location"
+
+
+def sales_fact_by_lookup(sales: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """The fact of `keyed_sales` with its keys looked up in given dimensions; null where a dimension has no such row.
 
     This is for dimensions that are curated apart from the sales. For dimensions built from the same sales it
     equals `sales_fact`, which needs no join.
     """
-    lines = keyed_sales(raw).drop("customer_sk", "product_sk", "store_sk")
+    lines = sales.selectExpr("* EXCEPT (customer_sk, product_sk, store_sk)", location_digest("trim(store_location)"))
     product = ["product_category", "unit_price"]
     return (
-        lines.withColumn("store_location", F.trim("store_location"))
-        .join(stores.selectExpr("store_location", "store_id AS store_sk"), "store_location", "left")
+        lines.join(stores.selectExpr(location_digest("store_location"), "store_id AS store_sk"), "location", "left")
         .join(products.select(*product, "product_sk"), product, "left")
         .join(customers.select("customer_id", "customer_sk"), "customer_id", "left")
         .select(*FACT_COLUMNS)
     )
 
 
-def sales_fact_with_copies(raw: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
-    """Fact `columns` with `copies`: how often a line appears if it is joined to every sale of its location.
+def as_known_to(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact with each line's product, category and price as a product dimension has them; null if it has not."""
+    product = ["product_sk", "product_category", "unit_price"]
+    known = products.selectExpr("product_sk", f"struct({', '.join(product)}) AS known")
+    return fact.join(known, "product_sk", "left").selectExpr(f"* EXCEPT (known, {', '.join(product)})", "known.*")
+
+
+def sales_fact_with_copies(raw: DataFrame) -> DataFrame:
+    """Fact rows with `copies`: how often a line appears if it is joined to every sale of its location.
 
     Reports built on such a join count a location's n sales n times each. `copies` lets them be reproduced without
     making the n² rows. A line without a location has one copy.
     """
-    # The digest stands in for location texts of thousands of characters.
-    locations = having_all(raw, "storelocation").selectExpr("unhex(sha2(storelocation, 256)) AS location")
+    locations = having_all(raw, "storelocation").selectExpr(location_digest("storelocation"))
     copies = materialize(aggregate(locations, ["location"], copies="count(*)"))
-    lines = keyed_sales(raw).selectExpr(*columns, "unhex(sha2(store_location, 256)) AS location")
-    return lines.join(copies, "location", "left").selectExpr(*columns, "coalesce(copies, 1) AS copies")
+    lines = keyed_sales(raw).selectExpr(*FACT_COLUMNS, location_digest("store_location"))
+    return lines.join(copies, "location", "left").selectExpr(*FACT_COLUMNS, "coalesce(copies, 1) AS copies")

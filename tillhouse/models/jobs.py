@@ -1,7 +1,8 @@
 """Jobs that build one model, or one step of a mart, from a data folder's raw sale lines.
 
 A job that stores its model does so in `warehouse`, or in a scratch warehouse if none is given, and stamps the
-audit columns with `run_time`, which defaults to now. It returns the model's rows without those columns.
+audit columns with `run_time`, which defaults to now. It returns the model's rows without those columns. A mart is
+rebuilt from the warehouse's stored fact and product dimension if it has them, and the raw lines are then not read.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from tillhouse.models import (
     staging,
     transactions,
 )
-from tillhouse.models.definitions import HISTORY_END, Inputs, View, declare_source
+from tillhouse.models.definitions import HISTORY_END, Inputs, Table, View, declare_source
 from tillhouse.models.readers import read_basket_items, read_customers, read_products, read_sales, read_stores
 from tillhouse.operators.cooccurrence import both_directions
+from tillhouse.plans.stored import build_absent, inputs_of, is_stored, rebuild_mart
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.tables import read_sale_lines, table_path
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -39,6 +42,18 @@ def _publish(views: Sequence[View], warehouse: Warehouse, data_dir: str, run_tim
     return inputs
 
 
+def _store_from(model: Table, sales: DataFrame, warehouse: Warehouse, run_time: datetime | None = None) -> DataFrame:
+    return model.store(model.rows(sales, HISTORY_END), warehouse, run_time)
+
+
+def _replace_mart(
+    mart: Table, columns: Sequence[str], warehouse: Warehouse, data_dir: str, run_time: datetime | None
+) -> DataFrame:
+    if all(is_stored(warehouse, model.name) for model in inputs_of(mart)):
+        return rebuild_mart(warehouse, mart.name, run_time)
+    return _store_from(mart, read_sales(warehouse.spark, data_dir, *columns), warehouse, run_time)
+
+
 def stg_sales(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime | None = None
 ) -> DataFrame:
@@ -100,10 +115,19 @@ def fact_sales(
 
 
 def fact_sales_store_grain(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the three dimensions, and give the fact by joining each sale line to one row of each."""
+    """Give the fact by joining each sale line to the stored dimensions, and build only those that are absent."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    stored = [dimension(spark, data_dir, warehouse) for dimension in (dim_customers, dim_products, dim_stores)]
-    return fact.sales_fact_by_lookup(read_sale_lines(spark, data_dir), *stored)
+    builders = {
+        "dim_customers": lambda: _store_from(definitions.DIM_CUSTOMERS, sales, warehouse),
+        "dim_products": lambda: _store_from(definitions.DIM_PRODUCTS, sales, warehouse),
+        "dim_stores": lambda: warehouse.replace_table("dim_stores", dimensions.store_dimension(sales)),
+    }
+    sales = fact.keyed_sales(read_sale_lines(spark, data_dir))
+    if absent := [name for name in builders if not is_stored(warehouse, name)]:
+        sales = materialize(sales)
+    for name in absent:
+        builders[name]()
+    return fact.sales_fact_by_lookup(sales, *map(warehouse.table, builders))
 
 
 def fact_sales_source_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,13 +159,15 @@ def mart_sales_kpis(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace the KPI mart: monthly transactions, revenue, order value, discount, units and top category."""
-    months = kpis.sales_kpis(read_sales(spark, data_dir, *kpis.COLUMNS))
-    return definitions.MART_SALES_KPIS.store(months, warehouse, run_time)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return _replace_mart(definitions.MART_SALES_KPIS, kpis.COLUMNS, warehouse, data_dir, run_time)
 
 
 def mart_sales_kpis_source_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the monthly KPIs of the multiplied fact, to reconcile reports that were built on it."""
-    return kpis.sales_kpis_with_copies(fact.sales_fact_with_copies(read_sale_lines(spark, data_dir), kpis.COLUMNS))
+    return kpis.sales_kpis_with_copies(
+        read_sales(spark, data_dir, *kpis.COLUMNS, fact.location_digest("store_location"))
+    )
 
 
 def sku_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +179,8 @@ def mart_slow_skus(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace the slow-mover mart, which flags the products in the bottom quarter by both units and revenue."""
-    products = slow_movers.slow_movers(read_sales(spark, data_dir, *slow_movers.COLUMNS))
-    return definitions.MART_SLOW_SKUS.store(products, warehouse, run_time)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return _replace_mart(definitions.MART_SLOW_SKUS, slow_movers.COLUMNS, warehouse, data_dir, run_time)
 
 
 def basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +197,8 @@ def mart_basket_recommendations(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace the product-pair mart: how often two products share a basket, also in percent of all baskets."""
-    pairs = basket_pairs.basket_recommendations(read_sales(spark, data_dir, *basket_pairs.COLUMNS))
-    return definitions.MART_BASKET_RECOMMENDATIONS.store(pairs, warehouse, run_time)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return _replace_mart(definitions.MART_BASKET_RECOMMENDATIONS, basket_pairs.COLUMNS, warehouse, data_dir, run_time)
 
 
 def customer_category_pref(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +220,8 @@ def mart_customer_segments(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Replace the segment mart: customers grouped by favourite category, with the segments tiered by revenue."""
-    tiers = segments.customer_segments(read_sales(spark, data_dir, *segments.COLUMNS))
-    return definitions.MART_CUSTOMER_SEGMENTS.store(tiers, warehouse, run_time)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return _replace_mart(definitions.MART_CUSTOMER_SEGMENTS, segments.COLUMNS, warehouse, data_dir, run_time)
 
 
 def txn_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,11 +229,17 @@ def txn_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.product_counts(read_sales(spark, data_dir, *transactions.COLUMNS))
 
 
-def mart_multi_item_txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each customer's share of transactions with several products, and publish it as a session view.
+def mart_multi_item_txns(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Report each customer's share of transactions with several products, and publish it as a view.
 
-    A catalog view needs the stored fact beneath it, so the full build publishes that one.
+    In a `warehouse` the view lasts, over its fact, which is built if it is absent. Otherwise it ends with the session.
     """
+    mart = definitions.MART_MULTI_ITEM_TXNS
+    if warehouse:
+        build_absent(warehouse, data_dir, [definitions.FACT_SALES], run_time)
+        return rebuild_mart(warehouse, mart.name, run_time)
     rates = transactions.multi_item_rates(read_sales(spark, data_dir, *transactions.COLUMNS))
-    rates.createOrReplaceTempView(definitions.MART_MULTI_ITEM_TXNS.name)
+    rates.createOrReplaceTempView(mart.name)
     return rates

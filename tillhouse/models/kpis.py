@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_SUM, rounded_ratio
-from tillhouse.operators.frames import aggregate
+from tillhouse.operators.frames import aggregate, with_group_totals
+from tillhouse.storage.scratch import materialize
 
 SUMMED_COLUMNS = ("total_amount", "discount_percent", "quantity")
 COLUMNS = ("sales_sk", "sale_date", "product_category", "unit_price", *SUMMED_COLUMNS)
@@ -116,8 +117,20 @@ def sales_kpis(fact: DataFrame) -> DataFrame:
     return monthly_kpis(daily_categories(fact))
 
 
-def sales_kpis_with_copies(fact: DataFrame) -> DataFrame:
-    """The KPI mart as if every fact row were there `copies` times. Sums grow; distinct counts do not."""
-    copies = F.col("copies").cast("decimal(19,0)")
-    weighted = fact.withColumns({name: F.col(name) * copies for name in SUMMED_COLUMNS})
-    return monthly_kpis(daily_categories(weighted), money_type="DECIMAL(38,2)")
+def sales_kpis_with_copies(sales: DataFrame) -> DataFrame:
+    """The KPI mart as if every line were there once for each line of its `location`, or just once without one.
+
+    Sums grow; distinct counts do not. Lines are summed by day, category and location before they meet that number.
+    """
+    lines = materialize(by_product_category(sales))
+    sums = {name: f"sum({name})" for name in SUMMED_COLUMNS}
+    places = materialize(aggregate(lines, [*DAY_AND_CATEGORY, "location"], lines="count(*)", **sums))
+    copies = "CAST(IF(location IS NULL, 1, sum(lines)) AS DECIMAL(19,0))"
+    amounts = with_group_totals(places, ["location"], copies=copies).selectExpr(
+        *DAY_AND_CATEGORY,
+        "total_amount * copies AS total_revenue",
+        "discount_percent * copies AS total_discount_percent",
+        "quantity * copies AS total_quantity",
+    )
+    transactions = aggregate(lines, DAY_AND_CATEGORY, total_transactions="count(DISTINCT sales_sk)")
+    return monthly_kpis(amounts.unionByName(transactions, allowMissingColumns=True), money_type="DECIMAL(38,2)")

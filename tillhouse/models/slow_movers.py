@@ -59,3 +59,10 @@ def slow_movers(fact: DataFrame) -> DataFrame:
         last_sold_date="max(sale_date)",
     )
     return _flagged(products)
+
+
+def described_by(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """`slow_movers` with the mean discounts of a stored product dimension, which may be older than the fact."""
+    mart = slow_movers(fact)
+    discounts = products.select("product_sk", "avg_discount_percent")
+    return mart.drop("avg_discount_percent").join(discounts, "product_sk", "left").select(*mart.columns)

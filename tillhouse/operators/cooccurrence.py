@@ -74,6 +74,8 @@ def pair_weights(
     *,
     weight: str = "1",
     counted_weight: str | None = None,
+    size: str | None = None,
+    max_size_ratio: float = 1,
     chunk_size: int = CHUNK_SIZE,
     **basket_measures: str,
 ) -> DataFrame:
@@ -81,28 +83,38 @@ def pair_weights(
 
     `items` has one row per basket and item, without nulls. It is read twice, so pass stored rows.
     `counted_weight` is the part of an item's weight that an earlier count already covered; with it the result is
-    only what the pairs have gained since. `basket_measures` are further aggregates over the basket's columns.
+    only what the pairs have gained or lost since. With `size`, items whose sizes differ by more than `max_size_ratio`
+    times form no pair, so these never leave their tile. `basket_measures` are further aggregates over the basket's
+    columns and `product`, which is what the basket adds to the weight.
     """
     entry = f"{item} AS item, CAST({weight} AS BIGINT) AS weight"
     product = "a.weight * b.weight"
     if counted_weight:
         entry += f", CAST({counted_weight} AS BIGINT) AS counted"
         product += " - a.counted * b.counted"
-    entries = items.selectExpr(*basket, f"struct({entry}) AS entry", f"{weight} > {counted_weight or 0} AS is_new")
+    may_pair = "true"
+    if size:
+        entry += f", {size} AS size"
+        may_pair = f"greatest(a.size, b.size) <= {max_size_ratio} * least(a.size, b.size)"
+    entries = items.selectExpr(*basket, f"struct({entry}) AS entry", f"{weight} <> {counted_weight or 0} AS is_new")
     products = (
         _tiles(entries, basket, chunk_size)
         .selectExpr("*", "posexplode(lefts) AS (place, a)")
         .selectExpr(*basket, "a", "explode(IF(low = high, slice(lefts, 1, place), rights)) AS b")
+        .where(may_pair)
         .selectExpr(
             *basket, "least(a.item, b.item) AS item_a", "greatest(a.item, b.item) AS item_b", f"{product} AS product"
         )
-        .where("product > 0")
+        .where("product <> 0")
     )
     return aggregate(products, ["item_a", "item_b"], weight="sum(product)", **basket_measures)
 
 
+def mirrored(first: str, second: str) -> str:
+    """A generator of the two columns as they are, and once more swapped."""
+    return f"inline(array(struct({first}, {second}), struct({second} AS {first}, {first} AS {second})))"
+
+
 def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Each row twice: as it is, and with the columns `first` and `second` swapped."""
-    others = [column for column in pairs.columns if column not in (first, second)]
-    swapped = f"struct({second} AS {first}, {first} AS {second})"
-    return pairs.selectExpr(f"inline(array(struct({first}, {second}), {swapped}))", *others)
+    return pairs.selectExpr(mirrored(first, second), *(name for name in pairs.columns if name not in (first, second)))

@@ -6,17 +6,29 @@ holds, not what the table holds, and writing a batch number a second time does n
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.text import string_literal
-from tillhouse.operators.frames import aggregate, join_null_safe
+from tillhouse.operators.frames import join_null_safe
+from tillhouse.storage import files
 from tillhouse.storage.numbered_folders import NumberedFolders
 from tillhouse.storage.warehouse import Warehouse
 
 REMOVED = "_removed"
-BATCHES_PER_SNAPSHOT = 16
+
+PARTITIONS_PER_STATEMENT = 100
+BUCKET_BYTES = 128 * 1024**2
+# A table is written anew once its changes cost a reader this share of its snapshot, and at least this many bytes.
+# Opening a batch counts as reading some bytes.
+CHANGE_SHARE = 0.25
+MIN_CHANGE_BYTES = 64 * 1024**2
+BATCH_OPENING_BYTES = 4 * 1024**2
 
 
 class AppendTable:
@@ -25,10 +37,12 @@ class AppendTable:
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.name = name
         self.qualified_name = warehouse.qualified(name)
-        self._warehouse = warehouse
+        self.warehouse = warehouse
         self._folders = NumberedFolders(warehouse.spark, warehouse.folder(name))
-        if self.batches:
-            # The folders are the record. A stop may have kept the last one from the catalog, or lost the catalog.
+        # The folders are the record. A stop may have kept the last one from the catalog, or lost the catalog.
+        if self.batches and warehouse.shows(name, self._folders.root):
+            self._add_partitions(self.qualified_name, self.batches[-1:])
+        elif self.batches:
             self._register(warehouse.spark.read.parquet(self._folders.finished[self.batches[0]]))
 
     @property
@@ -41,130 +55,200 @@ class AppendTable:
         """The number after the last stored batch."""
         return self._folders.next_number
 
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store the rows as `batch`, unless it is already stored, and return that batch as stored."""
+    def append(self, batch: int, rows: DataFrame, span_of: str | None = None) -> DataFrame:
+        """Store the rows as `batch`, unless it is already stored, and return that batch as stored.
+
+        The batch is labelled with its size, and with the least and greatest value of the integer expression `span_of`.
+        """
+        spark = self.warehouse.spark
+
+        def fill(folder: str) -> str:
+            rows.write.parquet(folder)
+            figures = [files.size_of(spark, folder)]
+            if span_of:
+                stored = spark.read.schema(rows.schema).parquet(folder)
+                figures += stored.selectExpr(f"min({span_of})", f"max({span_of})").first()
+            return "".join(f"{figure}." for figure in figures if figure is not None)
+
         is_new_table = not self.batches
-        folder = self._folders.write(batch, rows)
+        folder = self._folders.write(batch, fill)
         if is_new_table:
             self._register(rows)
         else:
             self._add_partitions(self.qualified_name, [batch])
-        return self._warehouse.spark.read.schema(rows.schema).parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    def bytes_of(self, batch: int) -> int:
+        """The size of a batch's files."""
+        return self._figures(batch)[0]
+
+    def batches_spanning(self, values: Iterable[int]) -> list[int]:
+        """The batches whose span holds one of the values. No file is opened to find them."""
+        values = sorted(values)
+        spans = {batch: self._figures(batch)[1:] for batch in self.batches}
+        return [n for n, span in spans.items() if span and bisect_left(values, span[0]) < bisect_right(values, span[1])]
 
-    def batch(self, number: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._rows(f"_batch = {number}")
+    def batch(self, *numbers: int) -> DataFrame:
+        """The rows of the given batches."""
+        return self._rows(f"_batch IN ({', '.join(map(str, numbers))})")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches so far, or of those before the given one."""
         return self._rows(f"_batch < {self.next_batch if before is None else before}")
 
+    def _figures(self, batch: int) -> list[int]:
+        return [int(figure) for figure in self._folders.labels[batch].split(".")[:-1]]
+
     def _rows(self, condition: str) -> DataFrame:
         if not self.batches:
             raise LookupError(f"{self.name} holds no batch yet.")
-        return self._warehouse.spark.sql(f"SELECT * EXCEPT (_batch) FROM {self.qualified_name} WHERE {condition}")
+        return self.warehouse.spark.sql(f"SELECT * EXCEPT (_batch) FROM {self.qualified_name} WHERE {condition}")
 
     def _register(self, rows: DataFrame) -> None:
         columns = rows.selectExpr("*", "0L AS _batch").schema
-        with self._warehouse.swapping_in(self.name, self._folders.root, columns, ["_batch"]) as incoming:
-            self._add_partitions(incoming, self.batches)
+        add_all = partial(self._add_partitions, batches=self.batches)
+        self.warehouse.swap_in(self.name, self._folders.root, columns, "PARTITIONED BY (_batch)", add_all)
 
     def _add_partitions(self, table: str, batches: Iterable[int]) -> None:
         folders = self._folders.finished
-        partitions = " ".join(f"PARTITION (_batch = {n}) LOCATION {string_literal(folders[n])}" for n in batches)
-        self._warehouse.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        for some in batched(batches, PARTITIONS_PER_STATEMENT):
+            partitions = " ".join(f"PARTITION (_batch = {n}) LOCATION {string_literal(folders[n])}" for n in some)
+            self.warehouse.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
 
 
 class KeyedTable:
-    """A table whose rows are inserted, updated and removed by key, where null is a key value like any other.
+    """A table whose rows are changed by key, where null is a key value like any other. The view `name` shows them.
+
+    A batch stores only its own rows, in `<name>_changes`. They either replace the earlier rows of their keys or add to
+    them, each column by the aggregate that `combine` names for it. Adding reads nothing that is stored.
 
-    A batch stores only the rows of the keys it touches, in `<name>_changes`. They take the place of all earlier
-    rows with those keys. Batch 0, and now and then the whole table, is written to `<name>_snapshots`, so that a
-    read never has many changes to apply. The catalog view `name` always shows the current rows.
+    The first batch, and the whole table whenever enough has changed, becomes a snapshot. It is bucketed by a hash of
+    `found_by`, by default the key, so that joins never shuffle it, and sorted by the key, so that filters skip files.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, key: Sequence[str], batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+        self,
+        warehouse: Warehouse,
+        name: str,
+        key: Sequence[str],
+        combine: Mapping[str, str] | None = None,
+        found_by: Sequence[str] = (),
     ) -> None:
         self.name = name
+        self.qualified_name = warehouse.qualified(name)
         self.key = list(key)
         self._warehouse = warehouse
-        self._batches_per_snapshot = batches_per_snapshot
-        self._snapshots = AppendTable(warehouse, f"{name}_snapshots")
+        self._combine = combine
+        self._hash = f"xxhash64({', '.join(found_by or key)}) AS _hash"
+        self._snapshots = NumberedFolders(warehouse.spark, warehouse.folder(f"{name}_snapshots"))
+        self._registered: set[int] = set()
         self._changes = AppendTable(warehouse, f"{name}_changes")
-        self._published_query: str | None = None
-        if self._snapshots.batches:
-            self._publish()
+        if self._snapshots.finished:
+            warehouse.publish_view(name, self._current(before=None))
 
     @property
     def next_batch(self) -> int:
-        """The number after the last stored batch. The first batch must be 0."""
-        return max(self._snapshots.next_batch, self._changes.next_batch)
+        """The number after the last stored batch; 0 at first."""
+        return max(self._snapshots.next_number, self._changes.next_batch)
+
+    def add(self, batch: int, rows: DataFrame) -> None:
+        """Combine the rows with those of their keys, unless `batch` is already stored. A key has one row at most."""
+        self._store(batch, rows, replaces=False)
 
-    def replace(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Put the rows in place of those with their keys, unless `batch` is already stored, and return its rows.
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Put the rows in place of those with their keys, unless `batch` is already stored.
 
-        Rows that are true in an optional column `REMOVED` are hidden. A key that has no others is thereby removed.
+        Rows that are true in an optional column `REMOVED` are left out. A key that has no others is thereby removed.
         """
-        if REMOVED not in rows.columns:
-            rows = rows.selectExpr("*", f"false AS {REMOVED}")
-        stored = (self._changes if batch else self._snapshots).append(batch, rows)
-        if batch - self._snapshots.batches[-1] >= self._batches_per_snapshot:
-            self._snapshots.append(batch, self._warehouse.spark.sql(self._latest_versions(batch + 1)))
-        self._publish()
-        return stored
-
-    def merged(self, batch: int, partials: DataFrame, **combine: str) -> DataFrame:
-        """One row per key of `partials`, each measure combined with the stored one by the aggregate named for it."""
-        rows = partials.select(*self.key, *combine)
-        types = dict(rows.dtypes)
-        if batch:
-            rows = rows.union(self.lookup(partials.select(*self.key), batch).select(*rows.columns))
-        measures = {name: f"CAST({how}({name}) AS {types[name]})" for name, how in combine.items()}
-        return aggregate(rows, self.key, **measures)
-
-    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows as they were before a batch, `REMOVED` ones too, that match `keys` in all of its columns.
-
-        Those must be key columns. While they are few enough for Spark to broadcast, the table is not shuffled.
+        self._store(batch, rows, replaces=True)
+
+    def lookup(self, keys: DataFrame, before: int, where: str = "true") -> DataFrame:
+        """The rows as they were before a batch that match `keys` in all of its columns, among them those of `found_by`.
+
+        `where` lets Parquet skip what cannot match. It must hold for all versions of a row since it first held.
         """
-        versions = self._warehouse.spark.sql(" UNION ALL ".join(self._stored_parts(before)))
-        matches = join_null_safe(versions, keys, keys.columns, "semi")
-        return matches.selectExpr("*", f"{self._age()} AS _age").where("_age = 1").drop("_age", "_batch")
+        snapshot, changes = self._parts(before)
+        matches = [f"SELECT * FROM {part} SEMI JOIN {{keys}} USING (_hash) WHERE {where}" for part in (snapshot, *changes)]
+        query = self._resolved(" UNION ALL ".join(matches), before)
+        return join_null_safe(self._warehouse.spark.sql(query, keys=keys.selectExpr(self._hash)), keys, keys.columns, "semi")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given batch."""
-        return self._warehouse.spark.sql(self._visible(self.next_batch if before is None else before))
-
-    def _stored_parts(self, before: int | None) -> list[str]:
-        """Queries for the last snapshot before a batch and for any changes since. `None` includes future changes."""
-        end = self.next_batch if before is None else before
-        taken = max((batch for batch in self._snapshots.batches if batch < end), default=None)
+        return self._warehouse.spark.sql(self._current(self.next_batch if before is None else before))
+
+    def _store(self, batch: int, rows: DataFrame, replaces: bool) -> None:
+        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
+        if not self._snapshots.finished:
+            self._write_snapshot(batch, rows.where(~removed).drop(REMOVED), size=0)
+        elif batch >= self.next_batch:
+            typed = [F.col(name).cast(kind) for name, kind in self._types(batch).items()]
+            flagged = rows.select(*typed, F.lit(replaces).alias("_replaces"), removed.alias(REMOVED))
+            self._changes.append(batch, flagged.selectExpr(self._hash, "*"))
+            self._compact_if_due(batch)
+        self._warehouse.publish_view(self.name, self._current(before=None))
+
+    def _compact_if_due(self, batch: int) -> None:
+        taken = self._last_snapshot(batch)
+        size = int(self._snapshots.labels[taken].rstrip("."))
+        changed = sum(self._changes.bytes_of(n) + BATCH_OPENING_BYTES for n in self._changes.batches if n > taken)
+        if changed >= max(CHANGE_SHARE * size, MIN_CHANGE_BYTES):
+            self._write_snapshot(batch, self.read(), size + changed)
+
+    def _write_snapshot(self, batch: int, rows: DataFrame, size: int) -> None:
+        spark, table = self._warehouse.spark, self._warehouse.qualified(f"{self.name}_snapshot_{batch}")
+        buckets = max(spark.sparkContext.defaultParallelism, size // BUCKET_BYTES)
+        hashed = rows.selectExpr(self._hash, "*").withMetadata("_hash", {"buckets": buckets})
+
+        def fill(folder: str) -> str:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            writer = hashed.repartition(buckets, "_hash").write.bucketBy(buckets, "_hash").sortBy(*self.key)
+            writer.saveAsTable(table, "parquet", path=folder)
+            return f"{files.size_of(spark, folder)}."
+
+        self._snapshots.write(batch, fill)
+        self._registered.add(batch)
+
+    def _last_snapshot(self, before: int | None) -> int:
+        taken = max((batch for batch in self._snapshots.finished if before is None or batch < before), default=None)
         if taken is None:
             raise LookupError(f"{self.name} holds no batch yet.")
+        return taken
+
+    def _snapshot_table(self, before: int | None) -> str:
+        taken = self._last_snapshot(before)
+        name, folder = f"{self.name}_snapshot_{taken}", self._snapshots.finished[taken]
+        if taken not in self._registered and not self._warehouse.shows(name, folder):
+            columns = self._warehouse.spark.read.parquet(folder).schema
+            layout = f"CLUSTERED BY (_hash) INTO {columns['_hash'].metadata['buckets']} BUCKETS"
+            self._warehouse.swap_in(name, folder, columns, layout)
+        self._registered.add(taken)
+        return name
+
+    def _types(self, before: int | None) -> dict[str, str]:
+        return dict(self._warehouse.table(self._snapshot_table(before)).dtypes[1:])
+
+    def _parts(self, before: int | None) -> tuple[str, list[str]]:
+        """Queries for the last snapshot before a batch and for any changes since. `None` includes future changes."""
+        taken, table = self._last_snapshot(before), self._warehouse.qualified(self._snapshot_table(before))
+        snapshot = f"(SELECT *, true AS _replaces, false AS {REMOVED}, {taken}L AS _batch FROM {table})"
         later = f"_batch > {taken}" + ("" if before is None else f" AND _batch < {before}")
-        snapshot = f"(SELECT * FROM {self._snapshots.qualified_name} WHERE _batch = {taken})"
-        changes = f"(SELECT * FROM {self._changes.qualified_name} WHERE {later})"
-        return [snapshot, changes] if taken + 1 < end else [snapshot]
-
-    def _age(self) -> str:
-        return f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _batch DESC)"
-
-    def _latest_versions(self, before: int | None) -> str:
-        snapshot, *changes = self._stored_parts(before)
+        has_changes = taken + 1 < min(self.next_batch, before or self.next_batch)
+        return snapshot, [f"(SELECT * FROM {self._changes.qualified_name} WHERE {later})"] * has_changes
+
+    def _resolved(self, versions: str, before: int | None) -> str:
+        """A query for the rows that remain of all stored versions of some keys."""
+        key, types = ", ".join(self.key), self._types(before)
+        standing = f"""(SELECT *, max(IF(_replaces, _batch, 0)) OVER (PARTITION BY {key}) AS _since FROM ({versions}))
+                       WHERE _batch >= _since AND NOT {REMOVED}"""
+        if not self._combine:
+            return f"SELECT {', '.join(types)} FROM {standing}"
+        combined = {name: f"CAST({how}({name}) AS {types[name]}) AS {name}" for name, how in self._combine.items()}
+        return f"SELECT {', '.join(combined.get(name, name) for name in types)} FROM {standing} GROUP BY {key}"
+
+    def _current(self, before: int | None) -> str:
+        snapshot, changes = self._parts(before)
+        stored = f"SELECT {', '.join(self._types(before))} FROM {snapshot}"
         if not changes:
-            return f"SELECT * EXCEPT (_batch) FROM {snapshot}"
-        same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in self.key)
-        return f"""SELECT * EXCEPT (_batch) FROM {snapshot} AS old ANTI JOIN {changes[0]} AS new ON {same_key}
-                   UNION ALL
-                   SELECT * EXCEPT (_batch, _age) FROM (SELECT *, {self._age()} AS _age FROM {changes[0]})
-                   WHERE _age = 1"""
-
-    def _visible(self, before: int | None) -> str:
-        return f"SELECT * EXCEPT ({REMOVED}) FROM ({self._latest_versions(before)}) WHERE NOT {REMOVED}"
-
-    def _publish(self) -> None:
-        query = self._visible(before=None)
-        if query != self._published_query:
-            self._warehouse.publish_view(self.name, query)
-            self._published_query = query
+            return stored
+        touched = f"SELECT * FROM {snapshot} SEMI JOIN {changes[0]} USING (_hash) UNION ALL {changes[0]}"
+        return f"{stored} ANTI JOIN {changes[0]} USING (_hash) UNION ALL {self._resolved(touched, before)}"

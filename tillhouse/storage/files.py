@@ -38,7 +38,26 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, target = locate(spark, folder)
     if not file_system.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+    # The paths cross from the JVM as one string, however many there are.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(target))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, target = locate(spark, folder)
+    return file_system.getContentSummary(target).getLength()
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file."""
+    file_system, target = locate(spark, path)
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
 
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
@@ -63,3 +82,19 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def _records_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in names_in(spark, folder) if name.endswith(".json")]
+
+
+def add_record(spark: SparkSession, folder: str, record: dict[str, Any]) -> None:
+    """Write the next of a folder's records, with its `number`."""
+    number = len(_records_in(spark, folder))
+    write_record(spark, f"{folder}/{number:010d}.json", {"number": number, **record})
+
+
+def last_record(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+    """What `add_record` last wrote to the folder; `None` if nothing."""
+    names = _records_in(spark, folder)
+    return read_record(spark, f"{folder}/{names[-1]}") if names else None

@@ -4,40 +4,39 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.storage import files
 
-FOLDER_NAME = re.compile(r"(\d{10})-[0-9a-f]{8}")
+MARK = re.compile(r"(?P<folder>(?P<number>\d{10})-[0-9a-f]{8})\.(?P<label>.*)done")
 
 
 class NumberedFolders:
     """The finished writes under one root folder, for one writer at a time.
 
-    Every attempt goes to a new folder, and counts only once Spark has marked it with `_SUCCESS`. Nothing is
-    overwritten, so a stop at any moment loses nothing and shows nothing half-written.
+    Every attempt goes to a new folder, and counts only once a mark stands beside it, so one listing finds them all.
+    Nothing is overwritten: a stop at any moment loses nothing and shows nothing half-written.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root
-        self.finished: dict[int, str] = {
-            int(match[1]): f"{root}/{name}"
-            for name in files.names_in(spark, root)
-            if (match := FOLDER_NAME.fullmatch(name)) and files.exists(spark, f"{root}/{name}/_SUCCESS")
-        }
+        self._spark = spark
+        marks = list(filter(None, map(MARK.fullmatch, files.names_in(spark, root))))
+        self.finished = {int(mark["number"]): f"{root}/{mark['folder']}" for mark in marks}
+        self.labels = {int(mark["number"]): mark["label"] for mark in marks}
 
     @property
     def next_number(self) -> int:
         """The number after the greatest finished one; 0 at first."""
         return max(self.finished, default=-1) + 1
 
-    def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Store the rows under `number`, unless that number is already finished, and return its folder."""
+    def write(self, number: int, fill: Callable[[str], str | None]) -> str:
+        """Have `fill` write a new folder, unless `number` is finished, and return its folder. `fill` may give a label."""
         if number not in self.finished:
             folder = f"{self.root}/{number:010d}-{uuid.uuid4().hex[:8]}"
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(folder, partitionBy=list(partition_by) or None)
-            self.finished[number] = folder
+            label = fill(folder) or ""
+            files.write_record(self._spark, f"{folder}.{label}done", {})
+            self.finished[number], self.labels[number] = folder, label
         return self.finished[number]

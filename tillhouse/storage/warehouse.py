@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import copy
+import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +26,17 @@ def require_identifier(name: str) -> str:
     return name
 
 
+@dataclass(frozen=True)
+class Version:
+    """One full content of a table: its `number` among them, its files, and the `notes` it was shown with."""
+
+    number: int
+    folder: str
+    columns: StructType
+    partition_by: Sequence[str]
+    notes: Mapping[str, Any]
+
+
 class Warehouse:
     """A schema in Spark's catalog, created if absent, and the folder that holds its tables.
 
@@ -42,45 +57,110 @@ class Warehouse:
         """An empty warehouse for a trial run. It has a schema of its own, and its files end with the session."""
         return cls(spark, f"trial_{uuid.uuid4().hex[:12]}", scratch_folder(spark))
 
+    def at(self, location: str) -> Warehouse:
+        """The same schema, for tables whose files lie in another folder."""
+        other = copy.copy(self)
+        other.location = location
+        return other
+
     def qualified(self, name: str) -> str:
         """The name of a table or view of this warehouse, as SQL spells it."""
         return f"`{self.schema}`.`{require_identifier(name)}`"
 
     def folder(self, name: str) -> str:
-        """The folder for everything that is stored under `name`."""
-        return f"{self.location}/{require_identifier(name)}"
+        """The folder for everything that is stored under `name`.
+
+        Dropping a managed table deletes the folder with its name. No table's name has a dot, so none can own this one.
+        """
+        return f"{self.location}/{require_identifier(name)}.files"
+
+    def has(self, name: str) -> bool:
+        """Whether the catalog has a table or view of this name."""
+        return self.spark.catalog.tableExists(self.qualified(name))
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
         return self.spark.table(self.qualified(name))
 
+    def _entry(self, name: str) -> dict[str, Any]:
+        if not self.has(name):
+            return {}
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0])
+
+    def shows(self, name: str, folder: str) -> bool:
+        """Whether `name` is a table over this folder."""
+        location = self._entry(name).get("location", "")
+        return urlparse(unquote(location))[1:] == urlparse(unquote(folder))[1:]
+
     def write_version(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write the next version of a table without showing it yet, and return its folder."""
         versions = NumberedFolders(self.spark, self.folder(name))
-        return versions.write(versions.next_number, rows, partition_by)
-
-    @contextmanager
-    def swapping_in(self, name: str, folder: str, columns: StructType, partition_by: Sequence[str]) -> Iterator[str]:
-        """Create an external table under a passing name, for the block to complete, and then give it `name`."""
+        return versions.write(versions.next_number, rows.write.partitionBy(*partition_by).parquet)
+
+    def swap_in(
+        self,
+        name: str,
+        folder: str,
+        columns: StructType,
+        layout: str = "",
+        add_partitions: Callable[[str], None] | None = None,
+    ) -> None:
+        """Create an external table under a passing name, let `add_partitions` complete it, and then give it `name`."""
         table, incoming = self.qualified(name), self.qualified(f"{name}_{uuid.uuid4().hex[:8]}")
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {incoming} ({columns.toNullable().toDDL()}) USING parquet {partitioning} "
+        creator = self.spark
+        if layout and not add_partitions:
+            # Partitions are then found in the folder instead of the catalog, and so move with the folder.
+            creator = self.spark.newSession()
+            creator.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+        creator.sql(
+            f"CREATE TABLE {incoming} ({columns.toNullable().toDDL()}) USING parquet {layout} "
             f"LOCATION {string_literal(folder)}"
         )
-        yield incoming
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if add_partitions:
+            add_partitions(incoming)
+        if kind := self._entry(name).get("type"):
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
         self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
 
     def register(self, name: str, folder: str, columns: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Make `name` an external table over finished Parquet files, in place of what it named before."""
-        with self.swapping_in(name, folder, columns, partition_by) as incoming:
-            if partition_by:
-                self.spark.sql(f"ALTER TABLE {incoming} RECOVER PARTITIONS")
-
-    def replace_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make `name` an external table over finished Parquet files, in place of what it named before.
+
+        If that was such a table with the same columns, this is one step in the catalog, and readers never miss it.
+        """
+        entry = self._entry(name)
+        layout = (entry.get("type"), entry.get("provider"), entry.get("partition_columns", []))
+        types = {column.name: column.dataType.simpleString() for column in columns}
+        in_order = [(column, types[column]) for column in (*(x for x in types if x not in partition_by), *partition_by)]
+        can_move = layout == ("EXTERNAL", "parquet", list(partition_by)) and "partition_provider" not in entry
+        if can_move and self.table(name).dtypes == in_order:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {string_literal(folder)}")
+        else:
+            self.swap_in(name, folder, columns, f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else "")
+
+    def show(self, name: str, folder: str, columns: StructType, partition_by: Sequence[str] = (), **notes: Any) -> None:
+        """`register` the files as the table's next version, and record that beside them, in case the catalog is lost."""
+        record = {"folder": folder, "columns": columns.jsonValue(), "partition_by": partition_by, "notes": notes}
+        files.add_record(self.spark, self.folder(name), record)
+        self.register(name, folder, columns, partition_by)
+
+    def last_version(self, name: str) -> Version | None:
+        """The version of a table that was shown last, if any."""
+        record = files.last_record(self.spark, self.folder(name))
+        return record and Version(**record | {"columns": StructType.fromJson(record["columns"])})
+
+    def adopt(self, name: str, partition_by: Sequence[str] = ()) -> Version:
+        """The last version of a table. If another program has written the table since, its rows become a version."""
+        version = self.last_version(name)
+        if self._entry(name).get("type", "VIEW") != "VIEW" and not (version and self.shows(name, version.folder)):
+            self.replace_table(name, self.table(name), partition_by)
+            version = self.last_version(name)
+        if version is None:
+            raise LookupError(f"{self.qualified(name)} has not been built.")
+        return version
+
+    def replace_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
         """Replace a table in full, and return the stored rows."""
-        self.register(name, self.write_version(name, rows, partition_by), rows.schema, partition_by)
+        self.show(name, self.write_version(name, rows, partition_by), rows.schema, partition_by, **notes)
         return self.table(name).select(*rows.columns)
 
     def replace_tables(self, tables: Mapping[str, Sequence[str]], rows: DataFrame, destination: str) -> list[DataFrame]:
@@ -89,9 +169,13 @@ class Warehouse:
         for name, columns in tables.items():
             folder = f"{version}/{destination}={name}"
             files.make_folder(self.spark, folder)
-            self.register(name, folder, rows.select(*columns).schema)
+            self.show(name, folder, rows.select(*columns).schema)
         return [self.table(name) for name in tables]
 
     def publish_view(self, name: str, query: str) -> None:
-        """Create or replace a catalog view."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        """Create a catalog view or change it in one step. It may take the place of an external table, whose files stay."""
+        entry = self._entry(name)
+        if entry.get("type") == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        if entry.get("view_text") != query.strip():
+            self.spark.sql(f"{'ALTER' if entry.get('type') == 'VIEW' else 'CREATE'} VIEW {self.qualified(name)} AS {query}")

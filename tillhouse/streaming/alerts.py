@@ -10,11 +10,7 @@ COLUMNS = ("message_id", "product_sk", "sale_date", "quantity")
 
 
 def sale_alerts(lines: DataFrame, slow_mover_mart: DataFrame) -> DataFrame:
-    """The lines whose product the stored slow-mover mart flags, or does not know.
-
-    Call this per micro-batch. There Spark can split the lines of a best seller among tasks, which it cannot do in a
-    join inside a stateful stream.
-    """
+    """The lines whose product the stored slow-mover mart flags, or does not know."""
     products = slow_mover_mart.select("product_sk", "is_slow_mover", "last_sold_date")
     matched = having_all(lines, "product_sk").join(products, "product_sk", "left")
     return matched.where("is_slow_mover IS NOT FALSE").selectExpr(

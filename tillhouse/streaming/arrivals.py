@@ -7,16 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.fact import sale_columns
 from tillhouse.operators.frames import aggregate
 from tillhouse.storage.batch_tables import AppendTable
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.deliveries import MESSAGE_COLUMNS, once_each
 
 ALLOWED_DELAY = timedelta(hours=24)
 WINDOW_LENGTH = "60 minutes"
 WINDOW_STEP = "15 minutes"
-WINDOW_KEY = ("store_sk", "window_start")
+WINDOW_KEY = ("window_start", "window_end", "store_sk")
+WINDOW_COLUMNS = ("store_sk", "transaction_timestamp", "total_amount")
 
 _DELAY_SECONDS = "(unix_micros(received_at) - unix_micros(transaction_timestamp)) * 0.000001BD"
 _STATUS = f"""CASE WHEN transaction_timestamp IS NULL THEN 'undated'
@@ -39,16 +38,10 @@ class ArrivalRouter:
         self.diverted.append(batch, judged.where("status <> 'on_time'"))
 
 
-def store_windows(feed: DataFrame, horizon: timedelta | None = None) -> DataFrame:
-    """A running aggregate of each store's lines and takings in sliding windows, from the lines that are on time.
-
-    Such a line is never dated after its receipt, so a wrong till clock cannot push the watermark ahead.
-    """
-    lines = sale_columns(feed, [*MESSAGE_COLUMNS, "store_sk", "transaction_timestamp", "total_amount"], MESSAGE_COLUMNS)
-    on_time = lines.where(f"store_sk IS NOT NULL AND {_STATUS} = 'on_time'")
-    sale_horizon = None if horizon is None else horizon + ALLOWED_DELAY
+def store_windows(lines: DataFrame) -> DataFrame:
+    """Each store's number of lines and takings in sliding windows, from those of the lines that are on time."""
     windows = aggregate(
-        once_each(on_time, ["message_id"], sale_horizon, clock="transaction_timestamp"),
+        lines.where(f"store_sk IS NOT NULL AND {_STATUS} = 'on_time'"),
         ["store_sk", F.window("transaction_timestamp", WINDOW_LENGTH, WINDOW_STEP)],
         line_count="count(*)",
         revenue="sum(total_amount)",

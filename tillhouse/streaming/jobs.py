@@ -1,44 +1,34 @@
 """Jobs that read a data folder's feed or uploads as a stream, and return the live table once it has caught up.
 
 Run again on the same `warehouse`, a job reads only the files that have landed since. With `every`, such as
-`"1 minute"`, it keeps running instead. A `horizon` bounds its state, as `tillhouse.streaming.deliveries` explains;
-give it from a stream's first run on, or never.
+`"1 minute"`, it keeps running instead. Every message counts once, however late it or a copy of it comes.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental.basket_pairs import PairCounts
-from tillhouse.models import slow_movers
+from tillhouse.incremental.basket_pairs import PAIR, PAIR_COMBINE, touched_items
+from tillhouse.incremental.feed import Ledger
+from tillhouse.incremental.kpis import DAILY_COMBINE, DAILY_FIGURES_QUERY, daily_gains
+from tillhouse.models import basket_pairs, kpis, slow_movers
 from tillhouse.models.fact import FACT_COLUMNS
-from tillhouse.models.kpis import DAY_AND_CATEGORY
 from tillhouse.models.readers import read_sales
-from tillhouse.sources.tables import stream_feed, stream_table
+from tillhouse.sources.tables import stream_table
 from tillhouse.storage.batch_tables import AppendTable, KeyedTable
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import alerts, arrivals, profiles, sessions
-from tillhouse.streaming.daily_kpis import daily_totals
-from tillhouse.streaming.deliveries import MESSAGE_COLUMNS, new_lines
-from tillhouse.streaming.running import start_appending, start_updating
+from tillhouse.streaming.running import follow_feed, start
 from tillhouse.streaming.uploads import UploadLoader
 
 
 def stream_fact_sales(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    every: str | None = None,
-    horizon: timedelta | None = None,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Clean and key sale lines as they arrive, and append each to `live_fact_sales` exactly once."""
-    warehouse, name = warehouse or Warehouse.scratch(spark), "live_fact_sales"
-    lines = new_lines(stream_feed(spark, data_dir), [*MESSAGE_COLUMNS, *FACT_COLUMNS], horizon)
-    start_appending(lines, warehouse, name, every).awaitTermination()
-    spark.catalog.refreshTable(warehouse.qualified(name))
-    return warehouse.table(name)
+    fact = Ledger(warehouse or Warehouse.scratch(spark), "live_fact_sales", FACT_COLUMNS)
+    follow_feed(data_dir, fact, every=every).awaitTermination()
+    return fact.read()
 
 
 def stream_csv_ingest(
@@ -47,115 +37,91 @@ def stream_csv_ingest(
     """Load each CSV upload into `uploaded_sales` as it arrives, and give the load log."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "uploaded_sales"
     loader = UploadLoader(warehouse, name)
-    # A micro-batch may be one file of many uploads, and parsing them costs far more than dealing them out.
-    uploads = stream_table(spark, data_dir, "csv_files").repartition(spark.sparkContext.defaultParallelism, "file_id")
-    start_updating(uploads, loader.take, warehouse, name, every).awaitTermination()
+    start(stream_table(spark, data_dir, "csv_files"), loader.take, warehouse, name, every).awaitTermination()
     return loader.load_log.read()
 
 
 def stream_daily_kpis(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    every: str | None = None,
-    horizon: timedelta | None = None,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep transactions, revenue and units per sale date and category in `live_daily_kpis`, late lines included."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    days = KeyedTable(warehouse, "live_daily_kpis", DAY_AND_CATEGORY)
-    totals = daily_totals(stream_feed(spark, data_dir), horizon)
-    start_updating(totals, days.replace, warehouse, days.name, every).awaitTermination()
-    return days.read()
+    warehouse, name = warehouse or Warehouse.scratch(spark), "live_daily_kpis"
+    ledger = Ledger(warehouse, f"{name}_lines", kpis.COLUMNS)
+    days = KeyedTable(warehouse, f"{name}_tallies", kpis.DAY_AND_CATEGORY, DAILY_COMBINE)
+    query = DAILY_FIGURES_QUERY.format(tallies=days.qualified_name)
+
+    def take(batch: int, _: DataFrame) -> None:
+        days.add(batch, daily_gains(*ledger.with_same_days(batch)))
+        warehouse.publish_view(name, query)
+
+    follow_feed(data_dir, ledger, take, every).awaitTermination()
+    warehouse.publish_view(name, query)
+    return warehouse.table(name)
 
 
 def stream_store_windows(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    every: str | None = None,
-    horizon: timedelta | None = None,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each store's takings over an hour, every quarter of an hour, in `live_store_windows`."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    windows = KeyedTable(warehouse, "live_store_windows", arrivals.WINDOW_KEY)
-    takings = arrivals.store_windows(stream_feed(spark, data_dir), horizon)
-    start_updating(takings, windows.replace, warehouse, windows.name, every).awaitTermination()
+    warehouse, name = warehouse or Warehouse.scratch(spark), "live_store_windows"
+    windows = KeyedTable(warehouse, name, arrivals.WINDOW_KEY, {"line_count": "sum", "revenue": "sum"})
+
+    def take(batch: int, lines: DataFrame) -> None:
+        windows.add(batch, arrivals.store_windows(lines))
+
+    follow_feed(data_dir, Ledger(warehouse, f"{name}_lines", arrivals.WINDOW_COLUMNS), take, every).awaitTermination()
     return windows.read()
 
 
 def stream_late_sales(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    every: str | None = None,
-    horizon: timedelta | None = None,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Divert the lines that arrive over a day late, carry a future time or have no readable time, and list them."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "live_arrivals"
     router = arrivals.ArrivalRouter(warehouse, name)
-    lines = new_lines(stream_feed(spark, data_dir), [*MESSAGE_COLUMNS, *FACT_COLUMNS], horizon)
-    start_updating(lines, router.take, warehouse, name, every).awaitTermination()
+    follow_feed(data_dir, Ledger(warehouse, f"{name}_lines", FACT_COLUMNS), router.take, every).awaitTermination()
     return router.diverted.read().select(
         "message_id", "status", "received_at", "transaction_timestamp", "delay_seconds", "store_sk", "total_amount"
     )
 
 
 def stream_customer_profiles(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    every: str | None = None,
-    horizon: timedelta | None = None,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each customer's activity span, spend and favourite category in `live_customer_profiles`."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "live_customer_profiles"
     customers = profiles.CustomerProfiles(warehouse, name)
-    totals = profiles.category_totals(new_lines(stream_feed(spark, data_dir), profiles.COLUMNS, horizon))
-    start_updating(totals, customers.take, warehouse, name, every).awaitTermination()
-    return customers.profiles.read()
+    follow_feed(data_dir, Ledger(warehouse, f"{name}_lines", profiles.COLUMNS), customers.take, every).awaitTermination()
+    return customers.publish()
 
 
 def stream_shopping_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    every: str | None = None,
-    horizon: timedelta | None = None,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Gather each customer's lines into trips without a pause of over 30 minutes, in `live_shopping_sessions`."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "live_shopping_sessions"
     trips = sessions.ShoppingSessions(warehouse, name)
-    lines = new_lines(stream_feed(spark, data_dir), sessions.COLUMNS, horizon)
-    start_updating(lines, trips.take, warehouse, name, every).awaitTermination()
-    return trips.sessions.read()
+    follow_feed(data_dir, Ledger(warehouse, f"{name}_lines", sessions.COLUMNS), trips.take, every).awaitTermination()
+    return trips.publish()
 
 
 def stream_basket_pairs(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    every: str | None = None,
-    horizon: timedelta | None = None,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the counts of products bought together in `live_basket_pairs`, however far apart a basket arrives."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "live_basket_pairs"
-    ledger, pairs = AppendTable(warehouse, f"{name}_lines"), PairCounts(warehouse, name)
+    ledger = Ledger(warehouse, f"{name}_lines", basket_pairs.COLUMNS)
+    pairs = KeyedTable(warehouse, name, PAIR, PAIR_COMBINE)
 
-    def take(batch: int, lines: DataFrame) -> None:
-        ledger.append(batch, lines)
-        pairs.catch_up(ledger)
+    def take(batch: int, _: DataFrame) -> None:
+        pairs.add(batch, basket_pairs.product_pairs(touched_items(*ledger.with_same_days(batch)), "counted"))
 
-    lines = new_lines(stream_feed(spark, data_dir), PairCounts.COLUMNS, horizon)
-    start_updating(lines, take, warehouse, name, every).awaitTermination()
-    return pairs.table.read().drop("added_count")
+    follow_feed(data_dir, ledger, take, every).awaitTermination()
+    return pairs.read()
 
 
 def stream_slow_mover_sales(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    every: str | None = None,
-    horizon: timedelta | None = None,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Append to `live_sale_alerts` each line that sells a slow mover or a product that the history lacks.
 
@@ -169,6 +135,5 @@ def stream_slow_mover_sales(
     def take(batch: int, lines: DataFrame) -> None:
         raised.append(batch, alerts.sale_alerts(lines, mart.read()))
 
-    lines = new_lines(stream_feed(spark, data_dir), alerts.COLUMNS, horizon)
-    start_updating(lines, take, warehouse, name, every).awaitTermination()
+    follow_feed(data_dir, Ledger(warehouse, f"{name}_lines", alerts.COLUMNS), take, every).awaitTermination()
     return raised.read()

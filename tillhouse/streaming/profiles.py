@@ -13,40 +13,41 @@ from tillhouse.storage.warehouse import Warehouse
 CUSTOMER_AND_CATEGORY = ("customer_sk", "product_category")
 COLUMNS = (*CUSTOMER_AND_CATEGORY, "transaction_timestamp", "total_amount")
 
-
-def category_totals(lines: DataFrame) -> DataFrame:
-    """A running aggregate per customer and category. It is summed in every task first, which tames a house card."""
-    return aggregate(
-        having_all(lines, "customer_sk"),
-        CUSTOMER_AND_CATEGORY,
-        first_at="min(transaction_timestamp)",
-        last_at="max(transaction_timestamp)",
-        lines="count(*)",
-        spend="sum(total_amount)",
-    )
+PROFILES_QUERY = f"""
+    SELECT customer_sk, min(first_at) AS first_seen_at, max(last_at) AS last_seen_at, sum(lines) AS line_count,
+           CAST(sum(spend) AS {MONEY_SUM}) AS total_spent,
+           {favourite("spend")}.product_category AS top_category, {favourite("spend")}.spend AS top_category_spend
+    FROM {{totals}}
+    GROUP BY customer_sk
+"""
 
 
 class CustomerProfiles:
-    """One current row per customer in `profiles`: activity span, lines, spend and favourite category.
+    """One current row per customer in the view `name`: activity span, lines, spend and favourite category.
 
-    A return can dethrone a favourite, so the totals of all of a customer's categories are kept beside it.
+    A return can dethrone a favourite, so what is stored are the totals of each customer and category. A micro-batch
+    only adds to them, summed in every task first, which tames a house card.
     """
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self.profiles = KeyedTable(warehouse, name, ["customer_sk"])
-        self._categories = KeyedTable(warehouse, f"{name}_categories", CUSTOMER_AND_CATEGORY)
-
-    def take(self, batch: int, totals: DataFrame) -> None:
-        """Store the `category_totals` that have changed, and renew the profiles of their customers."""
-        changed = self._categories.replace(batch, totals)
-        profiles = aggregate(
-            self._categories.lookup(changed.select("customer_sk"), before=batch + 1),
-            ["customer_sk"],
-            first_seen_at="min(first_at)",
-            last_seen_at="max(last_at)",
-            line_count="sum(lines)",
-            total_spent=f"CAST(sum(spend) AS {MONEY_SUM})",
-            top_category=f"{favourite('spend')}.product_category",
-            top_category_spend=f"{favourite('spend')}.spend",
+        self._warehouse, self._name = warehouse, name
+        combine = {"first_at": "min", "last_at": "max", "lines": "sum", "spend": "sum"}
+        self._totals = KeyedTable(warehouse, f"{name}_categories", CUSTOMER_AND_CATEGORY, combine)
+
+    def take(self, batch: int, lines: DataFrame) -> None:
+        """Add the lines to the totals."""
+        totals = aggregate(
+            having_all(lines, "customer_sk"),
+            CUSTOMER_AND_CATEGORY,
+            first_at="min(transaction_timestamp)",
+            last_at="max(transaction_timestamp)",
+            lines="count(*)",
+            spend="sum(total_amount)",
         )
-        self.profiles.replace(batch, profiles)
+        self._totals.add(batch, totals)
+        self.publish()
+
+    def publish(self) -> DataFrame:
+        """Publish the view, and return its rows."""
+        self._warehouse.publish_view(self._name, PROFILES_QUERY.format(totals=self._totals.qualified_name))
+        return self._warehouse.table(self._name)

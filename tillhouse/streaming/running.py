@@ -1,76 +1,53 @@
-"""Starting streams that survive a stop. Each keeps its checkpoint in the warehouse, beside the tables it feeds.
+"""Running streams that survive a stop. Each keeps its checkpoint in the warehouse, beside the tables it feeds.
 
 With `every`, such as `"1 minute"`, a stream runs until it is stopped. Otherwise it ends when it has taken all that
 was there at its start. Either way it begins where the stream of the same name last stopped.
+
+No stream keeps state in Spark, which would either grow for ever or drop what comes after a watermark. Repeated
+messages are found in a stored ledger, and running totals are kept in the tables themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import default_settings, is_local
+from tillhouse.incremental.feed import Ledger
+from tillhouse.sources.tables import stream_feed
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.warehouse import Warehouse
 
-_STREAMING = "spark.sql.streaming"
-_CLASSES = "org.apache.spark.sql.execution.streaming"
-
-# On a cluster, state lives on the executors' disks and not on their heaps, and a batch uploads only what it changed.
-CLUSTER_SETTINGS = {
-    f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
-    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+Take = Callable[[int, DataFrame], object]
 
-# On one machine, Hadoop starts shell processes for every checkpoint file, so it gets fewer files and fewer calls.
-LOCAL_SETTINGS = {
-    f"{_STREAMING}.checkpointFileManagerClass": f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager",
-    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.shuffle.partitions": "8",
-}
 
+def start(stream: DataFrame, take: Take, warehouse: Warehouse, name: str, every: str | None = None) -> StreamingQuery:
+    """Pass the number and the rows of each micro-batch to `take`.
 
-def _state_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """A stream keeps the settings that it starts with, so the session need not keep them."""
-    return default_settings(spark, LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS)
+    After a stop, Spark may offer the last batch again under the same number, so `take` must be safe to repeat.
+    """
 
+    def run_batch(rows: DataFrame, batch: int) -> None:
+        # The rows are read back in the warehouse's session, which knows its tables as they are now.
+        with scratch_scope(warehouse.spark):
+            take(batch, materialize(rows, warehouse.spark))
 
-def _writer(stream: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> DataStreamWriter:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.queryName(f"{warehouse.schema}_{name}")
         .option("checkpointLocation", f"{warehouse.folder('_streams')}/{name}")
-        .trigger(**trigger)
+        .trigger(**{"processingTime": every} if every else {"availableNow": True})
+        .foreachBatch(run_batch)
+        .start()
     )
 
 
-def start_appending(stream: DataFrame, warehouse: Warehouse, name: str, every: str | None = None) -> StreamingQuery:
-    """Append the stream to the table `name`. Spark's file sink shows each micro-batch exactly once."""
-    with _state_settings(stream.sparkSession):
-        writer = _writer(stream, warehouse, name, every)
-        return writer.toTable(warehouse.qualified(name), format="parquet", path=warehouse.folder(name))
-
+def follow_feed(data_dir: str, ledger: Ledger, take: Take | None = None, every: str | None = None) -> StreamingQuery:
+    """Add each micro-batch of a data folder's feed to the ledger, and pass its new lines on to `take`."""
 
-def start_updating(
-    stream: DataFrame,
-    take: Callable[[int, DataFrame], object],
-    warehouse: Warehouse,
-    name: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Pass the number and the new or changed rows of each micro-batch to `take`.
-
-    After a stop, Spark may offer the last batch again under the same number, so `take` must be safe to repeat.
-    """
-
-    def run_batch(rows: DataFrame, batch: int) -> None:
-        # Storing the rows commits the batch's state, also when `take` finds that its tables hold the batch already.
-        # They are read back in the warehouse's session, because a stream's own has adaptive execution turned off.
-        with scratch_scope(warehouse.spark):
-            take(batch, materialize(rows, warehouse.spark))
+    def admit(batch: int, messages: DataFrame) -> None:
+        lines = ledger.admit(messages, batch)
+        if take:
+            take(batch, lines)
 
-    with _state_settings(stream.sparkSession):
-        return _writer(stream, warehouse, name, every).outputMode("update").foreachBatch(run_batch).start()
+    return start(stream_feed(ledger.warehouse.spark, data_dir), admit, ledger.warehouse, ledger.name, every)

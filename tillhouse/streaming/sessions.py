@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import MONEY_SUM
-from tillhouse.functions.times import SECONDS_PER_HOUR
+from tillhouse.functions.times import EPOCH, FIRST_GREGORIAN_DAY, SECONDS_PER_DAY
 from tillhouse.operators.frames import aggregate, having_all
 from tillhouse.storage.batch_tables import REMOVED, KeyedTable
 from tillhouse.storage.scratch import materialize
@@ -15,91 +17,108 @@ COLUMNS = ("customer_sk", "transaction_timestamp", "product_sk", "total_amount")
 
 LONGEST_PAUSE_SECONDS = 30 * 60
 
-SESSION_KEY = ("customer_sk", "session_start")
-SESSION_SPAN = (*SESSION_KEY, "session_end")
+# A session keeps the start that it first had as its name, however far it grows.
+SESSION = ("opened_at", "customer_sk")
+
+SESSIONS_QUERY = """
+    SELECT customer_sk, session_start, session_end, line_count, product_count, product_count > 1 AS is_multi_item, revenue
+    FROM {sessions}
+"""
 
 
-def merge_sessions(pieces: DataFrame) -> DataFrame:
-    """Join pieces of sessions that overlap or nearly touch.
+def with_heirs(pieces: DataFrame) -> DataFrame:
+    """Stored sessions and new minutes, which have no `opened_at`, each with the `heir`: the session it ends up in.
 
-    Both the pieces and the result have a `SESSION_SPAN`, a `product_sk`, and that product's `lines` and `spend`.
-    Only a customer's distinct spans are sorted. Tills count in minutes, so the clock bounds their number.
+    Of pieces that overlap or nearly touch, the stored one with the most products inherits the rest. Sessions that no
+    new minute reaches are left out. Tills count in minutes, so the clock bounds the pieces that are sorted together.
     """
-    in_order = "PARTITION BY customer_sk ORDER BY session_start, session_end"
+    in_order = "PARTITION BY customer_sk ORDER BY session_start, session_end, opened_at"
     reached = f"max(session_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     continues = f"unix_seconds(session_start) - unix_seconds({reached}) <= {LONGEST_PAUSE_SECONDS}"
-    spans = (
-        pieces.select(*SESSION_SPAN)
-        .distinct()
-        .selectExpr("*", f"IF({continues}, NULL, session_start) AS opening")
+    merged = "OVER (PARTITION BY customer_sk, merged_start)"
+    return (
+        pieces.selectExpr("*", f"IF({continues}, NULL, session_start) AS opening")
         .selectExpr("*", f"max(opening) OVER ({in_order}) AS merged_start")
-        .selectExpr("*", "max(session_end) OVER (PARTITION BY customer_sk, merged_start) AS merged_end")
-    )
-    merged = aggregate(
-        pieces.join(spans, list(SESSION_SPAN)),
-        ["customer_sk", "merged_start", "merged_end", "product_sk"],
-        lines="sum(lines)",
-        spend=f"CAST(sum(spend) AS {MONEY_SUM})",
+        .selectExpr(
+            *pieces.columns,
+            f"coalesce((max(struct(product_count, opened_at)) {merged}).opened_at, merged_start) AS heir",
+            f"bool_or(opened_at IS NULL) {merged} AS is_touched",
+        )
+        .where("is_touched")
     )
-    return merged.withColumnsRenamed({"merged_start": "session_start", "merged_end": "session_end"})
 
 
-def _summaries(contents: DataFrame) -> DataFrame:
-    return aggregate(
-        contents,
-        [*SESSION_SPAN, REMOVED],
-        line_count="sum(lines)",
-        product_count="count(product_sk)",
-        is_multi_item="count(product_sk) > 1",
-        revenue=f"CAST(sum(spend) AS {MONEY_SUM})",
-    )
+def _overlapping(start: str, end: str, times: DataFrame, margin: int = 0) -> str:
+    """A filter that Parquet can push down: the span comes within `margin` seconds of a day of the one-column times."""
+    days = times.toDF("time").selectExpr(f"collect_set(floor(unix_seconds(time) / {SECONDS_PER_DAY}))").first()[0]
+    conditions = []
+    for _, run in groupby(enumerate(sorted(days)), lambda pair: pair[1] - pair[0]):
+        consecutive = [day for _, day in run]
+        low, high = consecutive[0] * SECONDS_PER_DAY - margin, (consecutive[-1] + 1) * SECONDS_PER_DAY + margin
+        is_ancient = low < (FIRST_GREGORIAN_DAY - EPOCH).total_seconds() + SECONDS_PER_DAY
+        conditions.append(f"({is_ancient} OR {end} >= timestamp_seconds({low})) AND {start} < timestamp_seconds({high})")
+    return " OR ".join(conditions) or "false"
 
 
 class ShoppingSessions:
-    """One current row per session in `sessions`. A late line may extend a session or join two into one.
+    """One current row per session in the view `name`. A late line may extend a session or join two into one.
 
-    Each session's products are kept as rows of their own, so distinct counts stay exact when sessions merge.
-    Spark's session windows would hold them in one row, and show a session only once no late line can reach it.
+    Each session's products are rows of their own, so distinct counts stay exact. A micro-batch writes only the products
+    that a session gains, so that of a house card, which never pauses, is not written again.
     """
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self.sessions = KeyedTable(warehouse, name, SESSION_KEY)
-        self._contents = KeyedTable(warehouse, f"{name}_contents", [*SESSION_KEY, "product_sk"])
+        self._warehouse, self._name = warehouse, name
+        self._sessions = KeyedTable(warehouse, f"{name}_spans", SESSION, found_by=["customer_sk"])
+        self._contents = KeyedTable(warehouse, f"{name}_contents", [*SESSION, "product_sk"], found_by=SESSION)
 
     def take(self, batch: int, lines: DataFrame) -> None:
-        """Replace the sessions near the lines by what they and the lines merge into."""
-        pieces = having_all(lines, "customer_sk", "transaction_timestamp").selectExpr(
-            "customer_sk",
-            "transaction_timestamp AS session_start",
-            "transaction_timestamp AS session_end",
-            "product_sk",
-            "1L AS lines",
-            "total_amount AS spend",
+        """Merge the lines with the sessions near them."""
+        lines = having_all(lines, "customer_sk", "transaction_timestamp").selectExpr(
+            "customer_sk", "transaction_timestamp AS session_start", "product_sk", "total_amount"
         )
-        if batch:
-            nearby = self._contents.lookup(materialize(self._sessions_near(pieces, batch)), batch)
-            reopened = materialize(nearby.where(f"NOT {REMOVED}").drop(REMOVED))
-            pieces = pieces.unionByName(reopened)
-        else:
-            reopened = pieces.where("false")
-        merged = merge_sessions(pieces).selectExpr("*", f"false AS {REMOVED}")
-        replaced = reopened.selectExpr(*self._contents.key, f"true AS {REMOVED}")
-        changes = merged.unionByName(replaced, allowMissingColumns=True)
-        self.sessions.replace(batch, _summaries(self._contents.replace(batch, changes)))
-
-    def _sessions_near(self, pieces: DataFrame, batch: int) -> DataFrame:
-        """The keys of the stored sessions that, with a pause on either side, reach into an hour with a new piece."""
-
-        def hour(instant: str, shift: int = 0) -> str:
-            return f"floor((unix_seconds({instant}) + {shift}) / {SECONDS_PER_HOUR})"
-
-        hours = pieces.selectExpr("customer_sk", f"{hour('session_start')} AS hour").distinct()
-        first, last = hour("session_start", -LONGEST_PAUSE_SECONDS), hour("session_end", LONGEST_PAUSE_SECONDS)
-        return (
-            self.sessions.lookup(pieces.select("customer_sk").distinct(), batch)
-            .where(f"NOT {REMOVED}")
-            .selectExpr(*SESSION_KEY, f"explode(sequence({first}, {last})) AS hour")
-            .join(hours, ["customer_sk", "hour"], "semi")
-            .select(*SESSION_KEY)
-            .distinct()
+        pieces = materialize(with_heirs(self._pieces(batch, lines)))
+        gained = materialize(self._gained_products(batch, lines, pieces))
+        self._contents.replace(batch, gained)
+
+        own_products = "IF(opened_at = heir, product_count, 0) AS product_count"
+        parts = pieces.selectExpr("heir AS opened_at", own_products, "* EXCEPT (opened_at, product_count)")
+        merged = aggregate(
+            parts.unionByName(gained.selectExpr(*SESSION, "1L AS product_count"), allowMissingColumns=True),
+            SESSION,
+            session_start="min(session_start)",
+            session_end="max(session_end)",
+            line_count="sum(line_count)",
+            product_count="sum(product_count)",
+            revenue=f"CAST(sum(revenue) AS {MONEY_SUM})",
+            **{REMOVED: "false"},
         )
+        absorbed = pieces.where("opened_at <> heir").selectExpr(*merged.columns[:-1], "true")
+        self._sessions.replace(batch, merged.union(absorbed))
+        self.publish()
+
+    def publish(self) -> DataFrame:
+        """Publish the view, and return its rows."""
+        self._warehouse.publish_view(self._name, SESSIONS_QUERY.format(sessions=self._sessions.qualified_name))
+        return self._warehouse.table(self._name)
+
+    def _pieces(self, batch: int, lines: DataFrame) -> DataFrame:
+        minutes = aggregate(lines, ["customer_sk", "session_start"], line_count="count(*)", revenue="sum(total_amount)")
+        pieces = minutes.selectExpr(
+            "*", "session_start AS session_end", "0L AS product_count", "CAST(NULL AS TIMESTAMP_LTZ) AS opened_at"
+        )
+        if not batch:
+            return pieces
+        nearby = _overlapping("session_start", "session_end", lines.select("session_start"), LONGEST_PAUSE_SECONDS)
+        return pieces.unionByName(self._sessions.lookup(lines.select("customer_sk").distinct(), batch, nearby))
+
+    def _gained_products(self, batch: int, lines: DataFrame, pieces: DataFrame) -> DataFrame:
+        minutes = pieces.where("opened_at IS NULL").select("customer_sk", "session_start", "opened_at", "heir")
+        products = having_all(lines, "product_sk").join(minutes, ["customer_sk", "session_start"])
+        if batch:
+            stored = having_all(pieces, "opened_at").select(*SESSION, "heir")
+            same_days = _overlapping("opened_at", "opened_at", stored.select("opened_at"))
+            held = self._contents.lookup(stored.select(*SESSION), batch, same_days).join(stored, list(SESSION))
+            products = products.unionByName(held, allowMissingColumns=True)
+        by_heir = aggregate(products, ["heir", "customer_sk", "product_sk"], is_held="bool_or(opened_at <=> heir)")
+        return by_heir.where("NOT is_held").selectExpr("heir AS opened_at", "customer_sk", "product_sk")

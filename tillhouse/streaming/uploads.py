@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillhouse.models.staging import clean_sales, stage_sales
 from tillhouse.operators.frames import aggregate
-from tillhouse.sources.uploads import check_uploads, rejected_uploads, upload_sale_lines
+from tillhouse.sources.uploads import LINE_COLUMNS, REJECT_COLUMNS, lines_or_rejections
 from tillhouse.storage.batch_tables import AppendTable
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -24,8 +25,9 @@ class UploadLoader:
 
     def take(self, batch: int, uploads: DataFrame) -> None:
         """Load one micro-batch. The log is written last, from what the other two tables really hold."""
-        rejected = self.rejected.append(batch, rejected_uploads(check_uploads(uploads)))
-        stored = self.sale_lines.append(batch, upload_sale_lines(uploads))
+        judged = materialize(lines_or_rejections(uploads))
+        rejected = self.rejected.append(batch, judged.where("status <> 'ok'").select(*REJECT_COLUMNS))
+        stored = self.sale_lines.append(batch, judged.where("status = 'ok'").select(*LINE_COLUMNS))
         sales = clean_sales(stage_sales(stored, ["file_id"]), ["file_id"])
         entries = (
             uploads.join(rejected.select("file_id", "status"), "file_id", "left")
