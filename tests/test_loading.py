@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows
 from tests.made_up import CSV_HEADER, INFINITY, NAN, frame, line, utc
 from tillhouse.models.fact import sales_fact
 from tillhouse.sources import uploads
+from tillhouse.sources.csv_records import read_records
 from tillhouse.sources.loading import load_export, load_uploads
 from tillhouse.sources.tables import SCHEMAS, read_uploads
 
@@ -26,6 +27,10 @@ def upload_table(spark, contents):
     return frame(spark, rows, SCHEMAS["csv_files"])
 
 
+def accepted_lines(table):
+    return uploads.lines_or_rejections(table).where("status = 'ok'")
+
+
 def test_a_load_creates_the_default_schema_and_replaces_the_table(spark, tmp_path):
     export = str(tmp_path / "sales.parquet")
     pq.write_table(pa.table({" Unit Price ": [1.5, NAN, INFINITY], "Till.No": pa.array([1, 2, 3], "int32")}), export)
@@ -48,7 +53,7 @@ def test_ids_with_gaps_keep_their_keys(spark, tmp_path, warehouse):
     lines = [line(), line(customerid=None, productid=None)]
     content = io.StringIO()
     csv.writer(content).writerows([lines[0].keys(), *(row.values() for row in lines)])
-    loaded = load_export(spark, csv_file(tmp_path, content.getvalue()), warehouse.schema, quoted_line_breaks=False)
+    loaded = load_export(spark, csv_file(tmp_path, content.getvalue()), warehouse.schema, csv_types={})
     assert_same_rows(sales_fact(loaded.rows), sales_fact(frame(spark, lines)))
 
 
@@ -59,6 +64,9 @@ def test_ids_with_gaps_keep_their_keys(spark, tmp_path, warehouse):
         ("sales.txt", "a\n1", "neither"),
         ("sales.csv", "A b,a_b\n1,2", "a_b"),
         ("sales.csv", "a,b\n1,2,3", "more fields"),
+        ("sales.csv", "a,b\n1,2,,9\n", "more fields"),
+        ("sales.csv", 'a,b\n1,"x\n2,y\n3,z\n4,w\n', "never closes"),
+        ("sales.csv", 'a,b\n1,"x"y\n', "after a closing quote"),
         ("sales.csv", "", "no header"),
     ],
 )
@@ -69,6 +77,26 @@ def test_a_bad_export_leaves_the_table_alone(spark, tmp_path, warehouse, name, c
     assert warehouse.table("transactions_raw").count() == 2
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_file_is_read_exactly_wherever_its_splits_fall(spark, tmp_path, settings, line_end):
+    rng = random.Random(1)
+    pieces = ["a", "é", " ", ",", '"', '",', "\\", line_end, "\r", f"plain{line_end}" * 60]
+    rows = [[str(n), *("".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(2))] for n in range(40)]
+    content = io.StringIO()
+    csv.writer(content, lineterminator=line_end).writerows(rows)
+    settings({"spark.sql.files.maxPartitionBytes": "150"})
+    records = read_records(spark, csv_file(tmp_path, content.getvalue()))
+    assert [record.fields for record in records.orderBy("place").collect()] == rows
+    assert records.select("place.split").distinct().count() > 10
+
+
+def test_sale_columns_keep_their_types_in_a_csv_file_and_replace_a_foreign_table(spark, tmp_path, warehouse):
+    spark.range(5).write.saveAsTable(warehouse.qualified("transactions_raw"))
+    content = "CustomerID,Quantity,Price\n9223372036854775807,NaN,1.50\n,,\n"
+    rows = load_export(spark, csv_file(tmp_path, content), warehouse.schema).rows
+    assert sorted(rows.collect(), key=str) == [(2**63 - 1, None, "1.50"), (None, None, None)]
+
+
 def test_the_files_of_a_folder_must_share_their_header(spark, tmp_path, warehouse):
     folder = tmp_path / "sales.csv"
     folder.mkdir()
@@ -120,14 +148,14 @@ def test_random_uploads_are_read_as_by_a_strict_csv_reader(spark):
     table = upload_table(spark, [f"{','.join(names)}\n{body}" for body in bodies])
     assert set(statuses.values()) == {"ok", "long_record", "bad_quoting"}
     assert dict(uploads.check_uploads(table).select("file_id", "status").collect()) == statuses
-    texts = uploads.upload_sale_lines(table).select("file_id", *names[:7]).fillna("")
+    texts = accepted_lines(table).select("file_id", *names[:7]).fillna("")
     assert sorted(texts.collect()) == sorted(records)
 
 
 def test_one_huge_upload_is_shared_among_tasks(spark, many_partitions):
     record = f'1,2,3,4,5,6,"{"x" * 100}",8,9,10\n'
-    count = uploads.LARGE_UPLOAD_BYTES // len(record) + 1
-    lines = uploads.upload_sale_lines(upload_table(spark, [f"{CSV_HEADER}\n{record * count}"]))
+    count = 30 * uploads.RECORDS_PER_SLICE
+    lines = accepted_lines(upload_table(spark, [f"{CSV_HEADER}\n{record * count}"]))
     per_task = [row["count"] for row in lines.selectExpr("spark_partition_id() AS n").groupBy("n").count().collect()]
     assert sum(per_task) == count
     assert max(per_task) < count / 2
@@ -136,4 +164,4 @@ def test_one_huge_upload_is_shared_among_tasks(spark, many_partitions):
 def test_record_counts_agree_with_the_loaded_lines(spark, awkward_dir):
     table = read_uploads(spark, awkward_dir)
     counted = uploads.check_uploads(table).where("record_count > 0").selectExpr("file_id", "record_count AS count")
-    assert_same_rows(uploads.upload_sale_lines(table).groupBy("file_id").count(), counted)
+    assert_same_rows(accepted_lines(table).groupBy("file_id").count(), counted)

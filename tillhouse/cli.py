@@ -6,26 +6,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tillhouse.job_index import AREAS, all_jobs, jobs_of
+from tillhouse.models.definitions import MARTS
 from tillhouse.models.readers import prepare_sales
 from tillhouse.plans.build import build, build_report
+from tillhouse.plans.diff import compare_warehouses
+from tillhouse.plans.stored import rebuild_mart
 from tillhouse.session import create_session
 from tillhouse.sources.loading import RAW_SCHEMA, RAW_TABLE, load_export
+from tillhouse.sources.tables import SALE_LINE_TYPES
 from tillhouse.storage.warehouse import Warehouse
 
 WAREHOUSE_SCHEMA = "sales"
 ROWS_SHOWN = 30
 
-
-def hours(text: str) -> timedelta:
-    """A length of time, given in hours."""
-    return timedelta(hours=float(text))
-
-
 # The command-line option for each optional parameter that a job may have.
 JOB_OPTIONS = {
     "table": {"help": "name of the raw table"},
@@ -33,7 +31,7 @@ JOB_OPTIONS = {
     "as_of": {"type": datetime.fromisoformat, "help": "time at which customers or sales are judged, in UTC"},
     "batches": {"type": int, "help": "number of batches to apply the feed in"},
     "every": {"help": "keep running, with a micro-batch at this interval, such as '1 minute'"},
-    "horizon": {"type": hours, "help": "hours after which the stream forgets a message (default: never)"},
+    "shared_cards": {"type": int, "nargs": "*", "help": "cards that many shoppers use (default: the house card)"},
 }
 
 
@@ -62,7 +60,7 @@ def _load(arguments: argparse.Namespace) -> None:
         arguments.schema,
         arguments.table,
         arguments.location,
-        quoted_line_breaks=not arguments.splittable,
+        {} if arguments.infer_types else SALE_LINE_TYPES,
     )
     print(f"Loaded {load.row_count} rows into {load.table}.")
 
@@ -78,6 +76,17 @@ def _build(arguments: argparse.Namespace) -> None:
         _deliver(build_report(warehouse))
 
 
+def _rebuild(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(create_session(), arguments.schema, arguments.location)
+    _deliver(rebuild_mart(warehouse, arguments.mart, arguments.run_time))
+
+
+def _diff(arguments: argparse.Namespace) -> None:
+    spark = create_session()
+    old, new = (Warehouse(spark, *named.split("=", 1)) for named in (arguments.old, arguments.new))
+    _deliver(compare_warehouses(old, new, Warehouse(spark, arguments.schema, arguments.location)))
+
+
 def _prepare(arguments: argparse.Namespace) -> None:
     prepare_sales(create_session(), arguments.data_dir, arguments.prepared_dir)
 
@@ -109,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.set_defaults(command=_load)
     loading.add_argument("file", help="the export: a file, or a folder of files")
     loading.add_argument("--table", default=RAW_TABLE, help="table to replace (default: %(default)s)")
-    loading.add_argument("--splittable", action="store_true", help="no CSV field holds a line break")
+    loading.add_argument("--infer-types", action="store_true", help="infer the types of all CSV columns, also of ids")
     _add_target(loading, RAW_SCHEMA)
 
     building = commands.add_parser("build", help="build all models, or finish a build that was stopped")
@@ -121,6 +130,18 @@ def _parser() -> argparse.ArgumentParser:
     _add_target(building, WAREHOUSE_SCHEMA)
     _add_options(building, ["run_time", "as_of"])
 
+    rebuilding = commands.add_parser("rebuild", help="replace one mart from the stored fact and product dimension")
+    rebuilding.set_defaults(command=_rebuild)
+    rebuilding.add_argument("mart", choices=[mart.name for mart in MARTS])
+    _add_target(rebuilding, WAREHOUSE_SCHEMA)
+    _add_options(rebuilding, ["run_time"])
+
+    comparing = commands.add_parser("diff", help="compare two built warehouses, and store the rows that differ")
+    comparing.set_defaults(command=_diff)
+    for side in ("old", "new"):
+        comparing.add_argument(side, help=f"the {side} warehouse, as SCHEMA or SCHEMA=FOLDER")
+    _add_target(comparing, "differences")
+
     preparing = commands.add_parser("prepare", help="clean a data folder's sales once, for many jobs to run on")
     preparing.set_defaults(command=_prepare)
     preparing.add_argument("data_dir", help="folder with transactions_raw.parquet")

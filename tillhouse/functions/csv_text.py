@@ -32,6 +32,16 @@ def is_well_quoted(content: str) -> str:
     return rf"({content} RLIKE r'\A{FIELD}(?:[,\r\n]{FIELD})*+\z')"
 
 
+def ends_inside_quotes(line: str) -> str:
+    """Whether a line that begins outside quotes ends in a quoted field that is still open."""
+    return rf"""({line} RLIKE r'\A(?:{FIELD}[,\r\n])*+"(?:[^"]++|"")*+\z')"""
+
+
+def leaves_quotes(line: str) -> str:
+    """Whether a line that begins inside a quoted field closes it properly, and ends outside quotes."""
+    return rf"""({line} RLIKE r'\A(?:[^"]++|"")*+"(?:[,\r\n]{FIELD})*+\z')"""
+
+
 def fits_width(content: str, width: str) -> str:
     """Whether the text is well quoted and no record has more than `width` fields."""
     record = f"r'{FIELD}(?:,{FIELD}){{0,' || CAST({width} - 1 AS STRING) || '}}+'"

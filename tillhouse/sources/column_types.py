@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from tillhouse.functions.numbers import is_number, whole_number
+from tillhouse.functions.numbers import is_number, plain_number, whole_number
+
+# How a text is read as each type. One that does not fit becomes null.
+READ_AS = {"BIGINT": whole_number, "DOUBLE": plain_number, "STRING": str}
 
 
 def inferred_type(value: str) -> str:

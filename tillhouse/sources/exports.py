@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import without_null_marks
 from tillhouse.functions.text import snake_case_name
-from tillhouse.sources.column_types import inferred_type
+from tillhouse.operators.frames import aggregate
+from tillhouse.sources.column_types import READ_AS, inferred_type
+from tillhouse.sources.csv_records import read_records
+from tillhouse.sources.tables import SALE_LINE_TYPES
 from tillhouse.storage import files
+from tillhouse.storage.scratch import materialize
 
 
 def normalized_names(names: Iterable[str]) -> list[str]:
@@ -35,38 +39,41 @@ def read_parquet_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _require_header(records: DataFrame, header: Row) -> None:
-    """Fail unless every file has the header. Spark matches columns by position, and would mix them up in silence."""
-    as_in_header = F.array(*records.columns[: len(header)]) == F.array(*map(F.lit, header))
-    by_file = records.groupBy(F.input_file_name()).agg(F.bool_or(as_in_header).alias("has_header"))
-    if stray := by_file.where("NOT has_header").first():
-        raise ValueError(f"{stray[0]} has another header than the files beside it.")
+def _checked_header(headers: DataFrame, path: str) -> list[str]:
+    """The header that all files share. Fails on a file that breaks a rule."""
+    first = headers.orderBy("file").first()
+    if first is None:
+        raise ValueError(f"{path} has no header.")
+    faults = {
+        "has text after a closing quote": headers.broken,
+        "has records with more fields than the header": "widest > size(header)",
+        "has another header than the files beside it": headers.header != F.lit(first.header),
+    }
+    for fault, condition in faults.items():
+        if stray := headers.where(condition).first():
+            raise ValueError(f"{stray.file} {fault}.")
+    return first.header
 
 
-def read_csv_export(spark: SparkSession, path: str, *, quoted_line_breaks: bool = True) -> DataFrame:
-    """Every column under its normalised header name, with null marks as null and a type inferred from all rows.
+def read_csv_export(spark: SparkSession, path: str, types: Mapping[str, str] = SALE_LINE_TYPES) -> DataFrame:
+    """Every column under its normalised header name, with null marks as null. Fails on bad quoting or a long record.
 
-    Spark can split a large file among tasks only if `quoted_line_breaks` is off.
+    Columns have the type that `types` gives their name. That of any other is inferred from all of its values.
     """
-    options = {"multiLine": quoted_line_breaks, "escape": '"'}
-    header = spark.read.csv(path, **options).first()
-    if header is None:
-        raise ValueError(f"{path} has no header.")
-    columns = [f"`{name}`" for name in normalized_names(name or "" for name in header)]
-
-    # Spark drops surplus fields in silence, so a spare column is there to catch them.
-    schema = ", ".join(f"{column} STRING" for column in [*columns, "_surplus"])
-    if files.is_folder(spark, path):
-        _require_header(spark.read.csv(path, schema, **options), header)
-    texts = spark.read.csv(path, schema, header=True, **options)
-    texts = texts.selectExpr(*(f"{without_null_marks(column)} AS {column}" for column in columns), "_surplus")
-    long_records, *types = texts.selectExpr("count(_surplus)", *map(inferred_type, columns)).first()
-    if long_records:
-        raise ValueError(f"{long_records} records of {path} have more fields than the header.")
-    return texts.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in zip(columns, types)))
+    records = read_records(spark, path)
+    measures = {"header": "min_by(fields, place)", "broken": "bool_or(fields IS NULL)", "widest": "max(size(fields))"}
+    headers = materialize(aggregate(records, ["file"], **measures, place="min(place)"))
+    names = normalized_names(_checked_header(headers, path))
+    texts = records.join(headers, ["file", "place"], "anti").selectExpr(
+        *(f"{without_null_marks(f'get(fields, {n})')} AS `{name}`" for n, name in enumerate(names))
+    )
+    if untyped := [name for name in names if name not in types]:
+        inferred = texts.selectExpr(*(f"upper({inferred_type(f'`{name}`')})" for name in untyped)).first()
+        types = {**types, **dict(zip(untyped, inferred))}
+    return texts.selectExpr(*(f"{READ_AS[types[name]](f'`{name}`')} AS `{name}`" for name in names))
 
 
-def read_export(spark: SparkSession, path: str, *, quoted_line_breaks: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str, csv_types: Mapping[str, str] = SALE_LINE_TYPES) -> DataFrame:
     """An export in the format that its suffix names. Fails on a missing path or any other suffix."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no export at {path}.")
@@ -74,5 +81,5 @@ def read_export(spark: SparkSession, path: str, *, quoted_line_breaks: bool = Tr
         case "parquet":
             return read_parquet_export(spark, path)
         case "csv":
-            return read_csv_export(spark, path, quoted_line_breaks=quoted_line_breaks)
+            return read_csv_export(spark, path, csv_types)
     raise ValueError(f"{path} ends in neither .parquet nor .csv.")

@@ -1,7 +1,7 @@
 """Uploaded CSV exports: a table with `file_id`, `file_name` and each file's whole `content`.
 
 Every upload has a header of its own and may be broken in its own way. Checking and parsing are expressions on
-the row that holds it, so a broken file cannot stop the others, and uploads of ordinary size need no shuffle.
+the row that holds it, so a broken file cannot stop the others.
 """
 
 from __future__ import annotations
@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_text
-from tillhouse.functions.numbers import plain_number, whole_number
 from tillhouse.functions.text import snake_case, string_literal
 from tillhouse.operators.frames import aggregate, evaluate_once
-from tillhouse.sources.column_types import inferred_type
+from tillhouse.sources.column_types import READ_AS, inferred_type
 from tillhouse.sources.tables import SALE_LINE_COLUMNS, SALE_LINE_TYPES
 
-# If an upload is larger than this, records are dealt out in slices before they are parsed, so that it shares the work.
-LARGE_UPLOAD_BYTES = 4 * 1024 * 1024
+# Records are dealt out in slices before they are parsed, so that many tasks share a huge upload.
 RECORDS_PER_SLICE = 1024
 
+LINE_COLUMNS = ("file_id", *SALE_LINE_COLUMNS)
+REJECT_COLUMNS = ("file_id", "file_name", "status", "content")
+
 _REQUIRED_NAMES = f"array({', '.join(map(string_literal, SALE_LINE_COLUMNS))})"
 
 _STATUS = f"""
@@ -32,8 +33,6 @@ _STATUS = f"""
          ELSE 'ok' END
 """
 
-_READ_AS = {"BIGINT": whole_number, "DOUBLE": plain_number, "STRING": str}
-
 
 def _checked(uploads: DataFrame, *columns: str) -> DataFrame:
     """The `status` of each upload and `columns`, which may use its `text`, `header` and normalised `names`."""
@@ -49,18 +48,19 @@ def _checked(uploads: DataFrame, *columns: str) -> DataFrame:
     return evaluate_once(parsed.selectExpr("status", *columns))
 
 
-def _accepted_records(uploads: DataFrame, layout: str) -> DataFrame:
-    """The `fields` of each record after the header of each accepted upload, with `layout` computed per upload."""
-    records = (
-        _checked(uploads, "file_id", f"{layout} AS layout", "text")
-        .where("status = 'ok'")
-        .selectExpr("file_id", "layout", f"posexplode({csv_text.records('text')}) AS (record_no, record)")
-        .where("record_no > 0")
+def _records(uploads: DataFrame, layout: str) -> DataFrame:
+    """The `fields` of each record after an accepted upload's header, with `layout` computed once for the upload.
+
+    A rejected upload is one row without fields, which has its `REJECT_COLUMNS`.
+    """
+    if_rejected = [f"IF(status = 'ok', NULL, {column}) AS {column}" for column in ("file_name", "content")]
+    return (
+        _checked(uploads, "file_id", *if_rejected, f"{layout} AS layout", "IF(status = 'ok', text, NULL) AS text")
+        .selectExpr("* EXCEPT (text)", f"posexplode_outer({csv_text.records('text')}) AS (record_no, record)")
+        .where("NOT record_no <=> 0")
+        .repartition("file_id", F.expr(f"record_no div {RECORDS_PER_SLICE}"))
+        .selectExpr(*REJECT_COLUMNS, "layout", f"{csv_text.fields('record')} AS fields")
     )
-    largest = uploads.selectExpr("coalesce(max(octet_length(content)), 0)").first()[0]
-    if largest > LARGE_UPLOAD_BYTES:
-        records = records.repartition("file_id", F.expr(f"record_no div {RECORDS_PER_SLICE}"))
-    return records.selectExpr("file_id", "layout", f"{csv_text.fields('record')} AS fields")
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
@@ -79,18 +79,19 @@ def rejected_uploads(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("status <> 'ok'").selectExpr("file_id", "file_name", "status", "rejected_content AS content")
 
 
-def upload_sale_lines(uploads: DataFrame) -> DataFrame:
-    """The records of all accepted uploads as raw sale lines, after their `file_id`.
+def lines_or_rejections(uploads: DataFrame) -> DataFrame:
+    """Each upload, judged once: its records as `LINE_COLUMNS` if its `status` is `ok`, or else its `REJECT_COLUMNS`.
 
     Fields find their column by header name. An id or quantity that is not a plain number becomes null.
     """
     places = f"transform({_REQUIRED_NAMES}, name -> int(array_position(names, name)) - 1)"
-    lines = _accepted_records(uploads, places).selectExpr(
-        "file_id", *(f"get(fields, layout[{n}]) AS {name}" for n, name in enumerate(SALE_LINE_COLUMNS))
+    lines = _records(uploads, places).selectExpr(
+        *REJECT_COLUMNS, *(f"get(fields, layout[{n}]) AS {name}" for n, name in enumerate(SALE_LINE_COLUMNS))
     )
     for step in (csv_text.unquoted, csv_text.without_null_marks):
-        lines = lines.selectExpr("file_id", *(f"{step(name)} AS {name}" for name in SALE_LINE_COLUMNS))
-    return lines.selectExpr("file_id", *(f"{_READ_AS[kind](name)} AS {name}" for name, kind in SALE_LINE_TYPES.items()))
+        lines = lines.selectExpr(*REJECT_COLUMNS, *(f"{step(name)} AS {name}" for name in SALE_LINE_COLUMNS))
+    typed = (f"{READ_AS[kind](name)} AS {name}" for name, kind in SALE_LINE_TYPES.items())
+    return lines.selectExpr(*REJECT_COLUMNS, *typed)
 
 
 def header_names(uploads: DataFrame) -> DataFrame:
@@ -107,7 +108,8 @@ def header_names(uploads: DataFrame) -> DataFrame:
 def column_types(uploads: DataFrame) -> DataFrame:
     """The inferred type and number of nulls of each column of each accepted upload that has a record."""
     values = (
-        _accepted_records(uploads, "names")
+        _records(uploads, "names")
+        .where("status = 'ok'")
         .selectExpr("file_id", "fields", "posexplode(layout) AS (place, column_name)")
         .selectExpr("file_id", "column_name", f"{csv_text.unquoted('get(fields, place)')} AS value")
         .selectExpr("file_id", "column_name", f"{csv_text.without_null_marks('value')} AS value")
