@@ -35,3 +35,30 @@ def test_on_empty_tables(spark, empty_dir, name):
 def test_in_another_time_zone_without_ansi_mode(spark, awkward_dir, settings, name):
     settings({"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.ansi.enabled": "false"})
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(SQL[name], awkward_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "expected"),
+    [
+        ("repeated_sales", "distinct_sales", "SELECT DISTINCT * FROM transactions_raw"),
+        ("raw_quarantine", "passed_sales", "FROM transactions_raw EXCEPT ALL SELECT * EXCLUDE (reasons) FROM result"),
+        (
+            "ingest_file_check",
+            "rejected_uploads",
+            "SELECT file_id, file_name, status, content FROM result NATURAL JOIN csv_files WHERE status <> 'ok'",
+        ),
+    ],
+)
+def test_the_tables_that_jobs_write_beside_their_result(spark, awkward_dir, warehouse, name, table, expected):
+    JOBS[name](spark, awkward_dir, warehouse)
+    assert_same_rows(warehouse.table(table), run_sql(f"WITH result AS ({SQL[name]}) {expected}", awkward_dir))
+
+
+def test_both_ends_of_the_revenue_bridge_are_the_sums_of_the_fact(spark, awkward_dir):
+    by_year = f"SELECT product_category, sale_year, coalesce(sum(total_amount), 0) FROM ({SQL['fact_sales']}) GROUP BY ALL"
+    sums = {(category, year): total for category, year, total in map(dict.values, run_sql(by_year, awkward_dir).to_pylist())}
+    bridge = JOBS["revenue_bridge"](spark, awkward_dir).collect()
+    assert {row[:2] for row in bridge} >= {(category, year) for category, year in sums if year}
+    for category, year, before, *effects, after in bridge:
+        assert (before, after) == (sums.get((category, year - 1), 0), sums.get((category, year), 0))
+        assert before + sum(effects) == after

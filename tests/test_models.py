@@ -8,15 +8,21 @@ import pytest
 from tests.made_up import frame, line, utc
 from tillhouse.models import basket_pairs, dimensions, kpis, segments, slow_movers, transactions
 from tillhouse.models.fact import keyed_sales, sales_fact_by_lookup, sales_fact_with_copies
-from tillhouse.quality import fact_checks, till_checks
+from tillhouse.quality import fact_checks, repairs, till_checks
 from tillhouse.reports import growth
 
+MISSPELT = "12 Mian St, Austin, TX 78701"
+
 
 @pytest.fixture
 def sales(spark):
     return lambda *lines: keyed_sales(frame(spark, lines))
 
 
+def real_stores(lines):
+    return repairs.canonical_stores(dimensions.store_dimension(lines))
+
+
 def values(rows, *columns):
     return sorted((tuple(row) for row in rows.select(*columns).collect()), key=repr)
 
@@ -82,7 +88,7 @@ def test_keys_that_a_dimension_lacks_are_null_by_lookup_and_orphans_in_the_check
     known, new = sales(line()), line(customerid=43)
     customers, products = dimensions.customer_dimension(known, utc("2025-01-01")), dimensions.product_dimension(known)
     stores = dimensions.store_dimension(known)
-    looked_up = sales_fact_by_lookup(frame(spark, [new]), customers, products, stores).first()
+    looked_up = sales_fact_by_lookup(sales(new), customers, products, stores).first()
     assert (looked_up.customer_sk, looked_up.product_sk) == (None, known.first().product_sk)
     checks = fact_checks.key_checks(sales(line(), new, new), customers, products, stores)
     assert values(checks.where("orphan_rows > 0"), "key_column", "orphan_rows") == [("customer_sk", 2)]
@@ -102,22 +108,63 @@ def test_a_return_is_traced_to_the_latest_earlier_purchase(sales):
     ]
 
 
-def test_three_silent_days_are_suspect_in_a_daily_store_but_not_in_a_weekly_one(sales):
+def test_a_refund_is_compared_after_the_discount_and_a_shared_card_proves_nothing(sales):
+    bought = {"price": "100", "discountapplied": "50", "totalamount": "50", "transactiondate": "1/1/2023 9:00"}
+    lines = sales(
+        *(line(customerid=card, **bought) for card in (42, 77)),
+        line(quantity=-1.0, price="100", totalamount="-100"),
+        line(quantity=-2.0, price=None, totalamount="-100"),
+        line(quantity=-3.0, price=None, totalamount=None),
+        line(quantity=-4.0, customerid=77),
+    )
+    assert values(till_checks.traced_returns(lines, [77]), "quantity", "price_refunded", "price_paid", "verdict") == [
+        (-1, 100, 50, "above_price_paid"), (-2, 50, 50, "matched"), (-3, None, 50, "price_unknown"),
+        (-4, 2.5, None, "untraceable"),
+    ]
+
+
+def test_silent_days_are_suspect_in_a_daily_store_under_any_spelling_and_also_if_they_last(sales):
     daily = [line(transactiondate=f"1/{day}/2024 9:00") for day in range(1, 29)]
     weekly = [line(transactiondate=f"1/{day}/2024 9:00", storelocation="kiosk") for day in range(1, 32, 7)]
-    gaps = till_checks.trading_gaps(sales(*daily, *weekly, line(transactiondate="2/1/2024 9:00")))
-    assert values(gaps, "first_silent_date", "silent_days", "expected_lines") == [(date(2024, 1, 29), 3, 3)]
+    misspelt = [line(transactiondate=f"2/{day}/2024 9:00", storelocation=MISSPELT) for day in range(1, 6)]
+    lines = sales(*daily, *weekly, *misspelt, *(line(transactiondate=f"2/6/{year} 9:00") for year in (2024, 2030)))
+    gaps = till_checks.trading_gaps(lines, real_stores(lines), as_of=date(2024, 4, 1))
+    assert values(gaps, "first_silent_date", "silent_days", "expected_lines", "is_open") == [
+        (date(2024, 1, 29), 3, 3, False), (date(2024, 2, 7), 54, 48, True),
+    ]
+
+
+def test_growth_compares_real_stores_that_traded_throughout_both_months(sales):
+    def december(year, days, **changes):
+        return [line(transactiondate=f"12/{day}/{year} 9:00", **changes) for day in days]
+
+    lines = sales(
+        *december(2023, (10, 11, 21), totalamount="100"),
+        *december(2024, (1, 20), totalamount="110"),
+        *december(2024, (31,), totalamount="110", storelocation=MISSPELT),
+        *december(2023, (30, 31), totalamount="1", storelocation="new store"),
+        *december(2024, (5, 15, 25), totalamount="500", storelocation="new store"),
+    )
+    months = growth.same_store_growth(lines, real_stores(lines))
+    assert values(months, "sale_year", "trading_stores", "revenue", "comparable_stores", "growth_percent") == [
+        (2023, 1, 302, 0, None), (2024, 2, 1830, 1, 10),
+    ]
 
 
-def test_growth_is_split_by_cause(sales):
-    this_year = "12/1/2024 9:00"
+def test_the_bridge_leads_from_all_of_last_years_revenue_to_all_of_this_years(sales):
+    now = {"transactiondate": "12/1/2024 9:00"}
     lines = sales(
         line(quantity=10.0, totalamount="100"),
         line(productid=8, totalamount="20"),
-        line(quantity=12.0, totalamount="132", transactiondate=this_year),
-        line(productid=9, totalamount="5", transactiondate=this_year, storelocation="new store"),
+        line(productcategory="ended", totalamount="7"),
+        line(quantity=12.0, totalamount="132", **now),
+        line(productid=9, totalamount="5", **now),
+        line(quantity=-1.0, totalamount="-10", **now),
+        line(productid=None, totalamount="50", **now),
+        line(productcategory=None, totalamount="3", **now),
     )
-    effects = growth.revenue_effects(lines).drop("product_category")
-    assert effects.collect() == [(2024, 120, 20, 12, 5, -20, 137)]
-    same_store = growth.same_store_growth(lines).where("sale_year = 2024")
-    assert values(same_store, "trading_stores", "comparable_stores", "growth_percent") == [(2, 1, 10)]
+    assert sorted(growth.revenue_effects(lines).where("sale_year > 2023").collect(), key=str) == [
+        ("ENDED", 2024, 7, 0, 0, 0, -7, 0, 0, 0),
+        ("TOYS", 2024, 120, 20, 12, 5, -20, -10, 50, 177),
+        (None, 2024, 0, 0, 0, 3, 0, 0, 0, 3),
+    ]

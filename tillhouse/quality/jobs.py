@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models.definitions import FACT_SALES, HISTORY_END, declare_source
+from tillhouse.functions.times import as_utc
+from tillhouse.models.definitions import HISTORY_END, MARTS, MODELS
 from tillhouse.models.readers import read_sales, read_stores
-from tillhouse.plans.build import build
+from tillhouse.plans.stored import build_absent
 from tillhouse.quality import fact_checks, raw_checks, repairs, till_checks
 from tillhouse.sources.tables import read_sale_lines, read_table
 from tillhouse.storage.warehouse import Warehouse
 
+# The chain's house card, which is scanned for all shoppers who have none of their own.
+SHARED_CARDS = (6_000_000_001,)
+
 log = logging.getLogger(__name__)
 
 
@@ -43,13 +49,15 @@ def repeated_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     """Store each distinct raw row once in `distinct_sales`, and report the repeated ones with their excess revenue."""
     warehouse = warehouse or Warehouse.scratch(spark)
     distinct = raw_checks.distinct_lines(read_table(spark, data_dir, "transactions_raw"))
-    return raw_checks.repeated_lines(warehouse.replace_table("distinct_sales", distinct))
+    folder = warehouse.write_version("distinct_sales", distinct)
+    warehouse.show("distinct_sales", folder, distinct.drop("copies").schema)
+    return raw_checks.repeated_lines(spark.read.schema(distinct.schema).parquet(folder))
 
 
 def warehouse_key_checks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the dimensions and the fact, and test their stored keys for nulls, repeats and orphans."""
+    """Test the stored keys for nulls, repeats and orphans. Only models that are absent are built for that."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    build(declare_source(warehouse, data_dir), warehouse, as_of=HISTORY_END, stop_after=FACT_SALES.name)
+    build_absent(warehouse, data_dir, [model for model in MODELS if model not in MARTS], run_time=None)
     models = ("fact_sales", "dim_customers", "dim_products", "clean_stores")
     return fact_checks.key_checks(*map(warehouse.table, models))
 
@@ -64,14 +72,15 @@ def line_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_checks.total_mismatches(read_sales(spark, data_dir, *fact_checks.MISMATCH_COLUMNS))
 
 
-def return_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_origins(spark: SparkSession, data_dir: str, shared_cards: Sequence[int] = SHARED_CARDS) -> DataFrame:
     """Trace each return to the purchase it undoes, to find refunds without one or above the price paid."""
-    return till_checks.traced_returns(read_sales(spark, data_dir, *till_checks.RETURN_COLUMNS))
+    return till_checks.traced_returns(read_sales(spark, data_dir, *till_checks.RETURN_COLUMNS), shared_cards)
 
 
-def store_trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_trading_gaps(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_END) -> DataFrame:
     """Find the runs of days on which a regularly trading store has no sales, to chase lost till files."""
-    return till_checks.trading_gaps(read_sales(spark, data_dir, *till_checks.GAP_COLUMNS))
+    stores = repairs.canonical_stores(read_stores(spark, data_dir))
+    return till_checks.trading_gaps(read_sales(spark, data_dir, *till_checks.GAP_COLUMNS), stores, as_utc(as_of).date())
 
 
 def price_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,8 @@ def duplicate_stores(stores: DataFrame) -> DataFrame:
         group_size="count(*)",
         group_sale_rows="sum(sale_rows)",
     ).drop("group", "sale_rows")
+
+
+def canonical_stores(stores: DataFrame) -> DataFrame:
+    """Each `store_sk` of the store dimension with its `canonical_store_id`; stored, so that Spark knows its size."""
+    return materialize(duplicate_stores(stores).selectExpr("store_id AS store_sk", "canonical_store_id"))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import MONEY, rounded_ratio
 from tillhouse.operators.frames import aggregate, having_all
 from tillhouse.operators.timelines import carry_forward
 from tillhouse.storage.scratch import materialize
 
 PURCHASE = ("customer_id", "product_id")
-RETURN_COLUMNS = (*PURCHASE, "transaction_timestamp", "quantity", "unit_price")
+RETURN_COLUMNS = (*PURCHASE, "transaction_timestamp", "quantity", "unit_price", "discount_percent", "total_amount")
 GAP_COLUMNS = ("store_sk", "sale_date")
 
 # A silence is judged by this many days before it, if the store traded on enough of them to have a habit.
@@ -18,53 +23,69 @@ MIN_TRADING_DAYS = 7
 SUSPECT_CHANCE = 0.001
 
 
-def traced_returns(clean: DataFrame) -> DataFrame:
+def _net_price() -> str:
+    """A unit's price after the discount. Where price or discount cannot be trusted, the line's total for each unit."""
+    discounted = "round(unit_price * CAST(100 - coalesce(discount_percent, 0) AS DECIMAL(5,2)) * 0.01, 2)"
+    by_price = f"IF(coalesce(discount_percent, 0) BETWEEN 0 AND 100, {discounted}, NULL)"
+    return f"CAST(coalesce({by_price}, abs({rounded_ratio('total_amount', 'quantity')})) AS {MONEY})"
+
+
+def traced_returns(clean: DataFrame, shared_cards: Sequence[int] = ()) -> DataFrame:
     """Each line with a negative quantity, beside its customer's latest purchase of that article up to then.
 
-    Where that purchase had several prices, the highest counts as paid. The `verdict` is `untraceable` without a
-    customer, article or time, and else `never_bought`, `above_price_paid` or `matched`.
+    Both prices are for one unit after the discount. Where the purchase had several, the highest counts as paid. The
+    `verdict` is `untraceable` without an article, a time or a card of the shopper's own, and else `never_bought`,
+    `above_price_paid`, `matched` or `price_unknown`.
     """
     moment = [*PURCHASE, "transaction_timestamp"]
-    lines = materialize(clean.select(*RETURN_COLUMNS))
+    is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in moment))
+    priced = clean.selectExpr(*moment, "quantity", f"{_net_price()} AS net_price")
+    lines = materialize(priced.withColumn("is_traceable", is_complete & ~F.col("customer_id").isin(*shared_cards)))
     returns = lines.where("quantity < 0")
     moments = aggregate(
-        having_all(lines, *moment), moment, bought="any(quantity > 0)", price="max(IF(quantity > 0, unit_price, NULL))"
+        lines.where("is_traceable"), moment, bought="any(quantity > 0)", price="max(IF(quantity > 0, net_price, NULL))"
     )
     history = moments.join(returns.select(*PURCHASE).distinct(), list(PURCHASE), "semi").selectExpr(
         *moment, "IF(bought, struct(price), NULL) AS purchase"
     )
-    untraceable = " OR ".join(f"{column} IS NULL" for column in moment)
     latest = carry_forward(history, PURCHASE, "transaction_timestamp", "purchase")
     return returns.join(latest, moment, "left").selectExpr(
-        *RETURN_COLUMNS,
+        *moment,
+        "quantity",
+        "net_price AS price_refunded",
         "last_time AS bought_at",
         "last_value.price AS price_paid",
-        f"""CASE WHEN {untraceable} THEN 'untraceable'
-                 WHEN bought_at IS NULL THEN 'never_bought'
-                 WHEN unit_price > price_paid THEN 'above_price_paid'
-                 ELSE 'matched' END AS verdict""",
+        """CASE WHEN NOT is_traceable THEN 'untraceable'
+                WHEN bought_at IS NULL THEN 'never_bought'
+                WHEN price_refunded > price_paid THEN 'above_price_paid'
+                WHEN price_refunded <= price_paid THEN 'matched'
+                ELSE 'price_unknown' END AS verdict""",
     )
 
 
-def trading_gaps(fact: DataFrame) -> DataFrame:
-    """The runs of days without sales that are too long to be luck, which often means that till files were lost.
+def trading_gaps(fact: DataFrame, stores: DataFrame, as_of: date) -> DataFrame:
+    """The runs of days before `as_of` on which one of the `canonical_stores` has no sales under any of its spellings.
 
-    `chance` is how likely so long a silence is at the store's share of trading days in the `HABIT_DAYS` before it.
-    `expected_lines` is what the store would have sold at its pace then. A silence that has not ended is not listed.
+    Only runs that are too long to be luck are listed, which often means that till files were lost. `chance` is how
+    likely so long a silence is at the store's share of trading days in the `HABIT_DAYS` before it. `expected_lines`
+    is what the store would have sold at its pace then. A silence `is_open` if it lasts until `as_of`.
     """
-    habit = f"(PARTITION BY store_sk ORDER BY unix_date(sale_date) RANGE {HABIT_DAYS - 1} PRECEDING)"
-    days = aggregate(having_all(fact, *GAP_COLUMNS), GAP_COLUMNS, lines="count(*)").selectExpr(
-        *GAP_COLUMNS,
-        f"count(*) OVER {habit} AS trading_days",
-        f"sum(lines) OVER {habit} AS usual_lines",
-        "lead(sale_date) OVER (PARTITION BY store_sk ORDER BY unix_date(sale_date)) AS resumed",
+    store_day = ["canonical_store_id", "sale_date"]
+    by_date = "PARTITION BY canonical_store_id ORDER BY unix_date(sale_date)"
+    spellings = aggregate(fact.where(f"sale_date < DATE '{as_of}'"), GAP_COLUMNS, lines="count(*)")
+    days = aggregate(spellings.join(stores, "store_sk"), store_day, lines="sum(lines)").selectExpr(
+        *store_day,
+        f"count(*) OVER ({by_date} RANGE {HABIT_DAYS - 1} PRECEDING) AS trading_days",
+        f"sum(lines) OVER ({by_date} RANGE {HABIT_DAYS - 1} PRECEDING) AS usual_lines",
+        f"lead(sale_date, 1, DATE '{as_of}') OVER ({by_date}) AS resumed",
     )
     gaps = days.where(f"trading_days >= {MIN_TRADING_DAYS}").selectExpr(
-        "store_sk",
+        "canonical_store_id",
         "sale_date + 1 AS first_silent_date",
         "resumed - 1 AS last_silent_date",
         "datediff(resumed, sale_date) - 1 AS silent_days",
         f"usual_lines * silent_days div {HABIT_DAYS} AS expected_lines",
         f"pow(1 - trading_days / {HABIT_DAYS + 1}, silent_days) AS chance",
+        f"resumed = DATE '{as_of}' AS is_open",
     )
     return gaps.where(f"chance < {SUSPECT_CHANCE}")

@@ -6,23 +6,37 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import MONEY_SUM, growth_percent, rounded_ratio
 from tillhouse.models.kpis import MONTH
-from tillhouse.operators.frames import aggregate, having_all
+from tillhouse.operators.frames import aggregate, having_all, having_keys
+from tillhouse.storage.scratch import materialize
 
-STORE_MONTH = ("store_sk", *MONTH)
-ARTICLE_YEAR = ("product_category", "product_id", "sale_year")
+SAME_STORE_COLUMNS = ("store_sk", *MONTH, "sale_date", "total_amount")
+BRIDGE_COLUMNS = ("product_category", "product_id", "sale_year", "quantity", "total_amount")
 
-SAME_STORE_COLUMNS = (*STORE_MONTH, "total_amount")
-BRIDGE_COLUMNS = (*ARTICLE_YEAR, "quantity", "total_amount")
+_KIND_OF_LINE = """CASE WHEN quantity < 0 THEN 'return'
+                        WHEN quantity > 0 AND product_id IS NOT NULL AND total_amount IS NOT NULL THEN 'article'
+                        ELSE 'unattributed' END"""
 
 
-def same_store_growth(fact: DataFrame) -> DataFrame:
-    """Per month, the revenue of all stores, and the growth of those that also traded in that month a year before."""
-    year_before = "PARTITION BY store_sk, sale_month ORDER BY sale_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    stores = aggregate(having_all(fact, *STORE_MONTH), STORE_MONTH, takings="coalesce(sum(total_amount), 0)")
+def same_store_growth(fact: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per month, the revenue of all `canonical_stores`, and the growth of those that traded then and a year before.
+
+    A store traded in a month if it has sales in each third of it: by the 10th, by the 20th, and after that. So a month
+    of opening, closing or test sales is never compared with a full one.
+    """
+    thirds = "bit_or(shiftleft(1, least(int((day(sale_date) - 1) div 10), 2)))"
+    spellings = aggregate(having_all(fact, "sale_date"), ["store_sk", *MONTH], thirds=thirds, takings="sum(total_amount)")
+    store_months = aggregate(
+        spellings.join(stores, "store_sk"),
+        ["canonical_store_id", *MONTH],
+        traded="bit_count(bit_or(thirds)) = 3",
+        takings="coalesce(sum(takings), 0)",
+    )
+    year_before = "PARTITION BY canonical_store_id, sale_month ORDER BY sale_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    comparable = f"IF(traded, max(IF(traded, takings, NULL)) OVER ({year_before}), NULL) AS previous_takings"
     months = aggregate(
-        stores.selectExpr("*", f"max(takings) OVER ({year_before}) AS previous_takings"),
+        store_months.selectExpr("*", comparable),
         MONTH,
-        trading_stores="count(*)",
+        trading_stores="count_if(traded)",
         revenue=f"CAST(sum(takings) AS {MONEY_SUM})",
         comparable_stores="count(previous_takings)",
         comparable_revenue=f"CAST(sum(takings) FILTER (WHERE previous_takings IS NOT NULL) AS {MONEY_SUM})",
@@ -32,33 +46,41 @@ def same_store_growth(fact: DataFrame) -> DataFrame:
 
 
 def revenue_effects(sales: DataFrame) -> DataFrame:
-    """Per category and year, four effects that add up exactly to the change in revenue since the year before.
+    """For each year with sales, six effects that lead exactly from each category's revenue of the year before to its own.
 
     For an article sold in both years, the change in units at last year's takings per unit is `volume_effect`, and the
-    rest is `price_effect`, which so includes discounts. Other articles are new or dropped. Returns are left out.
+    rest is `price_effect`, which so includes discounts. Other articles are new or dropped. Returns have an effect of
+    their own, as have lines that lack an article or units. A category that starts or ends has 0 on one side, and
+    null is a category like any other.
     """
-    sold = having_all(sales, *BRIDGE_COLUMNS).where("quantity > 0")
-    years = aggregate(sold, ARTICLE_YEAR, totals="struct(sum(quantity) AS units, sum(total_amount) AS takings)")
+    lines = having_all(sales, "sale_year").selectExpr(
+        "*", f"{_KIND_OF_LINE} AS kind", "IF(kind = 'article', product_id, NULL) AS article"
+    )
+    part = ["product_category", "kind", "article"]
+    totals = "struct(sum(quantity) AS units, coalesce(sum(total_amount), 0) AS takings)"
+    years = materialize(aggregate(lines, [*part, "sale_year"], totals=totals))
     # Each year's totals also stand as the past of the year after.
     in_both_roles = years.selectExpr(
-        "product_category",
-        "product_id",
-        "stack(2, sale_year, totals, NULL, sale_year + 1, NULL, totals) AS (sale_year, now, past)",
+        *part, "stack(2, sale_year, totals, NULL, sale_year + 1, NULL, totals) AS (sale_year, now, past)"
     )
-    articles = aggregate(
+    volume = rounded_ratio("(sum(now.units) - sum(past.units)) * sum(past.takings)", "sum(past.units)")
+    parts = aggregate(
         in_both_roles,
-        ARTICLE_YEAR,
+        [*part, "sale_year"],
         takings="sum(now.takings)",
         past_takings="sum(past.takings)",
-        volume=rounded_ratio("(sum(now.units) - sum(past.units)) * sum(past.takings)", "sum(past.units)"),
+        change="coalesce(sum(now.takings), 0) - coalesce(sum(past.takings), 0)",
+        volume=f"IF(kind = 'article', {volume}, NULL)",
     )
     figures = {
         "previous_revenue": "sum(past_takings)",
-        "volume_effect": "coalesce(sum(volume), 0)",
-        "price_effect": "coalesce(sum(takings - past_takings - volume), 0)",
-        "new_articles": "sum(IF(past_takings IS NULL, takings, 0))",
-        "dropped_articles": "-sum(IF(takings IS NULL, past_takings, 0))",
+        "volume_effect": "sum(volume)",
+        "price_effect": "sum(change - volume)",
+        "new_articles": "sum(change) FILTER (WHERE kind = 'article' AND past_takings IS NULL)",
+        "dropped_articles": "sum(change) FILTER (WHERE kind = 'article' AND takings IS NULL)",
+        "returns_effect": "sum(change) FILTER (WHERE kind = 'return')",
+        "unattributed_effect": "sum(change) FILTER (WHERE kind = 'unattributed')",
         "revenue": "sum(takings)",
     }
-    amounts = {name: f"CAST({figure} AS {MONEY_SUM})" for name, figure in figures.items()}
-    return having_all(aggregate(articles, ["product_category", "sale_year"], **amounts), "previous_revenue", "revenue")
+    amounts = {name: f"CAST(coalesce({figure}, 0) AS {MONEY_SUM})" for name, figure in figures.items()}
+    return having_keys(aggregate(parts, ["product_category", "sale_year"], **amounts), years.select("sale_year"))

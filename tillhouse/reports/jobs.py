@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.times import as_utc
 from tillhouse.models.definitions import HISTORY_END
 from tillhouse.models.dimensions import store_state
-from tillhouse.models.readers import read_sales
+from tillhouse.models.readers import read_sales, read_stores
 from tillhouse.models.slow_movers import QUARTILE_COLUMNS
+from tillhouse.quality.repairs import canonical_stores
 from tillhouse.reports import customers, growth, products, stores, trade
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -38,11 +40,12 @@ def approx_basket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def like_for_like_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each month's growth on the year before in the stores that traded in both, apart from openings."""
-    return growth.same_store_growth(read_sales(spark, data_dir, *growth.SAME_STORE_COLUMNS))
+    canonical = canonical_stores(read_stores(spark, data_dir))
+    return growth.same_store_growth(read_sales(spark, data_dir, *growth.SAME_STORE_COLUMNS), canonical)
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each category's yearly change in revenue into volume, price, new articles and dropped articles."""
+    """Split each category's yearly change in revenue into volume, price, range, returns and unattributed lines."""
     return growth.revenue_effects(read_sales(spark, data_dir, *growth.BRIDGE_COLUMNS))
 
 
@@ -51,6 +54,13 @@ def store_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.monthly_store_kpis(read_sales(spark, data_dir, *stores.MONTHLY_COLUMNS))
 
 
+def canonical_store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare and rank the stores month by month, with all spellings of an address as one store."""
+    dimension = materialize(read_stores(spark, data_dir))
+    sales = read_sales(spark, data_dir, *stores.MONTHLY_COLUMNS)
+    return stores.canonical_monthly_kpis(sales, canonical_stores(dimension), dimension)
+
+
 def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each store's daily revenue with trailing 7-day, 28-day and year-to-date totals."""
     return stores.rolling_revenue(read_sales(spark, data_dir, *stores.ROLLING_COLUMNS))

@@ -40,6 +40,19 @@ def monthly_store_kpis(fact: DataFrame) -> DataFrame:
     return with_descending_rank(stores, "total_revenue", "revenue_rank", MONTH)
 
 
+def canonical_monthly_kpis(fact: DataFrame, canonical: DataFrame, stores: DataFrame) -> DataFrame:
+    """`monthly_store_kpis` with all spellings of each of the `canonical_stores` as one, named from the dimension."""
+    lines = materialize(having_all(fact, "sale_date").join(canonical, "store_sk"))
+    store_month = ["canonical_store_id", *MONTH]
+    kpis = monthly_store_kpis(lines.withColumn("store_sk", lines.canonical_store_id))
+    kpis = kpis.withColumnRenamed("store_sk", "canonical_store_id")
+    return (
+        kpis.join(aggregate(lines, store_month, spelling_count="count(DISTINCT store_sk)"), store_month)
+        .join(stores.selectExpr("store_id AS canonical_store_id", "store_location"), "canonical_store_id")
+        .select("canonical_store_id", "store_location", *MONTH, "spelling_count", *kpis.drop(*store_month).columns)
+    )
+
+
 def rolling_revenue(fact: DataFrame) -> DataFrame:
     """Each store's revenue per trading day, with its totals over 7 days, 28 days and the year to date."""
 
