@@ -142,6 +142,19 @@ def test_substitutes_share_the_category_and_complements_do_not(spark):
     ]
 
 
+def test_every_product_has_a_row_and_nearly_all_the_closest_substitute_and_complement(spark, data_dir, fact):
+    products = jobs.product_embeddings(spark, data_dir).toPandas()
+    assert set(products.product_sk) == set(fact.product_sk.dropna())
+    found = products.dropna(subset="embedding").set_index("product_sk")
+    vectors, categories = np.stack(found.embedding), found.product_category.to_numpy()
+    cosines, is_mate = vectors @ vectors.T - 9 * np.eye(len(found)), categories[:, None] == categories
+    for column, allowed in (("substitute_sk", is_mate), ("complement_sk", ~is_mate)):
+        best = np.where(allowed, cosines, -9).max(axis=1)
+        chosen = cosines[np.arange(len(found)), found.index.get_indexer(found[column])]
+        assert list(found[column].notna()) == list(best > -2)
+        assert np.mean((chosen > best - 1e-5)[best > -2]) >= 0.9
+
+
 def test_planted_errors_score_highest_for_the_right_reason(spark):
     usual = [line(quantity=float(n % 3 + 1), totalamount=str(2.5 * (n % 3 + 1))) for n in range(300)]
     # Each of these lines has one made-up till error.

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tests.made_up import land, read, shuffled_parts
 from tillhouse.baskets.jobs import product_top_partners
+from tillhouse.learning import jobs as learning
 from tillhouse.models import jobs
 from tillhouse.models.fact import sales_fact
 from tillhouse.quality.jobs import raw_profile
@@ -57,3 +59,32 @@ def test_nothing_is_forced_into_one_task_or_a_broadcast(spark, awkward_dir, expl
 
 def test_top_partners_are_cut_before_the_shuffle(spark, awkward_dir, explain):
     assert re.search("WindowGroupLimit.*Partial", explain(product_top_partners(spark, awkward_dir), "simple"))
+
+
+@pytest.mark.parametrize(
+    ("job", "keys"),
+    [
+        (jobs.fact_sales_store_grain, ["location", "product_category", "customer_id"]),
+        (jobs.fact_sales_source_grain, ["location"]),
+        (learning.learned_recommendations, [""]),
+        (learning.unusual_sales_scores, [""]),
+    ],
+)
+def test_joins_on_hot_keys_are_split(spark, awkward_dir, tmp_path, settings, executed_plans, job, keys):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "12",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        }
+    )
+    # A partition can be split only among the tasks that wrote it, so the lines come in several files.
+    one_shelf = [line(customerid=n, totalamount=str(n)) for n in range(400)]
+    for part in shuffled_parts(read(awkward_dir, "transactions_raw"), 4):
+        data_dir = land(tmp_path, "transactions_raw", part.to_pylist() + one_shelf)
+    job(spark, data_dir).collect()
+    plans = "".join(executed_plans())
+    assert all(re.search(rf"Join\(skew=true\) \[{key}", plans) for key in keys)

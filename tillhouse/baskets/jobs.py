@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.baskets import associations, network, suggestions
+from tillhouse.baskets import associations, backtest, network, suggestions
+from tillhouse.functions.times import as_utc
 from tillhouse.models import basket_pairs, slow_movers
 from tillhouse.models.readers import read_basket_items, read_products, read_sales
 from tillhouse.storage.scratch import materialize
 
+# A backtest learns from the baskets before this time, and is tried on the later ones.
+TRAINING_END = datetime(2024, 10, 1, tzinfo=timezone.utc)
+
 
 def product_top_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product the ten products most often bought with it."""
@@ -22,6 +28,11 @@ def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.next_purchases(sales, suggestions.top_partners(materialize(basket_pairs.basket_items(sales))))
 
 
+def recommendations_backtest(spark: SparkSession, data_dir: str, as_of: datetime = TRAINING_END) -> DataFrame:
+    """Test the top partners known at `as_of` on later baskets, against recommending the best sellers."""
+    return backtest.hit_rates(read_sales(spark, data_dir, *backtest.COLUMNS), as_utc(as_of).date())
+
+
 def slow_mover_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest for each slow mover the better-selling product to bundle it with."""
     sales = materialize(read_sales(spark, data_dir, *slow_movers.COLUMNS))

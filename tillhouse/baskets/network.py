@@ -25,8 +25,10 @@ def anchor_scores(items: DataFrame) -> DataFrame:
 def strong_links(items: DataFrame) -> DataFrame:
     """The pairs `item_a < item_b` of products with a strong link."""
     reach = materialize(aggregate(items, ["product_sk"], baskets="count(*)").where(f"baskets >= {LINK_BASKETS}"))
+    # Two products share no more baskets than the rarer has, so they cannot link if one is far commoner than the other.
+    comparable = {"size": "baskets", "max_size_ratio": 100 / LINK_PERCENT}
     return (
-        pair_weights(items.join(reach, "product_sk", "semi"), BASKET, "product_sk")
+        pair_weights(items.join(reach, "product_sk"), BASKET, "product_sk", **comparable)
         .where(f"weight >= {LINK_BASKETS}")
         .join(reach.toDF("item_a", "baskets_a"), "item_a")
         .join(reach.toDF("item_b", "baskets_b"), "item_b")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from tillhouse.operators.frames import aggregate, having_all
 from tillhouse.storage.scratch import materialize
 
-FORECAST_COLUMNS = ("product_category", "sale_date", "transaction_timestamp", "quantity")
+FORECAST_COLUMNS = ("product_category", "sale_date", "quantity")
 RESPONSE_COLUMNS = ("product_category", "quantity", "discount_percent")
 
 HORIZON_DAYS = 28
@@ -28,9 +28,6 @@ _UNITS_IN_STRETCHES = {name: f"greatest(sum(IF({days}, units, 0)), 0)" for name,
 # A category's own season counts as much as the chain's once it rests on this many units.
 SEASON_EVIDENCE_UNITS = 30
 
-# When learning, a minute's units count for at most this many times their 99th percentile. More is a typing error.
-PLAUSIBLE_MULTIPLE = 10
-
 
 def _daily_levels(past: DataFrame, chain: Row) -> DataFrame:
     """Each category's expected units per day of the horizon.
@@ -55,25 +52,27 @@ def demand_forecast(fact: DataFrame, start: date) -> DataFrame:
     mean to the median of a sum of purchases, because the median has the least absolute error.
     """
     dated = having_all(fact, "product_category", "sale_date").selectExpr("*", f"datediff(sale_date, '{start}') AS day")
-    minutes = materialize(
+    days = materialize(
         aggregate(
             dated.where(f"day < {HORIZON_DAYS}"),
-            ["product_category", "day", "transaction_timestamp"],
+            ["product_category", "day"],
             units="coalesce(sum(quantity), 0)",
+            squares="sum(pow(quantity, 2))",
+            cubes="sum(pow(quantity, 3))",
         )
     )
-    past = minutes.where("day < 0")
-    most = PLAUSIBLE_MULTIPLE * (past.selectExpr("percentile_approx(abs(units), 0.99)").first()[0] or 1)
-    past = past.selectExpr("product_category", "day", f"least(greatest(units, -{most}D), {most}D) AS units")
+    past = days.where("day < 0")
 
-    weekdays = ", ".join(f"sum(IF({_STRETCHES['year']} AND pmod(day, 7) = {n}, abs(units), 0))" for n in range(7))
-    skew = "greatest(try_divide(sum(pow(units, 3)), 6 * sum(pow(units, 2))), 0)"
-    chain = aggregate(past, [], weekdays=f"array({weekdays})", skew=skew, **_UNITS_IN_STRETCHES).first()
+    # The weekday pattern and the skew are medians over the chain's days, which one mistyped quantity cannot move.
+    chain_days = aggregate(past, ["day"], units="sum(units)", skew="try_divide(sum(cubes), 6 * sum(squares))")
+    weekdays = ", ".join(f"median(abs(units)) FILTER (WHERE {_STRETCHES['year']} AND pmod(day, 7) = {n})" for n in range(7))
+    patterns = {"weekdays": f"array({weekdays})", "skew": "greatest(median(skew), 0)"}
+    chain = aggregate(chain_days, [], **patterns, **_UNITS_IN_STRETCHES).first()
     smoothed = [(units or 0) + SEASON_EVIDENCE_UNITS for units in chain.weekdays]
     pattern = ", ".join(f"{7 * units / sum(smoothed)}D" for units in smoothed)
 
-    days = aggregate(minutes.where("day >= -7"), ["product_category", "day"], units="sum(units)")
-    observed = aggregate(days, ["product_category"], units_on="map_from_entries(collect_list((day, units)))")
+    by_day = "map_from_entries(collect_list((day, units)))"
+    observed = aggregate(days.where("day >= -7"), ["product_category"], units_on=by_day)
     return (
         _daily_levels(past, chain)
         .join(observed, "product_category", "left")

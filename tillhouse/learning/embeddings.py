@@ -20,6 +20,7 @@ from tillhouse.storage.scratch import materialize
 
 DIMENSIONS = 16
 PASSES = 6
+SEARCH_SORTS = 8
 
 
 def product_vectors(items: DataFrame) -> DataFrame:
@@ -52,14 +53,17 @@ def product_vectors(items: DataFrame) -> DataFrame:
 
 
 def with_related_products(vectors: DataFrame, products: DataFrame) -> DataFrame:
-    """`product_vectors` described by the product dimension, each with a substitute and a complement.
+    """Every product of the dimension with its `product_vectors` embedding, a substitute and a complement.
 
-    These are the closest product found in its own category and the closest in any other; null if there is none.
+    These are the closest product found in its own category and the closest found in any other; null if there is none.
+    A category of up to 1,023 products is searched in full. A product without a vector has neither, and is neither.
     """
-    described = materialize(products.select("product_sk", "product_category", "unit_price").join(vectors, "product_sk"))
+    described = products.select("product_sk", "product_category", "unit_price").join(vectors, "product_sk", "left")
+    described = materialize(described)
     sparse = "transform(embedding, (x, n) -> (n AS coordinate, x AS value)) AS vector"
+    searched = described.where("embedding IS NOT NULL").selectExpr("product_sk AS id", sparse, "product_category")
     related = aggregate(
-        nearest_neighbours(described.selectExpr("product_sk AS id", sparse, "product_category"), 1, "product_category"),
+        nearest_neighbours(searched, 1, "product_category", SEARCH_SORTS),
         [F.expr("id AS product_sk")],
         substitute_sk="max(neighbour) FILTER (WHERE same_kind)",
         complement_sk="max(neighbour) FILTER (WHERE NOT same_kind)",

@@ -63,21 +63,29 @@ def _block_search(count: int) -> Callable[[pa.Table], pa.Table]:
     return search
 
 
-def _blocks(vectors: DataFrame, sorts: int, block_size: int) -> DataFrame:
-    """Every vector once for each `sort`, with the `block` that it falls in there."""
+def _blocks(vectors: DataFrame, sorts: int, block_size: int, has_kinds: bool) -> DataFrame:
+    """Every vector once for each `sort`, with the `block` that it falls in there.
+
+    With kinds, each is also sorted on its own, as a `shelf` under negative sort numbers, so that one of up to twice the
+    block size is searched in full. Sort 0 is random, so that every vector meets other kinds.
+    """
     random_weight = "pow(4, pmod(xxhash64(sort, entry.coordinate), 1000) / 1000)"
     largest_first = f"sort_array(transform(vector, entry -> struct(-entry.value * {random_weight}, entry.coordinate)))"
-    coded = vectors.selectExpr("*", f"explode(sequence(1, {sorts})) AS sort").selectExpr(
-        "*", f"slice({largest_first}.coordinate, 1, {LEADING_COORDINATES}) AS code", "xxhash64(sort, id) AS lot"
+    coded = vectors.selectExpr("*", f"explode(sequence({-sorts if has_kinds else 1}, {sorts})) AS sort").selectExpr(
+        "*",
+        "IF(sort < 0, kind, 0) AS shelf",
+        f"slice({largest_first}.coordinate, 1, IF(sort = 0, 0, {LEADING_COORDINATES})) AS code",
+        "xxhash64(sort, id) AS lot",
     )
-    placed = running_totals(coded, [F.asc("code"), F.asc("lot"), F.asc("id")], {"place": "1"}, ["sort"])
+    placed = running_totals(coded, [F.asc("code"), F.asc("lot"), F.asc("id")], {"place": "1"}, ["sort", "shelf"])
     # The rest after the last full block joins it, so that no block is too small.
     last_block = f"greatest(place_overall div {block_size} - 1, 0)"
-    return placed.selectExpr(*vectors.columns, "sort", f"least((place - 1) div {block_size}, {last_block}) AS block")
+    block = f"least((place - 1) div {block_size}, {last_block}) AS block"
+    return placed.selectExpr(*vectors.columns, "sort", "shelf", block)
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, kind: str = "NULL", sorts: int = SORTS, block_size: int = BLOCK_SIZE
+    vectors: DataFrame, count: int, kind: str | None = None, sorts: int = SORTS, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """For each `id`, `count` others as `neighbour`, with their exact cosine `similarity` and `rank` from 1.
 
@@ -87,9 +95,10 @@ def nearest_neighbours(
     """
     if block_size <= count:
         raise ValueError(f"Blocks of {block_size} are too small to give {count} neighbours.")
-    blocks = _blocks(vectors.selectExpr("id", "vector", f"xxhash64({kind}) AS kind"), sorts, block_size)
+    kinds = vectors.selectExpr("id", "vector", f"xxhash64({kind or 0}) AS kind")
+    blocks = _blocks(kinds, sorts, block_size, has_kinds=kind is not None)
     id_type = vectors.schema["id"].dataType.simpleString()
-    found = blocks.groupBy("sort", "block").applyInArrow(
+    found = blocks.groupBy("sort", "shelf", "block").applyInArrow(
         _block_search(count), f"id {id_type}, neighbour {id_type}, same_kind BOOLEAN, similarity DOUBLE"
     )
     distinct = aggregate(found.repartition("id"), ["id", "same_kind", "neighbour"], similarity="max(similarity)")
