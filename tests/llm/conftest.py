@@ -33,5 +33,6 @@ def corpus(corpus_dir) -> list[dict]:
 def empty_corpus_dir(samples, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("no_corpus")
     for name in TABLES:
-        pq.write_table(pq.read_schema(samples / "sf0.001" / f"{name}.parquet").empty_table(), folder / f"{name}.parquet")
+        schema = pq.read_schema(samples / "sf0.001" / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)

@@ -29,7 +29,7 @@ def odd_rows(long_words: int = 40_000) -> list[tuple]:
         (9000, None),
         (9001, ""),
         (9002, " \t\r\n\x0b\x0c"),
-        (9003, "Ünï cödé İß ΟΔΟΣ é 漢字かな 🙂\x00   \x1f\u0085end"),
+        (9003, "Ünï\u00a0cödé İß ΟΔΟΣ e\u0301 漢字かな 🙂\x00 \u2028 \x1f\u0085end"),
         (9004, prose("long", long_words)),
         twice,
         twice,

@@ -15,8 +15,8 @@ from tests.llm.made_up import documents, keeps_clashing_columns, odd_rows, prose
 from tillhouse.llm import bpe, jobs
 from tillhouse.llm.arrays import flat_bytes
 
-TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "  ", "\n", " ", "　", " "]
-TRICKY += ["́", "Σ", "İ", "é", "à", "\x1c", "\x85", " ", "</w>", "the", "aaa", "12", "!?", "🙂"]
+TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "  ", "\n", "\u00a0", "\u3000", "\u2003"]
+TRICKY += ["\u0301", "Σ", "İ", "é", "à", "\x1c", "\x85", "\u1680", "</w>", "the", "aaa", "12", "!?", "🙂"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -47,7 +47,8 @@ def test_fragments_end_where_no_token_could_reach_across(both):
 
 def test_characters_of_all_scripts_are_treated_as_by_the_library(both):
     codec, library = both
-    texts = [f"A{chr(point)}b {chr(point)}1" for point in (*range(0x3100), *range(0xA000, 0xAC00), *range(0x10000, 0x12000))]
+    points = (*range(0x3100), *range(0xA000, 0xAC00), *range(0x10000, 0x12000))
+    texts = [f"A{chr(point)}b {chr(point)}1" for point in points]
     expected_ids = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
     assert codec.encode(pa.array(texts)).to_pylist() == expected_ids
 

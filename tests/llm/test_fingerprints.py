@@ -69,7 +69,8 @@ def test_equal_texts_have_equal_fingerprints_wherever_they_stand(spark, ranks):
 
 def test_odd_rows_and_empty_tables(spark, ranks):
     docs = with_clashing_columns(documents(spark, odd_rows())).selectExpr("*", "0 AS fingerprint", "string(NULL) AS no")
-    scores = {"own": fingerprints.likeness("fingerprint", "fingerprint"), "no": fingerprints.likeness("fingerprint", "no")}
+    others = {"own": "fingerprint", "no": "no"}
+    scores = {name: fingerprints.likeness("fingerprint", other) for name, other in others.items()}
     rows = fingerprints.fingerprint(docs, fingerprints.entropy_ranks(docs)).withColumns(scores).collect()
     assert [(row.own, row.no) for row in rows] == [(1, None)] * len(odd_rows(1)) and keeps_clashing_columns(rows)
     assert fingerprints.fingerprint(docs.limit(0), fingerprints.entropy_ranks(docs.limit(0))).collect() == []

@@ -39,7 +39,8 @@ def rows():
     words = prose("chain", 400).split()
     chain = [" ".join(words[start : start + 150]) for start in range(0, 240, 12)]
     at_limit = [" ".join(prose("limit", 104).split()[:count]) for count in (104, 84, 66)]
-    texts = crowd + chain + at_limit + ["two words", "two  words\n", "two other words"] + [prose(n, 50) for n in range(20)]
+    short = ["two words", "two  words\n", "two other words"]
+    texts = crowd + chain + at_limit + short + [prose(n, 50) for n in range(20)]
     return list(enumerate(texts)) + odd_rows() + [(9100, edited(odd_rows()[4][1], 1, 100))]
 
 

@@ -7,31 +7,25 @@ import pytest
 import corpus_pipeline
 from tests.llm.made_up import edited, keeps_clashing_columns, prose, with_clashing_columns
 from tillhouse.llm import jobs
+from tillhouse.llm.__main__ import main
 from tillhouse.storage.scratch import materialize
 
-JOBS = [
-    jobs.token_digests,
-    jobs.toxicity_scores,
-    jobs.removed_repeats,
-    jobs.near_duplicate_classes,
-    jobs.deduplicated_lines,
-    jobs.curriculum_mix,
-    jobs.quality_verdicts,
-    jobs.archived_pages,
-    jobs.document_languages,
-    corpus_pipeline.run,
-]
-
-
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, empty_corpus_dir, job):
     assert job(spark, empty_corpus_dir).collect() == []
 
 
+def test_the_command_line_writes_a_result_for_every_document(spark, corpus_dir, corpus, tmp_path):
+    main(["document_fingerprints", corpus_dir, str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(corpus)
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     clean, passage = prose("clean", 300, "бвгдеиклмя"), prose("passage", 60, "бвгдеиклмя")
     # Made-up documents: an original, an insulting one, a copy, a near copy and one that quotes a passage.
-    texts = [f"{clean}\n{passage}", "you stupid worthless idiot", f"{clean}\n{passage}", edited(f"{clean} {passage}", 1, 2)]
+    original = f"{clean}\n{passage}"
+    texts = [original, "you stupid worthless idiot", original, edited(f"{clean} {passage}", 1, 2)]
     added = [(20_000 + n, text, "en", "tiny", len(text)) for n, text in enumerate([*texts, f"своя строка\n{passage}"])]
     docs = jobs.read_corpus_table(spark, corpus_dir)
     docs = with_clashing_columns(docs.union(spark.createDataFrame(added, docs.schema)))

@@ -60,7 +60,8 @@ def test_odd_rows(spark):
     assert keeps_clashing_columns(result)
     expected = [(2, "new\nend") if row[0] == 2 else row for row in rows]
     assert Counter((row.doc_id, row.text) for row in result) == Counter(expected)
-    assert {(row.n_lines, row.n_lines_removed) for row in result if row.doc_id in (2, 9000)} == {(19_997, 19_995), (0, 0)}
+    counts = {(row.n_lines, row.n_lines_removed) for row in result if row.doc_id in (2, 9000)}
+    assert counts == {(19_997, 19_995), (0, 0)}
 
 
 def test_the_job_deletes_nearly_all_long_lines_seen_before_and_nothing_new(spark, samples):

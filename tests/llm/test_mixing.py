@@ -32,7 +32,7 @@ def planned(spark, rows, schedules=None, **options):
 
 
 def test_the_excess_of_small_sources_is_reshared_until_none_is_above(spark, many_partitions):
-    counts = {"a": 400, "B": 1, "é": 30, "￮": 55, "🙂": 9, "": 70, None: 20}
+    counts = {"a": 400, "B": 1, "é": 30, "\uffee": 55, "🙂": 9, "": 70, None: 20}
     rows = [(n, "w " * 10, source) for source, count in counts.items() for n in range(count)] + [(0, None, "silent")]
     plan = planned(spark, rows).collect()
     targets = reshared({source: 10 * count for source, count in counts.items()} | {"silent": 0})
@@ -46,7 +46,8 @@ def test_each_source_is_read_as_its_schedule_demands(spark, many_partitions):
     schedules = {"fading": [2.0, 0.0], "late": [0.0, 0.0, 4.0], "level": [1.0, 1.0]}
     demand = {"fading": lambda t: 2 * t - t * t, "late": lambda t: max(2 * t - 1, 0) ** 2, "level": lambda t: t}
     rows = [(n, "word", source) for source in [*schedules, "unscheduled"] for n in range(200)]
-    order = sorted(mixing.training_order(planned(spark, rows, list(schedules.items()), share=0.75)).collect(), key=lambda r: r.step)
+    plan = planned(spark, rows, list(schedules.items()), share=0.75)
+    order = mixing.training_order(plan).orderBy("step").collect()
     assert [row.step for row in order] == list(range(1, 601))
     assert [row.position for row in order] == sorted(row.position for row in order)
     for source, wanted in demand.items():

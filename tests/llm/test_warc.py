@@ -25,14 +25,15 @@ def write(pages, folder, **options):
 def test_equal_payloads_revisit_the_least_page_and_all_come_back(spark, many_partitions, tmp_path):
     hundred, short = "é" * 50, "x" * 99
     # This payload imitates the end of a record and the start of another.
-    nested = "﻿a\r\r\n\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\nb\r\n\r"
+    nested = "\ufeffa\r\r\n\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\nb\r\n\r"
     rows = [(5, "http://a.example/", hundred), (3, "http://b.example/\r\nX: y", hundred), (None, None, hundred)]
     rows += [(10, "u", short), (11, "u", short), (12, "u", nested), *((n, "u", prose(0, 99)) for n in range(100, 160))]
     rows += [(page_id, None, html) for page_id, html in odd_rows(300_000)]
     pages = with_clashing_columns(spark.createDataFrame(rows, SCHEMA)).selectExpr("*", "1 AS payload", "2 AS capture")
     records = write(pages, tmp_path / "first", records_per_archive=9).collect()
 
-    assert Counter((r.page_id, r.payload) for r in records) == Counter((n, (html or "").encode()) for n, _, html in rows)
+    payloads = Counter((page_id, (html or "").encode()) for page_id, _, html in rows)
+    assert Counter((r.page_id, r.payload) for r in records) == payloads
     revisits = [r for r in records if r.record_type == "revisit"]
     expected = [(5, 3), (None, 3), (9005, 9005), *((n, 100) for n in range(101, 160))]
     assert Counter((r.page_id, r.refers_to) for r in revisits) == Counter(expected)
@@ -45,7 +46,8 @@ def test_equal_payloads_revisit_the_least_page_and_all_come_back(spark, many_par
     assert b"".join(stored).count(hundred.encode()) == 1
 
     resolved = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "first")))
-    assert warc.deduplicate(resolved, min_payload_bytes=99).where("record_type = 'revisit'").count() == len(expected) + 1
+    stricter = warc.deduplicate(resolved, min_payload_bytes=99)
+    assert stricter.where("record_type = 'revisit'").count() == len(expected) + 1
 
 
 def test_archives_of_other_tools_are_read_plain_or_compressed_record_by_record(spark, tmp_path):
@@ -63,7 +65,8 @@ def test_an_archive_that_was_cut_off_is_an_error(spark, tmp_path):
 
 
 def test_the_job_reports_the_full_payload_of_every_page(spark, corpus_dir):
-    pages = [(p["page_id"], (p["html"] or "").encode()) for p in pq.read_table(f"{corpus_dir}/pages.parquet").to_pylist()]
+    table = pq.read_table(f"{corpus_dir}/pages.parquet")
+    pages = [(page["page_id"], (page["html"] or "").encode()) for page in table.to_pylist()]
     rows = jobs.archived_pages(spark, corpus_dir).collect()
     assert Counter(row[:3] for row in rows) == Counter((n, len(x), hashlib.sha256(x).hexdigest()) for n, x in pages)
     assert Counter(row[3:] for row in rows) == {("response", None): len(pages) - 1, ("revisit", 9005): 1}

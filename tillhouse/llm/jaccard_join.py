@@ -57,7 +57,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
     buckets = aggregate(members, ["bucket"], leader="min(row)", members="count(*)").where("members > 1")
     shared = materialize(members.join(materialize(buckets), "bucket").select("row", "band", "leader"))
     homes = materialize(aggregate(shared, ["row"], neighbourhood="min(leader)").withColumnRenamed("row", "leader"))
-    listed = aggregate(shared.join(homes, "leader"), ["row"], shared="collect_list(struct(band, leader, neighbourhood))")
+    placed = shared.join(homes, "leader")
+    listed = aggregate(placed, ["row"], shared="collect_list(struct(band, leader, neighbourhood))")
     return texts.selectExpr("doc.row", "doc", "copies", "bytes").join(listed, "row").drop("row")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import (
     bpe,
+    fingerprints,
     jaccard_join,
     language_id,
     line_dedup,
@@ -74,6 +75,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's similarity digest, made of the features that are improbable in this corpus."""
+    docs = _texts(spark, data_dir)
+    return fingerprints.fingerprint(docs, fingerprints.entropy_ranks(docs)).drop("text")
+
+
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all repeated strings of 200 bytes, and give what every document lost and the digest of what is left."""
     return substring_dedup.remove_repeats(_texts(spark, data_dir)).selectExpr(
@@ -146,3 +153,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify(_texts(spark, data_dir), model).selectExpr(
         "doc_id", f"{held_out} AS held_out", "lang_pred", "score", "to_json(languages) AS languages"
     )
+
+
+JOBS = (
+    token_digests,
+    toxicity_scores,
+    document_fingerprints,
+    removed_repeats,
+    near_duplicate_classes,
+    deduplicated_lines,
+    curriculum_mix,
+    quality_verdicts,
+    archived_pages,
+    document_languages,
+)

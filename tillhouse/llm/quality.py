@@ -96,7 +96,7 @@ def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = PROSE_RULES) ->
 
 
 def judge(measured: DataFrame, model: LabelModel, min_quality: float = 0.5) -> DataFrame:
-    """Add `quality`, the posterior probability of being good, `kept` if that is `min_quality` or more, and `objections`.
+    """Add `quality`, the posterior probability of being good, `kept` if it reaches `min_quality`, and `objections`.
 
     The objections name the rules that voted junk. A rule abstains where its columns are null, and a row on which all
     abstain gets the share of good documents. Equal rows get equal verdicts.

@@ -180,9 +180,10 @@ def _without_spans(rows: DataFrame) -> DataFrame:
         "filter(sequence(0, size(froms) - 1), n -> n IN (0, size(froms) - 1) OR froms[n] < untils[n]) AS gaps",
     )
     stretches = "transform(gaps, n -> CAST(substring(bytes, froms[n] + 1, untils[n] - froms[n]) AS STRING))"
+    runs = "transform(slice(gaps, 2, size(gaps)), (n, k) -> struct(untils[gaps[k]] AS start, froms[n] AS end))"
     return unwrapped(
         edges,
-        removed_spans="transform(slice(gaps, 2, size(gaps)), (n, k) -> struct(untils[gaps[k]] AS start, froms[n] AS end))",
+        removed_spans=runs,
         kept_bytes=f"IF(size(gaps) = 1, bytes, CAST(array_join({stretches}, '') AS BINARY))",
     )
 
