@@ -132,6 +132,8 @@ def test_two_warehouses_are_compared_without_their_audit_columns(spark, warehous
     build_warehouse(spark, data_dir, warehouse, MONDAY)
     build_warehouse(spark, land(tmp_path, "transactions_raw", [line(transactiondate="1/1/2023 9:00")]), newer, TUESDAY)
     counts = compare_warehouses(warehouse, newer, findings).where("outcome <> 'same' AND model NOT LIKE 'mart%'")
-    assert sorted(counts.collect()) == [("dim_customers", "changed", "first_seen_at", 1), ("fact_sales", "added", None, 1)]
+    assert sorted(counts.collect()) == [
+        ("dim_customers", "changed", "first_seen_at", 1), ("fact_sales", "added", None, 1),
+    ]
     (change,) = findings.table("dim_customers_diff").where("outcome = 'changed'").collect()
     assert change.old.customer_id == 42 and change.new.first_seen_at < change.old.first_seen_at

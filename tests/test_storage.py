@@ -54,7 +54,7 @@ def test_opening_a_table_costs_no_call_for_each_batch(spark, warehouse, executed
     for batch in range(6):
         table.append(batch, spark.range(10 * batch, 10 * batch + 5), span_of="id")
     executed_plans()
-    monkeypatch.setattr(files, "locate", lambda *arguments, locate=files.locate: located.append(1) or locate(*arguments))
+    monkeypatch.setattr(files, "locate", lambda *given, locate=files.locate: located.append(given) or locate(*given))
     reopened = AppendTable(warehouse, "numbers")
     assert reopened.batches_spanning([7, 24, 50]) == [2, 5]
     assert len(located) == 1 and not any("DropTable" in plan for plan in executed_plans())
@@ -78,6 +78,13 @@ def test_added_rows_combine_and_no_join_shuffles_the_snapshot(spark, warehouse,
         assert scans and all("Bucketed: true" in scan for scan in scans)
 
 
+def test_a_keyed_table_that_began_empty_is_found_again_without_the_catalog(spark, warehouse):
+    KeyedTable(warehouse, "numbers", ["id"]).replace(0, spark.range(0))
+    reopened = KeyedTable(Warehouse(spark, f"{warehouse.schema}_again", warehouse.location), "numbers", ["id"])
+    reopened.replace(1, spark.range(2))
+    assert ids(reopened.read()) == [0, 1]
+
+
 def test_batches_count_once_and_are_found_again_without_the_catalog(spark, warehouse):
     table = AppendTable(warehouse, "numbers")
     with pytest.raises(LookupError):

@@ -94,6 +94,8 @@ def rebuild_mart(warehouse: Warehouse, name: str, run_time: datetime | None = No
     if isinstance(mart, View):
         mart.publish(Inputs(warehouse), run_time)
         return warehouse.table(name)
+    is_updated = warehouse.is_view(FACT_SALES.name) and warehouse.last_version(FACT_SALES.name)
+    position = FactJournal(warehouse).position if is_updated else {}
     with scratch_scope(warehouse.spark):
         rows = _WITH_DIMENSION[mart](*sources) if mart in _WITH_DIMENSION else mart.rows(*sources, as_utc(run_time))
-        return mart.store(rows, warehouse, run_time, **FactJournal(warehouse).position)
+        return mart.store(rows, warehouse, run_time, **position)

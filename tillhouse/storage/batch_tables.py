@@ -13,6 +13,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import string_literal
 from tillhouse.operators.frames import join_null_safe
@@ -168,9 +169,10 @@ class KeyedTable:
         `where` lets Parquet skip what cannot match. It must hold for all versions of a row since it first held.
         """
         snapshot, changes = self._parts(before)
-        matches = [f"SELECT * FROM {part} SEMI JOIN {{keys}} USING (_hash) WHERE {where}" for part in (snapshot, *changes)]
-        query = self._resolved(" UNION ALL ".join(matches), before)
-        return join_null_safe(self._warehouse.spark.sql(query, keys=keys.selectExpr(self._hash)), keys, keys.columns, "semi")
+        matches = (f"FROM {part} SEMI JOIN {{keys}} USING (_hash) WHERE {where}" for part in (snapshot, *changes))
+        query = self._resolved(" UNION ALL ".join(f"SELECT * {match}" for match in matches), before)
+        same_hash = self._warehouse.spark.sql(query, keys=keys.selectExpr(self._hash))
+        return join_null_safe(same_hash, keys, keys.columns, "semi")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given batch."""
@@ -197,12 +199,13 @@ class KeyedTable:
     def _write_snapshot(self, batch: int, rows: DataFrame, size: int) -> None:
         spark, table = self._warehouse.spark, self._warehouse.qualified(f"{self.name}_snapshot_{batch}")
         buckets = max(spark.sparkContext.defaultParallelism, size // BUCKET_BYTES)
-        hashed = rows.selectExpr(self._hash, "*").withMetadata("_hash", {"buckets": buckets})
+        hashed = rows.selectExpr(self._hash, "*")
 
         def fill(folder: str) -> str:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
             writer = hashed.repartition(buckets, "_hash").write.bucketBy(buckets, "_hash").sortBy(*self.key)
             writer.saveAsTable(table, "parquet", path=folder)
+            files.write_record(spark, f"{folder}/_layout", {"columns": hashed.schema.jsonValue(), "buckets": buckets})
             return f"{files.size_of(spark, folder)}."
 
         self._snapshots.write(batch, fill)
@@ -218,9 +221,9 @@ class KeyedTable:
         taken = self._last_snapshot(before)
         name, folder = f"{self.name}_snapshot_{taken}", self._snapshots.finished[taken]
         if taken not in self._registered and not self._warehouse.shows(name, folder):
-            columns = self._warehouse.spark.read.parquet(folder).schema
-            layout = f"CLUSTERED BY (_hash) INTO {columns['_hash'].metadata['buckets']} BUCKETS"
-            self._warehouse.swap_in(name, folder, columns, layout)
+            layout = files.read_record(self._warehouse.spark, f"{folder}/_layout")
+            clustering = f"CLUSTERED BY (_hash) INTO {layout['buckets']} BUCKETS"
+            self._warehouse.swap_in(name, folder, StructType.fromJson(layout["columns"]), clustering)
         self._registered.add(taken)
         return name
 

@@ -33,7 +33,7 @@ class NumberedFolders:
         return max(self.finished, default=-1) + 1
 
     def write(self, number: int, fill: Callable[[str], str | None]) -> str:
-        """Have `fill` write a new folder, unless `number` is finished, and return its folder. `fill` may give a label."""
+        """Have `fill` write a new folder, unless `number` is finished, and return it. `fill` may give a label."""
         if number not in self.finished:
             folder = f"{self.root}/{number:010d}-{uuid.uuid4().hex[:8]}"
             label = fill(folder) or ""

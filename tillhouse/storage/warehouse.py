@@ -87,6 +87,10 @@ class Warehouse:
             return {}
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0])
 
+    def is_view(self, name: str) -> bool:
+        """Whether the catalog has a view of this name."""
+        return self._entry(name).get("type") == "VIEW"
+
     def shows(self, name: str, folder: str) -> bool:
         """Whether `name` is a table over this folder."""
         location = self._entry(name).get("location", "")
@@ -138,7 +142,7 @@ class Warehouse:
             self.swap_in(name, folder, columns, f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else "")
 
     def show(self, name: str, folder: str, columns: StructType, partition_by: Sequence[str] = (), **notes: Any) -> None:
-        """`register` the files as the table's next version, and record that beside them, in case the catalog is lost."""
+        """`register` the files as the table's next version, and record that, in case the catalog is lost."""
         record = {"folder": folder, "columns": columns.jsonValue(), "partition_by": partition_by, "notes": notes}
         files.add_record(self.spark, self.folder(name), record)
         self.register(name, folder, columns, partition_by)
@@ -151,7 +155,7 @@ class Warehouse:
     def adopt(self, name: str, partition_by: Sequence[str] = ()) -> Version:
         """The last version of a table. If another program has written the table since, its rows become a version."""
         version = self.last_version(name)
-        if self._entry(name).get("type", "VIEW") != "VIEW" and not (version and self.shows(name, version.folder)):
+        if self.has(name) and not self.is_view(name) and not (version and self.shows(name, version.folder)):
             self.replace_table(name, self.table(name), partition_by)
             version = self.last_version(name)
         if version is None:
@@ -173,9 +177,10 @@ class Warehouse:
         return [self.table(name) for name in tables]
 
     def publish_view(self, name: str, query: str) -> None:
-        """Create a catalog view or change it in one step. It may take the place of an external table, whose files stay."""
+        """Create a view, or change it in one step. It may replace an external table, whose files stay."""
         entry = self._entry(name)
         if entry.get("type") == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
         if entry.get("view_text") != query.strip():
-            self.spark.sql(f"{'ALTER' if entry.get('type') == 'VIEW' else 'CREATE'} VIEW {self.qualified(name)} AS {query}")
+            verb = "ALTER" if entry.get("type") == "VIEW" else "CREATE"
+            self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
