@@ -55,8 +55,9 @@ def test_the_tables_that_jobs_write_beside_their_result(spark, awkward_dir, ware
 
 
 def test_both_ends_of_the_revenue_bridge_are_the_sums_of_the_fact(spark, awkward_dir):
-    by_year = f"SELECT product_category, sale_year, coalesce(sum(total_amount), 0) FROM ({SQL['fact_sales']}) GROUP BY ALL"
-    sums = {(category, year): total for category, year, total in map(dict.values, run_sql(by_year, awkward_dir).to_pylist())}
+    by_year = f"SELECT product_category, sale_year, sum(total_amount) FROM ({SQL['fact_sales']}) GROUP BY ALL"
+    totals = map(dict.values, run_sql(by_year, awkward_dir).to_pylist())
+    sums = {(category, year): total or 0 for category, year, total in totals}
     bridge = JOBS["revenue_bridge"](spark, awkward_dir).collect()
     assert {row[:2] for row in bridge} >= {(category, year) for category, year in sums if year}
     for category, year, before, *effects, after in bridge:

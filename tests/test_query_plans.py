@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.made_up import land, read, shuffled_parts
+from tests.made_up import land, line, read, shuffled_parts
 from tillhouse.baskets.jobs import product_top_partners
 from tillhouse.learning import jobs as learning
 from tillhouse.models import jobs

@@ -23,12 +23,15 @@ def _best_sellers(training: DataFrame) -> list[str]:
 
 
 def _with_popular_hits(later: DataFrame, best: list[str]) -> DataFrame:
-    """Each trial with its `targets`. One list serves all products, so its hits follow from two counts for each basket."""
-    listed, stand_in = best[:PARTNERS_PER_PRODUCT], best[PARTNERS_PER_PRODUCT:]
-    marks = {name: F.col("product_sk").isin(keys).cast("int") for name, keys in (("listed", listed), ("next", stand_in))}
+    """Each trial with its `targets`. One list serves all products, so two counts for each basket give its hits."""
+    places = {"listed": best[:PARTNERS_PER_PRODUCT], "next": best[PARTNERS_PER_PRODUCT:]}
+    marks = {name: F.col("product_sk").isin(keys).cast("int") for name, keys in places.items()}
     counts = {"targets": "count(*) - 1", "all_listed": "sum(listed)", "has_next": "sum(next)"}
     return with_group_totals(later.withColumns(marks), BASKET, **counts).where("targets > 0").selectExpr(
-        *COLUMNS, "targets", f"{len(best)} > listed AS has_popular", "all_listed + listed * (has_next - 1) AS popular_hits"
+        *COLUMNS,
+        "targets",
+        f"{len(best)} > listed AS has_popular",
+        "all_listed + listed * (has_next - 1) AS popular_hits",
     )
 
 

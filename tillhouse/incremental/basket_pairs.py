@@ -83,7 +83,8 @@ class PairMart(FollowingModel):
         stored = self.state.lookup(gains.select(*PAIR), before=batch + 1)
         totals = {name: f"{how}({name})" for name, how in self.COMBINE.items()}
         is_unsure = "max(shrunk_on) >= max(last_seen_date) AND sum(cooccurrence_count) > 0"
-        pairs = materialize(aggregate(gains.unionByName(stored, allowMissingColumns=True), PAIR, **totals, unsure=is_unsure))
+        both = gains.unionByName(stored, allowMissingColumns=True)
+        pairs = materialize(aggregate(both, PAIR, **totals, unsure=is_unsure))
         found = _last_seen(pairs.where("unsure"), self.journal.changes_before(batch + 1))
         return pairs.join(found, list(PAIR), "left").selectExpr(
             "* EXCEPT (last_seen_date)",

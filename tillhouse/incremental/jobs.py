@@ -99,7 +99,8 @@ def dim_products_upsert(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Merge the feed into `dim_products`, keeping mean discounts exact, and say what became of each row."""
-    _, (products,) = _follow_feed(warehouse or Warehouse.scratch(spark), data_dir, [ProductDimension], batches, run_time)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _, (products,) = _follow_feed(warehouse, data_dir, [ProductDimension], batches, run_time)
     return products.with_merge_result()
 
 
@@ -134,7 +135,7 @@ def update_warehouse(
     run_time: datetime | None = None,
     as_of: datetime = FEED_END,
 ) -> DataFrame:
-    """Run the nightly update: add the new lines to the fact, bring both dimensions and two marts up to it, and report."""
+    """Run the nightly update: add new lines to the fact, bring both dimensions and two marts up to it, and report."""
     warehouse = warehouse or Warehouse.scratch(spark)
     _follow_feed(warehouse, data_dir, FOLLOWING_MODELS, 1, run_time, as_of)
     return report_on(warehouse, [FACT_SALES, *(kind.MODEL for kind in FOLLOWING_MODELS)]).drop("stored_as")
@@ -160,7 +161,8 @@ def marts_apply_corrections(
     as_of: datetime = FEED_END,
 ) -> DataFrame:
     """Carry amendments and voids through to the fact, both dimensions and two marts, and give those four stacked."""
-    journal, models = _follow_feed(warehouse or Warehouse.scratch(spark), data_dir, FOLLOWING_MODELS, 1, run_time, as_of)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    journal, models = _follow_feed(warehouse, data_dir, FOLLOWING_MODELS, 1, run_time, as_of)
     for corrections in _corrections(spark, data_dir, batches):
         journal.correct(corrections)
         _catch_up(spark, models)

@@ -58,11 +58,12 @@ class Journal(Ledger):
 
     def correct(self, corrections: DataFrame) -> None:
         """Apply each line's latest amendment or void, if it is later than the one that decided the line so far."""
+        effective = corrections.where("change_kind IN ('amend', 'void') AND message_id IS NOT NULL")
         with scratch_scope(self.warehouse.spark):
-            latest = materialize(_latest(corrections.where("change_kind IN ('amend', 'void') AND message_id IS NOT NULL")))
+            latest = materialize(_latest(effective)).selectExpr("message_id", "struct(*) AS change")
             lowest, highest = latest.selectExpr("min(message_id)", "max(message_id)").first()
             entries = self.read().where("sign >= 0").where(F.col("message_id").between(F.lit(lowest), F.lit(highest)))
-            overruled = _latest(entries.join(latest.selectExpr("message_id", "struct(*) AS change"), "message_id")).where(
+            overruled = _latest(entries.join(latest, "message_id")).where(
                 "(change.corrected_at, change.correction_id) > (corrected_at, correction_id)"
             )
             taken_back = overruled.where("sign = 1").withColumn("sign", F.lit(-1))
@@ -127,4 +128,5 @@ class FactJournal(Journal):
     def _view_query(self) -> str:
         known = (*FACT_COLUMNS, *FACT_SALES.stamps)
         columns = ", ".join(name if name in known else "NULL" for name in self.history().columns)
-        return f"SELECT * FROM {self.home.qualified(self._history)} UNION ALL SELECT {columns} FROM ({self._standing()})"
+        history = self.home.qualified(self._history)
+        return f"SELECT * FROM {history} UNION ALL SELECT {columns} FROM ({self._standing()})"

@@ -42,7 +42,8 @@ def daily_gains(changes: DataFrame, earlier: DataFrame | None = None) -> DataFra
     )
     if earlier is not None:
         touched = having_keys(kpis.by_product_category(earlier), lines.select("sales_sk", "product_category"))
-        lines = lines.unionByName(touched.selectExpr(*transaction, "0 AS gain", "sign AS had"), allowMissingColumns=True)
+        known = touched.selectExpr(*transaction, "0 AS gain", "sign AS had")
+        lines = lines.unionByName(known, allowMissingColumns=True)
     begun_or_ended = "bigint(sum(had + gain) > 0) - bigint(sum(had) > 0)"
     transactions = aggregate(lines, transaction, total_transactions=begun_or_ended, **_TALLIES)
     types = dict(transactions.dtypes)

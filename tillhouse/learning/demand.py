@@ -65,7 +65,8 @@ def demand_forecast(fact: DataFrame, start: date) -> DataFrame:
 
     # The weekday pattern and the skew are medians over the chain's days, which one mistyped quantity cannot move.
     chain_days = aggregate(past, ["day"], units="sum(units)", skew="try_divide(sum(cubes), 6 * sum(squares))")
-    weekdays = ", ".join(f"median(abs(units)) FILTER (WHERE {_STRETCHES['year']} AND pmod(day, 7) = {n})" for n in range(7))
+    on_weekday = (f"{_STRETCHES['year']} AND pmod(day, 7) = {n}" for n in range(7))
+    weekdays = ", ".join(f"median(abs(units)) FILTER (WHERE {condition})" for condition in on_weekday)
     patterns = {"weekdays": f"array({weekdays})", "skew": "greatest(median(skew), 0)"}
     chain = aggregate(chain_days, [], **patterns, **_UNITS_IN_STRETCHES).first()
     smoothed = [(units or 0) + SEASON_EVIDENCE_UNITS for units in chain.weekdays]

@@ -24,14 +24,16 @@ def same_store_growth(fact: DataFrame, stores: DataFrame) -> DataFrame:
     of opening, closing or test sales is never compared with a full one.
     """
     thirds = "bit_or(shiftleft(1, least(int((day(sale_date) - 1) div 10), 2)))"
-    spellings = aggregate(having_all(fact, "sale_date"), ["store_sk", *MONTH], thirds=thirds, takings="sum(total_amount)")
+    dated = having_all(fact, "sale_date")
+    spellings = aggregate(dated, ["store_sk", *MONTH], thirds=thirds, takings="sum(total_amount)")
     store_months = aggregate(
         spellings.join(stores, "store_sk"),
         ["canonical_store_id", *MONTH],
         traded="bit_count(bit_or(thirds)) = 3",
         takings="coalesce(sum(takings), 0)",
     )
-    year_before = "PARTITION BY canonical_store_id, sale_month ORDER BY sale_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    same_month = "PARTITION BY canonical_store_id, sale_month ORDER BY sale_year"
+    year_before = f"{same_month} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
     comparable = f"IF(traded, max(IF(traded, takings, NULL)) OVER ({year_before}), NULL) AS previous_takings"
     months = aggregate(
         store_months.selectExpr("*", comparable),
@@ -46,7 +48,7 @@ def same_store_growth(fact: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def revenue_effects(sales: DataFrame) -> DataFrame:
-    """For each year with sales, six effects that lead exactly from each category's revenue of the year before to its own.
+    """For each year with sales, six effects that add up exactly to each category's change on the year before.
 
     For an article sold in both years, the change in units at last year's takings per unit is `volume_effect`, and the
     rest is `price_effect`, which so includes discounts. Other articles are new or dropped. Returns have an effect of

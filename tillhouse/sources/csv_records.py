@@ -1,8 +1,9 @@
 """The records of CSV files, read strictly, and by many tasks even where quoted fields hold line breaks.
 
-Spark's CSV reader forgives broken quoting, and gives a whole file to one task if a record may span lines. Here files are
-read as plain lines, in Spark's usual splits. A first scan finds, for each split, where it would end if it began inside
-or outside quotes. Chained together, those tell where each split really begins, and a second scan joins its lines.
+Spark's CSV reader forgives broken quoting, and gives a whole file to one task if a record may span lines. Here files
+are read as plain lines, in Spark's usual splits. A first scan finds, for each split, where it would end if it began
+inside or outside quotes. Chained together, those tell where each split really begins, and a second scan joins its
+lines. Each record is then checked and cut into fields once.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.functions import csv_text
 from tillhouse.functions.text import string_literal
@@ -38,7 +40,7 @@ def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
 
 
 def _splits_inside_quotes(lines: DataFrame) -> frozenset[tuple[str, int]]:
-    """The splits that begin inside a quoted field. One row for each split, at most, reaches the driver."""
+    """The splits that begin inside a quoted field. Only one small row for each split is collected."""
     numbered = lines.selectExpr("*", "monotonically_increasing_id() AS place")
     turns = "sort_array(collect_list(struct(place, opens, closes)) FILTER (WHERE opens OR closes))"
     endings = {
@@ -88,7 +90,7 @@ def _joined_lines(lines: DataFrame, line_end: str) -> DataFrame:
                     texts, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(texts, row_type))
 
-    return lines.mapInArrow(join_lines, "file STRING, split LONG, place LONG, text STRING, begins BOOLEAN, ends BOOLEAN")
+    return lines.mapInArrow(join_lines, from_arrow_type(row_type))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -91,7 +91,8 @@ def stream_customer_profiles(
     """Keep each customer's activity span, spend and favourite category in `live_customer_profiles`."""
     warehouse, name = warehouse or Warehouse.scratch(spark), "live_customer_profiles"
     customers = profiles.CustomerProfiles(warehouse, name)
-    follow_feed(data_dir, Ledger(warehouse, f"{name}_lines", profiles.COLUMNS), customers.take, every).awaitTermination()
+    ledger = Ledger(warehouse, f"{name}_lines", profiles.COLUMNS)
+    follow_feed(data_dir, ledger, customers.take, every).awaitTermination()
     return customers.publish()
 
 

@@ -21,7 +21,8 @@ LONGEST_PAUSE_SECONDS = 30 * 60
 SESSION = ("opened_at", "customer_sk")
 
 SESSIONS_QUERY = """
-    SELECT customer_sk, session_start, session_end, line_count, product_count, product_count > 1 AS is_multi_item, revenue
+    SELECT customer_sk, session_start, session_end, line_count, product_count,
+           product_count > 1 AS is_multi_item, revenue
     FROM {sessions}
 """
 
@@ -56,7 +57,8 @@ def _overlapping(start: str, end: str, times: DataFrame, margin: int = 0) -> str
         consecutive = [day for _, day in run]
         low, high = consecutive[0] * SECONDS_PER_DAY - margin, (consecutive[-1] + 1) * SECONDS_PER_DAY + margin
         is_ancient = low < (FIRST_GREGORIAN_DAY - EPOCH).total_seconds() + SECONDS_PER_DAY
-        conditions.append(f"({is_ancient} OR {end} >= timestamp_seconds({low})) AND {start} < timestamp_seconds({high})")
+        reaches = "true" if is_ancient else f"{end} >= timestamp_seconds({low})"
+        conditions.append(f"{reaches} AND {start} < timestamp_seconds({high})")
     return " OR ".join(conditions) or "false"
 
 
