@@ -1,7 +1,7 @@
 """Preparing text corpora for training language models: filtering, deduplication, mixing, tokens and archives.
 
 Documents are rows with an integer `doc_id` and a `text`. An operator that returns documents keeps their other
-columns, and replaces those that have the name of one of its results.
+columns, and replaces those that have the name of one of its results. An empty table gives an empty result.
 """
 
 import sys

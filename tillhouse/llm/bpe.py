@@ -176,7 +176,8 @@ class Codec:
 def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     """Add `token_ids`, the ids of the whole `text`: none added, cut off or padded, and none for a null text.
 
-    The string of a special token in a text becomes that token. Rows are encoded one by one, repeated ones alike.
+    The string of a special token in a text becomes that token. Rows are encoded one by one, repeated ones alike, so
+    no rows give none. Other columns stay, but one named `token_ids` is replaced.
     """
 
     def encode_texts(texts: pa.Array) -> Columns:

@@ -166,7 +166,8 @@ def similarity_classes(
     is found with the chance `recall`, and stronger ones more surely.
 
     A text of fewer words is one gram, so texts without words, null included, are all alike. A repeated row is a copy
-    of its twin. Other columns are ignored. `block_texts` bounds the texts of a block, and never changes the result.
+    of its twin. No rows give none, and other columns are ignored. `block_texts` bounds the texts of a block, and never
+    changes the result.
     """
     classes = _classes(docs, threshold, size, recall, block_texts)
     return classes.selectExpr("doc_id", "head.doc_id AS class_id", "n_links")

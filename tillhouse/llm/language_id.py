@@ -5,8 +5,8 @@ Each language is a distribution over the byte n-grams of words. A text is a seri
 language. Expectation-maximisation estimates the proportions of the languages in it. Languages then enter its set
 in the order of their proportions, for as long as each adds more likelihood than a penalty.
 
-Training counts every labelled text. Tasks send only their totals, and the model, which is all that reaches the
-driver or is broadcast, has `BUCKETS` numbers for each of at most `MAX_LANGUAGES` languages.
+Training counts every labelled text. Tasks send only their totals, and the model, which is all that is
+collected or broadcast, has `BUCKETS` numbers for each of at most `MAX_LANGUAGES` languages.
 """
 
 from __future__ import annotations
@@ -153,7 +153,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> Da
     The score is that language's proportion when none is ruled out, so it is low for mixed and for doubtful texts.
     A further language must add `penalty` plus half the logarithm of the number of phrases to the log-likelihood.
     Only the whole `text` is used. If it is null or has no letter, or no language was learned, the result is `und`
-    with score 0 and an empty map. Of tied languages, the first by code point wins.
+    with score 0 and an empty map. Of tied languages, the first by code point wins. Repeated rows get equal results,
+    no rows give none, and columns that have the name of a result are replaced.
     """
     names = pa.array([*model.languages, UNDETERMINED])
     shared = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)

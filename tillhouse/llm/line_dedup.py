@@ -82,6 +82,7 @@ def delete_shared_blocks(docs: DataFrame, min_block_bytes: int = 30, rare_docume
 
     Earlier means a smaller `doc_id`; null comes last, and a hash orders different texts under one id. Repeated rows
     are one document, and get the same result. A null text stays null and has no lines; a whole copy becomes empty.
+    No rows give none. Other columns stay, unless they have the name of a result.
     """
     blocks = shared_blocks(docs, min_block_bytes, rare_documents)
     deleted = blocks.selectExpr("doc.*", "explode(sequence(first_line, last_line)) AS line")

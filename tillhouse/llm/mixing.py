@@ -30,7 +30,7 @@ _CHECKED_SCHEDULE = """
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """The key, `doc_id`, `source` and `size` in words of each row, stored. A null text has size 0."""
+    """The key, `doc_id`, `source` and `size` in words of each row, stored. Null text is 0; other columns go."""
     return materialize(docs.selectExpr(ID, ROW, "doc_id", "source", f"{WORD_COUNT} AS size"))
 
 
@@ -89,7 +89,8 @@ def plan_mix(
 
     `schedules` has one row for each source. Documents are taken whole, so a source misses its target by at most half
     a document. Null is a source like any other. Documents without words, and those of a source without a schedule,
-    get no position. Repeated rows are documents of their own. The same `seed` gives the same plan.
+    get no position. Repeated rows are documents of their own. The same `seed` gives the same plan, and no rows give
+    an empty one.
     """
     targets = source_targets(sizes, schedules, share, max_epochs)
     shuffled = [F.xxhash64(F.lit(seed), "row"), F.col("id")]
@@ -112,7 +113,8 @@ def training_order(plan: DataFrame) -> DataFrame:
 def arrange(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents as training reads them: once for each use, with its `position`, and range-sorted by it.
 
-    Of rows with the same id, text and source, any one supplies the other columns.
+    Of rows with the same id, text and source, any one supplies the other columns. One named `position` is replaced.
+    Equal positions are ordered by source and then by `doc_id`.
     """
     uses = materialize(plan.selectExpr(*KEY, "xxhash64(source) AS source_key", "explode(positions) AS position"))
     key = [*KEY, "source_key"]

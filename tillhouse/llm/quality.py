@@ -5,7 +5,7 @@ how often each is right, on good documents and on junk (Dawid and Skene, 1979).
 both. One weak rule then no longer sinks a document, as it does when all rules must pass.
 
 The votes of all documents are counted by pattern, of which there are at most 3 to the number of rules. Only those
-counts reach the driver, and the verdict is a plain column expression.
+counts are collected, and the verdict is a plain column expression.
 """
 
 from __future__ import annotations
@@ -99,7 +99,8 @@ def judge(measured: DataFrame, model: LabelModel, min_quality: float = 0.5) -> D
     """Add `quality`, the posterior probability of being good, `kept` if it reaches `min_quality`, and `objections`.
 
     The objections name the rules that voted junk. A rule abstains where its columns are null, and a row on which all
-    abstain gets the share of good documents. Equal rows get equal verdicts.
+    abstain gets the share of good documents. Equal rows get equal verdicts, no rows give none, and columns that have
+    the name of a result are replaced.
     """
     prior, for_good, for_junk = model.evidence()
     log_odds = F.lit(prior)

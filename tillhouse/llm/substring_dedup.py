@@ -194,7 +194,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, bucket_size: int = 10
     A string is repeated if it also starts anywhere else, in any row or its own, overlaps included. Every occurrence
     goes, the first too, and no string crosses from one text into another. Spans are the maximal removed runs, from
     `start` up to `end`. They may cut a character, so what is kept is binary. A null text is empty. Each row gets one
-    result whatever its `doc_id`, and a repeated row is a copy of its twin.
+    result whatever its `doc_id`, a repeated row is a copy of its twin, and no rows give none. Other columns stay,
+    unless they have the name of a result.
 
     `bucket_size` is about how many pieces are sorted together. It never changes the result.
     """
@@ -203,7 +204,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, bucket_size: int = 10
     anchors = materialize(_anchors(docs, min_length))
     counts = aggregate(anchors, ["key"], occurrences="sum(occurrences)").where("occurrences > 1")
     repeated = materialize(counts.selectExpr("key", f"(occurrences - 1) div {bucket_size} + 1 AS parts"))
-    wanted = aggregate(anchors.join(repeated, "key"), ["row"], anchors="collect_list(struct(key, parts))")
+    wanted = aggregate(anchors.join(repeated, "key"), ["row"], anchors="collect_set(struct(key, parts))")
 
     # Both joins take the same columns by the same key, so Spark shuffles the texts once and reads them twice.
     keyed = wrapped(docs)
@@ -211,5 +212,5 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, bucket_size: int = 10
     parts = repeated.selectExpr("max(parts)").first()[0] or 1
     while parts > 1:
         pieces, parts = _judge_pieces(pieces, min_length, bucket_size), -(-parts // bucket_size)
-    spans = aggregate(pieces, ["row"], spans="collect_list(struct(id, start, end))")
+    spans = aggregate(pieces, ["row"], spans="collect_set(struct(id, start, end))")
     return _without_spans(keyed.join(spans, "row", "left"))

@@ -37,6 +37,7 @@ def page_responses(pages: DataFrame, captured_at: datetime) -> DataFrame:
     """Each row of `page_id`, `url` and `html` as an HTTP response whose payload is the html in UTF-8.
 
     A null html is an empty payload, and a null url is `about:blank`. Line breaks in a url are percent-encoded.
+    Other columns are ignored, and no pages give archives without a record.
     """
     return pages.selectExpr(
         "CAST(page_id AS BIGINT) AS page_id",
