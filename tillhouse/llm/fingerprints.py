@@ -11,9 +11,8 @@ Texts are never shuffled; only a histogram of 1,001 entropies is.
 from __future__ import annotations
 
 import base64
-import math
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +36,8 @@ BITS_PER_FEATURE = 5
 
 # Windows are scanned this many at a time, however long a text is.
 _STRETCH = 1 << 16
+# And so many filters of one chain are compared with as many of the other at a time.
+_COMPARED_FILTERS = 512
 _NO_WINDOW = MAX_ENTROPY + 1
 # What one more of a byte that is there c times adds to the sum of c * log2(c), in whole units so that sums are exact.
 _UNITS = 1 << 10
@@ -140,10 +141,15 @@ def fingerprint(docs: DataFrame, ranks: np.ndarray, columns: Mapping[str, str] |
     return annotate(docs, list(columns), digest_texts, ", ".join(f"{name} STRING" for name in columns.values()))
 
 
-def _filters(digest: str) -> list[tuple[int, int]]:
-    packed, size = base64.b64decode(digest), FILTER_BITS // 8
-    chain = (int.from_bytes(packed[start : start + size]) for start in range(0, len(packed), size))
-    return [(bits, bits.bit_count()) for bits in chain]
+def _filter_blocks(digest: str) -> list[np.ndarray]:
+    filters = np.frombuffer(base64.b64decode(digest), np.uint8).reshape(-1, FILTER_BITS // 8)
+    return [filters[start : start + _COMPARED_FILTERS] for start in range(0, len(filters), _COMPARED_FILTERS)]
+
+
+def _correlations(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    ours, theirs = (np.unpackbits(filters, axis=1).astype(np.float64) for filters in (ours, theirs))
+    a, b = ours.sum(axis=1, keepdims=True), theirs.sum(axis=1)
+    return (FILTER_BITS * ours @ theirs.T - a * b) / np.sqrt(a * (FILTER_BITS - a) * b * (FILTER_BITS - b))
 
 
 def compare(first: str, second: str) -> float:
@@ -152,18 +158,14 @@ def compare(first: str, second: str) -> float:
     The overlap of two filters is normalised to the correlation of their bits. Each filter counts with its best
     match in the other chain, weighted by the bits that it has set.
     """
-    ours, theirs = _filters(first), _filters(second)
-    best_ours, best_theirs = [], [0.0] * len(theirs)
-    for bits, count in ours:
-        scores = [
-            (FILTER_BITS * (bits & other).bit_count() - count * others)
-            / math.sqrt(count * (FILTER_BITS - count) * others * (FILTER_BITS - others))
-            for other, others in theirs
-        ]
-        best_ours.append(max(0.0, *scores))
-        best_theirs = list(map(max, best_theirs, scores))
-    weights = [count for _, count in ours + theirs]
-    return math.sumprod(weights, best_ours + best_theirs) / sum(weights)
+    ours, theirs = _filter_blocks(first), _filter_blocks(second)
+    best_ours, best_theirs = ([np.zeros(len(block)) for block in blocks] for blocks in (ours, theirs))
+    for (block, best), (other, other_best) in product(zip(ours, best_ours), zip(theirs, best_theirs)):
+        scores = _correlations(block, other)
+        np.maximum(best, scores.max(axis=1), out=best)
+        np.maximum(other_best, scores.max(axis=0), out=other_best)
+    weights = np.bitwise_count(np.concatenate(ours + theirs)).sum(axis=1)
+    return float(weights @ np.concatenate(best_ours + best_theirs) / weights.sum())
 
 
 def likeness(first: str | Column, second: str | Column) -> Column:
