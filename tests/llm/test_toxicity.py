@@ -30,7 +30,7 @@ def chain(spark):
 
 
 def test_each_category_is_found_even_at_the_end_of_a_long_text(spark, chain):
-    texts = [prose("new", 40), "what GRIMBLEWORT", "«snarfle»", prose("long", 100_000) + " grimblewort"]
+    texts = [prose("new", 300_000), "what GRIMBLEWORT", "«snarfle»", prose("long", 100_000) + " grimblewort"]
     rows = sorted(toxicity.score(documents(spark, list(enumerate(texts))), chain).collect())
     assert [[round(value) for value in row[2:]] for row in rows] == [[0, 0, 0], [1, 0, 1], [0, 1, 1], [1, 0, 1]]
 
@@ -45,8 +45,8 @@ def test_a_link_is_trained_on_probabilities_from_models_that_did_not_see_the_row
     groups = np.repeat(np.arange(100), 4)
     labels = (np.random.default_rng(0).random(100) < 0.3).astype(int)[groups]
     inputs = toxicity.text_inputs(pa.array([prose(int(group), 10) for group in groups]))
-    by_heart = logistic.fit(inputs, labels > 0, toxicity.FEATURES).predict(inputs)
-    misled = logistic.fit(inputs.with_number(by_heart), labels > 0, toxicity.FEATURES)
+    by_heart = logistic.fit(inputs, labels > 0).predict(inputs)
+    misled = logistic.fit(inputs.with_number(by_heart), labels > 0)
     fitted = toxicity.fit_chain(inputs, {"first": labels, "second": labels}, groups % 3)
     assert misled.number_weights[-1] > 3 and fitted["second"].number_weights[-1] < 1
 
@@ -55,7 +55,8 @@ def test_odd_rows_are_clean_and_those_without_words_score_zero(spark, chain):
     docs = with_clashing_columns(documents(spark, odd_rows())).selectExpr("*", "'' AS toxic_probability")
     rows = toxicity.score(docs, chain).collect()
     assert len(rows) == len(odd_rows(1)) and keeps_clashing_columns(rows)
-    assert all(row.toxic_probability < 0.5 and (row.toxic_probability > 0) == bool((row.text or "").strip()) for row in rows)
+    assert all(row.toxic_probability < 0.5 for row in rows)
+    assert all((row.toxic_probability > 0) == bool((row.text or "").strip()) for row in rows)
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0, None, 0)]])
@@ -69,5 +70,6 @@ def test_held_out_documents_are_judged_well_from_a_bounded_sample(spark, samples
     docs, labels = (jobs.read_corpus_table(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels"))
     fitted = toxicity.train(docs, labels.where("doc_id % 5 > 0"), ["toxic"], max_training_rows=3000)
     scored = toxicity.score(docs.join(labels.where("doc_id % 5 = 0"), "doc_id"), fitted)
-    flagged = dict(scored.selectExpr("toxic", "int(toxic_probability >= 0.5) AS flag").groupBy("toxic").avg("flag").collect())
+    flags = scored.selectExpr("toxic", "int(toxic_probability >= 0.5) AS flag")
+    flagged = dict(flags.groupBy("toxic").avg("flag").collect())
     assert flagged[1] >= 0.85 and flagged[0] <= 0.01

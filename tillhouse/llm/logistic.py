@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillhouse.llm.arrays import offsets_of, owners_of, ranges
 
@@ -29,6 +31,12 @@ class Inputs:
         counts = np.diff(self.offsets)[rows]
         return Inputs(self.features[ranges(self.offsets[:-1][rows], counts)], offsets_of(counts), self.numbers[rows])
 
+    def entries_among(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence of one of the given features, its row and its place among them."""
+        places = pc.index_in(self.features, pa.array(features))
+        entries = pc.indices_nonzero(places.is_valid()).to_numpy().view(np.int64)
+        return np.searchsorted(self.offsets, entries, "right") - 1, places.drop_null().to_numpy().astype(np.int64)
+
     def with_number(self, values: np.ndarray) -> Inputs:
         """The same rows with one more numeric input."""
         return Inputs(self.features, self.offsets, np.column_stack((self.numbers, values)))
@@ -40,33 +48,41 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight for each possible feature and for each numeric input, and an intercept."""
+    """A weight for each of a few `features` and for each numeric input, and an intercept."""
 
+    features: np.ndarray
     feature_weights: np.ndarray
     number_weights: np.ndarray
     intercept: float
 
     def predict(self, inputs: Inputs) -> np.ndarray:
         """The probability that each row is positive."""
-        marks = np.bincount(owners_of(inputs.offsets), self.feature_weights[inputs.features], len(inputs.numbers))
+        owners, columns = inputs.entries_among(self.features)
+        marks = np.bincount(owners, self.feature_weights[columns], len(inputs.numbers))
         return _sigmoid(marks + inputs.numbers @ self.number_weights + self.intercept)
 
 
-def fit(inputs: Inputs, labels: np.ndarray, feature_count: int) -> LinearModel:
+def _markers(inputs: Inputs, labels: np.ndarray) -> np.ndarray:
+    """The features that may get a weight."""
+    coded = pa.array(inputs.features).dictionary_encode()
+    numbers, is_positive = coded.indices.to_numpy(), np.repeat(labels, np.diff(inputs.offsets))
+    in_positives, in_others = np.zeros((2, len(coded.dictionary)), np.int32)
+    np.add.at(in_positives, numbers[is_positive], np.int32(1))
+    np.add.at(in_others, numbers[~is_positive], np.int32(1))
+    lift = in_positives / (labels.sum() + 1) / ((in_others + 1) / ((~labels).sum() + 1))
+    return coded.dictionary.to_numpy()[(lift >= MIN_LIFT) & (in_positives > 1)]
+
+
+def fit(inputs: Inputs, labels: np.ndarray) -> LinearModel:
     """Minimise the penalised log loss by accelerated projected gradient steps.
 
     Features can only raise the probability. So no amount of harmless text hides a marker, and the model stays sparse.
     """
-    rows, positives = len(labels), labels.sum()
-    if not positives:
-        return LinearModel(np.zeros(feature_count, np.float32), np.zeros(inputs.numbers.shape[1]), -np.inf)
-    in_all = np.bincount(inputs.features, minlength=feature_count)
-    in_positives = np.bincount(inputs.take(labels).features, minlength=feature_count)
-    lift = in_positives / (positives + 1) / ((in_all - in_positives + 1) / (rows - positives + 1))
-    usable = (lift >= MIN_LIFT) & (in_positives > 1)
-    entries = np.flatnonzero(usable[inputs.features])
-    owners = np.searchsorted(inputs.offsets, entries, "right") - 1
-    columns, size = (np.cumsum(usable) - 1)[inputs.features[entries]], usable.sum()
+    markers = _markers(inputs, labels)
+    if not labels.any():
+        return LinearModel(markers, np.zeros(0), np.zeros(inputs.numbers.shape[1]), -np.inf)
+    owners, columns = inputs.entries_among(markers)
+    rows, size = len(labels), len(markers)
 
     centre = inputs.numbers.mean(axis=0)
     dense = np.column_stack((inputs.numbers - centre, np.ones(rows)))
@@ -81,6 +97,5 @@ def fit(inputs: Inputs, labels: np.ndarray, feature_count: int) -> LinearModel:
         moved[:size] = np.maximum(moved[:size], 0)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
 
-    feature_weights = np.zeros(feature_count, np.float32)
-    feature_weights[usable] = weights[:size]
-    return LinearModel(feature_weights, weights[size:-1], float(weights[-1] - centre @ weights[size:-1]))
+    used, number_weights = np.flatnonzero(weights[:size]), weights[size:-1]
+    return LinearModel(markers[used], weights[used], number_weights, float(weights[-1] - centre @ number_weights))

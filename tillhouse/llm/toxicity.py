@@ -4,8 +4,8 @@ Categories are predicted in turn, each by a linear model of the text's words and
 categories. In training, those probabilities come from models that have not seen the row. A later model would
 otherwise learn to trust them more than they deserve on new text.
 
-The chain is fitted on a bounded sample of the labelled rows. Scoring reads whole texts and shuffles nothing, and the
-broadcast has `FEATURES` numbers for each category.
+The chain is fitted on a bounded sample of the labelled rows. Scoring reads whole texts and shuffles nothing; all that
+the tasks are sent is the few features of the sample that got a weight.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from tillhouse.llm.batches import Columns, annotate, map_slices
 from tillhouse.llm.logistic import Inputs, LinearModel
 from tillhouse.llm.words import spelling_hashes, split_words
 
-FEATURE_BITS = 22
-FEATURES = 1 << FEATURE_BITS
 # Beside itself, a word has its beginnings of these lengths as features, which its inflected forms share.
 STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -37,14 +35,18 @@ _WIDE_PUNCTUATION = "¡«»¿–—‘’‚“”„…"
 Chain = dict[str, LinearModel]
 
 
-def text_inputs(texts: pa.Array) -> Inputs:
-    """Each text's distinct hashed words and stems, whatever their case, and as a number the log of its word count."""
+def text_inputs(texts: pa.Array, wanted: np.ndarray | None = None) -> Inputs:
+    """Each text's distinct words and stems, whatever their case, as 32-bit hashes, and the log of its word count.
+
+    If only some features are `wanted`, words that have none of them are left out.
+    """
     data, offsets = flat_bytes(texts)
     words = split_words(binaries(np.frombuffer(data.tobytes().translate(_PUNCTUATION_TO_SPACE), np.uint8), offsets))
     ended = pc.binary_join_element_wise(pc.utf8_trim(pc.utf8_lower(words.vocabulary), _WIDE_PUNCTUATION), "", " ")
     forms = [ended, *(pc.utf8_slice_codeunits(ended, 0, length) for length in STEM_LENGTHS)]
-    of_word = (np.column_stack([spelling_hashes(form) for form in forms]) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
-    used = distinct(owners_of(words.offsets) << 32 | words.ids)
+    of_word = (np.column_stack([spelling_hashes(form) for form in forms]) >> np.uint64(32)).view(np.int64)
+    used = owners_of(words.offsets) << 32 | words.ids
+    used = distinct(used if wanted is None else used[np.isin(of_word, wanted).any(axis=1)[words.ids]])
     held = distinct((used[:, None] >> 32 << 32 | of_word[used & 0xFFFFFFFF]).ravel())
     offsets = np.searchsorted(held, np.arange(len(texts) + 1) << 32)
     return Inputs(held.astype(np.int32), offsets, np.log1p(np.diff(words.offsets))[:, None])
@@ -55,13 +57,13 @@ def fit_chain(inputs: Inputs, labels: dict[str, np.ndarray], folds: np.ndarray)
     chain: Chain = {}
     for category, label in labels.items():
         known = label >= 0
-        chain[category] = logistic.fit(inputs.take(known), label[known] > 0, FEATURES)
+        chain[category] = logistic.fit(inputs.take(known), label[known] > 0)
         if len(chain) == len(labels):
             break
         out_of_fold = np.zeros(len(folds))
         for fold in np.unique(folds):
             others = known & (folds != fold)
-            model = logistic.fit(inputs.take(others), label[others] > 0, FEATURES)
+            model = logistic.fit(inputs.take(others), label[others] > 0)
             out_of_fold[folds == fold] = model.predict(inputs.take(folds == fold))
         inputs = inputs.with_number(out_of_fold)
     return chain
@@ -79,7 +81,8 @@ def train(
 
     `labels` has `doc_id` and a column of 0 or 1 for each of `categories`, in the order of the chain. A null label is
     unknown, and 1 wins among a document's labels. Rows without an id or a text teach nothing, and of several texts
-    under one id only the least does. Copies of a text share a fold. A category without a positive row is never predicted.
+    under one id only the least does. Copies of a text share a fold. A category without a positive row is never
+    predicted.
     """
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     verdicts = F.array(*(F.coalesce(F.max(F.col(name).cast("int")), F.lit(-1)) for name in categories))
@@ -97,12 +100,13 @@ def train(
 
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
     """Add `<category>_probability` for each category of the chain. It is 0 for a text without words, or a null one."""
-    shared = docs.sparkSession.sparkContext.broadcast([vars(model) for model in chain.values()])
+    weighted = np.concatenate([model.features for model in chain.values()]).view(np.uint32)
 
     def score_texts(texts: pa.Array) -> Columns:
-        inputs = text_inputs(texts)
-        for weights in shared.value:
-            inputs = inputs.with_number(LinearModel(**weights).predict(inputs) * (np.diff(inputs.offsets) > 0))
+        inputs = text_inputs(texts, weighted)
+        has_words = inputs.numbers[:, 0] > 0
+        for model in chain.values():
+            inputs = inputs.with_number(model.predict(inputs) * has_words)
         return list(inputs.numbers.T[1:])
 
     return annotate(docs, ["text"], score_texts, ", ".join(f"{category}_probability DOUBLE" for category in chain))
