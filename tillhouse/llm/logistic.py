@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
-from tillhouse.llm.arrays import offsets_of, owners_of, ranges
+from tillhouse.llm.arrays import offsets_of, ranges
 
 # A feature may get a weight only if it is this many times as common among the positive rows as among the others.
 MIN_LIFT = 6.0
@@ -17,6 +19,8 @@ SPARSITY = 0.3
 RIDGE = 0.1
 STEPS = 400
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -62,15 +66,16 @@ class LinearModel:
         return _sigmoid(marks + inputs.numbers @ self.number_weights + self.intercept)
 
 
+def is_marker(in_positives: Counts, in_negatives: Counts, positives: int, negatives: int) -> Counts:
+    """Whether features that so many of the positive and of the negative rows have may get a weight."""
+    return (in_positives > 1) & (in_positives / (positives + 1) >= MIN_LIFT * (in_negatives + 1) / (negatives + 1))
+
+
 def _markers(inputs: Inputs, labels: np.ndarray) -> np.ndarray:
-    """The features that may get a weight."""
-    coded = pa.array(inputs.features).dictionary_encode()
-    numbers, is_positive = coded.indices.to_numpy(), np.repeat(labels, np.diff(inputs.offsets))
-    in_positives, in_others = np.zeros((2, len(coded.dictionary)), np.int32)
-    np.add.at(in_positives, numbers[is_positive], np.int32(1))
-    np.add.at(in_others, numbers[~is_positive], np.int32(1))
-    lift = in_positives / (labels.sum() + 1) / ((in_others + 1) / ((~labels).sum() + 1))
-    return coded.dictionary.to_numpy()[(lift >= MIN_LIFT) & (in_positives > 1)]
+    features, numbers = np.unique(inputs.features, return_inverse=True)
+    is_positive = np.repeat(labels, np.diff(inputs.offsets))
+    counts = (np.bincount(numbers[rows], minlength=len(features)) for rows in (is_positive, ~is_positive))
+    return features[is_marker(*counts, labels.sum(), (~labels).sum())]
 
 
 def fit(inputs: Inputs, labels: np.ndarray) -> LinearModel:

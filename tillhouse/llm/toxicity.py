@@ -4,14 +4,17 @@ Categories are predicted in turn, each by a linear model of the text's words and
 categories. In training, those probabilities come from models that have not seen the row. A later model would
 otherwise learn to trust them more than they deserve on new text.
 
-The chain is fitted on a bounded sample of the labelled rows. Scoring reads whole texts and shuffles nothing; all that
-the tasks are sent is the few features of the sample that got a weight.
+The chain is fitted on a bounded sample of the labelled rows. Spark counts its features, and only the few that can get a
+weight are collected. Scoring reads whole texts and shuffles nothing; the tasks are sent just the weights.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import product
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from tillhouse.llm.arrays import binaries, distinct, flat_bytes, flat_lists, lis
 from tillhouse.llm.batches import Columns, annotate, map_slices
 from tillhouse.llm.logistic import Inputs, LinearModel
 from tillhouse.llm.words import spelling_hashes, split_words
+from tillhouse.operators.frames import aggregate
+from tillhouse.storage.scratch import materialize
 
 # Beside itself, a word has its beginnings of these lengths as features, which its inflected forms share.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -38,16 +43,16 @@ Chain = dict[str, LinearModel]
 def text_inputs(texts: pa.Array, wanted: np.ndarray | None = None) -> Inputs:
     """Each text's distinct words and stems, whatever their case, as 32-bit hashes, and the log of its word count.
 
-    If only some features are `wanted`, words that have none of them are left out.
+    If only some features are `wanted`, the others are left out.
     """
     data, offsets = flat_bytes(texts)
     words = split_words(binaries(np.frombuffer(data.tobytes().translate(_PUNCTUATION_TO_SPACE), np.uint8), offsets))
     ended = pc.binary_join_element_wise(pc.utf8_trim(pc.utf8_lower(words.vocabulary), _WIDE_PUNCTUATION), "", " ")
     forms = [ended, *(pc.utf8_slice_codeunits(ended, 0, length) for length in STEM_LENGTHS)]
     of_word = (np.column_stack([spelling_hashes(form) for form in forms]) >> np.uint64(32)).view(np.int64)
-    used = owners_of(words.offsets) << 32 | words.ids
-    used = distinct(used if wanted is None else used[np.isin(of_word, wanted).any(axis=1)[words.ids]])
-    held = distinct((used[:, None] >> 32 << 32 | of_word[used & 0xFFFFFFFF]).ravel())
+    is_wanted = np.ones(of_word.shape, bool) if wanted is None else np.isin(of_word.astype(np.int32), wanted)
+    used = distinct((owners_of(words.offsets) << 32 | words.ids)[is_wanted.any(axis=1)[words.ids]])
+    held = distinct((used[:, None] >> 32 << 32 | of_word[used & 0xFFFFFFFF])[is_wanted[used & 0xFFFFFFFF]])
     offsets = np.searchsorted(held, np.arange(len(texts) + 1) << 32)
     return Inputs(held.astype(np.int32), offsets, np.log1p(np.diff(words.offsets))[:, None])
 
@@ -69,9 +74,27 @@ def fit_chain(inputs: Inputs, labels: dict[str, np.ndarray], folds: np.ndarray)
     return chain
 
 
-def _sampled_inputs(batch: pa.RecordBatch) -> Iterator[Columns]:
-    inputs = text_inputs(batch["text"])
-    yield [batch["key"], batch["labels"], lists_of(inputs.features, inputs.offsets), inputs.numbers[:, 0]]
+def _with_features(sample: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    def extract_features(batch: pa.RecordBatch) -> Iterator[Columns]:
+        inputs = text_inputs(batch["text"], wanted)
+        yield [batch["key"], batch["labels"], lists_of(inputs.features, inputs.offsets), inputs.numbers[:, 0]]
+
+    return map_slices(sample, extract_features, "key BIGINT, labels ARRAY<INT>, features ARRAY<INT>, length DOUBLE")
+
+
+def _possible_markers(sample: DataFrame, categories: int, folds: int) -> np.ndarray:
+    """The features that any one fit of `fit_chain` can use. Each still chooses among them from its own rows alone."""
+    fits = [*product(range(categories), [folds]), *product(range(categories - 1), range(folds))]
+    counts = [
+        F.count_if((F.col("labels")[category] == label) & (F.pmod("key", F.lit(folds)) != left_out))
+        for category, left_out in fits
+        for label in (1, 0)
+    ]
+    rows = sample.select(F.array(*counts)).first()[0]
+    features = _with_features(sample).withColumn("feature", F.explode("features"))
+    counted = features.groupBy("feature").agg(F.array(*counts).alias("rows"))
+    tests = (logistic.is_marker(counted.rows[n], counted.rows[n + 1], *rows[n : n + 2]) for n in range(0, len(rows), 2))
+    return counted.where(reduce(or_, tests)).select("feature").toArrow()["feature"].to_numpy()
 
 
 def train(
@@ -88,9 +111,9 @@ def train(
     verdicts = F.array(*(F.coalesce(F.max(F.col(name).cast("int")), F.lit(-1)) for name in categories))
     labelled = labels.groupBy("doc_id").agg(verdicts.alias("labels")).join(docs.select("doc_id"), "doc_id", "semi")
     chosen = labelled.orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
-    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "labels").agg(F.min("text").alias("text"))
-    schema = "key BIGINT, labels ARRAY<INT>, features ARRAY<INT>, length DOUBLE"
-    rows = map_slices(sample.withColumn("key", F.xxhash64("text")), _sampled_inputs, schema).toArrow().sort_by("key")
+    sampled = aggregate(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id", "labels"], text="min(text)")
+    sample = materialize(sampled.withColumn("key", F.xxhash64("text")))
+    rows = _with_features(sample, _possible_markers(sample, len(categories), folds)).toArrow().sort_by("key")
 
     features, offsets = flat_lists(rows["features"].combine_chunks())
     by_category = rows["labels"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories)).T
@@ -99,8 +122,11 @@ def train(
 
 
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
-    """Add `<category>_probability` for each category of the chain. It is 0 for a text without words, or a null one."""
-    weighted = np.concatenate([model.features for model in chain.values()]).view(np.uint32)
+    """Add `<category>_probability` for each category of the chain. It is 0 for a text without words, or a null one.
+
+    Repeated rows get equal scores, no rows give none, and columns that have the name of a result are replaced.
+    """
+    weighted = np.concatenate([model.features for model in chain.values()])
 
     def score_texts(texts: pa.Array) -> Columns:
         inputs = text_inputs(texts, weighted)
