@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Columns, map_slices
 from tillhouse.llm.documents import ID, KEY, ROW, unwrapped, wrapped
 from tillhouse.llm.patience import common_blocks
-from tillhouse.operators.frames import aggregate
+from tillhouse.operators.frames import aggregate, evaluate_once
 from tillhouse.storage.scratch import materialize
 
 
@@ -88,8 +88,9 @@ def delete_shared_blocks(docs: DataFrame, min_block_bytes: int = 30, rare_docume
     deleted = blocks.selectExpr("doc.*", "explode(sequence(first_line, last_line)) AS line")
     judged = wrapped(docs).join(aggregate(deleted, KEY, deleted="collect_set(line)"), KEY, "left")
     kept_lines = "transform(array_except(sequence(0, size(lines) - 1), deleted), line -> lines[line])"
+    # A later filter on the text would otherwise split it anew for every kept line.
     return unwrapped(
-        judged.withColumn("lines", F.split("document.text", "\n")),
+        evaluate_once(judged.withColumn("lines", F.split("document.text", "\n"))),
         text=rf"IF(deleted IS NULL, document.text, array_join({kept_lines}, '\n'))",
         n_lines="CAST(coalesce(array_size(lines), 0) AS BIGINT)",
         n_lines_removed="CAST(coalesce(array_size(deleted), 0) AS BIGINT)",
