@@ -26,7 +26,7 @@ from tillhouse.llm.arrays import binaries, distinct, flat_bytes, offsets_of, run
 from tillhouse.llm.batches import Columns, map_slices
 from tillhouse.llm.documents import ROW, unwrapped, wrapped
 from tillhouse.llm.suffix_sort import PrefixHashes, sort_suffixes
-from tillhouse.operators.frames import aggregate
+from tillhouse.operators.frames import aggregate, evaluate_once
 from tillhouse.storage.scratch import materialize
 
 # Windows are scanned this many at a time, however long a text is.
@@ -182,7 +182,7 @@ def _without_spans(rows: DataFrame) -> DataFrame:
     stretches = "transform(gaps, n -> CAST(substring(bytes, froms[n] + 1, untils[n] - froms[n]) AS STRING))"
     runs = "transform(slice(gaps, 2, size(gaps)), (n, k) -> struct(untils[gaps[k]] AS start, froms[n] AS end))"
     return unwrapped(
-        edges,
+        evaluate_once(edges),
         removed_spans=runs,
         kept_bytes=f"IF(size(gaps) = 1, bytes, CAST(array_join({stretches}, '') AS BINARY))",
     )
