@@ -1,5 +1,6 @@
 """Patience diff, and the deletion of aligned blocks."""
 
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -35,6 +36,11 @@ def test_unique_items_anchor_the_alignment_even_where_common_ones_would_match_mo
     assert common_blocks("abXcd", "abcd") == [range(0, 2), range(3, 5)]
 
 
+def test_long_sequences_of_few_items_are_aligned_without_quadratic_work():
+    left, right = (random.Random(seed).choices("abc", k=100_000) for seed in range(2))
+    assert len(align(left, right)) > 40_000
+
+
 def test_blocks_go_from_the_later_document_only(spark, many_partitions):
     before = {1: "ABcD", 2: "XBcDY", 3: "ABcD", 4: "PcQ", 5: "DZAB", 6: "RR", 7: "RSR"}
     after = {1: "ABcD", 2: "XY", 3: "", 4: "PcQ", 5: "DZ", 6: "RR", 7: "S"}

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
 from itertools import pairwise
 
 Match = tuple[int, int]
 
 
+def _places(items: Sequence[Hashable]) -> dict[Hashable, list[int]]:
+    places = defaultdict(list)
+    for place, item in enumerate(items):
+        places[item].append(place)
+    return places
+
+
 def _anchors(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
-    """The places of the items that both sides hold once; failing those, the first places of all shared items."""
-    in_left, in_right = Counter(left), Counter(right)
-    shared = [item for item in in_left if item in in_right]
-    if not shared:
-        return []
-    unique = [item for item in shared if in_left[item] == in_right[item] == 1]
-    first_left, first_right = (dict(zip(side[::-1], range(len(side) - 1, -1, -1))) for side in (left, right))
-    return [(first_left[item], first_right[item]) for item in unique or shared]
+    """The places of the items that both sides hold once; failing those, the n-th places of all shared items."""
+    in_right = _places(right)
+    shared = [(ours, in_right[item]) for item, ours in _places(left).items() if item in in_right]
+    unique = [(ours, theirs) for ours, theirs in shared if len(ours) == len(theirs) == 1]
+    return sorted(match for ours, theirs in unique or shared for match in zip(ours, theirs))
 
 
 def _longest_in_order(matches: list[Match]) -> list[Match]:
