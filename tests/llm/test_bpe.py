@@ -15,7 +15,8 @@ from tests.llm.made_up import documents, keeps_clashing_columns, odd_rows, prose
 from tillhouse.llm import bpe, jobs
 from tillhouse.llm.arrays import flat_bytes
 
-TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "  ", "\n", "\u00a0", "\u3000", "\u2003"]
+TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "  ", "\n"]
+TRICKY += ["\u00a0", "\u3000", "\u2003"]
 TRICKY += ["\u0301", "Σ", "İ", "é", "à", "\x1c", "\x85", "\u1680", "</w>", "the", "aaa", "12", "!?", "🙂"]
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -104,6 +105,10 @@ class Codec:
             goes_on[left + 1] = False
             places, ranks, lengths = places[goes_on], ranks[goes_on], lengths[merging] - 1
 
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs_by_rank.tolist())}
+
     def _merge_long(self, ids: np.ndarray) -> None:
         """Merge one fragment in place, on a linked list."""
         tokens = [*ids.tolist(), _MERGED_AWAY]
@@ -114,8 +119,8 @@ class Codec:
             return tokens[place] << 32 | tokens[following[place]]
 
         def offer(place: int) -> None:
-            if place >= 0 and (pair := pair_at(place)) in self._pairs_by_rank:
-                heapq.heappush(queue, (self._pairs_by_rank.get_loc(pair), place, pair))
+            if place >= 0 and (pair := pair_at(place)) in self._rank_of_pair:
+                heapq.heappush(queue, (self._rank_of_pair[pair], place, pair))
 
         for place in range(len(ids)):
             offer(place)

@@ -129,7 +129,8 @@ def fingerprint(docs: DataFrame, ranks: np.ndarray, columns: Mapping[str, str] |
     """Add the `fingerprint` of `text`, its filters in Base64; or that of each key of `columns`, named by its value.
 
     Equal texts have equal fingerprints, in any row. A null text is empty, and a text shorter than a window is one
-    feature. A fingerprint takes about a tenth of the bytes of a long text, and 344 at least.
+    feature. A fingerprint takes about a tenth of the bytes of a long text, and 344 at least. No rows give none, and
+    columns that have the name of a result are replaced.
     """
     columns = columns or {"text": "fingerprint"}
 
