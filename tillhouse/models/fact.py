@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import customer_key, product_key, sale_key, store_key
 from tillhouse.functions.text import upper_label

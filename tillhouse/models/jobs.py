@@ -117,17 +117,16 @@ def fact_sales(
 def fact_sales_store_grain(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Give the fact by joining each sale line to the stored dimensions, and build only those that are absent."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    builders = {
-        "dim_customers": lambda: _store_from(definitions.DIM_CUSTOMERS, sales, warehouse),
-        "dim_products": lambda: _store_from(definitions.DIM_PRODUCTS, sales, warehouse),
-        "dim_stores": lambda: warehouse.replace_table("dim_stores", dimensions.store_dimension(sales)),
-    }
+    names = ("dim_customers", "dim_products", "dim_stores")
     sales = fact.keyed_sales(read_sale_lines(spark, data_dir))
-    if absent := [name for name in builders if not is_stored(warehouse, name)]:
+    if absent := {name for name in names if not is_stored(warehouse, name)}:
         sales = materialize(sales)
-    for name in absent:
-        builders[name]()
-    return fact.sales_fact_by_lookup(sales, *map(warehouse.table, builders))
+    for model in (definitions.DIM_CUSTOMERS, definitions.DIM_PRODUCTS):
+        if model.name in absent:
+            _store_from(model, sales, warehouse)
+    if "dim_stores" in absent:
+        warehouse.replace_table("dim_stores", dimensions.store_dimension(sales))
+    return fact.sales_fact_by_lookup(sales, *map(warehouse.table, names))
 
 
 def fact_sales_source_grain(spark: SparkSession, data_dir: str) -> DataFrame:
