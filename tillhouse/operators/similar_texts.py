@@ -18,6 +18,9 @@ CROWD_SIZE = 64
 # A text is cut into k + 1 pieces times each of these. Finer cuts let it avoid words that many texts share.
 CUT_FACTORS = (1, 2, 4)
 
+# Bit masks of a text's substrings, by their width. An edit destroys at most that many, and so clears no more bits.
+MASKS = {"letters": 1, "pairs": 2, "pairs_again": 2}
+
 
 def _signature(offset: str) -> str:
     return f"xxhash64(block, length, start, width, substr(text, {offset} + 1, width)) AS signature"
@@ -61,17 +64,27 @@ def _probes(texts: DataFrame, filed: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _mask(text: str, width: int, seed: int) -> str:
+    """A number in which each substring of `width` characters sets one bit."""
+    bit = f"shiftleft(1L, hash({seed}, substr({text}, place, {width})))"
+    places = f"filter(sequence(0, length({text})), place -> place BETWEEN 1 AND length({text}) - {width - 1})"
+    return f"aggregate({places}, 0L, (mask, place) -> mask | {bit})"
+
+
 def _spelling(text: str) -> str:
-    """The text with a mask of `letters`, in which each character that it uses sets one bit."""
-    letters = f"aggregate(split({text}, ''), 0L, (mask, letter) -> mask | shiftleft(1L, pmod(hash(letter), 64)))"
-    return f"struct({text} AS text, {letters} AS letters)"
+    """The text with each of its `MASKS`."""
+    masks = (f"{_mask(text, width, seed)} AS {name}" for seed, (name, width) in enumerate(MASKS.items()))
+    return f"struct({text} AS text, {', '.join(masks)})"
 
 
 def _close(one: str, other: str, max_edits: int) -> str:
-    """Whether two spellings are within `max_edits`. A letter that only one has costs an edit, and is quick to see."""
-    return f"""(bit_count({one}.letters & ~{other}.letters) <= {max_edits}
-                AND bit_count({other}.letters & ~{one}.letters) <= {max_edits}
-                AND levenshtein({one}.text, {other}.text, {max_edits}) >= 0)"""
+    """Whether two spellings are within `max_edits`. The masks rule out most pairs before any distance is computed."""
+    tests = (
+        f"bit_count({a}.{name} & ~{b}.{name}) <= {width * max_edits}"
+        for name, width in MASKS.items()
+        for a, b in ((one, other), (other, one))
+    )
+    return f"({' AND '.join(tests)} AND levenshtein({one}.text, {other}.text, {max_edits}) >= 0)"
 
 
 def _with_crowds_merged(texts: DataFrame, filed: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
@@ -93,10 +106,12 @@ def _leads(probing: DataFrame, crowds: DataFrame, max_edits: int, lane_size: int
 
     Most crowds have just one text there. It is compared at once, so that false leads are never shuffled.
     """
-    lanes = materialize(aggregate(crowds, ["signature"], lanes=f"ceil(count(*) / {lane_size})"))
+    only_crowd = "IF(count(*) = 1, first(other_crowd), NULL)"
+    lanes = materialize(aggregate(crowds, ["signature"], lanes=f"ceil(count(*) / {lane_size})", only_crowd=only_crowd))
     dealt = crowds.join(lanes, "signature").selectExpr(*crowds.columns, "pmod(xxhash64(other_crowd), lanes) AS lane")
     return (
         probing.join(lanes, "signature")
+        .where("NOT crowd <=> only_crowd")
         .selectExpr("signature", "crowd", "spelling", "explode(sequence(0L, lanes - 1)) AS lane")
         .join(dealt, ["signature", "lane"])
         .where(f"crowd <> other_crowd AND (sole IS NULL OR {_close('spelling', 'sole', max_edits)})")
