@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import timestamp_literal
 from tillhouse.models import basket_pairs, dimensions, fact, kpis, segments, slow_movers, staging, transactions
-from tillhouse.sources.tables import read_table, require_sale_line_columns, spread_small_input, table_path
+from tillhouse.sources.tables import read_table, require_sale_line_columns, table_path
 from tillhouse.storage.warehouse import Warehouse
 
 # Where the loaded history ends and the feed takes over. Jobs judge customers as of this time unless told another.
@@ -28,7 +28,7 @@ class Inputs:
 
     def raw(self) -> DataFrame:
         """The raw sale lines."""
-        return spread_small_input(self.warehouse.spark.table(self.source))
+        return self.warehouse.spark.table(self.source)
 
     def clean(self) -> DataFrame:
         """The rows of the view `clean_sales`."""

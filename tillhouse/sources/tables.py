@@ -6,7 +6,6 @@ A data folder holds each table as `<name>.parquet`, either one file or a folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.storage import files
 
@@ -36,13 +35,6 @@ SCHEMAS = {
     "customer_labels": "customerid BIGINT, segment STRING, labelled_at TIMESTAMP_LTZ",
 }
 
-# Spark cuts files into splits of at least 4 MB, while cleaning this much Parquet is already worth a task.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-BYTES_WORTH_A_TASK = 256 * 1024
-
-# Dealing out runs of a Parquet file's rows keeps visits together, and spares the sort that dealing in turn needs.
-_RUN_OF_ROWS = "_metadata.row_index div 256"
-
 # A backlog is taken in micro-batches of this size. That bounds the work a stop loses, and the rows of any one key.
 MICRO_BATCH_BYTES = 4 * 1024**3
 
@@ -58,13 +50,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sale lines of a data folder, spread over the cores for cleaning."""
-    return spread_small_input(read_table(spark, data_dir, "transactions_raw"), _RUN_OF_ROWS)
+    """The raw sale lines of a data folder."""
+    return read_table(spark, data_dir, "transactions_raw")
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV uploads of a data folder, spread over the cores for parsing."""
-    return spread_small_input(read_table(spark, data_dir, "csv_files"), "file_id")
+    """The CSV uploads of a data folder."""
+    return read_table(spark, data_dir, "csv_files")
 
 
 def size_in_bytes(scan: DataFrame) -> int:
@@ -72,14 +64,6 @@ def size_in_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread_small_input(scan: DataFrame, *by: str) -> DataFrame:
-    """Deal a file scan out to more tasks if it would leave most cores idle. Large inputs are never shuffled."""
-    size = size_in_bytes(scan)
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
-    splits = size // SMALLEST_SPLIT_BYTES + 1
-    return scan.repartition(tasks, *map(F.expr, by)) if tasks >= 2 * splits else scan
-
-
 def require_sale_line_columns(source: DataFrame) -> None:
     """Fail unless the source has all ten columns of a sale line."""
     missing = [name for name in SALE_LINE_COLUMNS if name not in source.columns]
