@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.made_up import documents, keeps_clashing_columns, odd_rows, prose, with_clashing_columns
-from tillhouse.llm import jobs
+from tillhouse.llm import jobs, line_dedup
 from tillhouse.llm.line_dedup import delete_shared_blocks
-from tillhouse.llm.patience import align, common_blocks
+from tillhouse.llm.patience import Indexed, align, common_blocks
 
 
 def lines(names: str) -> str:
@@ -33,7 +33,15 @@ def test_an_alignment_pairs_equal_items_in_order_and_leaves_no_match_in_a_gap(le
 
 def test_unique_items_anchor_the_alignment_even_where_common_ones_would_match_more():
     assert align("1U---2", "3---U4") == [(1, 4)]
-    assert common_blocks("abXcd", "abcd") == [range(0, 2), range(3, 5)]
+    assert common_blocks(Indexed("abXcd"), Indexed("abcd")) == [(0, 0, 2), (3, 2, 2)]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.text("abcdeVW", max_size=20), st.text("abcdeXY", max_size=20))
+def test_blocks_found_in_excerpts_are_the_longest_runs_of_the_whole_alignment(left, right):
+    blocks = common_blocks(Indexed(left), Indexed(right))
+    assert [(a + n, b + n) for a, b, size in blocks for n in range(size)] == align(left, right)
+    assert all((a + size, b + size) != following[:2] for (a, b, size), following in pairwise(blocks))
 
 
 def test_long_sequences_of_few_items_are_aligned_without_quadratic_work():
@@ -59,6 +67,32 @@ def test_a_passage_in_every_document_goes_from_all_but_the_first(spark, many_par
     assert lines("G") in kept.pop(0) and kept == {n: prose(n, 12) for n in range(1, 200)}
 
 
+def test_blank_lines_neither_break_a_block_nor_lead_the_alignment_astray(spark):
+    a, b, c, x, y = map(lines, "AbcXY")
+    texts = [f"{x}\n\n{a}", f"{a}\n\n{y}", f"\n{b}\n{c}\n", f"one\n\n\n{b}\n \n{c}\ntwo", f"\n{b}\n{c}\n"]
+    kept = kept_texts(documents(spark, list(enumerate(texts))))
+    assert kept == {0: texts[0], 1: f"\n{y}", 2: texts[2], 3: "one\n\ntwo", 4: ""}
+
+
+def test_a_long_document_does_not_travel_with_each_of_its_partners(spark, many_partitions, monkeypatch):
+    # An anthology quotes 3,000 earlier notes, and 9,000 later ones quote its preface.
+    notes, preface = [prose(n, 16) for n in range(3000)], lines("P")
+    later = {n: f"note {n}" for n in range(3001, 12_001)}
+    rows = [*enumerate(notes), (3000, "\n\n".join([preface, *notes]))]
+    rows += [(n, f"{own}\n{preface}") for n, own in later.items()]
+    lanes, map_slices = [], line_dedup.map_slices
+
+    def measuring(seats, *arguments, **options):
+        lanes.extend(row[1] for row in seats.selectExpr("lane", "size(hashes) AS n").groupBy("lane").sum("n").collect())
+        return map_slices(seats, *arguments, **options)
+
+    monkeypatch.setattr(line_dedup, "map_slices", measuring)
+    monkeypatch.setattr(line_dedup, "LANE_LINES", 100)
+    kept = {doc_id: text.strip() for doc_id, text in kept_texts(documents(spark, rows)).items()}
+    assert kept == dict(enumerate([*notes, preface])) | later
+    assert len(lanes) == 4 and max(lanes) < 12_000
+
+
 def test_odd_rows(spark):
     many = [prose(n, 8) for n in range(20_000)]
     rows = [*odd_rows(), (1, "\n".join(many)), (2, "\n".join(["new", *many[5:], "end"])), (None, many[0] * 2)]

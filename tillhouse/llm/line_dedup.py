@@ -4,30 +4,36 @@ Two documents that share a rare line most likely overlap, so each holder of a ra
 before it. Lines of any frequency also pair their holders with the first one, which an aggregate finds. So a passage
 in a million documents is still deleted, its holders never meet in a task, and a line makes two pairs at most.
 
-Pairs are aligned by patience diff on the hashes of their lines. Texts move only once, to meet their deletions.
+Pairs are aligned by patience diff on the hashes of their lines. The shorter document, the *guest*, travels to the
+longer, its *host*, so a pair costs no more for a book than for a page. A host with many guests meets them in several
+*lanes*, which any task can align. Texts move only once, to meet their deletions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, map_slices
 from tillhouse.llm.documents import ID, KEY, ROW, unwrapped, wrapped
-from tillhouse.llm.patience import common_blocks
+from tillhouse.llm.patience import Indexed, common_blocks
 from tillhouse.operators.frames import aggregate, evaluate_once
 from tillhouse.storage.scratch import materialize
 
+# The guests of a lane have about this many lines together, or as many as their host if it has more.
+LANE_LINES = 1 << 14
+
 
 def _outlines(docs: DataFrame) -> DataFrame:
     """Each document's line lengths and two unrelated hashes of each line: one to find partners, one to align them."""
     lines = r"transform(split(text, '\n'), line -> btrim(line, ' \t\r')) AS lines"
-    outlines = docs.where("text IS NOT NULL").selectExpr(f"struct({ID}, {ROW}) AS doc", lines)
+    outlines = docs.where("text IS NOT NULL").selectExpr(ID, ROW, lines)
     return outlines.selectExpr(
-        "doc",
+        "struct(id, row, size(lines) AS lines) AS doc",
         "array_distinct(transform(array_remove(lines, ''), line -> xxhash64(line))) AS keys",
         "transform(lines, line -> xxhash64(1, line)) AS hashes",
         "transform(lines, line -> octet_length(line)) AS lengths",
@@ -45,32 +51,64 @@ def _overlapping_pairs(outlines: DataFrame, rare_documents: int) -> DataFrame:
     return with_previous.union(with_first).where("partner < doc").distinct()
 
 
+def _seats(pairs: DataFrame) -> DataFrame:
+    """A row for each `doc` in each `lane` of a `host`. A guest `is_later` than the host or not; the host has null."""
+    roles = "IF(doc.lines > partner.lines, array(doc, partner), array(partner, doc))"
+    visits = materialize(pairs.selectExpr(f"{roles}[0] AS host", f"{roles}[1] AS guest"))
+    lanes = f"ceil(sum(guest.lines) / greatest(host.lines, {LANE_LINES}))"
+    hosts = materialize(aggregate(visits, ["host"], lanes=lanes))
+    # The lanes of a host have consecutive numbers, so they are dealt to the tasks in turn.
+    first = "shiftrightunsigned(host.row, 2)"
+    guests = visits.join(hosts, "host").selectExpr(
+        "guest AS doc", "host.row AS host", "guest > host AS is_later", f"{first} + pmod(guest.row, lanes) AS lane"
+    )
+    every_lane = f"explode(sequence({first}, {first} + lanes - 1))"
+    return guests.union(hosts.selectExpr("host", "host.row", "NULL", every_lane))
+
+
+class _Outline:
+    """A document's `lines` that are not blank. Blank ones are everywhere, and would only mislead an alignment."""
+
+    def __init__(self, hashes: np.ndarray, lengths: np.ndarray):
+        filled = np.flatnonzero(lengths)
+        self.lines, self.lengths = Indexed(hashes[filled].tolist()), lengths[filled].tolist()
+        self.numbers = [*filled.tolist(), len(lengths)]
+
+    def blanks_before(self, place: int) -> int:
+        return self.numbers[place] - (self.numbers[place - 1] + 1 if place else 0)
+
+    def blocks_shared_with(self, earlier: _Outline, min_bytes: int) -> Iterator[tuple[int, int]]:
+        """The first and last line of each aligned block, with the blank lines that both have around it."""
+        for ours, theirs, size in common_blocks(self.lines, earlier.lines):
+            if sum(self.lengths[ours : ours + size]) >= min_bytes:
+                before = min(self.blanks_before(ours), earlier.blanks_before(theirs))
+                after = min(self.blanks_before(ours + size), earlier.blanks_before(theirs + size))
+                yield self.numbers[ours] - before, self.numbers[ours + size - 1] + after
+
+
 def shared_blocks(docs: DataFrame, min_block_bytes: int = 30, rare_documents: int = 100) -> DataFrame:
     """The aligned common blocks: the keys of the later `doc` and its `partner`, and `first_line` and `last_line`.
 
     Lines count from 0 in the later document. A line is rare if at most `rare_documents` documents hold it.
     """
 
-    def align_pairs(pairs: pa.RecordBatch) -> Iterator[Columns]:
-        found, firsts, lasts = [], [], []
-        outlines = (pairs[name].to_numpy(zero_copy_only=False) for name in ("hashes", "lengths", "partner_hashes"))
-        for pair, (own, lengths, partners) in enumerate(zip(*outlines)):
-            for block in common_blocks(own.tolist(), partners.tolist()):
-                if lengths[block.start : block.stop].sum() >= min_block_bytes:
-                    found.append(pair)
-                    firsts.append(block[0])
-                    lasts.append(block[-1])
-        yield [*pairs.select(["doc", "partner"]).take(pa.array(found, pa.int32())).columns, firsts, lasts]
+    def align_pairs(seats: pa.RecordBatch) -> Iterator[Columns]:
+        outlines = list(map(_Outline, seats["hashes"].to_numpy(False), seats["lengths"].to_numpy(False)))
+        roles = list(enumerate(zip(seats["host"].to_pylist(), seats["is_later"].to_pylist())))
+        seat_of = {host: seat for seat, (host, is_later) in roles if is_later is None}
+        found = []
+        for seat, (host, is_later) in roles:
+            if is_later is not None:
+                doc, partner = (seat, seat_of[host]) if is_later else (seat_of[host], seat)
+                blocks = outlines[doc].blocks_shared_with(outlines[partner], min_block_bytes)
+                found += [(doc, partner, *block) for block in blocks]
+        later, earlier, firsts, lasts = np.array(found, np.int32).reshape(-1, 4).T
+        yield [seats["doc"].take(later), seats["doc"].take(earlier), firsts, lasts]
 
     outlines = materialize(_outlines(docs))
-    # The partner is joined last: the first holder of a footer has countless pairs, and is not shuffled with each.
-    pairs = (
-        _overlapping_pairs(outlines, rare_documents)
-        .join(outlines.drop("keys"), "doc")
-        .join(outlines.selectExpr("doc AS partner", "hashes AS partner_hashes"), "partner")
-    )
-    key = "STRUCT<id: BIGINT, row: BIGINT>"
-    return map_slices(pairs, align_pairs, f"doc {key}, partner {key}, first_line INT, last_line INT")
+    seats = _seats(_overlapping_pairs(outlines, rare_documents)).join(outlines.drop("keys"), "doc")
+    key = "STRUCT<id: BIGINT, row: BIGINT, lines: INT>"
+    return map_slices(seats, align_pairs, f"doc {key}, partner {key}, first_line INT, last_line INT", together="lane")
 
 
 def delete_shared_blocks(docs: DataFrame, min_block_bytes: int = 30, rare_documents: int = 100) -> DataFrame:
@@ -78,7 +116,8 @@ def delete_shared_blocks(docs: DataFrame, min_block_bytes: int = 30, rare_docume
 
     Lines end at line feeds, and are compared without the spaces, tabs and carriage returns around them. Blocks of
     fewer than `min_block_bytes` may be equal by chance, and stay. Of blocks that changed places, those that keep
-    their order go. The first document that holds a line never loses it.
+    their order go. Blank lines do not break a block: those inside it go, and those around it that both documents
+    have. The first document that holds any other line never loses it.
 
     Earlier means a smaller `doc_id`; null comes last, and a hash orders different texts under one id. Repeated rows
     are one document, and get the same result. A null text stays null and has no lines; a whole copy becomes empty.

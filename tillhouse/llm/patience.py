@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 Match = tuple[int, int]
 
@@ -61,12 +62,34 @@ def align(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[Match]:
     return sorted(matches)
 
 
-def common_blocks(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[range]:
-    """The places in `left` of each aligned run of items that is unbroken on both sides."""
-    blocks: list[range] = []
+class Indexed:
+    """A sequence with the places of its `items`, so that aligning it costs only what the other sequence shares."""
+
+    def __init__(self, items: Sequence[Hashable]):
+        self.items, self.places = items, _places(items)
+
+    def excerpt(self, shared: set[Hashable]) -> list[int]:
+        """The places of the shared items, and the first of each stretch of others, which aligns as the stretch does."""
+        held = [place for item in shared for place in self.places[item]]
+        return sorted({0, *held, *(place + 1 for place in held)} - {len(self.items)})
+
+
+class Block(NamedTuple):
+    """A run of `size` equal items that starts at the places `left` and `right`."""
+
+    left: int
+    right: int
+    size: int
+
+
+def common_blocks(left: Indexed, right: Indexed) -> list[Block]:
+    """The aligned runs of items that are unbroken on both sides."""
+    shared = left.places.keys() & right.places.keys()
+    ours, theirs = left.excerpt(shared), right.excerpt(shared)
+    blocks: list[Block] = []
     continuation = None
-    for a, b in align(left, right):
-        start = blocks.pop().start if (a, b) == continuation else a
-        blocks.append(range(start, a + 1))
+    for a, b in align([left.items[place] for place in ours], [right.items[place] for place in theirs]):
+        size = blocks.pop().size if (a, b) == continuation else 0
+        blocks.append(Block(ours[a] - size, theirs[b] - size, size + 1))
         continuation = (a + 1, b + 1)
     return blocks
