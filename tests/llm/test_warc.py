@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -50,6 +51,24 @@ def test_equal_payloads_revisit_the_least_page_and_all_come_back(spark, many_par
     assert stricter.where("record_type = 'revisit'").count() == len(expected) + 1
 
 
+def test_each_record_can_be_unpacked_from_its_own_offset_whatever_its_size(spark, tmp_path):
+    htmls = [None, prose(1, 50), "x" * (17 << 20), prose(2, 5000)]
+    pages = spark.createDataFrame([(n, "u", html) for n, html in enumerate(htmls)], SCHEMA)
+    sizes = write(pages, tmp_path / "archives").selectExpr("page_id", "length(payload)").collect()
+    assert dict(sizes) == {n: len(html or "") for n, html in enumerate(htmls)}
+
+    records = []
+    for archive in (tmp_path / "archives").glob("*.warc.gz"):
+        rest = archive.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            records.append(member.decompress(rest))
+            assert member.eof
+            rest = member.unused_data
+    payloads = [record.split(b"\r\n\r\n", 2)[2].decode() for record in records if record]
+    assert sorted(payloads) == sorted(f"{html or ''}\r\n\r\n" for html in htmls)
+
+
 def test_archives_of_other_tools_are_read_plain_or_compressed_record_by_record(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(b"".join(FOREIGN))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN)))

@@ -7,6 +7,7 @@ Payloads move once, by a hash of their capture, which spreads them evenly over t
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import groupby
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import SLICE_SIZE
+from tillhouse.llm.batches import SLICE_SIZE, Columns, map_slices
 from tillhouse.operators.frames import aggregate
 from tillhouse.storage import files
 from tillhouse.storage.scratch import materialize
@@ -94,9 +95,19 @@ def deduplicate(responses: DataFrame, min_payload_bytes: int = 100) -> DataFrame
     )
 
 
+def _compress_records(batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Each record as a gzip member, less the zero byte that ends it, which Spark's writer adds as its line separator.
+
+    That byte is the highest of the member's size. From 16 MiB on it is not zero, so an empty member follows.
+    """
+    members = (gzip.compress(record + _BLANK_LINE, 1, mtime=0) for record in batch["record"].to_numpy(False))
+    yield [[(member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1] for member in members]]
+
+
 def write_archives(records: DataFrame, folder: str, records_per_archive: int = 50_000) -> None:
-    """Write the records of `deduplicate` to a new folder of `.warc.gz` files, each compressed as a whole.
+    """Write the records of `deduplicate` to a new folder of `.warc.gz` files.
 
+    Each record is compressed on its own, as the standard recommends, so that an index can point a reader at it.
     Spark's own writer makes the files, so any file system will do and a lost task leaves no half archive.
     """
     fields = {
@@ -115,15 +126,15 @@ def write_archives(records: DataFrame, folder: str, records_per_archive: int = 5
     }
     lines = ", ".join(f"concat('{name}: ', {value})" for name, value in fields.items())
     head = rf"CAST(concat_ws('\r\n', 'WARC/1.1', {lines}, '\r\n') AS BINARY)"
-    options = {"maxRecordsPerFile": records_per_archive, "zlib.compress.level": "BEST_SPEED"}
-    serialized = records.selectExpr(f"CAST(concat({head}, http_headers, payload) AS STRING)")
-    serialized.write.options(**options).text(folder, compression="gzip", lineSep=_BLANK_LINE.decode())
+    serialized = records.selectExpr(f"concat({head}, http_headers, payload) AS record")
+    members = map_slices(serialized, _compress_records, "member BINARY").selectExpr("CAST(member AS STRING)")
+    members.write.option("maxRecordsPerFile", records_per_archive).text(folder, compression="none", lineSep="\0")
 
     spark = records.sparkSession
     for name in files.names_in(spark, folder):
-        if name.endswith(".txt.gz"):
+        if name.endswith(".txt"):
             file_system, written = files.locate(spark, f"{folder}/{name}")
-            _, archive = files.locate(spark, f"{folder}/{name.removesuffix('.txt.gz')}.warc.gz")
+            _, archive = files.locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
             if not file_system.rename(written, archive):
                 raise OSError(f"Could not give {name} the name of an archive.")
 
