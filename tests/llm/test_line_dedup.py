@@ -87,7 +87,6 @@ def test_a_long_document_does_not_travel_with_each_of_its_partners(spark, many_p
         return map_slices(seats, *arguments, **options)
 
     monkeypatch.setattr(line_dedup, "map_slices", measuring)
-    monkeypatch.setattr(line_dedup, "LANE_LINES", 100)
     kept = {doc_id: text.strip() for doc_id, text in kept_texts(documents(spark, rows)).items()}
     assert kept == dict(enumerate([*notes, preface])) | later
     assert len(lanes) == 4 and max(lanes) < 12_000

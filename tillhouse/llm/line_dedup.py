@@ -25,7 +25,7 @@ from tillhouse.operators.frames import aggregate, evaluate_once
 from tillhouse.storage.scratch import materialize
 
 # The guests of a lane have about this many lines together, or as many as their host if it has more.
-LANE_LINES = 1 << 14
+LANE_LINES = 512
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
