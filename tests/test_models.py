@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
@@ -67,6 +68,15 @@ def test_repeated_lines_count_in_pairs_so_support_may_exceed_100(sales):
     assert values(pairs, "cooccurrence_count", "support") == [(2, 200), (2, 200)]
 
 
+@pytest.mark.parametrize(
+    "keys", [["0" * 32, "f0" * 16, "F0" * 16, "f" * 31, "z" * 32, "sixteen letters!", "é", ""], [9, 10, -1]]
+)
+def test_pairs_keep_the_spelling_and_order_of_keys_that_are_not_digests(spark, keys):
+    rows = [("card", date(2024, 1, 1), key, 1) for key in keys]
+    pairs = basket_pairs.product_pairs(spark.createDataFrame(rows, [*basket_pairs.COLUMNS, "lines"]))
+    assert sorted(values(pairs, "product_a", "product_b")) == list(combinations(sorted(keys), 2))
+
+
 def test_two_lines_of_one_product_are_not_a_multi_item_transaction(sales):
     later = "12/26/2023 12:33"
     lines = sales(line(), line(), line(transactiondate=later), line(transactiondate=later, price="9"))

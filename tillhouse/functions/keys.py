@@ -27,3 +27,14 @@ def sale_key(customer_id: str, title_category: str, sale_date: str, sale_time: s
     parts = (f"string({customer_id})", title_category, f"concat(string({sale_date}), ' ', {sale_time}, '+00')")
     texts = ", ".join(f"coalesce({part}, '')" for part in parts)
     return f"md5(concat_ws('|', {texts}))"
+
+
+def packed_key(key: str) -> str:
+    """A key as its 16 bytes, for large shuffles. Any other text, such as a curated key, is kept behind 17 zeros."""
+    is_digest = f"length({key}) = 32 AND lower(hex(unhex({key}))) = {key}"
+    return f"IF({is_digest}, unhex({key}), concat(X'{bytes(17).hex()}', binary({key})))"
+
+
+def unpacked_key(packed: str) -> str:
+    """The inverse of `packed_key`."""
+    return f"IF(length({packed}) = 16, lower(hex({packed})), string(substring({packed}, 18)))"

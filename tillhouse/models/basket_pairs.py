@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.keys import packed_key, unpacked_key
 from tillhouse.functions.numbers import rounded_ratio
 from tillhouse.operators.cooccurrence import both_directions, pair_weights
 from tillhouse.operators.frames import aggregate, having_all
@@ -39,8 +40,12 @@ def product_pairs(items: DataFrame, counted_lines: str | None = None, **measures
     were counted before, the result holds only the change, and the last date on which the pair gained.
     """
     measures = {"last_seen_date": "max(sale_date) FILTER (WHERE product > 0)", **measures}
-    pairs = pair_weights(items, BASKET, "product_sk", weight="lines", counted_weight=counted_lines, **measures)
-    return pairs.toDF("product_a", "product_b", "cooccurrence_count", *measures)
+    # Curated keys may also be numbers, which travel as they are.
+    pack, unpack = (packed_key, unpacked_key) if ("product_sk", "string") in items.dtypes else (str, str)
+    pairs = pair_weights(items, BASKET, pack("product_sk"), weight="lines", counted_weight=counted_lines, **measures)
+    return pairs.selectExpr("*", f"{unpack('item_a')} AS a", f"{unpack('item_b')} AS b").selectExpr(
+        "least(a, b) AS product_a", "greatest(a, b) AS product_b", "weight AS cooccurrence_count", *measures
+    )
 
 
 def support(total_baskets: str) -> str:
