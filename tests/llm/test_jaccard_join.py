@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import documents, edited, keeps_clashing_columns, odd_rows, prose, with_clashing_columns
-from tillhouse.llm import jobs
+from tillhouse.llm import jaccard_join, jobs
 from tillhouse.llm.jaccard_join import drop_near_duplicates, similarity_classes
-from tillhouse.llm.minhash import Banding, band_hashes
+from tillhouse.llm.minhash import Banding, band_hashes, paired_similarities
 
 
 def grams(text):
@@ -64,6 +64,48 @@ def test_classes_and_links_are_those_of_all_pairs(spark, many_partitions, rows,
     assert Counter(map(tuple, result.collect())) == brute_force(rows)
 
 
+def test_paired_similarities_are_those_of_the_sets(rows):
+    texts = [text or "" for _, text in rows]
+    partners = [texts[place - place % 3] for place in range(len(texts))]
+    expected = [len(grams(a) & grams(b)) / len(grams(a) | grams(b)) for a, b in zip(texts, partners)]
+    assert paired_similarities(pa.array(texts), pa.array(partners), 5).tolist() == expected
+
+
+def test_the_first_rows_of_the_classes_of_all_pairs_stay(spark, many_partitions, rows):
+    numbered = [(place, text) for place, (_, text) in enumerate(rows)]
+    kept = drop_near_duplicates(documents(spark, numbered + numbered[:40]), block_texts=7).select("doc_id").collect()
+    assert sorted(row.doc_id for row in kept) == sorted({head for _, head, _ in brute_force(numbered)})
+
+
+@pytest.fixture
+def texts_in_tiles(monkeypatch):
+    """How many texts each join sent to tiles, to be compared pair by pair."""
+    counts, verified = [], jaccard_join._verified
+
+    def counting(tiles, *settings):
+        counts.append(tiles.count())
+        return verified(tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return counts
+
+
+def test_the_links_of_a_close_crowd_are_counted_without_comparing_its_pairs(spark, texts_in_tiles):
+    original = prose("template", 300)
+    crowd = [(seed, edited(original, seed, 1)) for seed in range(400)]
+    rows = [*crowd, *crowd[:50], (400, original), (400, original), (401, edited(original, 401, 6))]
+    result = similarity_classes(documents(spark, rows), block_texts=8)
+    assert Counter(map(tuple, result.collect())) == brute_force(rows)
+    assert 0 < texts_in_tiles[0] < 5 * len(crowd)
+
+
+def test_a_crowd_that_only_its_original_connects_is_dropped_without_comparing_its_pairs(spark, texts_in_tiles):
+    original = prose("template", 300)
+    rows = [*((seed, edited(original, seed, 6)) for seed in range(400)), (400, original)]
+    assert [row.doc_id for row in drop_near_duplicates(documents(spark, rows), block_texts=8).collect()] == [0]
+    assert texts_in_tiles[0] < len(rows)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(1, 100)
     rows = [(None, text), (7, edited(text, 1, 1)), (5, text), (5, text), (8, None), (9, ""), (None, "alone")]

@@ -3,12 +3,16 @@
 1. Equal texts are counted, and only one of them goes on.
 2. Band hashes are shuffled. A bucket with two texts or more is named after its least member, its *leader*.
 3. Buckets with related leaders form a *neighbourhood*, so that a text travels about once, not once for each band.
-4. A neighbourhood is cut into blocks of bounded size, and each two blocks meet in one *tile*. There the candidates are
-   verified on their full n-gram sets. A pair belongs to the neighbourhood of the first band that it shares.
-5. A tile reports each text's number of links and a spanning forest, never its pairs.
-
-No bucket is capped. A group of n different near copies has about n * n / 2 links, so counting them takes as many
-matrix cells, spread over many tasks; everything else is linear.
+4. Each text of a crowded neighbourhood is compared with its most typical text, the *centre*. Those close to it form
+   a *circle*. Jaccard distance is a metric, so two texts within half the allowed distance of the centre are surely
+   linked. Where only classes are wanted, a link with the centre is enough. No pair within a circle is compared.
+5. A neighbourhood is cut into blocks of bounded size, and each two blocks meet in one *tile*, unless both are of its
+   largest circle. There the candidates are verified on their full n-gram sets. A pair belongs to the neighbourhood of
+   the first band that it shares.
+6. A tile reports each text's number of links and a spanning forest, never its pairs.
+
+No bucket is capped. A group of n different near copies, k of them outside its circle, takes n comparisons with the
+centre and about k * n matrix cells, spread over many tasks; everything else is linear.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.arrays import flat_lists, lists_of, owners_of, run_offsets
 from tillhouse.llm.batches import Columns, map_slices
 from tillhouse.llm.documents import ID, KEY, ROW, unwrapped, wrapped
-from tillhouse.llm.minhash import Banding, band_hashes, gram_sets, similarities
+from tillhouse.llm.minhash import Banding, band_hashes, gram_sets, paired_similarities, similarities
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import aggregate
 from tillhouse.storage.scratch import materialize
@@ -52,31 +56,77 @@ def _signatures(docs: DataFrame, size: int, banding: Banding) -> DataFrame:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """The texts that share a bucket, each with the `band`, `leader` and `neighbourhood` of all those buckets."""
+    """The texts that share a bucket, each with the `band`, `leader` and `neighbourhood` of all those buckets.
+
+    A text's `company` is the sum of their sizes, which is greatest for the text that the others are edits of.
+    """
     members = texts.selectExpr("doc.row", "posexplode(buckets) AS (band, bucket)")
     buckets = aggregate(members, ["bucket"], leader="min(row)", members="count(*)").where("members > 1")
-    shared = materialize(members.join(materialize(buckets), "bucket").select("row", "band", "leader"))
+    shared = materialize(members.join(materialize(buckets), "bucket").drop("bucket"))
     homes = materialize(aggregate(shared, ["row"], neighbourhood="min(leader)").withColumnRenamed("row", "leader"))
     placed = shared.join(homes, "leader")
-    listed = aggregate(placed, ["row"], shared="collect_list(struct(band, leader, neighbourhood))")
+    listed = aggregate(
+        placed, ["row"], shared="collect_list(struct(band, leader, neighbourhood))", company="sum(members)"
+    )
     return texts.selectExpr("doc.row", "doc", "copies", "bytes").join(listed, "row").drop("row")
 
 
-def _tiles(docs: DataFrame, candidates: DataFrame, block_texts: int) -> DataFrame:
+def _blocks(texts: str, total_bytes: str, block_texts: int) -> str:
+    return f"least({texts}, ceil(greatest(({texts}) / {block_texts}, ({total_bytes}) / {BLOCK_BYTES})))"
+
+
+def _circles(docs: DataFrame, members: DataFrame, size: int, closeness: float, block_texts: int) -> DataFrame:
+    """Each `doc` with its `copies` and the `centre` of its most crowded neighbourhood, if they are that much alike."""
+
+    def keep_close(batch: pa.RecordBatch) -> Iterator[Columns]:
+        is_close = paired_similarities(batch["text"], batch["centre_text"], size) >= closeness
+        yield batch.select(["doc", "copies", "centre"]).filter(is_close).columns
+
+    crowds = aggregate(
+        members, ["neighbourhood"], texts="count(*)", total="sum(bytes)", centre="max(struct(company, doc)).doc"
+    )
+    crowds = materialize(crowds.where(f"{_blocks('texts', 'total', block_texts)} > 1"))
+    crowded = members.join(crowds, "neighbourhood")
+    assigned = materialize(aggregate(crowded, ["doc", "copies"], centre="max(struct(texts, centre)).centre"))
+    texts = docs.selectExpr(_DOC, "coalesce(text, '') AS text")
+    centres = materialize(texts.toDF("centre", "centre_text").join(crowds, "centre", "semi").distinct())
+    compared = texts.join(assigned, "doc").join(centres, "centre")
+    return map_slices(compared, keep_close, f"doc {_DOC_TYPE}, copies BIGINT, centre {_DOC_TYPE}").distinct()
+
+
+def _implied(circles: DataFrame) -> DataFrame:
+    """What `_verified` would report of the pairs within circles."""
+    totals = materialize(aggregate(circles, ["centre"], total="sum(copies)"))
+    return circles.join(totals, "centre").selectExpr("doc", "total - copies AS links", "centre AS root")
+
+
+def _seats(members: DataFrame, circles: DataFrame, block_texts: int) -> DataFrame:
+    """Each member with its `block`: one of the `open` first ones, or of the `closed` ones of the largest circle."""
+    placed = members.join(circles.selectExpr("doc", "centre.row AS circle"), "doc", "left")
+    by_circle = aggregate(placed, ["neighbourhood", "circle"], texts="count(*)", total="sum(bytes)")
+    largest = "max(IF(circle IS NULL, struct(0L AS texts, 0L AS total, circle), struct(texts, total, circle)))"
+    sizes = aggregate(by_circle, ["neighbourhood"], texts="sum(texts)", total="sum(total)", core=largest).selectExpr(
+        "neighbourhood",
+        "core.circle AS largest_circle",
+        f"{_blocks('texts - core.texts', 'total - core.total', block_texts)} AS open",
+        f"{_blocks('core.texts', 'core.total', block_texts)} AS closed",
+    )
+    block = "IF(circle = largest_circle, open + pmod(xxhash64(doc), closed), pmod(xxhash64(doc), open))"
+    return placed.join(materialize(sizes.where("open > 0")), "neighbourhood").selectExpr("*", f"{block} AS block")
+
+
+def _tiles(docs: DataFrame, seats: DataFrame) -> DataFrame:
     """A row with the text for each tile that a candidate takes part in, on the left, the right or both sides."""
-    members = candidates.selectExpr("*", "explode(array_distinct(shared.neighbourhood)) AS neighbourhood")
-    blocks = f"least(count(*), ceil(greatest(count(*) / {block_texts}, sum(bytes) / {BLOCK_BYTES})))"
-    seats = members.join(materialize(aggregate(members, ["neighbourhood"], blocks=blocks)), "neighbourhood")
     seated = docs.selectExpr(_DOC, "text").join(seats, "doc").dropDuplicates(["doc", "neighbourhood"])
-    meetings = seated.selectExpr(
-        "*", "pmod(xxhash64(doc), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
-    )
+    meetings = seated.selectExpr("*", "explode(sequence(0, IF(block < open, open + closed, open) - 1)) AS other")
     # The tiles of a neighbourhood have consecutive numbers, so they are dealt to the tasks in turn.
-    place = "greatest(block, other) * (greatest(block, other) + 1) div 2 + least(block, other)"
+    later, side = "greatest(block, other)", "least(greatest(block, other), open)"
+    place = f"{side} * ({side} + 1) div 2 + ({later} - {side}) * open + least(block, other)"
     return meetings.selectExpr(
         f"shiftrightunsigned(xxhash64(neighbourhood), 2) + {place} AS tile",
         "block <= other AS on_left",
         "block >= other AS on_right",
+        "coalesce(circle, xxhash64(doc)) AS circle",
         *("doc", "copies", "neighbourhood", "shared", "text"),
     )
 
@@ -110,12 +160,14 @@ def _verified(tiles: DataFrame, size: int, threshold: float, banding: Banding) -
         grams, offsets = gram_sets(batch["text"], size)
         names, is_own = _bucket_tables(batch, banding.bands)
         on_left, on_right, copies = (batch[name].to_numpy(False) for name in ("on_left", "on_right", "copies"))
+        circle = batch["circle"].to_numpy()
         pairs = []
         for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
             left, right = start + np.flatnonzero(on_left[start:end]), start + np.flatnonzero(on_right[start:end])
             agree = names[left, None] == names[right]
             due = agree.any(axis=2) & np.take_along_axis(is_own[left], agree.argmax(axis=2), axis=1)
             due &= ~on_right[left, None] | (left[:, None] < right)
+            due &= circle[left, None] != circle[right]
             similar = similarities(grams, offsets[start : end + 1], left - start, right - start) >= threshold
             rows, columns = np.nonzero(due & similar)
             pairs.append(np.stack((left[rows], right[columns])))
@@ -127,8 +179,13 @@ def _verified(tiles: DataFrame, size: int, threshold: float, banding: Banding) -
     return map_slices(tiles, verify_tiles, f"doc {_DOC_TYPE}, links BIGINT, root {_DOC_TYPE}", together="tile")
 
 
-def _classes(docs: DataFrame, threshold: float, size: int, recall: float, block_texts: int) -> DataFrame:
-    """Each row's `doc_id` and key `doc`, with its `n_links` and the `head`, or first document, of its class."""
+def _classes(
+    docs: DataFrame, threshold: float, size: int, recall: float, block_texts: int, closeness: float
+) -> DataFrame:
+    """Each row's `doc_id` and key `doc`, with its `n_links` and the `head`, or first document, of its class.
+
+    Texts that have the similarity `closeness` with the same centre count as linked with each other.
+    """
     banding = Banding.for_recall(threshold, recall)
     signed = materialize(_signatures(docs, size, banding))
     texts = materialize(
@@ -142,11 +199,16 @@ def _classes(docs: DataFrame, threshold: float, size: int, recall: float, block_
             buckets="first(buckets)",
         )
     )
-    found = materialize(_verified(_tiles(docs, materialize(_candidates(texts)), block_texts), size, threshold, banding))
+    members = materialize(_candidates(texts)).selectExpr(
+        "*", "explode(array_distinct(shared.neighbourhood)) AS neighbourhood"
+    )
+    circles = materialize(_circles(docs, members, size, closeness, block_texts))
+    tiles = _tiles(docs, _seats(members, circles, block_texts))
+    found = materialize(_verified(tiles, size, threshold, banding).union(_implied(circles)))
     components = connected_components(found.where("doc <> root").select("doc", "root").distinct())
     linked = materialize(
         components.toDF("doc", "component")
-        .join(aggregate(found, ["doc"], links="sum(links)"), "doc")
+        .join(aggregate(found, ["doc"], links="sum(links)"), "doc", "left")
         .join(texts.select("doc", "doc_id"), "doc")
     )
     heads = materialize(aggregate(linked, ["component"], head="min(struct(doc, doc_id))"))
@@ -169,7 +231,7 @@ def similarity_classes(
     of its twin. No rows give none, and other columns are ignored. `block_texts` bounds the texts of a block, and never
     changes the result.
     """
-    classes = _classes(docs, threshold, size, recall, block_texts)
+    classes = _classes(docs, threshold, size, recall, block_texts, closeness=(1 + threshold) / 2)
     return classes.selectExpr("doc_id", "head.doc_id AS class_id", "n_links")
 
 
@@ -177,5 +239,6 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.9999, block_texts: int = 256
 ) -> DataFrame:
     """One whole row of each class of `similarity_classes`: that of the least `doc_id`, where null comes last."""
-    heads = _classes(docs, threshold, size, recall, block_texts).where("doc = head.doc").select("doc.*")
+    classes = _classes(docs, threshold, size, recall, block_texts, closeness=threshold)
+    heads = classes.where("doc = head.doc").select("doc.*")
     return unwrapped(wrapped(docs).join(heads, KEY, "semi").dropDuplicates(KEY))

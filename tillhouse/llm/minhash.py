@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillhouse.llm.arrays import distinct, offsets_of, owners_of, ranges, run_offsets, scrambled
 from tillhouse.llm.words import Words, gram_ids, spelling_hashes, split_words
@@ -88,3 +89,14 @@ def similarities(grams: np.ndarray, offsets: np.ndarray, left: np.ndarray, right
         block[texts[start:end], columns[start:end] - columns[start]] = 1
         common += block[left] @ block[right].T
     return common / (sizes[left, None] + sizes[right] - common)
+
+
+def paired_similarities(texts: pa.Array, partners: pa.Array, size: int) -> np.ndarray:
+    """The Jaccard similarity of each text with its partner, which is not null. Equal partners are split only once."""
+    coded = partners.dictionary_encode()
+    grams, offsets = gram_sets(pa.concat_arrays([texts, coded.dictionary]), size)
+    partner = len(texts) + coded.indices.to_numpy().astype(np.int64)
+    owners, sizes, end = owners_of(offsets), np.diff(offsets), offsets[len(texts)]
+    is_common = pc.is_in(partner[owners[:end]] << 32 | grams[:end], pa.array(owners[end:] << 32 | grams[end:]))
+    common = np.bincount(owners[:end], is_common.to_numpy(False), len(texts))
+    return common / (sizes[: len(texts)] + sizes[partner] - common)
