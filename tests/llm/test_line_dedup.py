@@ -67,6 +67,19 @@ def test_a_passage_in_every_document_goes_from_all_but_the_first(spark, many_par
     assert lines("G") in kept.pop(0) and kept == {n: prose(n, 12) for n in range(1, 200)}
 
 
+def test_short_boilerplate_goes_but_a_chance_match_stays(spark, many_partitions):
+    endings = ["Share this."] * 120 + ["Read more."] * 5 + ["Yes."] * 4
+    texts = {n: f"{prose(n, 12)}\n{ending}" for n, ending in enumerate(endings)}
+    docs = documents(spark, list(texts.items()))
+    assert kept_texts(docs) == texts | {n: prose(n, 12) for n in range(1, 125) if n != 120}
+    assert kept_texts(docs, boilerplate_documents=2) == texts | {n: prose(n, 12) for n in texts.keys() - {0, 120, 125}}
+
+
+def test_a_short_whole_copy_goes_even_if_other_documents_hold_its_lines_in_between(spark):
+    texts = ["Hi\none", "Bye\ntwo", "Hi\nBye", "Hi\nthree", "Bye\nfour", "Hi\nBye", "Thanks.", "Thanks."]
+    assert kept_texts(documents(spark, list(enumerate(texts)))) == dict(enumerate(texts)) | {5: "", 7: ""}
+
+
 def test_blank_lines_neither_break_a_block_nor_lead_the_alignment_astray(spark):
     a, b, c, x, y = map(lines, "AbcXY")
     texts = [f"{x}\n\n{a}", f"{a}\n\n{y}", f"\n{b}\n{c}\n", f"one\n\n\n{b}\n \n{c}\ntwo", f"\n{b}\n{c}\n"]

@@ -2,7 +2,9 @@
 
 Two documents that share a rare line most likely overlap, so each holder of a rare line is paired with the holder
 before it. Lines of any frequency also pair their holders with the first one, which an aggregate finds. So a passage
-in a million documents is still deleted, its holders never meet in a task, and a line makes two pairs at most.
+in a million documents is still deleted, and its holders never meet in a task. A short line that many documents hold
+is *boilerplate*, and goes as a long one does. One that few hold goes only with its neighbours, which any of those few
+may have, so it pairs them all.
 
 Pairs are aligned by patience diff on the hashes of their lines. The shorter document, the *guest*, travels to the
 longer, its *host*, so a pair costs no more for a book than for a page. A host with many guests meets them in several
@@ -12,6 +14,7 @@ longer, its *host*, so a pair costs no more for a book than for a page. A host w
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, map_slices
 from tillhouse.llm.documents import ID, KEY, ROW, unwrapped, wrapped
-from tillhouse.llm.patience import Indexed, common_blocks
+from tillhouse.llm.patience import Block, Indexed, common_blocks
 from tillhouse.operators.frames import aggregate, evaluate_once
 from tillhouse.storage.scratch import materialize
 
@@ -28,27 +31,37 @@ from tillhouse.storage.scratch import materialize
 LANE_LINES = 512
 
 
-def _outlines(docs: DataFrame) -> DataFrame:
+def _outlines(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Each document's line lengths and two unrelated hashes of each line: one to find partners, one to align them."""
     lines = r"transform(split(text, '\n'), line -> btrim(line, ' \t\r')) AS lines"
     outlines = docs.where("text IS NOT NULL").selectExpr(ID, ROW, lines)
+    key = f"struct(xxhash64(line) AS key, IF(octet_length(line) < {min_bytes}, xxhash64(1, line), NULL) AS short_hash)"
     return outlines.selectExpr(
         "struct(id, row, size(lines) AS lines) AS doc",
-        "array_distinct(transform(array_remove(lines, ''), line -> xxhash64(line))) AS keys",
+        f"transform(array_distinct(array_remove(lines, '')), line -> {key}) AS keys",
         "transform(lines, line -> xxhash64(1, line)) AS hashes",
         "transform(lines, line -> octet_length(line)) AS lengths",
     ).dropDuplicates(["doc"])
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_documents: int) -> DataFrame:
-    holders = outlines.selectExpr("doc", "explode(keys) AS key")
+def _shared_lines(outlines: DataFrame) -> DataFrame:
+    """A row for each holder of each line that several `documents` hold. Only a short line has a `short_hash`."""
+    holders = outlines.selectExpr("doc", "inline(keys)")
     counted = aggregate(holders, ["key"], documents="count(*)", first_holder="min(doc)")
-    shared = materialize(holders.join(materialize(counted.where("documents > 1")), "key"))
+    return materialize(holders.join(materialize(counted.where("documents > 1")), "key"))
+
+
+def _overlapping_pairs(shared: DataFrame, rare_documents: int, boilerplate_documents: int) -> DataFrame:
     with_previous = shared.where(f"documents <= {rare_documents}").selectExpr(
         "doc", "lag(doc) OVER (PARTITION BY key ORDER BY doc) AS partner"
     )
     with_first = shared.selectExpr("doc", "first_holder AS partner")
-    return with_previous.union(with_first).where("partner < doc").distinct()
+    with_all = (
+        shared.where(f"short_hash IS NOT NULL AND documents < {boilerplate_documents}")
+        .selectExpr("doc", "collect_list(doc) OVER (PARTITION BY key) AS holders")
+        .selectExpr("doc", "explode(holders) AS partner")
+    )
+    return with_previous.union(with_first).union(with_all).where("partner < doc").distinct()
 
 
 def _seats(pairs: DataFrame) -> DataFrame:
@@ -69,61 +82,81 @@ def _seats(pairs: DataFrame) -> DataFrame:
 class _Outline:
     """A document's `lines` that are not blank. Blank ones are everywhere, and would only mislead an alignment."""
 
-    def __init__(self, hashes: np.ndarray, lengths: np.ndarray):
+    def __init__(self, hashes: np.ndarray, lengths: np.ndarray, boilerplate: np.ndarray | None, min_bytes: int):
         filled = np.flatnonzero(lengths)
-        self.lines, self.lengths = Indexed(hashes[filled].tolist()), lengths[filled].tolist()
+        self.lines, self.min_bytes = Indexed(hashes[filled].tolist()), min_bytes
         self.numbers = [*filled.tolist(), len(lengths)]
+        weights = lengths[filled].tolist()
+        for line in () if boilerplate is None else boilerplate.tolist():
+            for place in self.lines.places[line]:
+                weights[place] = min_bytes
+        self.weight_before = [0, *accumulate(weights)]
 
     def blanks_before(self, place: int) -> int:
         return self.numbers[place] - (self.numbers[place - 1] + 1 if place else 0)
 
-    def blocks_shared_with(self, earlier: _Outline, min_bytes: int) -> Iterator[tuple[int, int]]:
+    def is_beyond_chance(self, block: Block) -> bool:
+        """Whether the block is long enough, holds boilerplate or is the whole document."""
+        weight = self.weight_before[block.left + block.size] - self.weight_before[block.left]
+        return weight >= self.min_bytes or block.size == len(self.lines.items)
+
+    def blocks_shared_with(self, earlier: _Outline) -> Iterator[tuple[int, int]]:
         """The first and last line of each aligned block, with the blank lines that both have around it."""
-        for ours, theirs, size in common_blocks(self.lines, earlier.lines):
-            if sum(self.lengths[ours : ours + size]) >= min_bytes:
-                before = min(self.blanks_before(ours), earlier.blanks_before(theirs))
-                after = min(self.blanks_before(ours + size), earlier.blanks_before(theirs + size))
-                yield self.numbers[ours] - before, self.numbers[ours + size - 1] + after
+        for ours, theirs, size in filter(self.is_beyond_chance, common_blocks(self.lines, earlier.lines)):
+            before = min(self.blanks_before(ours), earlier.blanks_before(theirs))
+            after = min(self.blanks_before(ours + size), earlier.blanks_before(theirs + size))
+            yield self.numbers[ours] - before, self.numbers[ours + size - 1] + after
 
 
-def shared_blocks(docs: DataFrame, min_block_bytes: int = 30, rare_documents: int = 100) -> DataFrame:
+def shared_blocks(
+    docs: DataFrame, min_block_bytes: int = 30, rare_documents: int = 100, boilerplate_documents: int = 5
+) -> DataFrame:
     """The aligned common blocks: the keys of the later `doc` and its `partner`, and `first_line` and `last_line`.
 
-    Lines count from 0 in the later document. A line is rare if at most `rare_documents` documents hold it.
+    Lines count from 0 in the later document. A line is rare if at most `rare_documents` documents hold it. One of
+    fewer than `min_block_bytes` is short, and is boilerplate if at least `boilerplate_documents` hold it.
     """
 
     def align_pairs(seats: pa.RecordBatch) -> Iterator[Columns]:
-        outlines = list(map(_Outline, seats["hashes"].to_numpy(False), seats["lengths"].to_numpy(False)))
+        columns = (seats[name].to_numpy(False) for name in ("hashes", "lengths", "boilerplate"))
+        outlines = [_Outline(*seat, min_block_bytes) for seat in zip(*columns)]
         roles = list(enumerate(zip(seats["host"].to_pylist(), seats["is_later"].to_pylist())))
         seat_of = {host: seat for seat, (host, is_later) in roles if is_later is None}
         found = []
         for seat, (host, is_later) in roles:
             if is_later is not None:
                 doc, partner = (seat, seat_of[host]) if is_later else (seat_of[host], seat)
-                blocks = outlines[doc].blocks_shared_with(outlines[partner], min_block_bytes)
+                blocks = outlines[doc].blocks_shared_with(outlines[partner])
                 found += [(doc, partner, *block) for block in blocks]
         later, earlier, firsts, lasts = np.array(found, np.int32).reshape(-1, 4).T
         yield [seats["doc"].take(later), seats["doc"].take(earlier), firsts, lasts]
 
-    outlines = materialize(_outlines(docs))
-    seats = _seats(_overlapping_pairs(outlines, rare_documents)).join(outlines.drop("keys"), "doc")
+    outlines = materialize(_outlines(docs, min_block_bytes))
+    shared = _shared_lines(outlines)
+    common = shared.where(f"short_hash IS NOT NULL AND documents >= {boilerplate_documents}")
+    boilerplate = aggregate(common, ["doc"], boilerplate="collect_list(short_hash)")
+    marked = outlines.drop("keys").join(boilerplate, "doc", "left")
+    seats = _seats(_overlapping_pairs(shared, rare_documents, boilerplate_documents)).join(marked, "doc")
     key = "STRUCT<id: BIGINT, row: BIGINT, lines: INT>"
     return map_slices(seats, align_pairs, f"doc {key}, partner {key}, first_line INT, last_line INT", together="lane")
 
 
-def delete_shared_blocks(docs: DataFrame, min_block_bytes: int = 30, rare_documents: int = 100) -> DataFrame:
+def delete_shared_blocks(
+    docs: DataFrame, min_block_bytes: int = 30, rare_documents: int = 100, boilerplate_documents: int = 5
+) -> DataFrame:
     """Each row with its `text` less the blocks aligned with an earlier document, `n_lines` and `n_lines_removed`.
 
     Lines end at line feeds, and are compared without the spaces, tabs and carriage returns around them. Blocks of
-    fewer than `min_block_bytes` may be equal by chance, and stay. Of blocks that changed places, those that keep
-    their order go. Blank lines do not break a block: those inside it go, and those around it that both documents
-    have. The first document that holds any other line never loses it.
+    fewer than `min_block_bytes` may be equal by chance, and stay, unless they are the whole document or have a line
+    that at least `boilerplate_documents` documents hold. Of blocks that changed places, those that keep their order go.
+    Blank lines do not break a block: those inside it go, and those around it that both documents have. The first
+    document that holds any other line never loses it.
 
     Earlier means a smaller `doc_id`; null comes last, and a hash orders different texts under one id. Repeated rows
     are one document, and get the same result. A null text stays null and has no lines; a whole copy becomes empty.
     No rows give none. Other columns stay, unless they have the name of a result.
     """
-    blocks = shared_blocks(docs, min_block_bytes, rare_documents)
+    blocks = shared_blocks(docs, min_block_bytes, rare_documents, boilerplate_documents)
     deleted = blocks.selectExpr("doc.*", "explode(sequence(first_line, last_line)) AS line")
     judged = wrapped(docs).join(aggregate(deleted, KEY, deleted="collect_set(line)"), KEY, "left")
     kept_lines = "transform(array_except(sequence(0, size(lines) - 1), deleted), line -> lines[line])"
