@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.made_up import documents, keeps_clashing_columns, odd_rows, prose, with_clashing_columns
 from tillhouse.llm import jobs, line_dedup
 from tillhouse.llm.line_dedup import delete_shared_blocks
-from tillhouse.llm.patience import Indexed, align, common_blocks
+from tillhouse.llm.patience import Indexed, align, common_blocks, covering_blocks
 
 
 def lines(names: str) -> str:
@@ -49,9 +49,24 @@ def test_long_sequences_of_few_items_are_aligned_without_quadratic_work():
     assert len(align(left, right)) > 40_000
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.text("abcV", max_size=20), st.text("abcX", max_size=20), st.integers(1, 4))
+def test_covering_blocks_hold_every_common_run_that_counts_and_nothing_else(left, right, least):
+    blocks = covering_blocks(Indexed(left), Indexed(right), lambda block: block.size >= least)
+    assert all(left[a : a + size] == right[b : b + size] for a, b, size in blocks)
+    starts = [a for a in range(len(left) - least + 1) if left[a : a + least] in right]
+    assert {a + n for a, _, size in blocks for n in range(size)} == {a + n for a in starts for n in range(least)}
+
+
+def test_reversed_and_repeated_items_are_covered_without_quadratic_work():
+    for left, right in [(range(50_000), range(50_000)[::-1]), ("a" * 50_000, "a" * 25_000), ("a" * 50_000, "a")]:
+        blocks = covering_blocks(Indexed(left), Indexed(right), lambda block: True)
+        assert sum(block.size for block in blocks) == 50_000
+
+
 def test_blocks_go_from_the_later_document_only(spark, many_partitions):
     before = {1: "ABcD", 2: "XBcDY", 3: "ABcD", 4: "PcQ", 5: "DZAB", 6: "RR", 7: "RSR"}
-    after = {1: "ABcD", 2: "XY", 3: "", 4: "PcQ", 5: "DZ", 6: "RR", 7: "S"}
+    after = {1: "ABcD", 2: "XY", 3: "", 4: "PcQ", 5: "Z", 6: "RR", 7: "S"}
     docs = documents(spark, [(doc_id, lines(names)) for doc_id, names in before.items()])
     assert kept_texts(docs) == {doc_id: lines(names) for doc_id, names in after.items()}
 
@@ -67,6 +82,31 @@ def test_a_passage_in_every_document_goes_from_all_but_the_first(spark, many_par
     assert lines("G") in kept.pop(0) and kept == {n: prose(n, 12) for n in range(1, 200)}
 
 
+def test_common_passages_go_in_the_reverse_of_the_first_holders_order(spark, many_partitions):
+    rows = [(0, lines("AB")), *((n, f"{lines('B')}\n{prose(n, 12)}\n{lines('A')}") for n in range(1, 120))]
+    assert kept_texts(documents(spark, rows)) == {0: lines("AB")} | {n: prose(n, 12) for n in range(1, 120)}
+
+
+def test_the_result_is_that_of_comparing_every_run_with_every_earlier_document(spark):
+    pick = random.Random(0)
+    stock = [f"line {n}".ljust(pick.choice([8, 16, 16, 40]), ".") for n in range(300)]
+    texts = [
+        [line for a in pick.choices(range(300), k=pick.randint(1, 3)) for line in stock[a : a + pick.randint(1, 3)]]
+        for _ in range(250)
+    ]
+    holders, seen, expected = Counter(line for text in texts for line in set(text)), set(), {}
+    for doc_id, text in enumerate(texts):
+        runs = {range(a, b): tuple(text[a:b]) for b in range(len(text) + 1) for a in range(b)}
+        gone = set()
+        for places, run in runs.items():
+            if run in seen and (len("".join(run)) >= 30 or len(run) == len(text) or max(map(holders.get, run)) >= 5):
+                gone.update(places)
+        expected[doc_id] = "\n".join(line for place, line in enumerate(text) if place not in gone)
+        seen.update(runs.values())
+    docs = documents(spark, list(enumerate(map("\n".join, texts))))
+    assert kept_texts(docs) == kept_texts(docs, rare_documents=2) == expected
+
+
 def test_short_boilerplate_goes_but_a_chance_match_stays(spark, many_partitions):
     endings = ["Share this."] * 120 + ["Read more."] * 5 + ["Yes."] * 4
     texts = {n: f"{prose(n, 12)}\n{ending}" for n, ending in enumerate(endings)}
@@ -127,3 +167,15 @@ def test_the_job_deletes_nearly_all_long_lines_seen_before_and_nothing_new(spark
         repeated, missed = repeated + len(old), missed + sum(kept[doc.doc_id][line] == own[line] for line in old)
         seen |= set(own)
     assert repeated > 500 and missed <= 0.01 * repeated
+
+
+def test_the_job_leaves_long_lines_and_common_lines_of_any_length_only_in_their_first_document(spark, samples):
+    def holders(docs):
+        own_lines = ({line.strip(" \t\r") for line in doc.text.split("\n")} for doc in docs.collect())
+        return Counter(line for own in own_lines for line in own if line)
+
+    folder = str(samples / "sf0.01")
+    before, after = holders(jobs.read_corpus_table(spark, folder)), holders(jobs.deduplicated_lines(spark, folder))
+    telling = [line for line, count in before.items() if count >= 5 or len(line.encode()) >= 30]
+    assert any(len(line.encode()) < 30 for line in telling)
+    assert {after[line] for line in telling} == {1} and after.keys() == before.keys()

@@ -6,9 +6,10 @@ in a million documents is still deleted, and its holders never meet in a task. A
 is *boilerplate*, and goes as a long one does. One that few hold goes only with its neighbours, which any of those few
 may have, so it pairs them all.
 
-Pairs are aligned by patience diff on the hashes of their lines. The shorter document, the *guest*, travels to the
-longer, its *host*, so a pair costs no more for a book than for a page. A host with many guests meets them in several
-*lanes*, which any task can align. Texts move only once, to meet their deletions.
+Pairs are aligned by patience diff on the hashes of their lines, and the shared lines that it leaves, moved or repeated,
+are then matched in any order. The shorter document, the *guest*, travels to the longer, its *host*, so a pair costs no
+more for a book than for a page. A host with many guests meets them in several *lanes*, which any task can align. Texts
+move only once, to meet their deletions.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, map_slices
 from tillhouse.llm.documents import ID, KEY, ROW, unwrapped, wrapped
-from tillhouse.llm.patience import Block, Indexed, common_blocks
+from tillhouse.llm.patience import Block, Indexed, covering_blocks
 from tillhouse.operators.frames import aggregate, evaluate_once
 from tillhouse.storage.scratch import materialize
 
@@ -101,8 +102,8 @@ class _Outline:
         return weight >= self.min_bytes or block.size == len(self.lines.items)
 
     def blocks_shared_with(self, earlier: _Outline) -> Iterator[tuple[int, int]]:
-        """The first and last line of each aligned block, with the blank lines that both have around it."""
-        for ours, theirs, size in filter(self.is_beyond_chance, common_blocks(self.lines, earlier.lines)):
+        """The first and last line of each common block, with the blank lines that both have around it."""
+        for ours, theirs, size in covering_blocks(self.lines, earlier.lines, self.is_beyond_chance):
             before = min(self.blanks_before(ours), earlier.blanks_before(theirs))
             after = min(self.blanks_before(ours + size), earlier.blanks_before(theirs + size))
             yield self.numbers[ours] - before, self.numbers[ours + size - 1] + after
@@ -111,7 +112,7 @@ class _Outline:
 def shared_blocks(
     docs: DataFrame, min_block_bytes: int = 30, rare_documents: int = 100, boilerplate_documents: int = 5
 ) -> DataFrame:
-    """The aligned common blocks: the keys of the later `doc` and its `partner`, and `first_line` and `last_line`.
+    """The aligned and moved blocks: the keys of the later `doc` and its `partner`, and `first_line` and `last_line`.
 
     Lines count from 0 in the later document. A line is rare if at most `rare_documents` documents hold it. One of
     fewer than `min_block_bytes` is short, and is boilerplate if at least `boilerplate_documents` hold it.
@@ -148,7 +149,7 @@ def delete_shared_blocks(
 
     Lines end at line feeds, and are compared without the spaces, tabs and carriage returns around them. Blocks of
     fewer than `min_block_bytes` may be equal by chance, and stay, unless they are the whole document or have a line
-    that at least `boilerplate_documents` documents hold. Of blocks that changed places, those that keep their order go.
+    that at least `boilerplate_documents` documents hold. Blocks that changed places or are repeated go too.
     Blank lines do not break a block: those inside it go, and those around it that both documents have. The first
     document that holds any other line never loses it.
 

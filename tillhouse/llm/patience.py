@@ -1,10 +1,10 @@
-"""Patience diff: aligning two sequences on the items that each holds just once."""
+"""Patience diff: aligning two sequences on the items that each holds just once, and finding the blocks that moved."""
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -93,3 +93,68 @@ def common_blocks(left: Indexed, right: Indexed) -> list[Block]:
         blocks.append(Block(ours[a] - size, theirs[b] - size, size + 1))
         continuation = (a + 1, b + 1)
     return blocks
+
+
+class _Runs:
+    """A suffix automaton. A state stands for the runs of a sequence that end at the same places, first at its `end`."""
+
+    def __init__(self, items: Sequence[Hashable]):
+        moves, shorter, size, end = self.moves, self.shorter, self.size, self.end = [{}], [-1], [0], [0]
+
+        def new_state(*values) -> int:
+            for column, value in zip((moves, shorter, size, end), values):
+                column.append(value)
+            return len(moves) - 1
+
+        last = 0
+        for place, item in enumerate(items, 1):
+            state, last = last, new_state({}, 0, place, place)
+            while state >= 0 and item not in moves[state]:
+                moves[state][item] = last
+                state = shorter[state]
+            if state < 0:
+                continue
+            target = shorter[last] = moves[state][item]
+            if size[target] > size[state] + 1:
+                split = new_state(dict(moves[target]), shorter[target], size[state] + 1, end[target])
+                shorter[target] = shorter[last] = split
+                while state >= 0 and moves[state][item] == target:
+                    moves[state][item] = split
+                    state = shorter[state]
+
+    def longest_in(self, left: Sequence[Hashable]) -> list[Block]:
+        """The runs of `left` that the sequence has too and that lie in no longer one, ascending. They may overlap."""
+        blocks: list[Block] = []
+        state = size = 0
+        for place, item in enumerate(left, 1):
+            while state and item not in self.moves[state]:
+                state = self.shorter[state]
+                size = self.size[state]
+            if item in self.moves[state]:
+                state, size = self.moves[state][item], size + 1
+                if blocks and blocks[-1].left == place - size:
+                    blocks.pop()
+                blocks.append(Block(place - size, self.end[state] - size, size))
+        return blocks
+
+
+def covering_blocks(left: Indexed, right: Indexed, counts: Callable[[Block], bool]) -> list[Block]:
+    """Blocks that cover every run of `left` that `counts` and that `right` has, in whatever order and however often.
+
+    A run must count if a part of it does. The aligned blocks come first. What they leave is found in one linear pass,
+    where aligning it again and again would take a pass for each moved block.
+    """
+    blocks = list(filter(counts, common_blocks(left, right)))
+    shared = left.places.keys() & right.places.keys()
+    unmatched = {place for item in shared for place in left.places[item]}
+    unmatched.difference_update(*(range(start, start + size) for start, _, size in blocks))
+    if not unmatched:
+        return blocks
+    ours, theirs = left.excerpt(shared), right.excerpt(shared)
+    runs = _Runs([right.items[place] for place in theirs]).longest_in([left.items[place] for place in ours])
+    end = 0
+    for run in filter(counts, (Block(ours[a], theirs[b], size) for a, b, size in runs)):
+        start, end = max(run.left, end), run.left + run.size
+        if not unmatched.isdisjoint(range(start, end)):
+            blocks.append(Block(start, run.right + start - run.left, end - start))
+    return blocks
