@@ -73,3 +73,17 @@ def test_a_comparison_shuffles_each_key_once_and_packed(spark, shuffled_bytes):
     assert shuffled_bytes() < 130 * LINES
     changed = {(row.old.product_b, row.old.uses, row.new.uses) for row in differences if row.outcome == "changed"}
     assert changed == {(None, 0, -1), ("own", 1, -2)}
+
+
+def test_a_void_searches_no_day_that_the_feed_left_alone(spark, tmp_path, warehouse, shuffled_bytes):
+    land(tmp_path, "transactions_raw", [line(customerid=n // 2, price=str(n % 2)) for n in range(LINES)])
+    feed = [message(n, price=str(n), transactiondate="1/5/2025 9:00") for n in range(2)]
+    basket_pairs_update(spark, land(tmp_path, "transactions_feed", feed), warehouse, batches=1)
+    journal = FactJournal(warehouse)
+    void = {"correction_id": 1, "message_id": 1, "corrected_at": utc("2025-01-06"), "change_kind": "void"}
+    journal.correct(frame(spark, [void], SCHEMAS["feed_corrections"]))
+    shuffled_bytes()
+    PairMart(journal).catch_up()
+    assert shuffled_bytes() < 5 * LINES
+    pairs = warehouse.table(PairMart.MODEL.name).select("cooccurrence_count", "last_seen_date")
+    assert pairs.collect() == [(LINES // 2, date(2023, 12, 26))] * 2

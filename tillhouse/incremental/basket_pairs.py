@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillhouse.incremental.feed import sale_days
 from tillhouse.incremental.following import FollowingModel
 from tillhouse.incremental.journal import FactJournal
 from tillhouse.models import definitions
-from tillhouse.models.basket_pairs import BASKET, COLUMNS, product_pairs, support
+from tillhouse.models.basket_pairs import BASKET, COLUMNS, KEYS, product_pairs, support
 from tillhouse.operators.cooccurrence import mirrored
-from tillhouse.operators.frames import aggregate, having_all, having_keys
+from tillhouse.operators.frames import aggregate, having_all, having_keys, pack_keys, unpack_keys
 from tillhouse.storage.batch_tables import REMOVED, AppendTable
 from tillhouse.storage.scratch import materialize
 
@@ -21,10 +22,11 @@ PAIR_COMBINE = {"cooccurrence_count": "sum", "last_seen_date": "max"}
 
 def touched_items(changes: DataFrame, earlier: DataFrame) -> DataFrame:
     """The items of the baskets that signed lines touch, stored: their `lines` now, and those `counted` before."""
-    lines = having_all(changes, *COLUMNS)
-    in_same_baskets = having_keys(having_all(earlier, *COLUMNS), lines.select(*BASKET))
+    lines, candidates = (pack_keys(having_all(rows, *COLUMNS), *KEYS) for rows in (changes, earlier))
+    in_same_baskets = having_keys(candidates, lines.select(*BASKET))
     both = lines.selectExpr(*COLUMNS, "sign", "0 AS had").union(in_same_baskets.select(*COLUMNS, "sign", "sign"))
-    return materialize(aggregate(both, COLUMNS, lines="sum(sign)", counted="sum(had)"))
+    items = aggregate(both, COLUMNS, lines="sum(sign)", counted="sum(had)")
+    return materialize(unpack_keys(items, *KEYS, like=changes))
 
 
 def _last_seen(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ class PairMart(FollowingModel):
     def starting_rows(self) -> DataFrame:
         """One direction of the built pairs. The baskets behind them are counted in the stored fact, this one time."""
         lines = having_all(self.journal.changes_before(self.start), *COLUMNS)
-        baskets = aggregate(lines, BASKET, lines="sum(sign)")
+        baskets = aggregate(pack_keys(lines, "customer_sk"), BASKET, lines="sum(sign)")
         self._baskets.append(self.start, baskets.selectExpr("count_if(lines > 0) AS baskets"))
         return self.built.where("product_a < product_b").selectExpr("* EXCEPT (support)", "0L AS added_count")
 
@@ -85,13 +87,27 @@ class PairMart(FollowingModel):
         is_unsure = "max(shrunk_on) >= max(last_seen_date) AND sum(cooccurrence_count) > 0"
         both = gains.unionByName(stored, allowMissingColumns=True)
         pairs = materialize(aggregate(both, PAIR, **totals, unsure=is_unsure))
-        found = _last_seen(pairs.where("unsure"), self.journal.changes_before(batch + 1))
+        found = self._last_dates(batch, materialize(pairs.where("unsure").select(*PAIR)))
         return pairs.join(found, list(PAIR), "left").selectExpr(
             "* EXCEPT (last_seen_date)",
             "coalesce(found_date, last_seen_date) AS last_seen_date",
             f"cooccurrence_count = 0 AS {REMOVED}",
         )
 
+    def _last_dates(self, batch: int, pairs: DataFrame) -> DataFrame:
+        """When each of some stored pairs last shared a basket, once the batch is applied.
+
+        Built lines never change. If the mart was built from them alone, its dates stand for all days without a line
+        in the journal, and only the other days are searched.
+        """
+        days = None if self.start else sale_days(self.journal.read(before=batch + 1))
+        lines = pack_keys(self.journal.changes_before(batch + 1, days), *KEYS)
+        found = unpack_keys(_last_seen(pack_keys(pairs, *PAIR), lines), *PAIR, like=pairs)
+        if self.start:
+            return found
+        built = self.state.lookup(pairs, before=1).select(*PAIR, "last_seen_date")
+        return aggregate(found.union(built), PAIR, found_date="max(found_date)")
+
     def columns(self) -> Sequence[str]:
         """The mart's columns, for both directions of each pair."""
         (baskets,) = self._baskets.read(before=self.state.next_batch).selectExpr("sum(baskets)").first()

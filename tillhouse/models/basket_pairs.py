@@ -12,6 +12,7 @@ from tillhouse.storage.scratch import materialize
 
 BASKET = ("customer_sk", "sale_date")
 COLUMNS = (*BASKET, "product_sk")
+KEYS = ("customer_sk", "product_sk")
 
 
 def basket_items(fact: DataFrame) -> DataFrame:
