@@ -87,3 +87,13 @@ def test_a_void_searches_no_day_that_the_feed_left_alone(spark, tmp_path, wareho
     assert shuffled_bytes() < 5 * LINES
     pairs = warehouse.table(PairMart.MODEL.name).select("cooccurrence_count", "last_seen_date")
     assert pairs.collect() == [(LINES // 2, date(2023, 12, 26))] * 2
+
+
+def test_offers_are_spelt_out_after_the_shuffle_and_lanes_change_nothing(sales, shuffled_bytes, monkeypatch):
+    partners = materialize(suggestions.top_partners(materialize(basket_pairs.basket_items(sales))))
+    shuffled_bytes()
+    assert shuffled_bytes(suggestions.next_purchases(sales, partners)) < 180 * LINES
+    purchases = sales.where("customer_id < 3")
+    in_one_lane = materialize(suggestions.next_purchases(purchases, partners))
+    monkeypatch.setattr(suggestions, "OWNED_PER_TASK", 6)
+    assert_same_rows(suggestions.next_purchases(purchases, partners), in_one_lane)

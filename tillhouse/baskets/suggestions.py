@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_SUM
-from tillhouse.models.basket_pairs import BASKET, basket_items, product_pairs
+from tillhouse.models.basket_pairs import BASKET, KEYS, basket_items, product_pairs
 from tillhouse.operators.cooccurrence import both_directions
-from tillhouse.operators.frames import aggregate, having_all, having_keys, top_per_group
+from tillhouse.operators.frames import (
+    aggregate,
+    evaluate_once,
+    having_all,
+    having_keys,
+    pack_keys,
+    top_per_group,
+    unpack_keys,
+)
 from tillhouse.storage.scratch import materialize
 
 PARTNERS_PER_PRODUCT = 10
 SUGGESTIONS_PER_CUSTOMER = 5
+# A task adds up the offers of about this many owned products, which fit its memory.
+OWNED_PER_TASK = 100_000
 
 
 def top_partners(items: DataFrame) -> DataFrame:
@@ -37,26 +47,41 @@ def next_purchases(purchases: DataFrame, partners: DataFrame) -> DataFrame:
     """For each customer, the best of the `top_partners` of their products that they have not bought yet.
 
     `purchases` has a `customer_sk` and a `product_sk`. A candidate's score sums its counts with those products.
+    The offers of a product reach its owner's task as one row, and are spelt out only there. Those of a customer who
+    owns too many products for one task are dealt to several lanes, by candidate.
     """
     # Every product also offers itself, without a count, which marks it as owned and saves an anti-join.
     own_offer = "(product_sk AS partner_sk, bigint(NULL) AS cooccurrence_count)"
     offers = aggregate(
-        partners, ["product_sk"], offers=f"array_append(collect_list((partner_sk, cooccurrence_count)), {own_offer})"
+        pack_keys(partners, "product_sk", "partner_sk"),
+        ["product_sk"],
+        offers=f"array_append(collect_list((partner_sk, cooccurrence_count)), {own_offer})",
     )
-    owned = having_all(purchases, "customer_sk", "product_sk").select("customer_sk", "product_sk").distinct()
-    offered = owned.join(materialize(offers), "product_sk")
+    owned = materialize(pack_keys(having_all(purchases, *KEYS).select(*KEYS), *KEYS).distinct())
+    lanes = aggregate(owned, ["customer_sk"], lanes=f"ceil(count(*) / {OWNED_PER_TASK})").where("lanes > 1")
+    dealt = "transform(offers, offer -> (pmod(xxhash64(offer.partner_sk), lanes) AS lane, array(offer) AS offers))"
+    # Side by side, the equal offers of a product's owners are compressed to little more than one.
+    offered = (
+        owned.join(materialize(lanes), "customer_sk", "left")
+        .sortWithinPartitions("product_sk")
+        .transform(evaluate_once)
+        .join(materialize(offers), "product_sk")
+        .selectExpr("customer_sk", f"inline(IF(lanes IS NULL, array((0L AS lane, offers)), {dealt}))")
+    )
+    tasks = max(2, owned.sparkSession.sparkContext.defaultParallelism, owned.count() // OWNED_PER_TASK)
+    lane = ["customer_sk", "lane"]
     candidates = aggregate(
-        offered.selectExpr("customer_sk", "inline(offers) AS (product_sk, count)"),
-        ["customer_sk", "product_sk"],
+        offered.repartition(tasks, *lane).selectExpr(*lane, "inline(offers) AS (product_sk, count)"),
+        [*lane, "product_sk"],
         score="sum(count)",
         source_products="count(*)",
         is_owned="bool_or(count IS NULL)",
     )
+    new = unpack_keys(candidates.where("NOT is_owned"), "product_sk", like=partners)
     order = [F.desc("score"), F.asc("product_sk")]
-    best = top_per_group(
-        candidates.where("NOT is_owned"), ["customer_sk"], order, SUGGESTIONS_PER_CUSTOMER, "recommendation_rank"
-    )
-    return best.select("customer_sk", "recommendation_rank", "product_sk", "score", "source_products")
+    best = top_per_group(new, ["customer_sk"], order, SUGGESTIONS_PER_CUSTOMER, "recommendation_rank")
+    named = unpack_keys(best, "customer_sk", like=purchases)
+    return named.select("customer_sk", "recommendation_rank", "product_sk", "score", "source_products")
 
 
 def bundles(fact: DataFrame, slow_mover_mart: DataFrame) -> DataFrame:
