@@ -97,3 +97,11 @@ def test_offers_are_spelt_out_after_the_shuffle_and_lanes_change_nothing(sales,
     in_one_lane = materialize(suggestions.next_purchases(purchases, partners))
     monkeypatch.setattr(suggestions, "OWNED_PER_TASK", 6)
     assert_same_rows(suggestions.next_purchases(purchases, partners), in_one_lane)
+
+
+def test_the_fact_meets_the_product_dimension_under_packed_keys(sales, many_partitions, shuffled_bytes):
+    lines = sales.select("sales_sk", "customer_sk", "product_sk", "product_category", "unit_price")
+    known = fact.as_known_to(lines, materialize(dimensions.product_dimension(sales)))
+    shuffled_bytes()
+    assert shuffled_bytes(known) < 65 * LINES
+    assert_same_rows(known, lines)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.keys import customer_key, product_key, sale_key, store_key
 from tillhouse.functions.text import upper_label
 from tillhouse.models.staging import clean_sales, stage_sales
-from tillhouse.operators.frames import aggregate, evaluate_once, having_all
+from tillhouse.operators.frames import aggregate, evaluate_once, having_all, pack_keys, unpack_keys
 from tillhouse.storage.scratch import materialize
 
 _COPIED_COLUMNS = (
@@ -77,7 +77,10 @@ def as_known_to(fact: DataFrame, products: DataFrame) -> DataFrame:
     """The fact with each line's product, category and price as a product dimension has them; null if it has not."""
     product = ["product_sk", "product_category", "unit_price"]
     known = products.selectExpr("product_sk", f"struct({', '.join(product)}) AS known")
-    return fact.join(known, "product_sk", "left").selectExpr(f"* EXCEPT (known, {', '.join(product)})", "known.*")
+    carried = [key for key in ("sales_sk", "customer_sk") if key in fact.columns]
+    shared = ["product_sk"] if dict(fact.dtypes)["product_sk"] == dict(known.dtypes)["product_sk"] else []
+    joined = pack_keys(fact, *carried, *shared).join(materialize(pack_keys(known, *shared)), "product_sk", "left")
+    return unpack_keys(joined, *carried, like=fact).selectExpr(f"* EXCEPT (known, {', '.join(product)})", "known.*")
 
 
 def sales_fact_with_copies(raw: DataFrame) -> DataFrame:

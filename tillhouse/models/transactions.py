@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.keys import packed_key
 from tillhouse.functions.numbers import rounded_ratio
 
 COLUMNS = ("customer_sk", "transaction_timestamp", "product_sk")
@@ -17,11 +18,14 @@ PRODUCT_COUNTS_QUERY = """
     GROUP BY ALL
 """
 
+# A transaction holds several products if its least and greatest differ, so only those two leave a task.
 MULTI_ITEM_QUERY = f"""
-    SELECT customer_sk, count(*) AS total_txns, count_if(product_count > 1) AS multi_item_txns,
-           {rounded_ratio("count_if(product_count > 1)", "count(*)", places=3, as_type="DECIMAL(4,3)")}
+    SELECT customer_sk, count(*) AS total_txns, count_if(has_several) AS multi_item_txns,
+           {rounded_ratio("count_if(has_several)", "count(*)", places=3, as_type="DECIMAL(4,3)")}
                AS pct_multi_item_txns
-    FROM ({PRODUCT_COUNTS_QUERY})
+    FROM (SELECT customer_sk, min(product) <> max(product) AS has_several
+          FROM (SELECT customer_sk, transaction_timestamp, {packed_key("string(product_sk)")} AS product FROM {{fact}})
+          GROUP BY customer_sk, transaction_timestamp)
     GROUP BY ALL
     ORDER BY total_txns DESC, customer_sk
 """
