@@ -105,3 +105,9 @@ def test_the_fact_meets_the_product_dimension_under_packed_keys(sales, many_part
     shuffled_bytes()
     assert shuffled_bytes(known) < 65 * LINES
     assert_same_rows(known, lines)
+
+
+def test_lines_are_keyed_after_they_are_gathered_by_month(sales_dir, sales, warehouse, shuffled_bytes):
+    Build(Inputs(warehouse, declare_source(warehouse, sales_dir)), HISTORY_END).clean_once()
+    assert shuffled_bytes() < 70 * LINES
+    assert_same_rows(warehouse.table(KEYED_SALES).select(*fact.FACT_COLUMNS), sales.select(*fact.FACT_COLUMNS))
