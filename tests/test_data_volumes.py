@@ -111,3 +111,8 @@ def test_lines_are_keyed_after_they_are_gathered_by_month(sales_dir, sales, ware
     Build(Inputs(warehouse, declare_source(warehouse, sales_dir)), HISTORY_END).clean_once()
     assert shuffled_bytes() < 70 * LINES
     assert_same_rows(warehouse.table(KEYED_SALES).select(*fact.FACT_COLUMNS), sales.select(*fact.FACT_COLUMNS))
+
+
+@pytest.mark.parametrize(("mart", "bytes_a_line"), [(kpis.daily_categories, 12), (slow_movers.slow_movers, 85)])
+def test_no_subtotal_travels_with_each_distinct_key(sales, shuffled_bytes, mart, bytes_a_line):
+    assert shuffled_bytes(mart(sales)) < bytes_a_line * LINES

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_SUM, rounded_ratio
-from tillhouse.operators.frames import aggregate, with_group_totals
+from tillhouse.operators.distinct import counted_apart
+from tillhouse.operators.frames import aggregate, pack_keys, with_group_totals
 from tillhouse.storage.scratch import materialize
 
 SUMMED_COLUMNS = ("total_amount", "discount_percent", "quantity")
@@ -39,8 +40,9 @@ def by_product_category(fact: DataFrame) -> DataFrame:
 
 def daily_categories(fact: DataFrame) -> DataFrame:
     """Transactions, revenue, discount, units and mean price for each day and category."""
+    lines = pack_keys(by_product_category(fact), "sales_sk")
     days = aggregate(
-        by_product_category(fact),
+        counted_apart(lines, DAY_AND_CATEGORY, "sales_sk", [*SUMMED_COLUMNS, "unit_price"]),
         DAY_AND_CATEGORY,
         total_transactions="count(DISTINCT sales_sk)",
         total_revenue="sum(total_amount)",

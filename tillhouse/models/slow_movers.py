@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.keys import product_key
 from tillhouse.functions.numbers import MONEY, rounded_ratio
-from tillhouse.operators.frames import aggregate
+from tillhouse.operators.distinct import counted_apart
+from tillhouse.operators.frames import aggregate, pack_keys
 from tillhouse.operators.ranking import with_tiles
 
 QUARTILE_COLUMNS = ("product_sk", "quantity", "total_amount")
@@ -50,15 +52,20 @@ def slow_movers(fact: DataFrame) -> DataFrame:
             for column in ("product_category", "unit_price", "discount_percent")
         ),
     )
+    # A key that follows from the category and the price is left out of the shuffle.
+    derived = f"try_cast({product_key('product_category', 'unit_price')} AS {dict(fact.dtypes)['product_sk']})"
+    lines = lines.selectExpr("*", f"product_sk <=> {derived} AS is_derived", "IF(is_derived, NULL, product_sk) AS own")
+    product = ["is_derived", "own", "product_category", "unit_price"]
+    measured = ["discount_percent", "quantity", "total_amount", "sale_date"]
     products = aggregate(
-        lines,
-        ["product_sk", "product_category", "unit_price"],
+        counted_apart(pack_keys(lines, "customer_sk"), product, "customer_sk", measured),
+        product,
         avg_discount_percent=rounded_ratio("sum(discount_percent)", "count(discount_percent)", as_type=MONEY),
         distinct_customers="count(DISTINCT customer_sk)",
         **SALES_TOTALS,
         last_sold_date="max(sale_date)",
     )
-    return _flagged(products)
+    return _flagged(products.selectExpr(f"IF(is_derived, {derived}, own) AS product_sk", "* EXCEPT (is_derived, own)"))
 
 
 def described_by(fact: DataFrame, products: DataFrame) -> DataFrame:
