@@ -116,3 +116,7 @@ def test_lines_are_keyed_after_they_are_gathered_by_month(sales_dir, sales, ware
 @pytest.mark.parametrize(("mart", "bytes_a_line"), [(kpis.daily_categories, 12), (slow_movers.slow_movers, 85)])
 def test_no_subtotal_travels_with_each_distinct_key(sales, shuffled_bytes, mart, bytes_a_line):
     assert shuffled_bytes(mart(sales)) < bytes_a_line * LINES
+
+
+def test_daily_gains_shuffle_no_amounts_by_transaction(sales, shuffled_bytes):
+    assert shuffled_bytes(daily_gains(sales.selectExpr("*", "1 AS sign"))) < 10 * LINES

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.incremental.following import FollowingModel
 from tillhouse.incremental.journal import FactJournal
 from tillhouse.models import definitions, kpis
-from tillhouse.operators.frames import aggregate, having_keys, join_null_safe
+from tillhouse.operators.frames import aggregate, having_keys, join_null_safe, pack_keys
 from tillhouse.storage.batch_tables import REMOVED, KeyedTable
 from tillhouse.storage.scratch import materialize
 
@@ -35,19 +35,22 @@ def daily_gains(changes: DataFrame, earlier: DataFrame | None = None) -> DataFra
     """What signed lines add to each day and category, given the `earlier` ones of their days; see `DAILY_COMBINE`.
 
     A transaction is gained with its first line and lost with its last, so only the touched ones are looked at.
+    The amounts are summed straight into their days. `changes` is read several times, so pass stored rows.
     """
     transaction = ["sales_sk", *kpis.DAY_AND_CATEGORY]
-    lines = kpis.by_product_category(changes).selectExpr(
-        *transaction, "total_amount", "discount_percent", "bigint(quantity) AS quantity", "sign AS gain", "0 AS had"
+    lines = pack_keys(kpis.by_product_category(changes), "sales_sk").selectExpr(
+        *transaction, "total_amount", "discount_percent", "bigint(quantity) AS quantity", "sign AS gain"
     )
+    signs = lines.selectExpr(*transaction, "gain", "0 AS had")
     if earlier is not None:
-        touched = having_keys(kpis.by_product_category(earlier), lines.select("sales_sk", "product_category"))
-        known = touched.selectExpr(*transaction, "0 AS gain", "sign AS had")
-        lines = lines.unionByName(known, allowMissingColumns=True)
-    begun_or_ended = "bigint(sum(had + gain) > 0) - bigint(sum(had) > 0)"
-    transactions = aggregate(lines, transaction, total_transactions=begun_or_ended, **_TALLIES)
-    types = dict(transactions.dtypes)
-    return aggregate(transactions, kpis.DAY_AND_CATEGORY, **{x: f"CAST(sum({x}) AS {types[x]})" for x in DAILY_COMBINE})
+        candidates = pack_keys(kpis.by_product_category(earlier), "sales_sk")
+        touched = having_keys(candidates, lines.select("sales_sk", "product_category"))
+        signs = signs.union(touched.selectExpr(*transaction, "0 AS gain", "sign AS had"))
+    transactions = aggregate(signs, transaction, begun="bigint(sum(had + gain) > 0) - bigint(sum(had) > 0)")
+    counts = aggregate(transactions, kpis.DAY_AND_CATEGORY, total_transactions="sum(begun)")
+    days = counts.unionByName(aggregate(lines, kpis.DAY_AND_CATEGORY, **_TALLIES), allowMissingColumns=True)
+    types = dict(days.dtypes)
+    return aggregate(days, kpis.DAY_AND_CATEGORY, **{x: f"CAST(sum({x}) AS {types[x]})" for x in DAILY_COMBINE})
 
 
 class MonthlyKpis(FollowingModel):
