@@ -120,3 +120,10 @@ def test_no_subtotal_travels_with_each_distinct_key(sales, shuffled_bytes, mart,
 
 def test_daily_gains_shuffle_no_amounts_by_transaction(sales, shuffled_bytes):
     assert shuffled_bytes(daily_gains(sales.selectExpr("*", "1 AS sign"))) < 10 * LINES
+
+
+def test_keys_are_looked_up_for_narrow_lines(sales, many_partitions, shuffled_bytes):
+    customers = materialize(dimensions.customer_dimension(sales, HISTORY_END))
+    products, stores = materialize(dimensions.product_dimension(sales)), materialize(dimensions.store_dimension(sales))
+    shuffled_bytes()
+    assert shuffled_bytes(fact.sales_fact_by_lookup(sales, customers, products, stores)) < 190 * LINES

@@ -90,14 +90,17 @@ def sales_fact_by_lookup(sales: DataFrame, customers: DataFrame, products: DataF
     This is for dimensions that are curated apart from the sales. For dimensions built from the same sales it
     equals `sales_fact`, which needs no join.
     """
-    lines = sales.selectExpr("* EXCEPT (customer_sk, product_sk, store_sk)", location_digest("trim(store_location)"))
-    product = ["product_category", "unit_price"]
-    return (
-        lines.join(stores.selectExpr(location_digest("store_location"), "store_id AS store_sk"), "location", "left")
-        .join(products.select(*product, "product_sk"), product, "left")
-        .join(customers.select("customer_id", "customer_sk"), "customer_id", "left")
-        .select(*FACT_COLUMNS)
-    )
+    lookups = [
+        (stores.selectExpr(location_digest("store_location"), "store_id AS store_sk"), ["location"], "store_sk"),
+        (products, ["product_category", "unit_price"], "product_sk"),
+        (customers, ["customer_id"], "customer_sk"),
+    ]
+    lines = pack_keys(sales, "sales_sk").selectExpr(*_LINE_VALUES, "sales_sk", location_digest("trim(store_location)"))
+    for dimension, natural_key, key in lookups:
+        lines = lines.join(materialize(pack_keys(dimension.select(*natural_key, key), key)), natural_key, "left")
+    for source, _, key in [*lookups, (sales, [], "sales_sk")]:
+        lines = unpack_keys(lines, key, like=source)
+    return lines.selectExpr("*", *date_parts("transaction_timestamp")).select(*FACT_COLUMNS)
 
 
 def as_known_to(fact: DataFrame, products: DataFrame) -> DataFrame:

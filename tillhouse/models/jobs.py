@@ -120,7 +120,7 @@ def fact_sales_store_grain(spark: SparkSession, data_dir: str, warehouse: Wareho
     names = ("dim_customers", "dim_products", "dim_stores")
     sales = fact.keyed_sales(read_sale_lines(spark, data_dir))
     if absent := {name for name in names if not is_stored(warehouse, name)}:
-        sales = materialize(sales)
+        sales = materialize(sales.drop("customer_sk", "product_sk", "store_sk"))
     for model in (definitions.DIM_CUSTOMERS, definitions.DIM_PRODUCTS):
         if model.name in absent:
             _store_from(model, sales, warehouse)
