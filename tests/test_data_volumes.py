@@ -127,3 +127,10 @@ def test_keys_are_looked_up_for_narrow_lines(sales, many_partitions, shuffled_by
     products, stores = materialize(dimensions.product_dimension(sales)), materialize(dimensions.store_dimension(sales))
     shuffled_bytes()
     assert shuffled_bytes(fact.sales_fact_by_lookup(sales, customers, products, stores)) < 190 * LINES
+
+
+def test_a_timed_sale_key_is_gathered_in_one_row(spark, sales, shuffled_bytes):
+    assert shuffled_bytes(fact_checks.key_collisions(sales)) < 80 * LINES
+    untimed = [line(transactiondate=None, price=str(n % 200), storelocation=str(n % 150)) for n in range(600)]
+    (collision,) = fact_checks.key_collisions(fact.sales_fact(frame(spark, untimed))).collect()
+    assert collision[2:] == (None, 600, 200, 150, 1500)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_SUM
-from tillhouse.operators.frames import aggregate
+from tillhouse.operators.frames import aggregate, pack_keys, unpack_keys
 from tillhouse.storage.scratch import materialize
 
 COLLISION_COLUMNS = ("sales_sk", "customer_sk", "transaction_timestamp", "product_sk", "store_sk", "total_amount")
 MISMATCH_COLUMNS = ("sales_sk", "store_sk", "sale_date", "quantity", "unit_price", "discount_percent", "total_amount")
 
 TOLERATED_DIFFERENCE = "0.05"
+UNTIMED_LANES = 64
 
 
 def _key_check(usage: DataFrame, model: str, key_column: str, uses: str, orphans: str = "bigint(NULL)") -> DataFrame:
@@ -57,26 +58,33 @@ def key_checks(fact: DataFrame, customers: DataFrame, products: DataFrame, store
 
 
 def key_collisions(fact: DataFrame) -> DataFrame:
-    """The sale keys that cover several products or stores, since a key holds only customer, category and time."""
-    # Each line names its product and its store in one column, so that one distinct count serves both.
-    members = fact.selectExpr(
-        "sales_sk",
-        "customer_sk",
-        "transaction_timestamp",
-        "total_amount",
-        "stack(2, true, product_sk, false, store_sk) AS (is_product, member)",
-    )
+    """The sale keys that cover several products or stores, since a key holds only customer, category and time.
+
+    A key with a time covers one moment's trade, so its products and stores are gathered in one step. A key without
+    covers the whole history: its products and stores are dealt to lanes, whose counts add up.
+    """
     sale = ["sales_sk", "customer_sk", "transaction_timestamp"]
-    members = aggregate(members, [*sale, "is_product", "member"], lines="count(*)", revenue="sum(total_amount)")
-    sales = aggregate(
+    members = pack_keys(fact, "sales_sk", "customer_sk", "product_sk", "store_sk").selectExpr(
+        *sale, "stack(2, 1, total_amount, product_sk, NULL, 0, NULL, NULL, store_sk) AS (line, amount, product, store)"
+    )
+    lane = F.expr(f"IF(transaction_timestamp IS NULL, pmod(hash(product, store), {UNTIMED_LANES}), NULL) AS lane")
+    lanes = aggregate(
         members,
+        [*sale, lane],
+        lines="sum(line)",
+        products="size(collect_set(product))",
+        stores="size(collect_set(store))",
+        revenue="sum(amount)",
+    )
+    sales = aggregate(
+        lanes.where("lane IS NOT NULL OR products > 1 OR stores > 1"),
         sale,
-        row_count="sum(IF(is_product, lines, 0))",
-        product_count="count_if(is_product AND member IS NOT NULL)",
-        store_count="count_if(NOT is_product AND member IS NOT NULL)",
-        total_revenue=f"CAST(sum(IF(is_product, revenue, NULL)) AS {MONEY_SUM})",
+        row_count="sum(lines)",
+        product_count="sum(products)",
+        store_count="sum(stores)",
+        total_revenue=f"CAST(sum(revenue) AS {MONEY_SUM})",
     )
-    return sales.where("product_count > 1 OR store_count > 1")
+    return unpack_keys(sales.where("product_count > 1 OR store_count > 1"), "sales_sk", "customer_sk", like=fact)
 
 
 def total_mismatches(fact: DataFrame) -> DataFrame:
