@@ -134,3 +134,7 @@ def test_a_timed_sale_key_is_gathered_in_one_row(spark, sales, shuffled_bytes):
     untimed = [line(transactiondate=None, price=str(n % 200), storelocation=str(n % 150)) for n in range(600)]
     (collision,) = fact_checks.key_collisions(fact.sales_fact(frame(spark, untimed))).collect()
     assert collision[2:] == (None, 600, 200, 150, 1500)
+
+
+def test_basket_items_are_counted_under_packed_keys(sales, shuffled_bytes):
+    assert shuffled_bytes(basket_pairs.basket_items(sales)) < 50 * LINES

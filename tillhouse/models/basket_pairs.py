@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.keys import packed_key, unpacked_key
 from tillhouse.functions.numbers import rounded_ratio
 from tillhouse.operators.cooccurrence import both_directions, pair_weights
-from tillhouse.operators.frames import aggregate, having_all
+from tillhouse.operators.frames import aggregate, having_all, pack_keys, unpack_keys
 from tillhouse.storage.scratch import materialize
 
 BASKET = ("customer_sk", "sale_date")
@@ -17,12 +17,13 @@ KEYS = ("customer_sk", "product_sk")
 
 def basket_items(fact: DataFrame) -> DataFrame:
     """One row per basket and product, with its number of `lines`. Lines lacking any of the three are left out."""
-    return aggregate(having_all(fact, *COLUMNS), COLUMNS, lines="count(*)")
+    items = aggregate(pack_keys(having_all(fact, *COLUMNS), *KEYS), COLUMNS, lines="count(*)")
+    return unpack_keys(items, *KEYS, like=fact)
 
 
 def basket_stats(items: DataFrame) -> DataFrame:
     """One row about `basket_items`: the baskets, those with several products, and the most products in one."""
-    return aggregate(items, BASKET, products="count(*)").selectExpr(
+    return aggregate(pack_keys(items, "customer_sk"), BASKET, products="count(*)").selectExpr(
         "count(*) AS total_baskets",
         "count_if(products > 1) AS multi_product_baskets",
         "coalesce(max(products), 0) AS max_products",
@@ -43,6 +44,7 @@ def product_pairs(items: DataFrame, counted_lines: str | None = None, **measures
     measures = {"last_seen_date": "max(sale_date) FILTER (WHERE product > 0)", **measures}
     # Curated keys may also be numbers, which travel as they are.
     pack, unpack = (packed_key, unpacked_key) if ("product_sk", "string") in items.dtypes else (str, str)
+    items = pack_keys(items, "customer_sk")
     pairs = pair_weights(items, BASKET, pack("product_sk"), weight="lines", counted_weight=counted_lines, **measures)
     return pairs.selectExpr("*", f"{unpack('item_a')} AS a", f"{unpack('item_b')} AS b").selectExpr(
         "least(a, b) AS product_a", "greatest(a, b) AS product_b", "weight AS cooccurrence_count", *measures

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import string_literal
-from tillhouse.operators.frames import join_null_safe
+from tillhouse.operators.frames import join_null_safe, pack_keys, unpack_keys
 from tillhouse.storage import files
 from tillhouse.storage.numbered_folders import NumberedFolders
 from tillhouse.storage.warehouse import Warehouse
@@ -203,7 +203,8 @@ class KeyedTable:
 
         def fill(folder: str) -> str:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
-            writer = hashed.repartition(buckets, "_hash").write.bucketBy(buckets, "_hash").sortBy(*self.key)
+            dealt = unpack_keys(pack_keys(hashed, *self.key).repartition(buckets, "_hash"), *self.key, like=hashed)
+            writer = dealt.write.bucketBy(buckets, "_hash").sortBy(*self.key)
             writer.saveAsTable(table, "parquet", path=folder)
             files.write_record(spark, f"{folder}/_layout", {"columns": hashed.schema.jsonValue(), "buckets": buckets})
             return f"{files.size_of(spark, folder)}."
