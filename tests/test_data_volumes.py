@@ -138,3 +138,7 @@ def test_a_timed_sale_key_is_gathered_in_one_row(spark, sales, shuffled_bytes):
 
 def test_basket_items_are_counted_under_packed_keys(sales, shuffled_bytes):
     assert shuffled_bytes(basket_pairs.basket_items(sales)) < 50 * LINES
+
+
+def test_owned_products_are_never_scored(sales, shuffled_bytes):
+    assert shuffled_bytes(tastes.recommendations(sales, date(2024, 10, 1))) < 200 * LINES

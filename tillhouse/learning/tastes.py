@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import aggregate, having_all, top_per_group
+from tillhouse.operators.frames import aggregate, having_all, having_keys, pack_keys, top_per_group, unpack_keys
 from tillhouse.operators.ranking import running_totals
 from tillhouse.storage.scratch import materialize
 
@@ -22,11 +22,12 @@ COLUMNS = ("customer_sk", "product_sk", "product_category", "sale_date")
 RECOMMENDATIONS = 10
 IMAGINED_VISITS = 5
 POPULARITY_HALF_LIFE_DAYS = 90
+# A task scores the customers of about this many owned products and visited categories, which fit its memory.
+MARKS_PER_TASK = 100_000
 
-# The number of each popularity list, and how many of its places are spelt out in one array.
+# The number of each popularity list.
 _CATEGORY_LIST = "xxhash64(product_category)"
 _CHAIN_LIST = "0L"
-_PAGE_SIZE = 1024
 
 
 def _popularity_lists(owned: DataFrame) -> DataFrame:
@@ -47,40 +48,48 @@ def _popularity_lists(owned: DataFrame) -> DataFrame:
 
 
 def _places_to_try(owned: DataFrame, visits: DataFrame) -> DataFrame:
-    """The top places of each customer's lists, enough to leave `RECOMMENDATIONS` after those that they own."""
-    evidence = owned.selectExpr("customer_sk", f"explode(array(list, {_CHAIN_LIST})) AS list", "false AS is_visit")
-    lists = aggregate(
-        evidence.union(visits.selectExpr("customer_sk", "list", "true")),
-        ["customer_sk", "list"],
-        visits="count_if(is_visit)",
-        depth=f"count_if(NOT is_visit) + {RECOMMENDATIONS}",
-    )
-    return lists.selectExpr("*", f"explode(sequence(1L, depth, {_PAGE_SIZE})) AS page").selectExpr(
-        "customer_sk", "list", "visits", f"explode(sequence(page, least(page + {_PAGE_SIZE - 1}, depth))) AS place"
+    """The first `RECOMMENDATIONS` places of each customer's lists that they do not own, with their `visits` there.
+
+    `owned` has each product's `place` in its `list` and its `chain_place`. The free places are the gaps between those.
+    """
+    openers = visits.selectExpr("customer_sk", "list", "0L AS place", "0L AS chain_place", "visits")
+    marks = materialize(openers.union(owned.selectExpr("customer_sk", "list", "place", "chain_place", "0L")))
+    tasks = max(2, marks.sparkSession.sparkContext.defaultParallelism, marks.count() // MARKS_PER_TASK)
+    in_both_lists = f"stack(2, list, place, visits, {_CHAIN_LIST}, chain_place, 0L) AS (list, place, visits)"
+    down_the_list = "OVER (PARTITION BY customer_sk, list ORDER BY place)"
+    gaps = marks.repartition(tasks, "customer_sk").selectExpr("customer_sk", in_both_lists).selectExpr(
+        "customer_sk",
+        "list",
+        f"max(visits) {down_the_list} AS visits",
+        "place + 1 AS begins",
+        f"least(lead(place) {down_the_list}, dense_rank() {down_the_list} + {RECOMMENDATIONS}) - 1 AS ends",
     )
+    places = "explode(sequence(begins, ends)) AS place"
+    return gaps.where("begins <= ends").selectExpr("customer_sk", "list", "visits", places)
 
 
 def recommendations(fact: DataFrame, cutoff: date) -> DataFrame:
     """The best products that each customer had not bought before `cutoff`, learned from the sales before it."""
     known = having_all(fact, *COLUMNS).where(f"sale_date < DATE '{cutoff}'")
     age = f"datediff(DATE '{cutoff}', sale_date) AS age"
-    training = materialize(known.selectExpr("customer_sk", "product_sk", f"{_CATEGORY_LIST} AS list", age))
-    owned = materialize(aggregate(training, ["customer_sk", "product_sk", "list"], age="min(age)"))
-    lists = materialize(_popularity_lists(owned))
-    candidates = (
-        _places_to_try(owned, training.select("customer_sk", "list", "age").distinct())
-        .join(lists, ["list", "place"])
-        .selectExpr("customer_sk", "chain_place", f"visits * share + {IMAGINED_VISITS} * chain_share AS score")
+    keys = ("customer_sk", "product_sk")
+    training = materialize(pack_keys(known, *keys).selectExpr(*keys, f"{_CATEGORY_LIST} AS list", age))
+    owned = materialize(aggregate(training, [*keys, "list"], age="min(age)"))
+    lists = materialize(_popularity_lists(unpack_keys(owned, "product_sk", like=fact)))
+    places = pack_keys(lists.where(f"list <> {_CHAIN_LIST}"), "product_sk")
+    visits = aggregate(training, ["customer_sk", "list"], visits="bigint(size(collect_set(age)))")
+    to_try = _places_to_try(owned.select(*keys).join(places, "product_sk"), visits)
+    # Few places are ever tried. Stored apart, they can be broadcast, and the candidates stay with their customer.
+    tried = materialize(having_keys(lists.drop("product_sk"), to_try.select("list", "place")))
+    candidates = to_try.join(tried, ["list", "place"]).selectExpr(
+        "customer_sk", "chain_place", f"visits * share + {IMAGINED_VISITS} * chain_share AS score"
     )
+    order = [F.desc("score"), F.asc("chain_place")]
+    # A product is a candidate from two lists at most, so twice as many rows hold the best products.
+    leading = top_per_group(candidates, ["customer_sk"], order, 2 * RECOMMENDATIONS, "rank")
+    scored = aggregate(leading, ["customer_sk", "chain_place"], score="max(score)")
+    best = top_per_group(scored, ["customer_sk"], order, RECOMMENDATIONS, "recommendation_rank")
     # A product travels as its place in the chain's list, which is much shorter than its key.
     products = lists.where(f"list = {_CHAIN_LIST}").select("product_sk", "chain_place")
-    ruled_out = owned.join(products, "product_sk").selectExpr("customer_sk", "chain_place", "NULL AS score")
-    scored = aggregate(
-        candidates.union(ruled_out),
-        ["customer_sk", "chain_place"],
-        score="max(score)",
-        is_new="every(score IS NOT NULL)",
-    )
-    order = [F.desc("score"), F.asc("chain_place")]
-    best = top_per_group(scored.where("is_new"), ["customer_sk"], order, RECOMMENDATIONS, "recommendation_rank")
-    return best.join(products, "chain_place").select("customer_sk", "recommendation_rank", "product_sk", "score")
+    named = unpack_keys(best.join(products, "chain_place"), "customer_sk", like=fact)
+    return named.select("customer_sk", "recommendation_rank", "product_sk", "score")
