@@ -142,3 +142,11 @@ def test_basket_items_are_counted_under_packed_keys(sales, shuffled_bytes):
 
 def test_owned_products_are_never_scored(sales, shuffled_bytes):
     assert shuffled_bytes(tastes.recommendations(sales, date(2024, 10, 1))) < 200 * LINES
+
+
+def test_no_category_total_is_copied_to_each_later_month(spark, executed_plans):
+    spend = [(1, "toys", "5"), (2, "books", "5"), (3, "books", "-1"), (4, "games", None), (5, "games", "1")]
+    lines = [line(transactiondate=f"{n}/1/2024 9:00", productcategory=kind, totalamount=x) for n, kind, x in spend]
+    periods = favourite_category_periods(fact.sales_fact(frame(spark, lines))).collect()
+    assert [row.top_category for row in sorted(periods)] == ["TOYS", "BOOKS", "TOYS", "GAMES", "TOYS"]
+    assert not re.search("explode|SortAggregate", "".join(executed_plans()))

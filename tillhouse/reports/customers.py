@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_SUM, rounded_ratio
 from tillhouse.models.dimensions import ACTIVITY_SPAN
-from tillhouse.models.segments import favourite
 from tillhouse.operators.frames import aggregate, having_all, subtotals
 from tillhouse.operators.ranking import with_tiles
 from tillhouse.operators.timelines import validity_periods
@@ -111,14 +110,21 @@ def favourite_category_periods(fact: DataFrame) -> DataFrame:
     )
     by_month = "OVER (PARTITION BY customer_sk, product_category ORDER BY month_start)"
     # A category's total stands in all of the customer's months until they buy from it again.
-    standings = (
-        months.selectExpr("*", "collect_set(month_start) OVER (PARTITION BY customer_sk) AS active_months")
-        .selectExpr("*", f"sum(spend) {by_month} AS spend_so_far", f"lead(month_start) {by_month} AS next_month")
-        .selectExpr("*", "explode(active_months) AS snapshot")
-        .where("snapshot >= month_start AND (snapshot < next_month OR next_month IS NULL)")
+    standings = months.repartition("customer_sk").selectExpr(
+        "*", f"-sum(spend) {by_month} AS order_key", f"lead(month_start) {by_month} AS next_month"
     )
-    snapshots = aggregate(
-        standings, ["customer_sk", "snapshot"], top_category=f"{favourite('spend_so_far')}.product_category"
+    # Unknown spend sorts first, then the greatest, and ties by category. The first total that stands in a month wins
+    # it, so no total is copied to each of its months.
+    ranked = aggregate(
+        standings,
+        ["customer_sk"],
+        months="collect_set(month_start)",
+        totals="sort_array(collect_list(struct(order_key, product_category, month_start, next_month)))",
+    )
+    stands = "total.month_start <= snapshot AND (snapshot < total.next_month OR total.next_month IS NULL)"
+    winner = f"filter(totals, total -> {stands})[0].product_category"
+    snapshots = ranked.selectExpr(
+        "customer_sk", f"inline(transform(months, snapshot -> struct(snapshot, {winner}))) AS (snapshot, top_category)"
     )
     return validity_periods(snapshots, "customer_sk", "snapshot", "top_category").drop("snapshots")
 
