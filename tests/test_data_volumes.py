@@ -150,3 +150,12 @@ def test_no_category_total_is_copied_to_each_later_month(spark, executed_plans):
     periods = favourite_category_periods(fact.sales_fact(frame(spark, lines))).collect()
     assert [row.top_category for row in sorted(periods)] == ["TOYS", "BOOKS", "TOYS", "GAMES", "TOYS"]
     assert not re.search("explode|SortAggregate", "".join(executed_plans()))
+
+
+def test_distinct_lines_are_not_held_before_the_shuffle(spark, executed_plans, shuffled_bytes):
+    lines = [line(quantity=quantity) for quantity in (0.0, -0.0, float("nan"), None)] * (LINES // 4)
+    distinct = raw_checks.distinct_lines(frame(spark, lines)).collect()
+    assert sorted(row.copies for row in distinct) == [LINES // 4, LINES // 4, LINES // 2]
+    assert shuffled_bytes() < LINES
+    _, before_the_shuffle = "".join(executed_plans()).split("Exchange")
+    assert "Aggregate" not in before_the_shuffle

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from tillhouse.models.staging import clean_sales, stage_sales
 from tillhouse.operators.frames import aggregate
 from tillhouse.sources.tables import SALE_LINE_COLUMNS
 
+# A task tells about this many raw lines apart, which fit its memory.
+LINES_PER_TASK = 200_000
+
 # Each reason for quarantine, with the raw column and the cleaned column that it is about.
 REASONS = {
     "bad_date": ("transactiondate", "transaction_timestamp"),
@@ -83,8 +89,24 @@ def profile(table: DataFrame) -> DataFrame:
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """Each distinct raw sale line once, with its number of `copies`."""
-    return aggregate(raw, SALE_LINE_COLUMNS, copies="count(*)")
+    """Each distinct raw sale line once, with its number of `copies`.
+
+    Nearly all lines differ, so Spark's own count before the shuffle would hold a task's whole input in memory.
+    Counting within small batches holds none of it, and still thins out a line with countless copies.
+    """
+    columns = list(SALE_LINE_COLUMNS)
+
+    def count_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.table(batch).group_by(columns, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.select([*columns, "count_all"]).to_batches()
+
+    lines = raw.select(*columns)
+    counted = lines.mapInArrow(count_copies, lines.selectExpr("*", "0L AS count_all").schema.toNullable())
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // LINES_PER_TASK)
+    # Spark groups by normalised floats, and would shuffle again if the rows were dealt by the floats as they are.
+    dealt = counted.repartition(tasks, *(name for name, kind in lines.dtypes if kind not in ("float", "double")))
+    return aggregate(dealt, columns, copies="sum(count_all)")
 
 
 def repeated_lines(distinct: DataFrame) -> DataFrame:
