@@ -159,3 +159,10 @@ def test_distinct_lines_are_not_held_before_the_shuffle(spark, executed_plans, s
     assert shuffled_bytes() < LINES
     _, before_the_shuffle = "".join(executed_plans()).split("Exchange")
     assert "Aggregate" not in before_the_shuffle
+
+
+def test_rows_are_quarantined_without_a_sort(spark, tmp_path, warehouse, executed_plans):
+    data_dir = land(tmp_path, "transactions_raw", [line(), line(price="free"), line()])
+    assert [row.reasons for row in raw_quarantine(spark, data_dir, warehouse).collect()] == ["bad_price"]
+    assert warehouse.table("passed_sales").count() == 2
+    assert "Sort " not in "".join(executed_plans())

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.text import string_literal
 from tillhouse.storage import files
 from tillhouse.storage.numbered_folders import NumberedFolders
-from tillhouse.storage.scratch import scratch_folder
+from tillhouse.storage.scratch import materialize, scratch_folder, scratch_scope
 
 # Most bytes of the tables are hexadecimal keys. Zstandard halves them, whereas Snappy cannot shorten them at all.
 COMPRESSION = "zstd"
@@ -172,12 +172,17 @@ class Warehouse:
         return self.table(name).select(*rows.columns)
 
     def replace_tables(self, tables: Mapping[str, Sequence[str]], rows: DataFrame, destination: str) -> list[DataFrame]:
-        """Replace several tables, each with its own columns, in one pass. `destination` names each row's table."""
-        version = self.write_version("_and_".join(tables), rows, [destination])
-        for name, columns in tables.items():
-            folder = f"{version}/{destination}={name}"
-            files.make_folder(self.spark, folder)
-            self.show(name, folder, rows.select(*columns).schema)
+        """Replace several tables, each with its own columns. `destination` names each row's table.
+
+        The rows are computed once and stored, and each table is filtered from them: a write partitioned by
+        `destination` would sort all rows of a task. No table is shown before all are written.
+        """
+        with scratch_scope(self.spark):
+            stored = materialize(rows)
+            parts = {name: stored.where(stored[destination] == name).select(*own) for name, own in tables.items()}
+            folders = {name: self.write_version(name, part) for name, part in parts.items()}
+        for name, folder in folders.items():
+            self.show(name, folder, parts[name].schema)
         return [self.table(name) for name in tables]
 
     def publish_view(self, name: str, query: str) -> None:
