@@ -2,14 +2,16 @@
 
 import re
 from datetime import date
+from itertools import product
 
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.made_up import frame, land, line, message, utc
 from tillhouse.baskets import suggestions
+from tillhouse.functions import text
 from tillhouse.incremental.basket_pairs import PairMart
-from tillhouse.incremental.jobs import basket_pairs_update
+from tillhouse.incremental.jobs import basket_pairs_update, dim_products_upsert
 from tillhouse.incremental.journal import FactJournal
 from tillhouse.incremental.kpis import daily_gains
 from tillhouse.learning import tastes
@@ -166,3 +168,20 @@ def test_rows_are_quarantined_without_a_sort(spark, tmp_path, warehouse, execute
     assert [row.reasons for row in raw_quarantine(spark, data_dir, warehouse).collect()] == ["bad_price"]
     assert warehouse.table("passed_sales").count() == 2
     assert "Sort " not in "".join(executed_plans())
+
+
+def test_an_update_parses_no_store_address(spark, tmp_path, executed_plans):
+    land(tmp_path, "transactions_raw", [line()])
+    products = dim_products_upsert(spark, land(tmp_path, "transactions_feed", [message(1, price="4")]), batches=1)
+    assert sorted(row.merge_result for row in products.collect()) == ["inserted", "unchanged"]
+    assert "state_code" not in "".join(executed_plans())
+
+
+def test_accents_and_lone_punctuation_take_the_short_way_to_the_same_title(spark, monkeypatch):
+    plain = frame(spark, [("dairy & eggs",), ("café, TEA",), ("hi-fi",)], "x STRING")
+    assert plain.where(f"x NOT RLIKE r'{text.PLAIN_WORDS}'").collect() == [("hi-fi",)]
+    neighbours = ("", " ", "a", "É", "7", "& ", "-", "\n")
+    labels = frame(spark, [("".join(x),) for x in product(neighbours, map(chr, range(256)), neighbours)], "x STRING")
+    titles = labels.selectExpr("x", f"{text.title_case('x')} AS title")
+    monkeypatch.setattr(text, "PLAIN_WORDS", "(?!)")
+    assert titles.where(f"title IS DISTINCT FROM {text.title_case('x')}").isEmpty()
