@@ -11,7 +11,7 @@ from tests.made_up import frame, land, line, message, utc
 from tillhouse.baskets import suggestions
 from tillhouse.functions import text
 from tillhouse.incremental.basket_pairs import PairMart
-from tillhouse.incremental.jobs import basket_pairs_update, dim_products_upsert
+from tillhouse.incremental.jobs import basket_pairs_update, dim_products_upsert, kpis_refresh_months
 from tillhouse.incremental.journal import FactJournal
 from tillhouse.incremental.kpis import daily_gains
 from tillhouse.learning import tastes
@@ -185,3 +185,18 @@ def test_accents_and_lone_punctuation_take_the_short_way_to_the_same_title(spark
     titles = labels.selectExpr("x", f"{text.title_case('x')} AS title")
     monkeypatch.setattr(text, "PLAIN_WORDS", "(?!)")
     assert titles.where(f"title IS DISTINCT FROM {text.title_case('x')}").isEmpty()
+
+
+def test_built_transactions_are_counted_again_only_for_another_fact(spark, tmp_path, warehouse, executed_plans):
+    def transactions_and_recounts():
+        (month,) = kpis_refresh_months(spark, data_dir, warehouse, batches=1).collect()
+        scans = [row for plan in executed_plans() for row in plan.splitlines() if "fact_sales_history" in row]
+        return month.total_transactions, sum("sales_sk" in scan and "PartitionFilters: []" in scan for scan in scans)
+
+    land(tmp_path, "transactions_raw", [line(), line(), line(customerid=1), line(customerid=2, price="9")])
+    data_dir = land(tmp_path, "transactions_feed", [message(1), message(2, customerid=3)])
+    assert transactions_and_recounts() == (4, 0)
+    fewer = FactJournal(warehouse).history().where("unit_price <> 9")
+    warehouse.replace_table("fact_sales", fewer, kpis.MONTH)
+    executed_plans()
+    assert transactions_and_recounts() == (3, 1)
