@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_SUM, repair_outcome
@@ -88,6 +88,13 @@ def profile(table: DataFrame) -> DataFrame:
     )
 
 
+def _row_count(rows: DataFrame) -> int:
+    """The number of rows, from one stage that reads no column and shuffles nothing."""
+    seen = Observation()
+    rows.select().observe(seen, F.count("*").alias("rows")).write.format("noop").mode("overwrite").save()
+    return seen.get["rows"]
+
+
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """Each distinct raw sale line once, with its number of `copies`.
 
@@ -103,7 +110,7 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
 
     lines = raw.select(*columns)
     counted = lines.mapInArrow(count_copies, lines.selectExpr("*", "0L AS count_all").schema.toNullable())
-    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // LINES_PER_TASK)
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, _row_count(raw) // LINES_PER_TASK)
     # Spark groups by normalised floats, and would shuffle again if the rows were dealt by the floats as they are.
     dealt = counted.repartition(tasks, *(name for name, kind in lines.dtypes if kind not in ("float", "double")))
     return aggregate(dealt, columns, copies="sum(count_all)")
