@@ -22,6 +22,7 @@ from tillhouse.plans.diff import compare_rows
 from tillhouse.quality import fact_checks, raw_checks
 from tillhouse.quality.jobs import raw_quarantine
 from tillhouse.reports.customers import favourite_category_periods
+from tillhouse.sources.csv_records import read_records
 from tillhouse.sources.tables import SCHEMAS, read_sale_lines
 from tillhouse.storage.scratch import materialize
 
@@ -200,3 +201,11 @@ def test_built_transactions_are_counted_again_only_for_another_fact(spark, tmp_p
     warehouse.replace_table("fact_sales", fewer, kpis.MONTH)
     executed_plans()
     assert transactions_and_recounts() == (3, 1)
+
+
+@pytest.mark.parametrize("address", ["1 Main St\nAustin", "\n1 Main St\n"])
+def test_line_breaks_in_quoted_fields_add_nothing_to_the_shuffle(spark, tmp_path, shuffled_bytes, address):
+    (tmp_path / "sales.csv").write_text("".join(f'{n},"{address}"\n' for n in range(LINES)))
+    records = read_records(spark, str(tmp_path / "sales.csv"))
+    assert shuffled_bytes() < 1000
+    assert [row.fields for row in records.orderBy("place").collect()] == [[str(n), address] for n in range(LINES)]

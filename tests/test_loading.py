@@ -90,6 +90,30 @@ def test_a_file_is_read_exactly_wherever_its_splits_fall(spark, tmp_path, settin
     assert records.select("place.split").distinct().count() > 10
 
 
+def test_lines_that_could_open_or_close_quotes_are_read_exactly(spark, tmp_path, settings):
+    rng = random.Random(2)
+    texts = ["\n", "\n\n", "\na\n", "a\n", "\na", "a\nb", "a"]
+    rows = [rng.choices(texts, k=2) for _ in range(150)] + [[text] for text in texts for _ in range(70)]
+    content = io.StringIO()
+    csv.writer(content, lineterminator="\n").writerows(rows)
+    settings({"spark.sql.files.maxPartitionBytes": "151"})
+    records = read_records(spark, csv_file(tmp_path, content.getvalue()))
+    assert [record.fields for record in records.orderBy("place").collect()] == rows
+
+
+def test_each_file_of_a_folder_has_its_own_quotes(spark, tmp_path, settings):
+    note = "plain\n" * 80
+    for name, content in {"a.csv": note, "b.csv": f'"{note}"\n', "c.csv": note, "d.csv": f'"{note}"'}.items():
+        csv_file(tmp_path, content, name)
+    settings({"spark.sql.files.maxPartitionBytes": "150"})
+    records = read_records(spark, str(tmp_path)).orderBy("file", "place")
+    assert [record.fields for record in records.collect()] == ([["plain"]] * 80 + [[note]]) * 2
+    csv_file(tmp_path, '"open\n', "e.csv")
+    csv_file(tmp_path, 'shut"\n', "f.csv")
+    with pytest.raises(ValueError, match="e.csv never closes"):
+        read_records(spark, str(tmp_path))
+
+
 def test_sale_columns_keep_their_types_in_a_csv_file_and_replace_a_foreign_table(spark, tmp_path, warehouse):
     spark.range(5).write.saveAsTable(warehouse.qualified("transactions_raw"))
     content = "CustomerID,Quantity,Price\n9223372036854775807,NaN,1.50\n,,\n"

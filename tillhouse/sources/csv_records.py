@@ -8,7 +8,8 @@ lines. Each record is then checked and cut into fields once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.functions import csv_text
 from tillhouse.functions.text import string_literal
-from tillhouse.operators.frames import aggregate
+from tillhouse.operators.frames import aggregate, evaluate_once
 from tillhouse.storage import files
 from tillhouse.storage.scratch import materialize
 
@@ -39,35 +40,41 @@ def _lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     )
 
 
-def _splits_inside_quotes(lines: DataFrame) -> frozenset[tuple[str, int]]:
-    """The splits that begin inside a quoted field. Only one small row for each split is collected."""
-    numbered = lines.selectExpr("*", "monotonically_increasing_id() AS place")
-    turns = "sort_array(collect_list(struct(place, opens, closes)) FILTER (WHERE opens OR closes))"
+def _begins_inside_quotes(lines: DataFrame) -> Callable[[tuple[str, int]], bool]:
+    """A function that says if a split begins inside a quoted field. One small row a split is shuffled and collected.
+
+    A line that only opens or only closes quotes settles the side, whatever came before; one that does both flips it.
+    So a split ends on the side of its last settling line, flipped once for each turn after that.
+    """
+    turns = evaluate_once(lines.drop("line")).where("opens OR closes")
+    # A task numbers its rows without gaps, so the difference of two places counts the turns between them.
+    numbered = turns.selectExpr("*", "monotonically_increasing_id() AS place")
+    settled = "max_by(opens, place) FILTER (WHERE opens <> closes)"
+    flips = "coalesce(max(place) - max(place) FILTER (WHERE opens <> closes), count(*))"
     endings = {
-        name: f"aggregate({turns}, {start}, (inside, line) -> IF(inside, NOT line.closes, line.opens))"
+        name: f"coalesce({settled}, {start}) <> ({flips} % 2 = 1)"
         for name, start in (("from_outside", False), ("from_inside", True))
     }
     splits = aggregate(numbered, _SPLIT, **endings).toArrow().sort_by([(name, "ascending") for name in _SPLIT])
-    found = set()
+    turning, inside = [], [False]
     for file, own in groupby(splits.to_pylist(), itemgetter("file")):
-        inside = False
         for split in own:
-            if inside:
-                found.add((file, split["split"]))
-            inside = split["from_inside" if inside else "from_outside"]
-        if inside:
+            turning.append((file, split["split"]))
+            inside.append(split["from_inside" if inside[-1] else "from_outside"])
+        if inside[-1]:
             raise ValueError(f"A quoted field of {file} never closes.")
-    return frozenset(found)
+    # A split without a turn has no row, so each begins where the last turning split before it ends.
+    return lambda split: inside[bisect_left(turning, split)]
 
 
 def _joined_lines(lines: DataFrame, line_end: str) -> DataFrame:
     """The lines of each split, joined where quotes hold them together. A text is whole if it `begins` and `ends`."""
-    inside_quotes = _splits_inside_quotes(lines)
+    begins_inside = _begins_inside_quotes(lines)
     columns = {"file": "string", "split": "int64", "place": "int64", "text": "string", "begins": "bool", "ends": "bool"}
     row_type, batch_characters = pa.struct(list(columns.items())), BATCH_CHARACTERS
 
     def texts_of(split: tuple[str, int], own: Iterable[tuple]) -> Iterator[tuple]:
-        inside, parts = split in inside_quotes, []
+        inside, parts = begins_inside(split), []
         begins = not inside
         for place, (_, _, line, opens, closes) in enumerate(own):
             parts.append(line)
